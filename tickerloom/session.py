@@ -1,0 +1,13 @@
+"""A Spark session for the command line. The library itself works with any session."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def build_session(
+    name: str = "tickerloom", master: str | None = None, **settings: str
+) -> SparkSession:
+    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **settings})
+    return (builder.master(master) if master else builder).getOrCreate()
