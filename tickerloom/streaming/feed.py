@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom import files
 from tickerloom.schema import BIGINT, columns
 from tickerloom.sinks.table import PartitionedTable, partition_values, write_partitioned
-from tickerloom.workspace import scratch_scope
+from tickerloom.workspace import new_path, scratch_scope
 
 # By default Spark ignores a new file whose timestamp is a week older than the newest one's.
 _NEVER_TOO_OLD = "36500d"
@@ -42,16 +42,16 @@ class Feed:
     def start(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each batch of new or changed rows to ``apply``, with the batch's number.
 
-        After a stop, Spark offers the unfinished batch again, so ``apply`` must be repeatable.
+        The batch is stored first, so ``apply`` can read it as often as it needs to. After a stop,
+        Spark offers the unfinished batch again, so ``apply`` must be repeatable.
         """
+        spark = stream.sparkSession
 
         def handle(batch: DataFrame, batch_number: int) -> None:
-            batch.persist()
-            try:
-                with scratch_scope(stream.sparkSession):
-                    apply(batch, batch_number)
-            finally:
-                batch.unpersist()
+            with scratch_scope(spark):
+                path = new_path(spark, "batch")
+                batch.write.parquet(path)
+                apply(spark.read.schema(batch.schema).parquet(path), batch_number)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (

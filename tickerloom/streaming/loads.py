@@ -63,7 +63,7 @@ def stream_snapshots(
         responses = responses_of(runs, responses)
         if not (touched := partition_values(responses, "run_id")):
             return
-        seen.record(check_responses(responses), batch_number)
+        seen.record(responses, batch_number)
 
         is_touched = F.col("run_id").isin(touched)
         hours = [run.hour_key for run in runs.where(is_touched).collect()]
@@ -79,7 +79,7 @@ def stream_snapshots(
             lambda: record_verdicts(verdicts, store),
         )
 
-    return feed.start(feed.read(spark, RESPONSES), apply)
+    return feed.start(check_responses(feed.read(spark, RESPONSES)), apply)
 
 
 def _applied_runs(verdicts: DataFrame) -> dict[str, int]:
