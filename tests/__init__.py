@@ -1 +1,8 @@
 """Tests of the library."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The stand-in clients run inside tasks, where the tests need not be importable.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

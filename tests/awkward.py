@@ -97,7 +97,7 @@ def _stored(rng: random.Random, hour: datetime) -> dict:
         "insertion_date": rng.choice(times),
         "batch_id": rng.choice([None, 1, hour.day]),
         "day_avg": (high + low) / 2 if None not in (high, low) else rng.choice(ODD_NUMBERS),
-        "price_percentage": price * 100 if price and rng.random() < 0.9 else rng.choice(ODD_NUMBERS),
+        "price_percentage": price * 100 if price and rng.random() < 0.9 else rng.choice([None, 1]),
     }
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -58,7 +60,9 @@ def body(*quotes: Mapping) -> str:
     return json.dumps({"meta": {"returned": len(quotes)}, "data": list(quotes)})
 
 
-def response(run_id: int, group_id: int, text: str | None, status: int | None = 200, **more) -> dict:
+def response(
+    run_id: int, group_id: int, text: str | None, status: int | None = 200, **more
+) -> dict:
     key = {"run_id": run_id, "group_id": group_id}
     defaults = {"symbols": "AAA", "received_at": datetime(2024, 1, 2, 10, 1)}
     return {**key, **defaults, "status": status, "body": text, **more}
@@ -95,6 +99,41 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def file_names(folder: str | Path) -> set[str]:
+    """List the Parquet files under a folder. Spark never reuses a name, so a rewrite shows."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings until the block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopping_after(owner: type, method: str) -> Iterator[None]:
+    """Let every call of a method run to its end and then stop the job, until the block ends."""
+    original = getattr(owner, method)
+
+    def stop(*args, **kwargs):
+        original(*args, **kwargs)
+        raise Stop
+
+    with mock.patch.object(owner, method, stop):
+        yield
+
+
 def values(df: DataFrame, *names: str) -> list:
     """Collect columns in sorted order: as tuples, or as plain values if there is just one."""
     rows = sorted(map(tuple, df.select(*names).collect()), key=lambda row: list(map(_rank, row)))

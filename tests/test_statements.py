@@ -1,0 +1,36 @@
+"""Every query that has a SQL statement returns what the statement does."""
+
+import pytest
+
+from tests.support import assert_same_rows, data_dir, run_sql
+from tickerloom.catalog import find_queries
+from tickerloom.sql import sql_statements
+
+QUERIES = find_queries()
+STATEMENTS = sql_statements()
+
+
+def test_every_statement_belongs_to_a_query():
+    assert set(STATEMENTS) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    expected = run_sql(STATEMENTS[name], awkward_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_given_tables(spark, name):
+    folder = data_dir("sf0.001")
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in STATEMENTS:
+        assert_same_rows(result, run_sql(STATEMENTS[name], empty_dir))
+    else:
+        assert result.collect() == []

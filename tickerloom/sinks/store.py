@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerloom.schema import (
     BIGINT,
@@ -17,6 +18,7 @@ from tickerloom.schema import (
 )
 from tickerloom.sinks.stock import StockTable
 from tickerloom.sinks.table import PartitionedTable
+from tickerloom.sources.tables import table_path
 from tickerloom.workspace import new_path
 
 ALERTS = columns(
@@ -46,22 +48,23 @@ class QuoteStore:
     """The target of a load: the stock table and the side tables that explain it.
 
     The side tables are partitioned by hour or by run, so loading again overwrites and never adds.
+    Tables are named as in a data folder, so the analyses run on a store as it is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root = root.rstrip("/")
-        self.stock = StockTable(spark, f"{root}/stock")
-        self.alerts = PartitionedTable(spark, f"{root}/alerts", ALERTS, "hour_key")
-        self.snapshot_runs = PartitionedTable(
-            spark, f"{root}/snapshot_runs", SNAPSHOT_RUNS, "run_id"
-        )
-        self.cleansing_runs = PartitionedTable(
-            spark, f"{root}/cleansing_runs", CLEANSING_RUNS, "run_id"
-        )
-        self.rejects = PartitionedTable(spark, f"{root}/rejects", REJECTS, "run_id")
-        self.profiles = PartitionedTable(spark, f"{root}/profiles", PROFILES, "run_id")
-        self.quarantine = PartitionedTable(spark, f"{root}/quarantine", QUARANTINE, "hour_key")
+        self.root = root.rstrip("/")
+        self.stock = StockTable(spark, table_path(self.root, "stock"))
+        self.alerts = self._table("alerts", ALERTS, "hour_key")
+        self.sent_alerts = self._table("sent_alerts", ALERTS, "hour_key")
+        self.snapshot_runs = self._table("snapshot_runs", SNAPSHOT_RUNS, "run_id")
+        self.cleansing_runs = self._table("cleansing_runs", CLEANSING_RUNS, "run_id")
+        self.rejects = self._table("rejects", REJECTS, "run_id")
+        self.profiles = self._table("profiles", PROFILES, "run_id")
+        self.quarantine = self._table("quarantine", QUARANTINE, "hour_key")
+
+    def _table(self, name: str, schema: StructType, partition_by: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, table_path(self.root, name), schema, partition_by)
 
 
 def scratch_store(spark: SparkSession, history: DataFrame | None = None) -> QuoteStore:

@@ -19,9 +19,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet files with the declared schema of ``table``, however they are partitioned."""
+    return spark.read.schema(TABLES[table]).parquet(path).select(*TABLES[table].names)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    """Read one of a data folder's tables."""
+    return read_path(spark, table_path(data_dir, table), table)
 
 
 def table_pattern(data_dir: str, table: str) -> str:

@@ -21,7 +21,6 @@ from tickerloom.schema import (
     QUOTE,
     RAW_QUOTES,
     RESPONSES,
-    RUNS,
     STOCK,
     STOCK_KEY,
     TEXT,
@@ -29,6 +28,7 @@ from tickerloom.schema import (
 )
 from tickerloom.sinks.store import QUARANTINE, QuoteStore
 from tickerloom.sinks.table import partition_values
+from tickerloom.sources.tables import read_path
 from tickerloom.streaming.feed import Feed
 from tickerloom.workspace import materialize, run_together
 
@@ -59,7 +59,7 @@ def stream_snapshots(
     seen = feed.ledger(spark, "responses", CHECKED_RESPONSES, "run_id")
 
     def apply(responses: DataFrame, batch_number: int) -> None:
-        runs = materialize(resolve_run(spark.read.schema(RUNS).parquet(runs_path)), "runs")
+        runs = materialize(resolve_run(read_path(spark, runs_path, "load_runs")), "runs")
         responses = responses_of(runs, responses)
         if not (touched := partition_values(responses, "run_id")):
             return
