@@ -13,17 +13,7 @@ from tickerloom.operators.profile import QUARTILES_AND_TAILS
 from tickerloom.operators.queries import approx_profile
 from tickerloom.schema import MEASURES
 from tickerloom.sources.tables import read_table
-from tickerloom.sql import sql_statements
-
-LAST_CHANGES = """
-    SELECT ticker, hour_key[:10] AS day_key, day_change
-    FROM stock
-    WHERE isfinite(day_change) AND is_extended_hours_price IS NOT TRUE
-    QUALIFY row_number() OVER (
-        PARTITION BY ticker, day_key
-        ORDER BY hour_key DESC, last_trade_time DESC NULLS LAST, day_change DESC
-    ) = 1
-"""
+from tickerloom.sql import sql_part, sql_statements
 
 
 @pytest.fixture(params=["awkward", "sf0.01"])
@@ -32,7 +22,7 @@ def folder(request, awkward_dir):
 
 
 def eligible_series(folder) -> pd.DataFrame:
-    changes = run_sql(LAST_CHANGES, folder).to_pandas()
+    changes = run_sql(sql_part("_daily_changes"), folder).to_pandas()
     wide = changes.pivot(index="day_key", columns="ticker", values="day_change")
     series = wide.loc[:, wide.count() >= 20].fillna(0)
     return series.loc[:, series.nunique() > 1]
@@ -57,23 +47,7 @@ def test_sketched_quantiles_are_stored_values_of_nearly_the_right_rank(spark, fo
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    exact = run_sql(
-        """
-        SELECT day,
-            count(*) FILTER (same),
-            count(DISTINCT ticker) FILTER (same),
-            count(DISTINCT (ticker, last_trade_time)) FILTER (same AND last_trade_time IS NOT NULL),
-            count(DISTINCT ticker),
-            count(DISTINCT (ticker, last_trade_time)) FILTER (last_trade_time IS NOT NULL)
-        FROM (
-            SELECT *, hour_key[:10] = day AS same
-            FROM (SELECT DISTINCT hour_key[:10] AS day FROM stock) JOIN stock ON hour_key[:10] <= day
-        )
-        GROUP BY day
-        ORDER BY day
-        """,
-        folder,
-    )
+    exact = run_sql(sql_part("_exact_distinct_counts"), folder)
     estimated = queries.approx_distinct_counts(spark, folder)
     rows = zip(values(estimated, *estimated.columns), zip(*exact.to_pydict().values()), strict=True)
     for found, true in rows:

@@ -88,7 +88,8 @@ def test_a_restart_after_the_table_was_written_adds_the_alerts(spark, store):
         load_snapshots(*inputs, store)
     assert alerts(store) == []
     load_snapshots(*inputs, store)
-    assert (stored(store), alerts(store)) == ([("AAA", H0, 0.5), *HISTORY[1:]], [(H0, "buy", "AAA")])
+    assert stored(store) == [("AAA", H0, 0.5), *HISTORY[1:]]
+    assert alerts(store) == [(H0, "buy", "AAA")]
 
 
 def test_a_calm_re_run_withdraws_the_alerts_and_steps_shape_the_rows(spark, store):

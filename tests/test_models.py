@@ -10,45 +10,7 @@ from tickerloom.models import anomalies, forecasts, queries
 from tickerloom.models.segments import ticker_segments
 from tickerloom.schema import RAW_QUOTES, STOCK
 from tickerloom.sources.tables import read_table
-
-RANGE_CASES = """
-    WITH ranges AS (
-        SELECT ticker, hour_key[:10] AS day_key, (day_high - day_low) / day_low AS actual
-        FROM stock
-        WHERE isfinite(day_high) AND day_high >= day_low AND day_low > 0
-            AND is_extended_hours_price IS NOT TRUE
-        QUALIFY row_number() OVER (
-            PARTITION BY ticker, day_key
-            ORDER BY hour_key DESC, last_trade_time DESC NULLS LAST, day_high DESC, day_low DESC
-        ) = 1
-    )
-    SELECT *, lag(actual) OVER (PARTITION BY ticker ORDER BY day_key) AS previous
-    FROM ranges
-    QUALIFY previous IS NOT NULL AND dense_rank() OVER (ORDER BY day_key DESC) <= 5
-"""
-BREACH_CASES = """
-    WITH closes AS (
-        SELECT ticker, hour_key[:10] AS day_key, price
-        FROM stock
-        WHERE day_low > 0 AND price BETWEEN day_low AND day_high AND isfinite(day_high)
-            AND is_extended_hours_price IS NOT TRUE
-        QUALIFY row_number() OVER (
-            PARTITION BY ticker, day_key
-            ORDER BY hour_key DESC, last_trade_time DESC NULLS LAST, price DESC
-        ) = 1
-    )
-    SELECT ticker, day_key, lag(price) OVER (PARTITION BY ticker ORDER BY day_key) AS previous_close,
-        price > 50 OR price < 1 AS breached
-    FROM closes
-    QUALIFY previous_close BETWEEN 1 AND 50 AND dense_rank() OVER (ORDER BY day_key DESC) <= 5
-"""
-TICKER_FEATURES = """
-    SELECT ticker, avg(ln(price)) AS log_price, avg(ln(volume)) AS log_volume,
-        avg(abs(day_change)) AS mean_move
-    FROM stock
-    WHERE isfinite(price) AND price > 0 AND volume > 0 AND isfinite(day_change)
-    GROUP BY ticker
-"""
+from tickerloom.sql import sql_part
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -63,15 +25,15 @@ def log_loss(outcomes: pd.Series, probability) -> float:
 @pytest.mark.parametrize(
     ("query", "cases", "output", "is_valid"),
     [
-        (queries.day_range_forecast, RANGE_CASES, "predicted", lambda x: 0 <= x < np.inf),
-        (queries.breach_forecast, BREACH_CASES, "probability", lambda x: 0 < x < 1),
-        (queries.ticker_segments, TICKER_FEATURES, "segment", lambda x: x in range(5)),
+        (queries.day_range_forecast, "_range_cases", "predicted", lambda x: 0 <= x < np.inf),
+        (queries.breach_forecast, "_breach_cases", "probability", lambda x: 0 < x < 1),
+        (queries.ticker_segments, "_ticker_features", "segment", lambda x: x in range(5)),
     ],
     ids=["range", "breach", "segments"],
 )
 def test_every_awkward_case_gets_a_valid_output(spark, awkward_dir, query, cases, output, is_valid):
     result = query(spark, awkward_dir)
-    assert_same_rows(result.drop(output), run_sql(cases, awkward_dir))
+    assert_same_rows(result.drop(output), run_sql(sql_part(cases), awkward_dir))
     assert all(map(is_valid, values(result, output)))
 
 

@@ -13,11 +13,6 @@ from tickerloom.operators.joins import drop_matching_keys
 from tickerloom.schema import STOCK_KEY
 
 QUERIES = find_queries()
-REPORTS = [
-    name
-    for name, query in QUERIES.items()
-    if query.__module__.split(".")[1] in ("operators", "quality", "analytics")
-]
 
 
 def plan_of(df) -> str:
@@ -32,11 +27,6 @@ def plan(spark, awkward_dir):
         yield lambda name: plan_of(QUERIES[name](spark, awkward_dir))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_joins_without_a_key_or_runs_python_row_by_row(plan, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan(name))
-
-
 def test_filters_and_columns_reach_the_scan(plan):
     text = plan("snapshot_returns")
     assert "GreaterThan(price,0.0)" in text

@@ -132,7 +132,7 @@ def test_an_earlier_rejected_quote_brings_the_original_rows_back(spark, feed, st
     store.stock.append(stock_rows(spark, ("AAA", H0, 1.0), ("AAA", H0, 1.0)))
 
     def deliver(seq, **changes):
-        row = {**quote(**changes), "arrival_seq": seq, "hour_key": H0, "received_at": datetime.now()}
+        row = quote(arrival_seq=seq, hour_key=H0, received_at=datetime(2024, 1, 2), **changes)
         land(feed, arrow_table([row], RAW_QUOTES))
 
     def catch_up():

@@ -42,7 +42,8 @@ def change_vectors(stock: DataFrame, min_changes: int = MIN_CHANGES) -> DataFram
         .agg(F.collect_list("step").alias("steps"), F.collect_list("day_change").alias("changes"))
         .where(F.size("steps") >= min_changes)
     )
-    return materialize(series.mapInPandas(_standardize, "id string, vector array<double>"), "series")
+    vectors = series.mapInPandas(_standardize, "id string, vector array<double>")
+    return materialize(vectors, "vectors")
 
 
 def _standardize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,7 +97,7 @@ def market_factor(stock: DataFrame) -> DataFrame:
 def similar_tickers(
     stock: DataFrame, min_correlation: float = MIN_CORRELATION, miss_chance: float = 0.002
 ) -> DataFrame:
-    """Search for highly correlated pairs by hashing. Every pair found is real; a few may be missed."""
+    """Search for highly correlated pairs by hashing. All found are real; a few may be missed."""
     cells = hashed_cells(change_vectors(stock), min_correlation, miss_chance)
     pairs = matching_pairs(materialize(cells, "cells"), min_correlation)
     return pairs.toDF("ticker_a", "ticker_b", "correlation")

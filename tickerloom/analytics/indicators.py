@@ -117,7 +117,8 @@ def max_drawdown(stock: DataFrame) -> DataFrame:
 def volume_spikes(stock: DataFrame, days: int = 10, factor: float = 3) -> DataFrame:
     """Find the days with over ``factor`` times the median volume of the ``days`` before."""
     earlier = F.sort_array(F.collect_list("volume").over(by_day().rowsBetween(-days, -1)))
-    lower, upper = (F.get("earlier", place).cast("double") for place in ((days - 1) // 2, days // 2))
+    middle = ((days - 1) // 2, days // 2)
+    lower, upper = (F.get("earlier", place).cast("double") for place in middle)
     return (
         stock.where((F.col("volume") >= 0) & in_session())
         .groupBy("ticker", day_key().alias("day_key"))

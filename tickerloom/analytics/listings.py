@@ -40,7 +40,8 @@ def listing_history(stock: DataFrame) -> DataFrame:
 def watchlist_latest_quotes(watchlist: DataFrame, stock: DataFrame) -> DataFrame:
     """Show the last stored positive price for every watchlist entry, with nulls if it has none."""
     shown = ["hour_key", "last_trade_time", "price", "currency"]
-    latest = last_per_key(stock.where(is_positive("price")).select("ticker", *shown), ["ticker"], shown)
+    priced = stock.where(is_positive("price")).select("ticker", *shown)
+    latest = last_per_key(priced, ["ticker"], order_by=shown)
     entries = watchlist.withColumn("wanted", normalize_symbol(F.col("symbol")))
     found = lookup_join(entries, latest.withColumn("wanted", F.col("ticker")), ["wanted"], ["ord"])
     return found.select("ord", "symbol", "ticker", *shown)

@@ -75,9 +75,8 @@ def exchange_rollup(stock: DataFrame) -> DataFrame:
 def cap_weighted_index(stock: DataFrame, base_level: float = 100.0) -> DataFrame:
     """Chain a daily index per currency from its members' changes, weighted by market value."""
     change, weight = F.col("day_change"), F.col("market_cap").cast("double")
-    rows = stock.where(
-        is_finite(change) & (change > -100) & (F.col("market_cap") > 0) & F.col("currency").isNotNull()
-    )
+    rows = stock.where(is_finite(change) & (change > -100) & (F.col("market_cap") > 0))
+    rows = rows.where(F.col("currency").isNotNull())
     growth = F.product(1 + F.col("index_change") / 100).over(_days_so_far("currency"))
     return (
         last_of_day(rows, ["day_change", "market_cap", "currency"])

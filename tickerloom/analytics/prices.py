@@ -37,7 +37,8 @@ def daily_bars(stock: DataFrame) -> DataFrame:
             F.max(trade)["price"].alias("close_price"),
             # Volume accumulates through the day, so the greatest is the day's total.
             F.max(F.when(F.col("volume") >= 0, F.col("volume"))).alias("volume"),
-            F.count_distinct("hour_key").alias("snapshots"),
+            # A day has at most 24 hours, and a distinct count would cost a second shuffle.
+            F.size(F.collect_set("hour_key")).cast("bigint").alias("snapshots"),
         )
     )
 

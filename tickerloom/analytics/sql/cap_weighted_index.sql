@@ -14,5 +14,6 @@ days AS (
     GROUP BY ALL
 )
 SELECT *,
-    100 * product(1 + index_change / 100) OVER (PARTITION BY currency ORDER BY day_key) AS index_level
+    100 * product(1 + index_change / 100) OVER (PARTITION BY currency ORDER BY day_key)
+        AS index_level
 FROM days

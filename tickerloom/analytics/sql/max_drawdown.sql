@@ -3,7 +3,8 @@ WITH closes AS (
     FROM {{_daily_closes}}
 ),
 troughs AS (
-    SELECT ticker, peak, close_price / peak AS ratio, CASE WHEN ratio < 1 THEN day_key END AS trough_day
+    SELECT ticker, peak, close_price / peak AS ratio,
+        CASE WHEN ratio < 1 THEN day_key END AS trough_day
     FROM closes
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ratio, day_key) = 1
 )

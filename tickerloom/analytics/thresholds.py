@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import is_finite, is_positive
+from tickerloom.functions.numbers import is_finite
 from tickerloom.functions.times import day_key
 from tickerloom.operators.alerts import BUY, SELL, Thresholds, extreme_breaches
 from tickerloom.operators.clipping import sigma_clip
@@ -55,7 +55,7 @@ def alert_outcomes(stock: DataFrame, thresholds: Thresholds = Thresholds()) -> D
     There are at most two alerts an hour, so only their tickers' histories are read a second time.
     """
     alerts = broadcast_if_small(extreme_breaches(hourly_prices(stock), thresholds, ["hour_key"]))
-    followed = stock.where(is_positive("price")).join(alerts.select("ticker"), "ticker", "left_semi")
+    followed = stock.join(alerts.select("ticker"), "ticker", "left_semi")
     daily = hourly_prices(followed).withColumn("day_key", day_key())
     next_openings = first_per_key(daily, ["ticker", "day_key"], ["hour_key"]).select(
         "ticker",
@@ -65,7 +65,8 @@ def alert_outcomes(stock: DataFrame, thresholds: Thresholds = Thresholds()) -> D
     )
     before, after = F.col("price"), F.col("outcome_price")
     paid_off = F.when(F.col("side") == SELL, after < before).otherwise(after > before)
-    return next_openings.join(alerts.withColumn("day_key", day_key()), ["ticker", "day_key"]).select(
+    outcomes = next_openings.join(alerts.withColumn("day_key", day_key()), ["ticker", "day_key"])
+    return outcomes.select(
         *alerts.columns,
         "outcome_hour_key",
         "outcome_price",
@@ -83,7 +84,11 @@ def threshold_sweep(
 
     A group fires exactly if its extreme price does, so one pass serves any number of candidates.
     """
-    levels = {"alert_hours": ["hour_key"], "tickers": ["ticker"], "ticker_hours": ["ticker", "hour_key"]}
+    levels = {
+        "alert_hours": ["hour_key"],
+        "tickers": ["ticker"],
+        "ticker_hours": ["ticker", "hour_key"],
+    }
     level = (
         F.when(F.grouping("ticker") == 1, "alert_hours")
         .when(F.grouping("hour_key") == 1, "tickers")

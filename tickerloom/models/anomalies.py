@@ -77,8 +77,8 @@ def learn_normal_quotes(stock: DataFrame) -> NormalQuotes:
         mixed = (own * hours + overall[name] * PRIOR_HOURS) / (hours + PRIOR_HOURS)
         return F.greatest(F.coalesce(mixed, F.lit(overall[name])), F.lit(MIN_USUAL_DISTANCE))
 
-    usual = history.groupBy("ticker").agg(*(usual_distance(n).alias(f"usual_{n}") for n in WITNESSES))
-    usual = materialize(usual, "usual")
+    distances = (usual_distance(name).alias(f"usual_{name}") for name in WITNESSES)
+    usual = materialize(history.groupBy("ticker").agg(*distances), "usual")
     scores = history.join(usual, "ticker").select(F.log1p(_score(overall)).alias("log_score"))
     quartiles = scores.agg(F.percentile_approx("log_score", [0.25, 0.75])).first()[0]
     if quartiles is None:
@@ -96,7 +96,8 @@ def score_quotes(
     is the side on which the price breaches, and ``trusted_side`` the same unless it is an anomaly.
     """
     quotes = with_stored_price(raw.select("arrival_seq", *STOCK_KEY, *_QUOTED), stock)
-    judged = lookup_join(_with_distances(quotes), normal.usual, ["ticker"], ["arrival_seq"])
+    distances = _with_distances(quotes).select("arrival_seq", *STOCK_KEY, "price", *WITNESSES)
+    judged = lookup_join(materialize(distances), normal.usual, ["ticker"], ["arrival_seq"])
     score = F.when(is_positive("price"), _score(normal.overall))
     is_anomaly = F.col("score").isNull() | (F.col("score") > normal.cutoff)
     return judged.withColumn("score", score).select(

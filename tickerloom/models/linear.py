@@ -41,7 +41,7 @@ class LinearModel:
 def fit_regression(
     cases: DataFrame, features: Sequence[str], label: str, fallback: LinearModel
 ) -> LinearModel:
-    """Fit least squares in one pass, or return ``fallback`` if there is too little to learn from."""
+    """Fit least squares in one pass; with too little to learn from, return ``fallback``."""
     count, lowest, highest = cases.agg(F.count("*"), F.min(label), F.max(label)).first()
     if count < MIN_TRAINING_ROWS or lowest == highest:
         return fallback

@@ -69,7 +69,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str, root: str) -> DataFrame:
-    """Add to ``nodes`` the column ``root``: the smallest node that each ``node`` is connected to."""
+    """Add to ``nodes`` the column ``root``: the smallest node connected to each ``node``."""
 
     def settle(links: DataFrame) -> DataFrame:
         contracted = links.distinct().mapInPandas(_contract, links.schema)

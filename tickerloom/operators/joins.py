@@ -41,7 +41,7 @@ def lookup_join(
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has one row per key.
 
     ``spread_by`` names columns that vary within a key. A lookup row is copied only for the salts
-    that its key really has, so rare keys cost nothing extra.
+    that its key really has, so rare keys cost nothing extra. ``rows`` is read twice.
     """
     rows = salted(rows, spread_by)
     copies = rows.select(*keys, "salt").distinct().join(lookup, list(keys))

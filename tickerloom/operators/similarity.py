@@ -114,7 +114,9 @@ def _tiles(cells: DataFrame, block_size: int) -> GroupedData:
         return F.ceil(F.count_if(members) / block_size)
 
     at_home, homes, guests, block = map(F.col, ("at_home", "homes", "guests", "block"))
-    sizes = cells.groupBy("cell").agg(blocks(at_home).alias("homes"), blocks(~at_home).alias("guests"))
+    sizes = cells.groupBy("cell").agg(
+        blocks(at_home).alias("homes"), blocks(~at_home).alias("guests")
+    )
     own_block = F.when(at_home, F.pmod(F.xxhash64("id"), homes)).otherwise(
         -1 - F.pmod(F.xxhash64("id"), guests)
     )

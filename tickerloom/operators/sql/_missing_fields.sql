@@ -12,7 +12,8 @@ list_filter([
     CASE WHEN market_cap IS NULL THEN 'market_cap' END,
     CASE WHEN mic_code IS NULL THEN 'mic_code' END,
     CASE WHEN name IS NULL THEN 'name' END,
-    CASE WHEN previous_close_price IS NULL OR isnan(previous_close_price) THEN 'previous_close_price' END,
+    CASE WHEN previous_close_price IS NULL OR isnan(previous_close_price)
+        THEN 'previous_close_price' END,
     CASE WHEN previous_close_price_time IS NULL THEN 'previous_close_price_time' END,
     CASE WHEN price IS NULL OR isnan(price) THEN 'price' END,
     CASE WHEN ticker IS NULL THEN 'ticker' END,

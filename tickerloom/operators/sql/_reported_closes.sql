@@ -1,6 +1,7 @@
 -- Each daily close in a table named "usable", beside its ticker's close on the calendar day before.
 WITH closes AS (
-    SELECT ticker, day_key, price, previous_close_price, dense_rank() OVER (ORDER BY day_key) AS step
+    SELECT ticker, day_key, price, previous_close_price,
+        dense_rank() OVER (ORDER BY day_key) AS step
     FROM usable
     WHERE isfinite(price) AND price > 0
         AND isfinite(previous_close_price) AND previous_close_price > 0

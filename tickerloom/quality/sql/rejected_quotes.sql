@@ -1,4 +1,6 @@
-WITH quotes AS (SELECT arrival_seq, ticker, hour_key, {{_missing_fields}} AS missing FROM raw_quotes)
+WITH quotes AS (
+    SELECT arrival_seq, ticker, hour_key, {{_missing_fields}} AS missing FROM raw_quotes
+)
 SELECT arrival_seq, ticker, hour_key, array_to_string(missing, ',') AS missing_fields,
     bool_or(len(missing) = 0) OVER same_key AS complete_later
 FROM quotes

@@ -1,4 +1,6 @@
-WITH spans AS (SELECT ticker, min(hour_key) AS since, max(hour_key) AS until FROM stock GROUP BY ALL),
+WITH spans AS (
+    SELECT ticker, min(hour_key) AS since, max(hour_key) AS until FROM stock GROUP BY ALL
+),
 expected AS (
     SELECT ticker, hour_key, step FROM spans JOIN {{_hours}} ON hour_key BETWEEN since AND until
 ),

@@ -7,7 +7,8 @@ WITH typed AS (
 ),
 requested AS (
     SELECT run_id, group_id,
-        translate(trim(text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS symbol,
+        translate(trim(text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+            AS symbol,
         max(received_at) AS received_at, bool_or(NOT asked) AS answered
     FROM typed
     GROUP BY ALL

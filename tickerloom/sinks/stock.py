@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators.constraints import enforce_constraints
 from tickerloom.schema import STOCK, STOCK_KEY
 from tickerloom.sinks.table import PartitionedTable
+from tickerloom.sources.tables import table_path
 
 MIN_CLUSTERED_FILES = 16
 
@@ -39,17 +40,20 @@ class StockTable(PartitionedTable):
         return enforce_constraints(super()._conform(rows))
 
 
-def write_clustered(stock: DataFrame, path: str, file_count: int | None = None) -> DataFrame:
-    """Store ``stock`` sorted by ticker and hour, replacing what ``path`` held, and read it back.
+def write_clustered(stock: DataFrame, folder: str, file_count: int | None = None) -> DataFrame:
+    """Keep a copy of ``stock`` sorted by ticker and hour in ``folder``, and read it back.
 
     Each file covers a narrow range of tickers, so Parquet's statistics let a reader of one ticker
-    skip the rest. A ticker too large for one file continues in the next, even within an hour.
+    skip the rest. A ticker too large for one file continues in the next, even within an hour:
+    ties are broken by input partition, which a retried task reproduces and a random number not.
+    The copy is the table ``stock_by_ticker``; it replaces an earlier one and nothing else.
     """
+    path = table_path(folder, "stock_by_ticker")
     spark = stock.sparkSession
     if file_count is None:
         file_count = max(MIN_CLUSTERED_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
-        stock.withColumn("tie_breaker", F.monotonically_increasing_id())
+        stock.withColumn("tie_breaker", F.spark_partition_id())
         .repartitionByRange(file_count, *STOCK_KEY, "tie_breaker")
         .drop("tie_breaker")
         .sortWithinPartitions(*STOCK_KEY)

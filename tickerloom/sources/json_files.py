@@ -1,4 +1,7 @@
-"""Reading quotes from JSON files that each hold one array, spread over any number of lines."""
+"""Reading quotes from JSON files that each hold one array, spread over any number of lines.
+
+Such a file cannot be split, so the work spreads over as many tasks as there are files.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +13,7 @@ from pyspark.sql import types as T
 
 from tickerloom.functions.numbers import safe_bigint
 from tickerloom.schema import QUOTE
-
-_OPTIONS = {"multiLine": "true", "mode": "FAILFAST"}
+from tickerloom.sources.responses import with_exact_market_cap
 
 _log = logging.getLogger(__name__)
 
@@ -21,26 +23,29 @@ def find_json_schema(spark: SparkSession, path: str) -> T.StructType:
     # JSON names are case-sensitive: a new field "Price" must not collide with "price".
     exact = spark.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
-    return exact.read.options(**_OPTIONS).json(path).schema
+    return exact.read.json(path, multiLine=True, mode="FAILFAST").schema
 
 
-def read_quote_json(
-    spark: SparkSession, path: str, found: T.StructType | None = None
-) -> DataFrame:
+def read_quote_json(spark: SparkSession, path: str, found: T.StructType | None = None) -> DataFrame:
     """Read the known quote fields from files of an unknown layout, and convert ``market_cap``.
 
-    The schema is found from the files and logged, unless it is passed as ``found``. It tells
-    which fields occur; those are read with their known types, because an inferred double would
-    round a large market value. Unknown fields are dropped and absent ones are null.
+    The schema is found from the files and logged, unless it is passed as ``found``. It tells which
+    fields to parse: unknown ones are dropped and absent ones are null. A damaged file or a value
+    of the wrong type fails the read.
     """
     if found is None:
         found = find_json_schema(spark, path)
         _log.info("schema of %s: %s", path, found.simpleString())
-    present = [field for field in QUOTE if field.name in found.names] or [QUOTE["ticker"]]
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in QUOTE if field not in present}
-    quotes = spark.read.schema(T.StructType(present)).options(**_OPTIONS).json(path)
+    present = [field for field in QUOTE if field.name in found.names or field.name == "ticker"]
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in QUOTE if f not in present}
+
+    # The file reader would either round large market values or seek back for each one's digits.
+    text = with_exact_market_cap(F.col("value"))
+    quotes = F.from_json(text, T.ArrayType(T.StructType(present)), {"mode": "FAILFAST"})
     return (
-        quotes.withColumns(absent)
+        spark.read.text(path, wholetext=True)
+        .select(F.inline(quotes))
+        .withColumns(absent)
         .select(*QUOTE.names)
         .withColumn("market_cap", safe_bigint(F.col("market_cap")))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerloom.schema import QUOTE, TEXT, columns
+from tickerloom.sources.tables import table_path
 
 HTTP_OK = 200
 RESPONSE_KEY = ("run_id", "group_id")
@@ -90,9 +91,10 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def triage_responses(responses: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Sort responses into usable ones and a quarantine, in one pass, and return both.
 
-    They are written to ``folder``, replacing its content, as the partitions ``quarantined=false``
-    and ``quarantined=true``. A quarantined response keeps its body and has its ``fault``.
+    They become the table ``triaged`` in ``folder``, with the partitions ``quarantined=false`` and
+    ``quarantined=true``. A quarantined response keeps its body and has its ``fault``.
     """
+    path = table_path(folder, "triaged")
     is_bad = F.col("fault").isNotNull()
     triaged = parse_responses(distinct_responses(responses)).withColumns(
         {
@@ -102,8 +104,8 @@ def triage_responses(responses: DataFrame, folder: str) -> tuple[DataFrame, Data
         }
     )
     writer = triaged.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy="quarantined")
-    stored = responses.sparkSession.read.schema(triaged.schema).parquet(folder)
+    writer.parquet(path, mode="overwrite", partitionBy="quarantined")
+    stored = responses.sparkSession.read.schema(triaged.schema).parquet(path)
     return (
         stored.where("NOT quarantined").drop("quarantined", "fault", "body"),
         stored.where("quarantined").drop("quarantined", "quotes"),

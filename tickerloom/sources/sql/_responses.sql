@@ -4,7 +4,8 @@ WITH landed AS (
     FROM api_responses
 ),
 listed AS (
-    SELECT *, CASE WHEN json_type(document, '$.data') = 'ARRAY' THEN document -> '$.data[*]' END AS items
+    SELECT *,
+        CASE WHEN json_type(document, '$.data') = 'ARRAY' THEN document -> '$.data[*]' END AS items
     FROM landed
 )
 SELECT run_id, group_id, symbols, status, received_at, items,

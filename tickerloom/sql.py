@@ -8,6 +8,7 @@ Files that start with an underscore are shared parts, which ``{{name}}`` inserts
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 _PART = re.compile(r"\{\{(\w+)\}\}")
@@ -15,13 +16,22 @@ _PART = re.compile(r"\{\{(\w+)\}\}")
 
 def sql_statements(*roots: Path) -> dict[str, str]:
     """Map query names to their complete statements, found under ``roots`` or in this package."""
-    texts = {
+    texts = _texts(roots)
+    return {name: _expand(name, texts) for name in texts if not name.startswith("_")}
+
+
+def sql_part(name: str) -> str:
+    """Give a shared part as a complete statement, such as the cases that a model must cover."""
+    return _expand(name, _texts(()))
+
+
+def _texts(roots: Sequence[Path]) -> dict[str, str]:
+    return {
         path.stem: path.read_text(encoding="utf-8").strip()
         for root in roots or [Path(__file__).parent]
         for path in sorted(root.glob("*/sql/*.sql"))
     }
 
-    def expand(name: str) -> str:
-        return _PART.sub(lambda part: f"(\n{expand(part[1])}\n)", texts[name])
 
-    return {name: expand(name) for name in texts if not name.startswith("_")}
+def _expand(name: str, texts: Mapping[str, str]) -> str:
+    return _PART.sub(lambda part: f"(\n{_expand(part[1], texts)}\n)", texts[name])

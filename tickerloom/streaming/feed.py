@@ -111,7 +111,7 @@ class Ledger:
         touched = partition_values(rows, partition_by)
         arrivals = rows.select(*self._names, F.lit(batch_number).alias("batch"))
         seen = self.read(touched).where(F.col("batch") < batch_number)
-        first_seen = arrivals.unionByName(seen).groupBy(*self._names).agg(F.min("batch").alias("at"))
-        self.record(first_seen.where(F.col("at") == batch_number), batch_number)
+        known = arrivals.unionByName(seen).groupBy(*self._names).agg(F.min("batch").alias("since"))
+        self.record(known.where(F.col("since") == batch_number), batch_number)
         added = self.read(touched).where(F.col("batch") == batch_number)
         return partition_values(added, partition_by)

@@ -141,7 +141,7 @@ def stream_cleansed_quotes(spark: SparkSession, feed: Feed, store: QuoteStore) -
 
 
 def _standing_quotes(firsts: DataFrame) -> DataFrame:
-    """Pick each key's first quote over all batches, and note the batch ``since`` which it is known."""
+    """Pick each key's first quote of all batches, with the batch ``since`` which it is known."""
     first = F.min(F.struct("arrival_seq", *firsts.drop("arrival_seq", *STOCK_KEY).columns))
     return (
         firsts.groupBy(*STOCK_KEY)
