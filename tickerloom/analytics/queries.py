@@ -110,6 +110,11 @@ def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.alert_outcomes(read_table(spark, data_dir, "stock"))
 
 
+def band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that left the ticker's own band of the 20 days before."""
+    return thresholds.band_alerts(read_table(spark, data_dir, "stock"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each candidate threshold would have fired."""
     return thresholds.threshold_sweep(read_table(spark, data_dir, "stock"))

@@ -13,11 +13,14 @@ from tickerloom.operators.alerts import BUY, SELL, Thresholds, extreme_breaches
 from tickerloom.operators.clipping import sigma_clip
 from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.operators.ordering import first_per_key
-from tickerloom.operators.series import by_day, by_hour, hourly_prices
+from tickerloom.operators.series import by_day, by_hour, daily_closes, hourly_prices
 
 CANDIDATE_CEILINGS = (10, 20, 50, 100, 200, 500, 1000)
 CANDIDATE_FLOORS = (0.1, 0.5, 1, 2, 5)
 
+# Turns the median absolute deviation of normally distributed values into their standard deviation.
+MAD_TO_DEVIATION = 1.4826
+
 
 def breach_episodes(stock: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Merge a ticker's consecutive priced hours beyond one threshold into episodes."""
@@ -75,6 +78,33 @@ def alert_outcomes(stock: DataFrame, thresholds: Thresholds = Thresholds()) -> D
     )
 
 
+def band_alerts(stock: DataFrame, days: int = 20, deviations: float = 3.0) -> DataFrame:
+    """Alert on closes outside the ticker's own band, where one fixed pair of limits fits few.
+
+    The band lies around the median of the ``days`` closes before. Its width comes from their
+    median absolute deviation, so neither is moved by an earlier bad price.
+    """
+    earlier = F.sort_array(F.collect_list("close_price").over(by_day().rowsBetween(-days, -1)))
+    close, centre = F.col("close_price"), F.col("centre")
+
+    def median(ordered: Column | str) -> Column:
+        return F.get(ordered, (days - 1) // 2) / 2 + F.get(ordered, days // 2) / 2
+
+    distances = F.sort_array(F.transform("earlier", lambda price: F.abs(price - centre)))
+    reach = deviations * MAD_TO_DEVIATION * median("distances")
+    side = F.when(close > F.col("ceiling"), SELL).when(close < F.col("floor"), BUY)
+    return (
+        daily_closes(stock)
+        .withColumn("earlier", earlier)
+        .where(F.size("earlier") == days)
+        .withColumn("centre", median("earlier"))
+        .withColumn("distances", distances)
+        .withColumns({"floor": centre - reach, "ceiling": centre + reach})
+        .select("ticker", "day_key", side.alias("side"), "close_price", "floor", "ceiling")
+        .where(F.col("side").isNotNull())
+    )
+
+
 def threshold_sweep(
     stock: DataFrame,
     ceilings: Sequence[float] = CANDIDATE_CEILINGS,

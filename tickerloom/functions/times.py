@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # How the service writes times, and how an operator writes the date to backfill.
 QUOTE_TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}\z"
 PROCESS_DATE_PATTERN = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
+HOUR_KEY_PATTERN = r"^(\d{4})_(\d\d)_(\d\d)_(\d\d)_00\z"
 
 
 def timestamp(moment: datetime) -> Column:
@@ -29,6 +30,12 @@ def hour_key(moment: Column) -> Column:
     return F.concat(F.translate(date_and_hour, "- ", "__"), F.lit("_00"))
 
 
+def hour_start(hour: Column) -> Column:
+    """Read an hour key back as a timestamp; null if it is not one."""
+    as_iso = F.regexp_replace(hour, HOUR_KEY_PATTERN, "$1-$2-$3T$4:00")
+    return F.when(hour.rlike(HOUR_KEY_PATTERN), as_iso.try_cast("timestamp_ntz"))
+
+
 def day_key(hour: Column | str = "hour_key") -> Column:
     """Cut an hour key down to its day, ``YYYY_MM_DD``."""
     return F.substring(hour, 1, 10)

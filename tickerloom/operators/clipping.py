@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.workspace import materialize
 
 
@@ -25,7 +26,7 @@ def sigma_clip(values: DataFrame, key: str, deviations: float) -> DataFrame:
     )
     while not (unsettled := groups.where(has_outliers)).isEmpty():
         remaining = (
-            tallies.join(unsettled, key)
+            tallies.join(broadcast_if_small(unsettled), key)
             .where(value.between(F.col("min"), F.col("max")) & (F.abs(value - mean) <= reach))
             .withColumn("rounds", F.col("rounds") + 1)
         )

@@ -42,6 +42,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.constraint_violations(read_table(spark, data_dir, "staged_stock"))
 
 
+def staged_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged hour, and whether the stock table would accept it."""
+    return constraints.judge_loads(read_table(spark, data_dir, "staged_stock"))
+
+
 def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw quote above the ceiling or below the floor."""
     breaches = alerts.threshold_breaches(read_table(spark, data_dir, "raw_quotes"))

@@ -29,6 +29,13 @@ def cleansing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.stock.read()
 
 
+def cleansing_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's verdict in the cleansing load, with its kept and rejected quotes counted."""
+    store = scratch_store(spark)
+    cleansing.load_cleansed(*_runs_and_responses(spark, data_dir), store)
+    return store.cleansing_runs.read()
+
+
 def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's sell and buy alert, from its last good run."""
     store = scratch_store(spark)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.quality import feed, loads, prices, service
+from tickerloom.quality import feed, loads, prices, schedule, service
 from tickerloom.sources.tables import read_table
 
 
@@ -88,3 +88,22 @@ def price_jump_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_jump_check(
         read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "stock")
     )
+
+
+def missed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned hours whose snapshot is missing or short."""
+    return schedule.missed_snapshots(read_table(spark, data_dir, "stock"))
+
+
+def run_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each run waited for its responses."""
+    return schedule.run_latency(
+        read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "api_responses")
+    )
+
+
+def lean_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist with each symbol once, and which of them are not worth a request."""
+    return service.lean_watchlist(
+        read_table(spark, data_dir, "watchlist"), read_table(spark, data_dir, "api_responses")
+    )

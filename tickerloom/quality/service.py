@@ -16,6 +16,8 @@ from tickerloom.sources.responses import (
     with_quotes,
 )
 
+MIN_UNANSWERED_REQUESTS = 10
+
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "~"
 _TYPE_BY_FIRST_CHARACTER = {
@@ -103,3 +105,24 @@ def symbol_coverage(responses: DataFrame) -> DataFrame:
             F.max(F.when(is_answered, F.col("received_at"))).alias("last_answered_at"),
         )
     )
+
+
+def lean_watchlist(
+    watchlist: DataFrame, responses: DataFrame, min_requests: int = MIN_UNANSWERED_REQUESTS
+) -> DataFrame:
+    """List each normalised symbol once, at its first place, to spare requests that buy nothing.
+
+    ``worth_asking`` is false for a symbol that has gone unanswered in every one of at least
+    ``min_requests`` requests. The rows for which it is true are a watchlist again.
+    """
+    entries = (
+        watchlist.groupBy(normalize_symbol(F.col("symbol")).alias("symbol"))
+        .agg(F.min("ord").alias("ord"), F.count("*").alias("entries"))
+        .where(F.col("symbol") != "")
+    )
+    is_worth_asking = F.col("last_answered_at").isNotNull() | (F.col("requests") < min_requests)
+    return (
+        entries.join(symbol_coverage(responses), "symbol", "left")
+        .fillna(0, ["requests"])
+        .select("ord", "symbol", "entries", "requests", is_worth_asking.alias("worth_asking"))
+    )

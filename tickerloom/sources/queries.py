@@ -17,3 +17,10 @@ def unnest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "api_responses")
     usable, _ = responses.triage_responses(landed, new_path(spark, "triage"))
     return responses.unnest_quotes(usable)
+
+
+def quarantined_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that cannot be used, each with its fault and body."""
+    landed = read_table(spark, data_dir, "api_responses")
+    _, quarantine = responses.triage_responses(landed, new_path(spark, "triage"))
+    return quarantine
