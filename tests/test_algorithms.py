@@ -142,6 +142,7 @@ def test_rings_and_tiles_miss_no_pair(spark, crowd):
     pivot = np.array(vectors["vector"][7])
     cells = similarity.angular_cells(spark.createDataFrame(vectors), 0.9, pivot)
     found = similarity.matching_pairs(cells, 0.9, block_size=100).toPandas()
+    assert len(found) == len(pairs)
     assert dict(zip(zip(found["a"], found["b"]), found["product"])) == pytest.approx(pairs)
 
     links = values(similarity.matching_links(cells, 0.9, block_size=100), "a", "b")
@@ -153,11 +154,11 @@ def test_hashing_finds_nearly_all_borderline_pairs_and_no_false_one(spark, crowd
     vectors, pairs = crowd
     monkeypatch.setattr(similarity, "BUCKET_SIZE", 4)
     cells = similarity.hashed_cells(spark.createDataFrame(vectors[:400]), 0.9, miss_chance=0.01)
-    found = set(values(similarity.matching_pairs(cells, 0.9), "a", "b"))
+    found = values(similarity.matching_pairs(cells, 0.9), "a", "b")
     true = {pair for pair in pairs if pair[1] < "t400"}
     assert len(true) > 200
-    assert found <= true
-    assert len(found) >= 0.97 * len(true)
+    assert set(found) <= true
+    assert len(set(found)) == len(found) >= 0.97 * len(true)
 
 
 @pytest.mark.parametrize("batch_size", [1, 7])

@@ -15,7 +15,7 @@ from tickerloom.catalog import find_queries
 from tickerloom.operators.alerts import Thresholds
 from tickerloom.plans import cleansing, daily, maintenance, snapshots, staged
 from tickerloom.plans.append import SnapshotAppend
-from tickerloom.sinks.database import Database, DatabaseTable, dialect_for
+from tickerloom.sinks.database import DIALECTS, Database, DatabaseTable, Dialect
 from tickerloom.sinks.mail import Mailer, mail_new_alerts
 from tickerloom.sinks.stock import StockTable
 from tickerloom.sinks.store import QuoteStore
@@ -166,7 +166,8 @@ def _landed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]
 def _database() -> Database:
     url = _secret("JDBC_URL")
     login = {"user": os.environ.get("JDBC_USER"), "password": os.environ.get("JDBC_PASSWORD")}
-    return Database(url, {name: value for name, value in login.items() if value}, dialect_for(url))
+    dialect = DIALECTS.get(os.environ.get("JDBC_DIALECT") or url.split(":")[1], Dialect())
+    return Database(url, {name: value for name, value in login.items() if value}, dialect)
 
 
 def _database_table(spark: SparkSession, name: str) -> DatabaseTable:

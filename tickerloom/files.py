@@ -8,11 +8,16 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,14 +32,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     storage, location = _locate(spark, folder)
     if not storage.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+    # The JVM joins the paths, since asking it for each one would take minutes on a large table.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
+    lines = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in lines.split("\n") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     storage, location = _locate(spark, path)
     with closing(storage.open(location)) as stream:
-        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        return _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -36,7 +36,7 @@ def star_edges(names: np.ndarray, roots: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": names[hangs], "b": names[roots[hangs]]})
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shorten the chains that lie within one batch, which saves passes over the whole graph."""
     for batch in batches:
         ends, names = pd.factorize(np.concatenate([batch["a"], batch["b"]]), sort=True)
@@ -72,8 +72,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, root: st
     """Add to ``nodes`` the column ``root``: the smallest node connected to each ``node``."""
 
     def settle(links: DataFrame) -> DataFrame:
-        contracted = links.distinct().mapInPandas(_contract, links.schema)
-        return materialize(contracted.distinct(), "edges")
+        shortened = links.distinct().mapInPandas(_shorten, links.schema)
+        return materialize(shortened.distinct(), "edges")
 
     # From here on, every edge runs from its larger end a to its smaller end b.
     stars = settle(edges.select("a", "b").where(F.col("a") != F.col("b")))

@@ -1,8 +1,8 @@
 """Finding unit vectors whose dot product reaches a threshold, without a join of all with all.
 
 Input rows are ``(id, vector)``. Each vector is sent to a few tiles, and a task compares the
-vectors of one tile by a matrix product. A tile holds two blocks of about ``BLOCK_SIZE`` vectors
-however crowded its region is, and only matches ever leave it.
+vectors of one tile by a matrix product. A tile holds two blocks of bounded size however crowded
+its region is, and only matches ever leave it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tickerloom.operators.components import smallest_connected, star_edges
 from tickerloom.operators.joins import lookup_join
 
-BLOCK_SIZE = 8192
+# Large blocks mean fewer copies of each vector, but a tile's pairs must fit into memory.
+LINK_BLOCK_SIZE = 8192
+PAIR_BLOCK_SIZE = 1024
 STRIPE_SIZE = 256
 BUCKET_SIZE = 256
 SEED = 20240115
@@ -51,8 +53,16 @@ def hashed_cells(vectors: DataFrame, threshold: float, miss_chance: float) -> Da
         sides = (matrix @ normals > 0).reshape(len(matrix), tables, planes)
         return pd.Series(list(sides @ (1 << np.arange(planes)) * tables + np.arange(tables)))
 
-    return vectors.withColumn("cells", cells("vector")).select(
-        "id", "vector", F.explode("cells").alias("cell"), F.lit(True).alias("at_home")
+    return (
+        vectors.withColumn("cells", cells("vector"))
+        .select("*", F.posexplode("cells").alias("table", "cell"))
+        .select(
+            "id",
+            "vector",
+            "cell",
+            F.lit(True).alias("at_home"),
+            F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
+        )
     )
 
 
@@ -71,24 +81,33 @@ def angular_cells(vectors: DataFrame, threshold: float, pivot: np.ndarray) -> Da
         F.struct((ring + 1).alias("cell"), F.lit(False).alias("at_home")),
     )
     return vectors.withColumn("ring", F.floor(F.acos(cosine) / width)).select(
-        "id", "vector", F.inline(visits)
+        "id", "vector", F.inline(visits), F.array().cast("array<bigint>").alias("earlier_cells")
     )
 
 
-def matching_pairs(cells: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """List each matching pair that shares a cell once, as ``a`` < ``b`` with its ``product``."""
+def matching_pairs(
+    cells: DataFrame, threshold: float, block_size: int = PAIR_BLOCK_SIZE
+) -> DataFrame:
+    """List each matching pair that shares a cell, as ``a`` < ``b`` with its ``product``.
+
+    Only the first cell that a pair shares reports it, so no shuffle is needed to remove repeats.
+    """
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("id")
         ids = tile["id"].to_numpy()
         left, right, products = map(np.concatenate, zip(*_matches(tile, threshold)))
+        for cell in np.stack(tile["earlier_cells"].to_numpy()).T:
+            apart = cell[left] != cell[right]
+            left, right, products = left[apart], right[apart], products[apart]
         return pd.DataFrame({"a": ids[left], "b": ids[right], "product": products})
 
-    pairs = _tiles(cells, block_size).applyInPandas(compare, "a string, b string, product double")
-    return pairs.groupBy("a", "b").agg(F.max("product").alias("product"))
+    return _tiles(cells, block_size).applyInPandas(compare, "a string, b string, product double")
 
 
-def matching_links(cells: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+def matching_links(
+    cells: DataFrame, threshold: float, block_size: int = LINK_BLOCK_SIZE
+) -> DataFrame:
     """Give edges ``(a, b)`` that connect the same vectors as the matching pairs do.
 
     A tile yields at most one edge per vector, so a crowd of lookalikes never turns into pairs.
@@ -101,7 +120,8 @@ def matching_links(cells: DataFrame, threshold: float, block_size: int = BLOCK_S
             roots = smallest_connected(len(tile), roots[left], roots[right])[roots]
         return star_edges(tile["id"].to_numpy(), roots)
 
-    return _tiles(cells, block_size).applyInPandas(compare, "a string, b string")
+    tiles = _tiles(cells.drop("earlier_cells"), block_size)
+    return tiles.applyInPandas(compare, "a string, b string")
 
 
 def _tiles(cells: DataFrame, block_size: int) -> GroupedData:
@@ -126,9 +146,7 @@ def _tiles(cells: DataFrame, block_size: int) -> GroupedData:
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(first_partner, homes - 1)))
         .select(
-            "id",
-            "vector",
-            "cell",
+            *cells.drop("at_home").columns,
             "block",
             F.least(block, "partner").alias("low_block"),
             F.greatest(block, "partner").alias("high_block"),

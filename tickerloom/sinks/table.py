@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -24,12 +24,15 @@ def partition_values(df: DataFrame, column: str) -> list:
     return sorted(row[0] for row in df.select(column).distinct().collect())
 
 
-def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], mode: str = "error") -> None:
+def write_partitioned(
+    rows: DataFrame, path: str, by: Sequence[str], mode: str = "error", rebalance: bool = True
+) -> None:
     """Write one folder per value of ``by``; overwriting touches only the folders with rows.
 
     Rebalancing splits a large partition over many tasks and gives a small one a single file.
+    Rows that are read from files of this very layout need no such shuffle.
     """
-    writer = rows.hint("rebalance", *by).write.partitionBy(*by)
+    writer = (rows.hint("rebalance", *by) if rebalance else rows).write.partitionBy(*by)
     writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -65,7 +68,7 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """Read the table, or only the named partitions, whose folders alone are then listed."""
-        wanted = None if partitions is None else {str(value) for value in partitions}
+        wanted = None if partitions is None else list(partitions)
         rows = self._scan(self.path, wanted)
         for change, replaced in self._unfinished_changes():
             untouched = rows.where(~F.col(self.partition_by).cast("string").isin(replaced))
@@ -88,7 +91,7 @@ class PartitionedTable:
     def clear(self, partitions: Iterable) -> None:
         """Remove all rows of the named partitions; naming one that is not stored is harmless."""
         self.ensure()
-        self._empty(self._folders(self.path, {str(value) for value in partitions}).values())
+        self._empty(self._folders(self.path, partitions).values())
 
     def rewrite(self, rows: DataFrame, partitions: Iterable) -> None:
         """Like ``replace``, for rows that were derived from the very partitions they overwrite."""
@@ -109,13 +112,13 @@ class PartitionedTable:
     ) -> None:
         """Replace all stored rows that share a key with ``rows``; other rows survive.
 
-        ``dropping`` names the keys to remove in their place, if they are more than ``rows`` has.
-        The key must determine the partition. Both inputs are read more than once.
+        To remove further keys in the same change, pass those and the keys of ``rows`` as
+        ``dropping``. The key must determine the partition. Both inputs are read more than once.
         """
         self.ensure()
         doomed = rows if dropping is None else dropping
         touched = partition_values(doomed, self.partition_by)
-        if not self._folders(self.path, {str(value) for value in touched}):
+        if not self._folders(self.path, touched):
             self._overwrite(self._conform(rows), ())
             return
         with scratch_scope(self.spark):
@@ -129,8 +132,9 @@ class PartitionedTable:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self.schema)
         return self.spark.range(0).selectExpr(*nulls)
 
-    def _folders(self, root: str, wanted: Collection[str] | None = None) -> dict[str, str]:
-        """Map the partition values found under ``root`` to their folders."""
+    def _folders(self, root: str, wanted: Iterable | None = None) -> dict[str, str]:
+        """Map all or the ``wanted`` partition values found under ``root`` to their folders."""
+        wanted = None if wanted is None else {str(value) for value in wanted}
         found = {}
         for name in files.list_names(self.spark, root):
             column, _, escaped = name.partition("=")
@@ -139,7 +143,7 @@ class PartitionedTable:
                 found[value] = f"{root}/{name}"
         return found
 
-    def _scan(self, root: str, wanted: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, root: str, wanted: Iterable | None = None) -> DataFrame:
         folders = self._folders(root, wanted)
         if not folders:
             return self._no_rows()
@@ -149,11 +153,11 @@ class PartitionedTable:
             rows = rows.fillna("", [self.partition_by])
         return rows.select(*self.schema.names)
 
-    def _overwrite(self, rows: DataFrame, partitions: Iterable) -> None:
+    def _overwrite(self, rows: DataFrame, partitions: Iterable, rebalance: bool = True) -> None:
         """Write ``rows``, then empty those named partitions that still hold their old files."""
-        named = self._folders(self.path, {str(value) for value in partitions}).values()
+        named = self._folders(self.path, partitions).values()
         before = {folder: files.list_names(self.spark, folder) for folder in named}
-        write_partitioned(rows, self.path, [self.partition_by], "overwrite")
+        write_partitioned(rows, self.path, [self.partition_by], "overwrite", rebalance)
         self._empty([f for f, names in before.items() if files.list_names(self.spark, f) == names])
 
     def _empty(self, folders: Iterable[str]) -> None:
@@ -174,5 +178,5 @@ class PartitionedTable:
         return unfinished
 
     def _swap_in(self, change: str, partitions: Sequence[str]) -> None:
-        self._overwrite(self._scan(f"{change}/rows"), partitions)
+        self._overwrite(self._scan(f"{change}/rows"), partitions, rebalance=False)
         files.write_text(self.spark, f"{change}/done", "")
