@@ -131,6 +131,14 @@ def test_cleansing_upserts_first_complete_quotes_and_explains_the_rest(spark, st
     ]
 
 
+def test_a_cleansing_load_that_stops_after_its_swap_can_be_repeated(spark, store):
+    inputs = landed(spark, [run(1, 10)], [response(1, 0, body(quote("AAA", 2.0)))])
+    with stopping_after(StockTable, "_overwrite"), pytest.raises(Stop):
+        load_cleansed(*inputs, store)
+    load_cleansed(*inputs, store)
+    assert stored(store) == [("AAA", H0, 2.0), *HISTORY]
+
+
 def test_clearing_reports_malformed_dates(spark, store):
     runs = frame(spark, [run(1, 10), run(2, 12, 0, ""), run(3, 14, 0, "2024-1-2")], RUNS)
     assert clear_run_hours(runs, store.stock) == [2]

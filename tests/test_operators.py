@@ -11,12 +11,7 @@ from tickerloom.operators import alerts
 from tickerloom.operators.cleansing import complete_rows, distinct_quotes, incomplete_rows
 from tickerloom.operators.constraints import constraint_violations
 from tickerloom.operators.convert import conform_to_table, convert_quotes, stamp_run
-from tickerloom.operators.joins import (
-    broadcast_if_small,
-    drop_matching_keys,
-    keep_matching_keys,
-    lookup_join,
-)
+from tickerloom.operators.joins import drop_matching_keys, keep_matching_keys, lookup_join
 from tickerloom.operators.ordering import first_per_key
 from tickerloom.operators.unions import union_by_name, union_by_position
 from tickerloom.schema import RAW_QUOTES, STOCK, STOCK_KEY
@@ -132,9 +127,3 @@ def test_a_lookup_join_equals_a_plain_one(spark, how):
     lookup = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
     salted, plain = lookup_join(rows, lookup, ["key"], ["id"], how), rows.join(lookup, "key", how)
     assert values(salted, "id", "key", "value") == values(plain, "id", "key", "value")
-
-
-def test_only_a_table_that_proves_small_is_broadcast(spark):
-    table = spark.range(10)
-    assert broadcast_if_small(table, max_rows=9) is table
-    assert values(broadcast_if_small(table, max_rows=10), "id") == list(range(10))

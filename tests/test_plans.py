@@ -7,9 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import H0, H1, session_settings, stock_rows
+from tests.support import H0, H1, session_settings, stock_rows, values
 from tickerloom.catalog import find_queries
-from tickerloom.operators.joins import drop_matching_keys
+from tickerloom.operators.joins import broadcast_if_small, drop_matching_keys
 from tickerloom.schema import STOCK_KEY
 
 QUERIES = find_queries()
@@ -57,6 +57,14 @@ def test_an_hour_filter_prunes_partitions(spark, store):
     assert len(store.stock.read([H0]).inputFiles()) == 1
 
 
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
+def test_only_a_table_that_proves_small_is_broadcast(spark, max_rows, is_broadcast):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+        assert values(joined, "id") == list(range(10))
+
+
 def test_spark_can_split_a_hot_key_of_an_upsert(spark):
     stored = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "IF(id % 2 = 0, 'HOT', string(id)) AS ticker", "'h' AS hour_key", "sha1(string(id)) AS name"

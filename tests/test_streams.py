@@ -1,6 +1,7 @@
 """The stream jobs: rows land in any order, the job is stopped midway, and the table is the same."""
 
 import os
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -57,9 +58,11 @@ def feed(tmp_path):
 
 
 def land(feed, table):
+    """Land a file whole: Spark does not see it while its name starts with an underscore."""
     path = Path(feed.landing, f"{len(os.listdir(feed.landing))}.parquet")
-    pq.write_table(table, path)
-    return path
+    draft = path.with_name(f"_{path.name}")
+    pq.write_table(table, draft)
+    return draft.rename(path)
 
 
 def feed_with_stops(feed, start, source):
@@ -162,3 +165,17 @@ def test_a_late_failure_joins_two_outages(spark, feed, tmp_path):
 
     assert deliver(0, 10) == [(1, 1), (1, 1)]
     assert deliver(5, 10) == [(3, 3)]
+
+
+def test_a_polling_job_picks_up_files_while_it_runs(spark, feed, tmp_path):
+    target, at = str(tmp_path / "target"), datetime(2024, 1, 3)
+    job = quotes.stream_latest_quotes(spark, replace(feed, every="100 milliseconds"), target)
+    try:
+        for seq, (hour, latest) in enumerate([(10, 10.0), (12, 12.0), (11, 12.0)]):
+            traded = f"2024-01-02T{hour}:00:00.0"
+            row = quote("AAA", hour, last_trade_time=traded, arrival_seq=seq, received_at=at)
+            land(feed, arrow_table([row], RAW_QUOTES))
+            job.processAllAvailable()
+            assert values(quotes.board_table(spark, target).read(), "price") == [latest]
+    finally:
+        job.stop()

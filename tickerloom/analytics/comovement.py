@@ -99,8 +99,7 @@ def similar_tickers(
 ) -> DataFrame:
     """Search for highly correlated pairs by hashing. All found are real; a few may be missed."""
     cells = hashed_cells(change_vectors(stock), min_correlation, miss_chance)
-    pairs = matching_pairs(materialize(cells, "cells"), min_correlation)
-    return pairs.toDF("ticker_a", "ticker_b", "correlation")
+    return matching_pairs(cells, min_correlation).toDF("ticker_a", "ticker_b", "correlation")
 
 
 def comovement_groups(
@@ -117,7 +116,7 @@ def comovement_groups(
         cells = hashed_cells(vectors, min_correlation, miss_chance)
     else:
         cells = angular_cells(vectors, min_correlation, main_direction(vectors))
-    links = matching_links(materialize(cells, "cells"), min_correlation)
+    links = matching_links(cells, min_correlation)
     tickers = vectors.select(F.col("id").alias("ticker"))
     members = connected_components(tickers, links, "ticker", "group_ticker")
     sizes = members.groupBy("group_ticker").agg(F.count("*").alias("group_size"))

@@ -15,14 +15,15 @@ SALTS = 256
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Compute ``df`` now and mark it for broadcast if it proves small; else return it as it is.
+    """Compute ``df`` now, and mark it for broadcast if it proves small.
 
     Meant for calendars, run lists and other aggregates that the planner takes for large. Without
-    the mark, the other side is shuffled on a handful of keys before Spark learns better.
+    the mark, the other side is shuffled on a handful of keys before Spark learns better. A large
+    ``df`` is stored instead, which lets adaptive execution split a hot key of the shuffle join.
     """
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > BROADCAST_MAX_BYTES:
-        return df
+        return materialize(df, "lookup")
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 

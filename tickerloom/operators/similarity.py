@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.operators.components import smallest_connected, star_edges
-from tickerloom.operators.joins import lookup_join
+from tickerloom.operators.joins import broadcast_if_small
+from tickerloom.workspace import materialize
 
 # Large blocks mean fewer copies of each vector, but a tile's pairs must fit into memory.
 LINK_BLOCK_SIZE = 8192
-PAIR_BLOCK_SIZE = 1024
+PAIR_BLOCK_SIZE = 2048
 STRIPE_SIZE = 256
-BUCKET_SIZE = 256
+BUCKET_SIZE = 1024
 SEED = 20240115
 
 # Lets a pair that sits exactly on the threshold pass in spite of floating-point error.
@@ -54,7 +55,7 @@ def hashed_cells(vectors: DataFrame, threshold: float, miss_chance: float) -> Da
         return pd.Series(list(sides @ (1 << np.arange(planes)) * tables + np.arange(tables)))
 
     return (
-        vectors.withColumn("cells", cells("vector"))
+        materialize(vectors.withColumn("cells", cells("vector")), "hashed")
         .select("*", F.posexplode("cells").alias("table", "cell"))
         .select(
             "id",
@@ -80,7 +81,8 @@ def angular_cells(vectors: DataFrame, threshold: float, pivot: np.ndarray) -> Da
         F.struct(ring.alias("cell"), F.lit(True).alias("at_home")),
         F.struct((ring + 1).alias("cell"), F.lit(False).alias("at_home")),
     )
-    return vectors.withColumn("ring", F.floor(F.acos(cosine) / width)).select(
+    ringed = materialize(vectors.withColumn("ring", F.floor(F.acos(cosine) / width)), "rings")
+    return ringed.select(
         "id", "vector", F.inline(visits), F.array().cast("array<bigint>").alias("earlier_cells")
     )
 
@@ -142,7 +144,7 @@ def _tiles(cells: DataFrame, block_size: int) -> GroupedData:
     )
     first_partner = F.when(at_home, -guests).otherwise(0)
     return (
-        lookup_join(cells, sizes.where(homes > 0), ["cell"], ["id"], "inner")
+        cells.join(broadcast_if_small(sizes.where(homes > 0)), "cell")
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(first_partner, homes - 1)))
         .select(
