@@ -86,7 +86,7 @@ def test_a_restart_after_the_table_was_written_adds_the_alerts(spark, store):
     inputs = landed(spark, [run(1, 10)], [response(1, 0, body(quote("AAA", 0.5)))])
     with stopping_after(StockTable, "replace"), pytest.raises(Stop):
         load_snapshots(*inputs, store)
-    assert alerts(store) == []
+    assert (alerts(store), store.snapshot_runs.read().count()) == ([], 0)
     load_snapshots(*inputs, store)
     assert stored(store) == [("AAA", H0, 0.5), *HISTORY[1:]]
     assert alerts(store) == [(H0, "buy", "AAA")]

@@ -13,7 +13,7 @@ from tickerloom.operators.convert import convert_quotes
 from tickerloom.operators.joins import keep_matching_keys
 from tickerloom.operators.ordering import first_per_key
 from tickerloom.operators.runs import check_responses, resolve_run, responses_of, run_verdicts
-from tickerloom.plans.snapshots import SnapshotRules, record_verdicts, write_snapshots
+from tickerloom.plans.snapshots import SnapshotRules, apply_verdicts
 from tickerloom.schema import (
     BIGINT,
     BOOLEAN,
@@ -72,12 +72,7 @@ def stream_snapshots(
         verdicts = materialize(run_verdicts(rivals, checked), "verdicts")
         before = run_verdicts(rivals, checked.where(F.col("batch") < batch_number))
         stale = _stale_hours(_applied_runs(before), _applied_runs(verdicts), set(touched))
-        applied = verdicts.where(F.col("applied") & F.col("hour_key").isin(stale))
-        run_together(
-            spark,
-            lambda: write_snapshots(applied, checked, store, stale, rules),
-            lambda: record_verdicts(verdicts, store),
-        )
+        apply_verdicts(verdicts, checked, store, stale, rules)
 
     return feed.start(check_responses(feed.read(spark, RESPONSES)), apply)
 
@@ -96,9 +91,8 @@ def _stale_hours(before: dict[str, int], now: dict[str, int], touched: set[int])
 def _with_rejection(quotes: DataFrame) -> DataFrame:
     """Add the ``reason`` for which each quote may not be stored; null if it may."""
     mask = F.col("mask")
-    reason = F.when(mask != 0, F.concat(F.lit("missing: "), missing_fields(mask))).when(
-        breaks_constraints(), "constraint"
-    )
+    lacking = F.concat(F.lit("missing: "), missing_fields(mask))
+    reason = F.when(mask != 0, lacking).when(breaks_constraints(), "constraint")
     return quotes.withColumn("mask", missing_mask()).withColumn("reason", reason).drop("mask")
 
 
