@@ -5,8 +5,9 @@ import pytest
 from tests.services import FakeService, watchlist
 from tests.support import assert_same_rows, run_sql, values
 from tickerloom import cli
+from tickerloom.files import table_path
 from tickerloom.sinks.database import DatabaseTable, embedded_database
-from tickerloom.sources.tables import table_path, table_pattern
+from tickerloom.sources.tables import table_pattern
 from tickerloom.sql import sql_statements
 
 
@@ -22,6 +23,9 @@ def test_a_loaded_store_can_be_queried(spark, store, awkward_dir, tmp_path):
     expected = run_sql(sql_statements()["incremental_snapshot_load"], awkward_dir)
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected)
 
+    command("cluster", store=store.root)
+    assert_same_rows(spark.read.parquet(table_path(store.root, "stock_by_ticker")), expected)
+
     command("clear", runs=runs, store=store.root)
     assert store.stock.read().isEmpty()
 

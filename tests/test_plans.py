@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import H0, H1, session_settings, stock_rows, values
 from tickerloom.catalog import find_queries
+from tickerloom.operators import joins
 from tickerloom.operators.joins import broadcast_if_small, drop_matching_keys
 from tickerloom.schema import STOCK_KEY
 
@@ -65,7 +66,8 @@ def test_only_a_table_that_proves_small_is_broadcast(spark, max_rows, is_broadca
         assert values(joined, "id") == list(range(10))
 
 
-def test_spark_can_split_a_hot_key_of_an_upsert(spark):
+def test_spark_can_split_a_hot_key_of_an_upsert(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
     stored = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "IF(id % 2 = 0, 'HOT', string(id)) AS ticker", "'h' AS hour_key", "sha1(string(id)) AS name"
     )

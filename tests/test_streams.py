@@ -24,9 +24,10 @@ from tests.support import (
     stopping_after,
     values,
 )
+from tickerloom.files import table_path
 from tickerloom.schema import RAW_QUOTES, RESPONSES, RUNS
 from tickerloom.sinks.table import PartitionedTable
-from tickerloom.sources.tables import read_table, table_path
+from tickerloom.sources.tables import read_table
 from tickerloom.sql import sql_statements
 from tickerloom.streaming import alerts, loads, quotes, service
 from tickerloom.streaming.feed import Feed, Ledger

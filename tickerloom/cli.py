@@ -17,7 +17,7 @@ from tickerloom.plans import cleansing, daily, maintenance, snapshots, staged
 from tickerloom.plans.append import SnapshotAppend
 from tickerloom.sinks.database import DIALECTS, Database, DatabaseTable, Dialect
 from tickerloom.sinks.mail import Mailer, mail_new_alerts
-from tickerloom.sinks.stock import StockTable
+from tickerloom.sinks.stock import StockTable, write_clustered
 from tickerloom.sinks.store import QuoteStore
 from tickerloom.sources.service import HttpQuoteService, RequestLimits
 from tickerloom.sources.tables import read_path
@@ -112,6 +112,11 @@ def _dedupe(args: Namespace) -> None:
     maintenance.dedupe_stock(QuoteStore(_session(), args.store).stock)
 
 
+def _cluster(args: Namespace) -> None:
+    """Renew the store's copy of the stock table that is sorted by ticker."""
+    write_clustered(QuoteStore(_session(), args.store).stock.read(), args.store)
+
+
 def _mail(args: Namespace) -> None:
     """Send the alerts that have not been sent yet."""
     account = (_secret("SMTP_USER"), _secret("SMTP_PASSWORD"))
@@ -235,6 +240,7 @@ def _parser() -> ArgumentParser:
     add_either_table(load_staged)
     add_either_table(command(_clear, "--runs"))
     command(_dedupe, "--store")
+    command(_cluster, "--store")
 
     mail = command(_mail, "--store", "--host", "--sender", "--recipient")
     mail.add_argument("--port", type=int, default=Mailer.port)

@@ -12,6 +12,11 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def table_path(folder: str, table: str) -> str:
+    """Name the file or folder in which a data folder keeps a table."""
+    return f"{folder}/{table}.parquet"
+
+
 def _java(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 

@@ -60,10 +60,6 @@ def keep_matching_keys(existing: DataFrame, batch: DataFrame, keys: Sequence[str
 
 
 def _filter_by_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Filter by a plain join, because no salt can tell identical rows apart.
-
-    The keys are stored first. Spark then broadcasts them if their true size allows, and otherwise
-    has two bare shuffles, which is the shape in which adaptive execution splits a hot key.
-    """
-    wanted = materialize(batch.select(*keys).distinct(), "keys")
+    """Filter by an unsalted join, because no salt can tell identical rows apart."""
+    wanted = broadcast_if_small(batch.select(*keys).distinct())
     return rows.join(wanted, list(keys), how).select(*rows.columns)

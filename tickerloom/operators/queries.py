@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators import alerts, cleansing, constraints, convert, profile, runs, unions
 from tickerloom.operators.ordering import first_per_key
 from tickerloom.schema import MEASURES, STOCK_KEY
+from tickerloom.sources.responses import check_responses
 from tickerloom.sources.tables import read_table
 from tickerloom.workspace import materialize
 
@@ -17,7 +18,7 @@ LOAD_TIME = datetime(2024, 3, 15)
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's hour and batch id, and whether it may load."""
     resolved = runs.resolve_run(read_table(spark, data_dir, "load_runs"))
-    checked = runs.check_responses(read_table(spark, data_dir, "api_responses"))
+    checked = check_responses(read_table(spark, data_dir, "api_responses"))
     return runs.run_verdicts(resolved, checked).drop("started_at")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.times import hour_key, hour_start, seconds_between
 from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.operators.quantiles import exact_quantiles
-from tickerloom.sources.responses import RESPONSE_KEY
+from tickerloom.schema import RESPONSE_KEY
 from tickerloom.workspace import materialize
 
 # Snapshots are planned at these hours, Monday to Friday.

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerloom.functions.text import normalize_symbol
-from tickerloom.schema import QUOTE_FIELDS, TEXT
+from tickerloom.schema import QUOTE_FIELDS, RESPONSE_KEY, TEXT
 from tickerloom.sources.responses import (
-    RESPONSE_KEY,
     distinct_responses,
     has_ok_status,
     with_data_array,

@@ -95,3 +95,5 @@ RUNS = columns(run_id=BIGINT, started_at=TIMESTAMP, process_date=TEXT, run_type=
 RESPONSES = columns(
     run_id=BIGINT, group_id=BIGINT, symbols=TEXT, status=INT, received_at=TIMESTAMP, body=TEXT
 )
+# Responses with the same key are copies of one that landed more than once.
+RESPONSE_KEY = ("run_id", "group_id")

@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.files import table_path
 from tickerloom.operators.constraints import enforce_constraints
 from tickerloom.schema import STOCK, STOCK_KEY
 from tickerloom.sinks.table import PartitionedTable
-from tickerloom.sources.tables import table_path
 
 MIN_CLUSTERED_FILES = 16
 

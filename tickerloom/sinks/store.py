@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickerloom.files import table_path
 from tickerloom.schema import (
     BIGINT,
     BOOLEAN,
@@ -18,7 +19,6 @@ from tickerloom.schema import (
 )
 from tickerloom.sinks.stock import StockTable
 from tickerloom.sinks.table import PartitionedTable
-from tickerloom.sources.tables import table_path
 from tickerloom.workspace import new_path
 
 ALERTS = columns(

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerloom.schema import QUOTE, TEXT, columns
-from tickerloom.sources.tables import table_path
+from tickerloom.files import table_path
+from tickerloom.operators.constraints import breaks_constraints
+from tickerloom.schema import QUOTE, RESPONSE_KEY, TEXT, columns
 
 HTTP_OK = 200
-RESPONSE_KEY = ("run_id", "group_id")
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -83,6 +83,21 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return with_quotes(responses).withColumn("fault", fault)
 
 
+def check_responses(responses: DataFrame) -> DataFrame:
+    """Parse responses and add the facts that decide about their run.
+
+    ``quotes`` is null and ``quote_count`` 0 for a response with a ``fault``.
+    """
+    quotes = F.when(F.col("fault").isNull(), F.col("quotes"))
+    return parse_responses(responses).select(
+        *RESPONSE_KEY,
+        "fault",
+        F.coalesce(F.array_size(quotes), F.lit(0)).alias("quote_count"),
+        F.exists(quotes, breaks_constraints).alias("breaks_constraints"),
+        quotes.alias("quotes"),
+    )
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Keep one copy of each response that landed more than once."""
     return responses.dropDuplicates(list(RESPONSE_KEY))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schema
+from tickerloom.files import table_path
 
 TABLES = {
     "watchlist": schema.WATCHLIST,
@@ -14,11 +15,6 @@ TABLES = {
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Name a table's file or folder."""
-    return f"{data_dir}/{table}.parquet"
-
-
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet files with the declared schema of ``table``, however they are partitioned."""
     return spark.read.schema(TABLES[table]).parquet(path).select(*TABLES[table].names)

@@ -12,7 +12,7 @@ from tickerloom.operators.constraints import breaks_constraints
 from tickerloom.operators.convert import convert_quotes
 from tickerloom.operators.joins import keep_matching_keys
 from tickerloom.operators.ordering import first_per_key
-from tickerloom.operators.runs import check_responses, resolve_run, responses_of, run_verdicts
+from tickerloom.operators.runs import resolve_run, responses_of, run_verdicts
 from tickerloom.plans.snapshots import SnapshotRules, apply_verdicts
 from tickerloom.schema import (
     BIGINT,
@@ -28,6 +28,7 @@ from tickerloom.schema import (
 )
 from tickerloom.sinks.store import QUARANTINE, QuoteStore
 from tickerloom.sinks.table import partition_values
+from tickerloom.sources.responses import check_responses
 from tickerloom.sources.tables import read_path
 from tickerloom.streaming.feed import Feed
 from tickerloom.workspace import materialize, run_together

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom import files
+from tickerloom.files import exists, table_path
 from tickerloom.sinks.store import scratch_store
-from tickerloom.sources.tables import read_table, table_path, table_pattern
+from tickerloom.sources.tables import read_table, table_pattern
 from tickerloom.streaming import alerts, loads, quotes, service
 from tickerloom.streaming.feed import Feed
 from tickerloom.workspace import new_path
@@ -76,6 +76,6 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    if not files.exists(spark, path := table_path(data_dir, table)):
+    if not exists(spark, path := table_path(data_dir, table)):
         raise FileNotFoundError(path)
     return Feed(table_pattern(data_dir, table), new_path(spark, "checkpoint"))

@@ -15,9 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.times import seconds_between
 from tickerloom.operators.joins import broadcast_if_small
-from tickerloom.schema import BIGINT, BOOLEAN, DATE, INT, RESPONSES, TEXT, TIMESTAMP, columns
+from tickerloom.schema import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    INT,
+    RESPONSES,
+    RESPONSE_KEY,
+    TEXT,
+    TIMESTAMP,
+    columns,
+)
 from tickerloom.sinks.table import PartitionedTable
-from tickerloom.sources.responses import RESPONSE_KEY, parse_responses
+from tickerloom.sources.responses import parse_responses
 from tickerloom.streaming.feed import Feed
 
 HTTP_TOO_MANY_REQUESTS = 429
