@@ -2,6 +2,8 @@
 
 import json
 import logging
+import random
+from collections import Counter
 
 import pytest
 
@@ -61,6 +63,53 @@ def test_which_bodies_are_readable(spark):
     assert dict(values(parsed, "body", "fault")) == expected
 
 
+def damaged_bodies(count):
+    """Make bodies that are one to three characters away from a sound one."""
+    rng = random.Random(8)
+    sound = (
+        '{"meta": {"n": [1]}, "data": [{"ticker": "A\\"B", "price": -1.5e1, "volume": 10},'
+        ' {"market_cap": 20.5, "is_extended_hours_price": true, "x": [{}], "name": null}]}'
+    )
+    for _ in range(count):
+        text = sound
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            at = rng.randrange(len(text) + 1)
+            new = rng.choice(["", "", *'{}[],:"\\ \n\t01.e-$~'])
+            text = text[:at] + new + text[at + rng.randrange(2) :]
+        yield text
+
+
+def data_of(text):
+    try:
+        document = json.loads(text)
+    except ValueError:
+        return None
+    data = document.get("data") if isinstance(document, dict) else None
+    return data if isinstance(data, list) else None
+
+
+def test_damaged_bodies_are_judged_as_a_strict_parser_would(spark):
+    allowed = {"price": (int, float), "volume": (int,), "is_extended_hours_price": (bool,)}
+    type_names = {str: "string", int: "number", float: "number", bool: "boolean"}
+    type_names |= {type(None): "null", list: "array", dict: "object"}
+    texts = sorted(set(damaged_bodies(6000)))
+    readable, members = [], Counter()
+    for text in texts:
+        data = data_of(text)
+        quotes = [item for item in data or [] if isinstance(item, dict)]
+        fields = [field for item in quotes for field in item.items()]
+        members.update((name, type_names[type(value)]) for name, value in fields)
+        typed = all(v is None or type(v) in allowed.get(name, [type(v)]) for name, v in fields)
+        if data is not None and len(quotes) == len(data) and typed:
+            readable.append(text)
+
+    responses = landed(spark, *texts)
+    assert len(readable) > 500
+    assert values(parse_responses(responses).where("fault IS NULL"), "body") == readable
+    drift = values(response_schema_drift(responses), "field_name", "json_type", "quote_count")
+    assert {(name, json_type): count for name, json_type, count in drift} == members
+
+
 def test_numbers_in_text_fields_keep_all_their_digits(spark):
     caps = ["9007199254740993.5", "2.82879384806159E17", "123456789012345678901", "-0.10"]
     text = '{"data":[%s]}' % ",".join(f'{{"market_cap" : {cap} }}' for cap in caps)
