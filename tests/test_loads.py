@@ -1,4 +1,7 @@
-"""The batch jobs from end to end: side outputs, failures, re-runs and restarts."""
+"""The batch jobs from end to end: side outputs, failures, re-runs and restarts.
+
+The token and the damaged bodies are made up for the tests.
+"""
 
 from datetime import datetime
 from unittest import mock

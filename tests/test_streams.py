@@ -1,4 +1,7 @@
-"""The stream jobs: rows land in any order, the job is stopped midway, and the table is the same."""
+"""The stream jobs: rows land in any order, the job is stopped midway, and the table is the same.
+
+The damaged bodies are made up for the tests.
+"""
 
 import os
 from dataclasses import replace

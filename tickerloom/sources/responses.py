@@ -23,8 +23,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# Java finds a pattern much faster if it starts with plain text and not with a group.
 _FRACTIONAL_MARKET_CAP = (
-    r'("market_cap"\s*:\s*)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,}])'
+    r'"market_cap"\s*:\s*(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,}])'
 )
 
 
@@ -67,7 +68,7 @@ def with_data_array(
 
 def with_exact_market_cap(body: Column) -> Column:
     """Put fractional market values in quotes, which Spark would read as text through a double."""
-    return F.regexp_replace(body, _FRACTIONAL_MARKET_CAP, '$1"$2"')
+    return F.regexp_replace(body, _FRACTIONAL_MARKET_CAP, '"market_cap":"$1"')
 
 
 def with_quotes(responses: DataFrame) -> DataFrame:
