@@ -6,6 +6,7 @@ The damaged bodies are made up for the tests.
 import os
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,6 +30,7 @@ from tests.support import (
 )
 from tickerloom.files import table_path
 from tickerloom.schema import RAW_QUOTES, RESPONSES, RUNS
+from tickerloom.sinks.store import QuoteStore
 from tickerloom.sinks.table import PartitionedTable
 from tickerloom.sources.tables import read_table
 from tickerloom.sql import sql_statements
@@ -55,10 +57,14 @@ TABLE_JOBS = {
 }
 
 
+def new_feed(folder):
+    (folder / "landing").mkdir()
+    return Feed(str(folder / "landing"), str(folder / "checkpoint"), files_per_batch=1)
+
+
 @pytest.fixture
 def feed(tmp_path):
-    (tmp_path / "landing").mkdir()
-    return Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"), files_per_batch=1)
+    return new_feed(tmp_path)
 
 
 def land(feed, table):
@@ -69,52 +75,63 @@ def land(feed, table):
     return draft.rename(path)
 
 
-def feed_with_stops(feed, start, source):
-    """Land a shuffled table in thirds, and kill the job once it has written the second.
+def feed_with_stops(jobs):
+    """Land each job's shuffled table in thirds, and kill the job once it has written the second.
 
-    The last third arrives with a file time that is a month old.
+    The last third arrives with a file time that is a month old. The jobs run side by side.
     """
-    rows = pq.read_table(source)
-    first, second, third = (rows.take(list(range(n, len(rows), 3))) for n in range(3))
-    land(feed, first)
-    start().awaitTermination()
-
-    land(feed, second)
-    with stopping_after(PartitionedTable, "_overwrite"), stopping_after(Ledger, "record"):
-        with pytest.raises(StreamingQueryException):
-            start().awaitTermination()
-
-    long_ago = (datetime.now() - timedelta(days=30)).timestamp()
-    os.utime(land(feed, third), (long_ago, long_ago))
-    start().awaitTermination()
-
-
-def assert_matches_statement(table, name, folder):
-    expected = run_sql(sql_statements()[name], folder)
-    assert_same_rows(table.read().select(*expected.column_names), expected)
 
+    def deliver(third, age=timedelta()):
+        landed_at = (datetime.now() - age).timestamp()
+        for feed, source, _ in jobs:
+            rows = pq.read_table(source)
+            path = land(feed, rows.take(list(range(third, len(rows), 3))))
+            os.utime(path, (landed_at, landed_at))
+        return [start() for *_, start in jobs]
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_order_batches_and_stops_do_not_change_the_table(spark, feed, tmp_path, awkward_dir, name):
-    source, job, open_table = TABLE_JOBS[name]
-    target = str(tmp_path / "target")
-    feed_with_stops(feed, lambda: job(spark, feed, target), table_path(awkward_dir, source))
-    assert_matches_statement(open_table(spark, target), name, awkward_dir)
-
-
-def test_nor_do_they_change_the_snapshots(spark, feed, store, awkward_dir):
-    runs = table_path(awkward_dir, "load_runs")
-    source = table_path(awkward_dir, "api_responses")
-    feed_with_stops(feed, lambda: loads.stream_snapshots(spark, feed, runs, store), source)
-    assert_matches_statement(store.stock, "incremental_snapshot_load", awkward_dir)
-    assert_matches_statement(store.alerts, "price_alerts", awkward_dir)
-
-
-def test_nor_do_they_change_the_cleansed_table(spark, feed, store, awkward_dir):
-    store.stock.append(read_table(spark, awkward_dir, "stock"))
-    source = table_path(awkward_dir, "raw_quotes")
-    feed_with_stops(feed, lambda: loads.stream_cleansed_quotes(spark, feed, store), source)
-    assert_matches_statement(store.stock, "stream_cleansing_upsert", awkward_dir)
+    for query in deliver(0):
+        query.awaitTermination()
+    with stopping_after(PartitionedTable, "_overwrite"), stopping_after(Ledger, "record"):
+        for query in deliver(1):
+            with pytest.raises(StreamingQueryException, match="Stop"):
+                query.awaitTermination()
+    for query in deliver(2, age=timedelta(days=30)):
+        query.awaitTermination()
+
+
+@pytest.fixture(scope="module")
+def streamed(spark_session, tmp_path_factory, awkward_dir):
+    """Run every job through ``feed_with_stops``, and give the tables by their statements' names."""
+    spark, jobs, tables = spark_session, [], {}
+
+    def add(source, job, *arguments):
+        feed = new_feed(tmp_path_factory.mktemp("feed"))
+        jobs.append((feed, table_path(awkward_dir, source), partial(job, spark, feed, *arguments)))
+
+    for name, (source, job, open_table) in TABLE_JOBS.items():
+        target = str(tmp_path_factory.mktemp("target"))
+        add(source, job, target)
+        tables[name] = open_table(spark, target)
+
+    snapshots = QuoteStore(spark, str(tmp_path_factory.mktemp("snapshots")))
+    cleansed = QuoteStore(spark, str(tmp_path_factory.mktemp("cleansed")))
+    cleansed.stock.append(read_table(spark, awkward_dir, "stock"))
+    add("api_responses", loads.stream_snapshots, table_path(awkward_dir, "load_runs"), snapshots)
+    add("raw_quotes", loads.stream_cleansed_quotes, cleansed)
+    feed_with_stops(jobs)
+    return tables | {
+        "incremental_snapshot_load": snapshots.stock,
+        "price_alerts": snapshots.alerts,
+        "stream_cleansing_upsert": cleansed.stock,
+    }
+
+
+@pytest.mark.parametrize(
+    "name", [*TABLE_JOBS, "incremental_snapshot_load", "price_alerts", "stream_cleansing_upsert"]
+)
+def test_order_batches_and_stops_do_not_change_the_table(streamed, awkward_dir, name):
+    expected = run_sql(sql_statements()[name], awkward_dir)
+    assert_same_rows(streamed[name].read().select(*expected.column_names), expected)
 
 
 def test_a_late_bad_response_gives_the_hour_back_to_the_run_before(spark, feed, store, tmp_path):
