@@ -1,12 +1,25 @@
-"""The command line. Addresses and the access token are made up."""
+"""The command line. Addresses, the access token and the mail account are made up."""
+
+from unittest import mock
 
 import pytest
 
 from tests.services import FakeService, watchlist
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import (
+    H0,
+    assert_same_rows,
+    body,
+    quote,
+    response,
+    run,
+    run_sql,
+    values,
+    write_tables,
+)
 from tickerloom import cli
 from tickerloom.files import table_path
 from tickerloom.sinks.database import DatabaseTable, embedded_database
+from tickerloom.sinks.mail import Mailer
 from tickerloom.sources.tables import table_pattern
 from tickerloom.sql import sql_statements
 
@@ -48,6 +61,39 @@ def test_a_run_goes_from_the_service_to_the_database(spark, store, tmp_path, mon
     assert "made-up-token" not in capsys.readouterr().out
 
 
+def test_the_other_loads_reach_their_tables(spark, store, tmp_path, monkeypatch):
+    tables = {
+        "load_runs": [run(1, 10)],
+        "api_responses": [response(1, 0, body(quote("AAA", 1.0), quote("BBB", None)))],
+        "staged_stock": [{"ticker": "CCC", "hour_key": H0, "price": price} for price in (2.0, 3.0)],
+    }
+    folder = write_tables(tmp_path, tables)
+    runs, responses, staged = (table_path(folder, name) for name in tables)
+
+    command("cleanse", runs=runs, responses=responses, store=store.root)
+    command("staged", "--upsert", rows=staged, store=store.root)
+    command("dedupe", store=store.root)
+    assert values(store.stock.read(), "price") == [1.0, 3.0]
+
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("JDBC_URL", database.url)
+        command("append", runs=runs, responses=responses, table="stock")
+        assert values(DatabaseTable(spark, database).read(), "price") == [None, 1.0]
+        command("staged", rows=staged, table="stock")
+        assert values(DatabaseTable(spark, database).read(), "price") == [2.0, 3.0]
+
+
+def test_mail_gets_its_account_from_the_environment(spark, store, monkeypatch):
+    monkeypatch.setenv("SMTP_USER", "made-up-user")
+    monkeypatch.setenv("SMTP_PASSWORD", "made-up-password")
+    addresses = {"host": "mail.invalid", "sender": "a@x.invalid", "recipient": "b@x.invalid"}
+    with mock.patch.object(cli, "mail_new_alerts", return_value=0) as send:
+        command("mail", store=store.root, hours=H0, **addresses)
+    _, mailer, hours = send.call_args.args
+    assert mailer == Mailer(**addresses, user="made-up-user", password="made-up-password")
+    assert hours == [H0]
+
+
 def test_a_stream_takes_its_thresholds(spark, awkward_dir, tmp_path):
     folders = {"checkpoint": tmp_path / "checkpoint", "target": tmp_path / "alerts"}
     command("stream", "alerts", landing=table_pattern(awkward_dir, "raw_quotes"), low=-9, **folders)

@@ -40,8 +40,7 @@ def missed_snapshots(
     )
     # There is one row per hour, so a single task can order them.
     week = Window.orderBy("hour_key").rowsBetween(-5 * len(planned_hours), -1)
-    usual = F.col("usual_tickers")
-    tickers = F.col("tickers")
+    tickers, usual = F.col("tickers"), F.col("usual_tickers")
     problem = F.when(tickers.isNull(), "missing").when(tickers < short_share * usual, "short")
     return (
         planned.join(stored, "hour_key", "left")
