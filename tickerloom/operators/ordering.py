@@ -35,7 +35,7 @@ def _one_per_key(
     return picked.select(*keys, "picked.*").select(*df.columns)
 
 
-def _slices(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def sorted_slices(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Sort ``df`` into even ranges, numbering them as ``slice`` and their rows as ``serial``.
 
     Range bounds come from a sample, so the numbering is stored to keep it the same for all readers.
@@ -52,7 +52,7 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position"
 
     Only one row per slice passes through a single task, to add up the slices' sizes.
     """
-    slices = _slices(df, order_by)
+    slices = sorted_slices(df, order_by)
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         slices.groupBy("slice")
@@ -78,7 +78,7 @@ def with_previous(
     A key is cut into slices that are handled apart. The first row of a slice takes its value
     from the last row of the slice before. ``key`` and ``value`` must not be null.
     """
-    slices = _slices(df, [key, *order_by])
+    slices = sorted_slices(df, [key, *order_by])
     ends = slices.groupBy("slice").agg(F.max(F.struct("serial", key, value)).alias("last_row"))
     carried = ends.select("slice", F.lag("last_row").over(Window.orderBy("slice")).alias("carried"))
     within_slice = F.lag(value).over(Window.partitionBy("slice", key).orderBy("serial"))
