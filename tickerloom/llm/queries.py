@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.files import table_path
 from tickerloom.llm.columns import text_of
+from tickerloom.llm.decontamination import find_leaks
 from tickerloom.llm.exact import find_exact_copies
 from tickerloom.llm.mixing import mix_sources, repeating_weights
+from tickerloom.llm.near import find_near_duplicates
+from tickerloom.llm.quality import fit_quality, score_quality
 from tickerloom.llm.repeats import remove_repeats
 from tickerloom.llm.sharding import assign_shards, rendezvous_shard
+from tickerloom.llm.toxicity import fit_toxicity, score_toxicity
+from tickerloom.llm.training import is_held_out
 from tickerloom.llm.urls import ALLOW, BLOCK, filter_urls
 
 URL_RULES = (
@@ -23,27 +28,76 @@ URL_RULES = (
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARD_WEIGHTS = (1,) * 8
 REPEAT_WORDS = 35
+GOOD_FROM, TOXIC_FROM = 0.5, 0.7
 
 
-def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """Read one of a data folder's corpus tables."""
     return spark.read.parquet(table_path(sf_dir, name))
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Read the labels that classifiers may learn from, which are those not held out."""
+    return read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
+def _predictions(scored: DataFrame, threshold: float, *more: Column) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        *more,
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for quality, with a classifier that has not seen the held-out labels."""
+    docs = _texts(spark, sf_dir)
+    model = fit_quality(docs, training_labels(spark, sf_dir))
+    return _predictions(score_quality(docs, model), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the held-out labels."""
+    docs = _texts(spark, sf_dir)
+    model = fit_toxicity(docs, training_labels(spark, sf_dir))
+    return _predictions(score_toxicity(docs, model), TOXIC_FROM, F.size("passages").alias("n_passages"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for each document whether it quotes benchmark items, and which of them most closely."""
+    searched = find_leaks(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    closest = F.get("leaks", 0)
+    return searched.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        closest["item_id"].alias("closest_item"),
+        closest["edits"].alias("edits"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates and its number of links."""
+    return find_near_duplicates(_texts(spark, sf_dir)).drop("text")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block each page by the longest of ``URL_RULES`` that fits its address."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1).select(F.inline(listed).alias("host", "path", "verdict"))
-    pages = _table(spark, sf_dir, "pages").select("page_id", "url")
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     return filter_urls(pages, rules).drop("url")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell how many words of each document a mix takes whose sources weigh 1, 2, 3 in turn."""
-    docs = _table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     mixed = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")

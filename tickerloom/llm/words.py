@@ -157,3 +157,21 @@ def readable(texts: pa.Array) -> pa.Array:
         encoded = texts.cast(pa.large_binary()).to_pylist()
         return pa.array([value.decode(errors="replace") for value in encoded], texts.type)
     return texts
+
+
+def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash each text's runs of ``width`` words, and give the bounds of the texts among them.
+
+    A text with fewer words, or with none, has itself as its only shingle.
+    """
+    missing = np.maximum(width - words.counts(), 0)
+    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], missing), 0)
+    lengths = words.counts() + missing
+    starts = expand_ranges(prefix_sums(lengths)[:-1], lengths - width + 1)
+    return window_hashes(padded, width)[starts], prefix_sums(lengths - width + 1)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sort whole numbers and drop the repeats, which is much faster than ``np.unique``."""
+    ordered = np.sort(values, axis=None)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
