@@ -6,6 +6,8 @@ those days beside what happened. Features look only backwards.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ TEST_DAYS = 5
 
 # Relative ranges and moves are measured from this floor up, since a quiet day has none at all.
 QUIET = 1e-3
+# Only keeps a range and its forecast from overflowing.
+LARGEST = 1e300
 
 
 def _earlier(days: int | None = None) -> WindowSpec:
@@ -47,7 +51,7 @@ def day_range_forecast(stock: DataFrame, test_days: int = TEST_DAYS) -> DataFram
     daily = materialize(
         last_of_day(rows, ["day_high", "day_low"])
         .withColumn("actual", (high - low) / low)
-        .withColumn("level", F.log(F.least("actual", F.lit(1.0)) + QUIET))
+        .withColumn("level", F.log(F.least("actual", F.lit(LARGEST)) + QUIET))
         .withColumns({"previous": F.lag("actual").over(by_day()), **features}),
         "ranges",
     )
@@ -55,7 +59,8 @@ def day_range_forecast(stock: DataFrame, test_days: int = TEST_DAYS) -> DataFram
     cases = daily.where(F.col("previous").isNotNull())
     untrained = LinearModel(weights={"week_level": 1.0})
     model = fit_regression(cases.where(~is_test), list(features), "level", untrained)
-    predicted = F.greatest(F.exp(F.least(model.value(), F.lit(0.0))) - QUIET, F.lit(0.0))
+    expected_level = F.least(model.value(), F.lit(math.log(LARGEST)))
+    predicted = F.greatest(F.exp(expected_level) - QUIET, F.lit(0.0))
     return cases.where(is_test).select(
         "ticker", "day_key", "actual", "previous", predicted.alias("predicted")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import clamp
 
-MIN_TRAINING_ROWS = 10
 RIDGE = 1e-4
 
 # Keeps probabilities clear of 0 and 1, where a single surprise would cost an infinite loss.
 MAX_LOG_ODDS = 10.0
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -41,17 +43,19 @@ class LinearModel:
 def fit_regression(
     cases: DataFrame, features: Sequence[str], label: str, fallback: LinearModel
 ) -> LinearModel:
-    """Fit least squares in one pass; with too little to learn from, return ``fallback``."""
-    count, lowest, highest = cases.agg(F.count("*"), F.min(label), F.max(label)).first()
-    if count < MIN_TRAINING_ROWS or lowest == highest:
+    """Fit ridge regression in one pass; with no cases or one outcome, return ``fallback``."""
+    lowest, highest = cases.agg(F.min(label), F.max(label)).first()
+    if lowest == highest:
+        _log.warning("%s has fewer than two outcomes to learn from, so a fixed rule is used", label)
         return fallback
     return _fit(LinearRegression(regParam=RIDGE, solver="normal"), cases, features, label)
 
 
 def fit_classifier(cases: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit a logistic regression; with too few cases or one outcome, give the smoothed base rate."""
+    """Fit a logistic regression; with no cases or one outcome, give the smoothed base rate."""
     positives, negatives = cases.agg(F.count_if(label), F.count_if(~F.col(label))).first()
-    if positives + negatives < MIN_TRAINING_ROWS or not (positives and negatives):
+    if not (positives and negatives):
+        _log.warning("%s has fewer than two outcomes to learn from, so its base rate is used", label)
         return LinearModel(math.log((positives + 1) / (negatives + 1)))
     return _fit(LogisticRegression(regParam=RIDGE, tol=1e-8), cases, features, label)
 
