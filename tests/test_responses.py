@@ -1,7 +1,6 @@
 """Reading response bodies and JSON files. The damaged bodies are made up for the tests."""
 
 import json
-import logging
 import random
 from collections import Counter
 
@@ -26,6 +25,10 @@ READABLE = [
     '{"data":[{"PRICE":"text","lot":{"size":[]}}],"corrupt":1,"parts":"x"}',
 ]
 UNREADABLE = [
+    '{"data":[]},null]} junk',
+    '{"data":[]},{}]} junk',
+    '{"data":[]},null],"more":[1',
+    '{}],"parts":[{"data":[]}',
     None,
     "",
     "null",
@@ -160,7 +163,7 @@ def test_drift_tells_types_apart_and_takes_a_repeated_name_by_its_last_value(spa
     ]
 
 
-def test_json_files_are_matched_by_name_across_differing_layouts(spark, tmp_path, caplog):
+def test_json_files_are_matched_by_name_across_differing_layouts(spark, tmp_path):
     files = [
         [{"ticker": "AAA", "price": 3, "market_cap": 9007199254740993, "Price": "new"}],
         [{"market_cap": 12.9, "ticker": "BBB", "last_trade_time": "2024-01-02T10:00:00.0"}, {}],
@@ -171,12 +174,18 @@ def test_json_files_are_matched_by_name_across_differing_layouts(spark, tmp_path
     found = ["Price", "last_trade_time", "market_cap", "price", "ticker"]
     assert find_json_schema(spark, str(tmp_path)).names == found
 
-    with caplog.at_level(logging.INFO, "tickerloom"):
-        quotes = read_quote_json(spark, str(tmp_path))
-    assert "struct<Price:string,last_trade_time:string" in caplog.text
+    quotes, reported = read_quote_json(spark, str(tmp_path))
+    assert reported.simpleString().startswith("struct<Price:string,last_trade_time:string")
     assert tuple(quotes.columns) == QUOTE_FIELDS
     assert values(quotes, "ticker", "price", "market_cap", "last_trade_time", "volume") == [
         (None, None, None, None, None),
         ("AAA", 3.0, 9007199254740993, None, None),
         ("BBB", None, 12, "2024-01-02T10:00:00.0", None),
     ]
+
+
+def test_json_files_keep_every_digit_of_a_market_value(spark, tmp_path):
+    caps = ["9007199254740993.9", "9.007199254740995E15", "0.99999999999999999999"]
+    (tmp_path / "0.json").write_text("[" + ",\n".join(f'{{"market_cap": {cap}}}' for cap in caps) + "]")
+    quotes = read_quote_json(spark, str(tmp_path)).quotes
+    assert values(quotes, "market_cap") == [0, 9007199254740993, 9007199254740995]

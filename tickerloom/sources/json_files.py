@@ -5,7 +5,7 @@ Such a file cannot be split, so the work spreads over as many tasks as there are
 
 from __future__ import annotations
 
-import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,13 @@ from pyspark.sql import types as T
 
 from tickerloom.functions.numbers import safe_bigint
 from tickerloom.schema import QUOTE
-from tickerloom.sources.responses import with_exact_market_cap
 
-_log = logging.getLogger(__name__)
+
+class QuoteFiles(NamedTuple):
+    """The ``quotes`` of some files, and the schema ``found`` in them, its fields sorted by name."""
+
+    quotes: DataFrame
+    found: T.StructType
 
 
 def find_json_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -26,26 +30,21 @@ def find_json_schema(spark: SparkSession, path: str) -> T.StructType:
     return exact.read.json(path, multiLine=True, mode="FAILFAST").schema
 
 
-def read_quote_json(spark: SparkSession, path: str, found: T.StructType | None = None) -> DataFrame:
+def read_quote_json(spark: SparkSession, path: str, found: T.StructType | None = None) -> QuoteFiles:
     """Read the known quote fields from files of an unknown layout, and convert ``market_cap``.
 
-    The schema is found from the files and logged, unless it is passed as ``found``. It tells which
-    fields to parse: unknown ones are dropped and absent ones are null. A damaged file or a value
-    of the wrong type fails the read.
+    The schema is found from the files, unless it is passed as ``found``, and is returned too. It
+    tells which fields to parse: unknown ones are dropped and absent ones are null. A damaged file
+    or a value of the wrong type fails the read. ``market_cap`` is read as text, to keep its digits.
     """
     if found is None:
         found = find_json_schema(spark, path)
-        _log.info("schema of %s: %s", path, found.simpleString())
     present = [field for field in QUOTE if field.name in found.names or field.name == "ticker"]
     absent = {f.name: F.lit(None).cast(f.dataType) for f in QUOTE if f not in present}
-
-    # The file reader would either round large market values or seek back for each one's digits.
-    text = with_exact_market_cap(F.col("value"))
-    quotes = F.from_json(text, T.ArrayType(T.StructType(present)), {"mode": "FAILFAST"})
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.inline(quotes))
+    quotes = (
+        spark.read.json(path, T.StructType(present), multiLine=True, mode="FAILFAST")
         .withColumns(absent)
         .select(*QUOTE.names)
         .withColumn("market_cap", safe_bigint(F.col("market_cap")))
     )
+    return QuoteFiles(quotes, found)

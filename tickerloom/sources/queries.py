@@ -21,6 +21,4 @@ def unnest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that cannot be used, each with its fault and body."""
-    landed = read_table(spark, data_dir, "api_responses")
-    _, quarantine = responses.triage_responses(landed, new_path(spark, "triage"))
-    return quarantine
+    return responses.faulty_responses(read_table(spark, data_dir, "api_responses"))

@@ -7,6 +7,8 @@ and members are ignored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A member name that no body can know.
+_SEAL = f"_{uuid.uuid4().hex}"
+
 # Java finds a pattern much faster if it starts with plain text and not with a group.
 _FRACTIONAL_MARKET_CAP = (
     r'"market_cap"\s*:\s*(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,}])'
@@ -51,15 +56,16 @@ def with_data_array(
 ) -> DataFrame:
     """Add the array under ``member`` of ``body`` as column ``name``; null unless all of it parses.
 
-    ``from_json`` stops reading after the first value. Putting the body into an array, ahead of a
-    null, makes anything that trails it an error.
+    ``from_json`` stops reading after the first value. So the body goes into an array, ahead of a
+    seal, and whatever trails it is an error. A body that closes the array itself cuts off the seal,
+    and can neither forge one nor open the array again without knowing its name.
     """
-    envelope = columns(parts=T.ArrayType(columns(**{member: T.ArrayType(element)})), corrupt=TEXT)
-    parsed = F.from_json(
-        F.concat(F.lit('{"parts":['), body, F.lit(",null]}")), envelope, STRICT_JSON
-    )
-    first, second = F.get("parts", 0), F.get("parts", 1)
-    is_whole = F.col("corrupt").isNull() & (F.size("parts") == 2) & second.isNull()
+    part = columns(**{member: T.ArrayType(element), _SEAL: TEXT})
+    envelope = columns(**{_SEAL: T.ArrayType(part)}, corrupt=TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    parsed = F.from_json(wrapped, envelope, STRICT_JSON)
+    first, second = F.get(_SEAL, 0), F.get(_SEAL, 1)
+    is_whole = F.col("corrupt").isNull() & (F.size(_SEAL) == 2) & second[_SEAL].isNotNull()
     # Filters cannot be pushed below a generator, so each body is parsed only once.
     return df.select("*", F.inline(F.array(parsed))).select(
         *df.columns, F.when(is_whole, first[member]).alias(name)
@@ -104,6 +110,12 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(list(RESPONSE_KEY))
 
 
+def faulty_responses(responses: DataFrame) -> DataFrame:
+    """Keep one copy of each response that cannot be used, with its ``fault``."""
+    faulty = parse_responses(responses).where(F.col("fault").isNotNull())
+    return distinct_responses(faulty.drop("quotes"))
+
+
 def triage_responses(responses: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Sort responses into usable ones and a quarantine, in one pass, and return both.
 
