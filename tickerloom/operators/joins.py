@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerloom.workspace import materialize
 
@@ -14,17 +15,31 @@ BROADCAST_MAX_BYTES = 32 << 20
 SALTS = 256
 
 
+def store_and_measure(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Compute ``df`` once into shared storage, and tell whether it is small enough to broadcast."""
+    stored = materialize(df, "lookup")
+    width = sum((_bytes_of(field) for field in df.schema), F.lit(0).cast("long"))
+    rows, size = stored.agg(F.count("*"), F.sum(width)).first()
+    return stored, rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES
+
+
+def _bytes_of(field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.StringType | T.BinaryType):
+        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+        return 8 + F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+    return F.lit(8)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Compute ``df`` now, and mark it for broadcast if it proves small.
 
     Meant for calendars, run lists and other aggregates that the planner takes for large. Without
     the mark, the other side is shuffled on a handful of keys before Spark learns better. A large
-    ``df`` is stored instead, which lets adaptive execution split a hot key of the shuffle join.
+    ``df`` is a plain scan, which lets adaptive execution split a hot key of the shuffle join.
     """
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_MAX_BYTES:
-        return materialize(df, "lookup")
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    stored, is_small = store_and_measure(df, max_rows)
+    return F.broadcast(stored) if is_small else stored
 
 
 def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -39,7 +54,7 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has one row per key.
+    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has a row or a few per key.
 
     ``spread_by`` names columns that vary within a key. A lookup row is copied only for the salts
     that its key really has, so rare keys cost nothing extra. ``rows`` is read twice.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import is_finite, is_positive
 from tickerloom.functions.times import day_key
 from tickerloom.operators.calendars import calendar_of
-from tickerloom.operators.joins import salted
+from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.ordering import last_per_key
 from tickerloom.schema import STOCK_KEY
 
@@ -126,24 +126,22 @@ def with_stored_price(quotes: DataFrame, stock: DataFrame) -> DataFrame:
     ones, so a ticker's timeline is as long as the calendar however many quotes it has. The way
     back to the quotes is salted. Quotes without such a price get nulls.
     """
-    quotes = salted(quotes, ["arrival_seq"])
-    asked = quotes.where(F.col("ticker").isNotNull()).select(*STOCK_KEY, "salt").distinct()
+    asked = quotes.where(F.col("ticker").isNotNull()).select(*STOCK_KEY).distinct()
     stored = hourly_prices(stock).select(*STOCK_KEY, F.struct("hour_key", "price").alias("stored"))
     # Within an hour the stored price sorts last, so it serves only later hours.
     timeline = (
         Window.partitionBy("ticker")
-        .orderBy("hour_key", F.col("salt").asc_nulls_last())
+        .orderBy("hour_key", F.col("stored").isNotNull())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     answers = (
         asked.unionByName(stored, allowMissingColumns=True)
         .withColumn("latest", F.last("stored", ignorenulls=True).over(timeline))
-        .where(F.col("salt").isNotNull())
+        .where(F.col("stored").isNull())
         .select(
             *STOCK_KEY,
-            "salt",
             F.col("latest.hour_key").alias("stored_hour_key"),
             F.col("latest.price").alias("stored_price"),
         )
     )
-    return quotes.join(answers, [*STOCK_KEY, "salt"], "left").drop("salt")
+    return lookup_join(quotes, answers, STOCK_KEY, spread_by=["arrival_seq"])
