@@ -91,8 +91,9 @@ def price_jump_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned hours whose snapshot is missing or short."""
-    return schedule.missed_snapshots(read_table(spark, data_dir, "stock"))
+    """The planned hours, up to the newest run request, whose snapshot is missing or short."""
+    (until,) = read_table(spark, data_dir, "load_runs").agg({"started_at": "max"}).first()
+    return schedule.missed_snapshots(read_table(spark, data_dir, "stock"), until)
 
 
 def run_latency(spark: SparkSession, data_dir: str) -> DataFrame:

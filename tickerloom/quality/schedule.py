@@ -3,43 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.times import hour_key, hour_start, seconds_between
+from tickerloom.functions.times import hour_key, hour_start, seconds_between, timestamp
 from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.operators.quantiles import exact_quantiles
 from tickerloom.schema import RESPONSE_KEY
 from tickerloom.workspace import materialize
 
-# Snapshots are planned at these hours, Monday to Friday.
+# Snapshots are planned at these hours of these days, where 0 is Monday.
 PLANNED_HOURS = (10, 12, 14, 16, 18)
+PLANNED_DAYS = (0, 1, 2, 3, 4)
 SHORT_SHARE = 0.8
 
-_SATURDAY = 5
-
 
 def missed_snapshots(
-    stock: DataFrame, planned_hours: Sequence[int] = PLANNED_HOURS, short_share: float = SHORT_SHARE
+    stock: DataFrame,
+    until: datetime | None,
+    planned_hours: Sequence[int] = PLANNED_HOURS,
+    planned_days: Sequence[int] = PLANNED_DAYS,
+    short_share: float = SHORT_SHARE,
 ) -> DataFrame:
-    """List the planned hours, between the first stored one and the last, that need loading again.
+    """List the planned hours, from the first stored one on, that need loading again.
 
-    A missed run is not made up, so its hour stays 'missing'. An hour is 'short' if it has under
-    ``short_share`` of the ``usual_tickers``, the median of the planned week before it.
+    The plan runs to ``until``, usually now, so a feed that has stopped shows; it always reaches
+    the last stored hour. A missed run is not made up, so its hour stays 'missing'. An hour is
+    'short' if it has under ``short_share`` of the ``usual_tickers``, the median of the planned
+    week before it.
     """
     stored = stock.groupBy("hour_key").agg(F.count_distinct("ticker").alias("tickers"))
     stored = materialize(stored, "hours")
     start = hour_start(F.col("hour_key"))
-    every_hour = F.sequence(F.min(start), F.max(start), F.expr("INTERVAL 1 HOUR"))
+    end = F.max(start) if until is None else F.greatest(F.max(start), timestamp(until))
     planned = (
-        stored.agg(every_hour.alias("hours"))
+        stored.agg(F.sequence(F.min(start), end, F.expr("INTERVAL 1 HOUR")).alias("hours"))
         .select(F.explode("hours").alias("at"))
-        .where(F.hour("at").isin(*planned_hours) & (F.weekday("at") < _SATURDAY))
+        .where(F.hour("at").isin(*planned_hours) & F.weekday("at").isin(*planned_days))
         .select(hour_key(F.col("at")).alias("hour_key"))
     )
     # There is one row per hour, so a single task can order them.
-    week = Window.orderBy("hour_key").rowsBetween(-5 * len(planned_hours), -1)
+    week = Window.orderBy("hour_key").rowsBetween(-len(planned_days) * len(planned_hours), -1)
     tickers, usual = F.col("tickers"), F.col("usual_tickers")
     problem = F.when(tickers.isNull(), "missing").when(tickers < short_share * usual, "short")
     return (

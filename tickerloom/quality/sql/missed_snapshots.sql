@@ -7,7 +7,10 @@ WITH kept AS (
 planned AS (
     SELECT strftime(start, '%Y_%m_%d_%H_00') AS hour_key
     FROM (
-        SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 HOUR)) AS start FROM kept
+        SELECT unnest(generate_series(
+            min(start), greatest(max(start), (SELECT max(started_at) FROM load_runs)), INTERVAL 1 HOUR
+        )) AS start
+        FROM kept
     )
     WHERE hour(start) IN (10, 12, 14, 16, 18) AND isodow(start) <= 5
 ),
