@@ -29,7 +29,7 @@ from tickerloom.operators.alerts import Thresholds
 from tickerloom.plans.cleansing import load_cleansed
 from tickerloom.plans.daily import RunFailed, RunRequest, cleanse_watchlist, run_watchlist
 from tickerloom.plans.maintenance import clear_run_hours
-from tickerloom.plans.snapshots import SnapshotRules, load_snapshots
+from tickerloom.plans.snapshots import SnapshotRules, load_snapshots, raise_alerts
 from tickerloom.schema import RESPONSES, RUNS
 from tickerloom.sinks.mail import Mailer, mail_new_alerts
 from tickerloom.sinks.stock import StockTable
@@ -85,6 +85,32 @@ def test_snapshots_replace_the_hours_of_good_runs_only(spark, store, caplog):
     assert "run 3 is not loaded: constraint" in caplog.text
 
 
+def test_a_body_with_trailing_text_leaves_its_hour_alone(spark, store):
+    load_snapshots(*landed(spark, [run(1, 10)], [response(1, 0, '{"data":[]},null]} junk')]), store)
+    assert stored(store) == HISTORY
+    assert values(store.snapshot_runs.read(), "verdict") == ["unreadable"]
+
+
+def test_an_older_run_does_not_take_an_hour_back_in_a_later_call(spark, store):
+    def load(run_id, minute, price, job=load_snapshots):
+        inputs = [run(run_id, 10, minute)], [response(run_id, 0, body(quote(f"RUN{run_id}", price)))]
+        job(*landed(spark, *inputs), store)
+        applied = values(store.snapshot_runs.read().where("applied"), "run_id")
+        return values(store.stock.read([H0]), "ticker"), alerts(store), applied
+
+    assert load(2, 30, 60.0) == load(1, 0, 0.5) == (["RUN2"], [(H0, "sell", "RUN2")], [2])
+    assert load(3, 40, 20.0) == load(2, 30, 60.0) == (["RUN3"], [], [3])
+    assert load(5, 55, 70.0, raise_alerts)[1] == load(4, 50, 0.5, raise_alerts)[1] == [(H0, "sell", "RUN5")]
+
+
+def test_an_older_cleansing_run_adds_only_the_keys_that_a_newer_one_lacks(spark, store):
+    newer = [run(2, 10, 30)], [response(2, 0, body(quote("AAA", 2.0)))]
+    older = [run(1, 10)], [response(1, 0, body(quote("AAA", 1.0), quote("OLD", 7.0)))]
+    for inputs in (newer, older):
+        load_cleansed(*landed(spark, *inputs), store)
+    assert stored(store) == [("AAA", H0, 2.0), ("OLD", H0, 7.0), *HISTORY[1:]]
+
+
 def test_a_restart_after_the_table_was_written_adds_the_alerts(spark, store):
     inputs = landed(spark, [run(1, 10)], [response(1, 0, body(quote("AAA", 0.5)))])
     with stopping_after(StockTable, "replace"), pytest.raises(Stop):
@@ -187,6 +213,13 @@ def test_a_backfill_clears_and_writes_the_same_hour(spark, store, tmp_path):
     assert stored(store) == [("AAA", "2023_07_09_00_00", 5.0), *HISTORY]
 
 
+def test_resuming_an_overtaken_run_leaves_the_hour_alone(spark, store, tmp_path):
+    early = RunRequest(datetime(2024, 1, 2, 10, 5))
+    for request, price in ((early, 0.5), (REQUEST, 5.0), (early, 0.5)):
+        run_watchlist(watchlist(spark, "AAA"), FakeService(tmp_path / "log", {"AAA": price}), store, request)
+    assert (stored(store), alerts(store)) == ([("AAA", H0, 5.0), *HISTORY[1:]], [])
+
+
 def test_the_cleansing_run_keeps_the_hours_other_tickers(spark, store, tmp_path):
     service = FakeService(tmp_path / "log", {"AAA": 5.0, "BBB": None})
     assert cleanse_watchlist(watchlist(spark, "AAA", "BBB"), service, store, REQUEST) == H0

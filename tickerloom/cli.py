@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.catalog import find_queries
 from tickerloom.operators.alerts import Thresholds
-from tickerloom.plans import cleansing, daily, maintenance, snapshots, staged
+from tickerloom.plans import cleansing, daily, maintenance, mirror, snapshots, staged
 from tickerloom.plans.append import SnapshotAppend
 from tickerloom.sinks.database import DIALECTS, Database, DatabaseTable, Dialect
 from tickerloom.sinks.mail import Mailer, mail_new_alerts
@@ -66,9 +66,8 @@ def _run(args: Namespace) -> None:
     job = (read_path(spark, args.watchlist, "watchlist"), client, store, request)
     limits = RequestLimits(args.symbols_per_request, args.concurrent_requests)
     if args.cleanse:
-        hour = daily.cleanse_watchlist(*job, limits)
-        if args.table:
-            _database_table(spark, args.table).upsert_by_key(store.stock.read([hour]))
+        warehouse = _database_table(spark, args.table) if args.table else None
+        hour = daily.cleanse_watchlist(*job, limits, warehouse)
     else:
         hour = daily.run_watchlist(*job, _rules(args), limits)
         if args.table:
@@ -100,6 +99,13 @@ def _staged(args: Namespace) -> None:
     load(read_path(spark, args.rows, "staged_stock"), _either_table(spark, args))
 
 
+def _mirror(args: Namespace) -> None:
+    """Make the store's stock table a copy of the database's, rewriting the hours that differ."""
+    spark = _session()
+    copy = QuoteStore(spark, args.store).stock
+    print(f"changed {len(mirror.refresh_mirror(_database_table(spark, args.table), copy))} hours")
+
+
 def _clear(args: Namespace) -> None:
     """Delete the hours that the run requests name."""
     spark = _session()
@@ -172,7 +178,8 @@ def _database() -> Database:
     url = _secret("JDBC_URL")
     login = {"user": os.environ.get("JDBC_USER"), "password": os.environ.get("JDBC_PASSWORD")}
     dialect = DIALECTS.get(os.environ.get("JDBC_DIALECT") or url.split(":")[1], Dialect())
-    return Database(url, {name: value for name, value in login.items() if value}, dialect)
+    properties = {name: value for name, value in login.items() if value}
+    return Database(url, properties, dialect, driver=os.environ.get("JDBC_DRIVER"))
 
 
 def _database_table(spark: SparkSession, name: str) -> DatabaseTable:
@@ -223,7 +230,7 @@ def _parser() -> ArgumentParser:
             target.add_argument(name, help=_HELP[name])
 
     run = command(_run, "--watchlist", "--endpoint", "--store")
-    run.add_argument("--table", help=f"{_HELP['--table']}, to be given the hour as well")
+    run.add_argument("--table", help=f"{_HELP['--table']}, to be given the hour")
     run.add_argument("--cleanse", action="store_true", help="upsert complete quotes only")
     run.add_argument("--process-date", help="year-month-day, to backfill that day's hour 00")
     run.add_argument("--clock", type=datetime.fromisoformat, help="the run's time; default now")
@@ -239,6 +246,7 @@ def _parser() -> ArgumentParser:
     load_staged.add_argument("--upsert", action="store_true", help="keep the hour's other tickers")
     add_either_table(load_staged)
     add_either_table(command(_clear, "--runs"))
+    command(_mirror, "--table", "--store")
     command(_dedupe, "--store")
     command(_cluster, "--store")
 

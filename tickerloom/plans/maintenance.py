@@ -19,11 +19,11 @@ _log = logging.getLogger(__name__)
 
 def clear_run_hours(runs: DataFrame, table: StockTable | DatabaseTable) -> list[int]:
     """Delete every hour that a run names, and return the runs whose date is malformed."""
-    resolved = resolve_run(runs).select("run_id", "hour_key").collect()
-    malformed = sorted(run.run_id for run in resolved if run.hour_key is None)
+    resolved, is_malformed = resolve_run(runs), F.col("hour_key").isNull()
+    malformed = partition_values(resolved.where(is_malformed), "run_id")
     for run_id in malformed:
         _log.warning("run %s names no hour: its process date is malformed", run_id)
-    table.delete_hours(sorted({run.hour_key for run in resolved if run.hour_key is not None}))
+    table.delete_hours(partition_values(resolved.where(~is_malformed), "hour_key"))
     return malformed
 
 

@@ -97,3 +97,6 @@ RESPONSES = columns(
 )
 # Responses with the same key are copies of one that landed more than once.
 RESPONSE_KEY = ("run_id", "group_id")
+
+# The service, and warehouse tables that follow it, have these names for two of the columns.
+SOURCE_NAMES = {"week_52_high": "52_week_high", "week_52_low": "52_week_low"}

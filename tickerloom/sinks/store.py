@@ -58,6 +58,7 @@ class QuoteStore:
         self.alerts = self._table("alerts", ALERTS, "hour_key")
         self.sent_alerts = self._table("sent_alerts", ALERTS, "hour_key")
         self.snapshot_runs = self._table("snapshot_runs", SNAPSHOT_RUNS, "run_id")
+        self.alert_runs = self._table("alert_runs", SNAPSHOT_RUNS, "run_id")
         self.cleansing_runs = self._table("cleansing_runs", CLEANSING_RUNS, "run_id")
         self.rejects = self._table("rejects", REJECTS, "run_id")
         self.profiles = self._table("profiles", PROFILES, "run_id")
