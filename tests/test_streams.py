@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -188,6 +189,72 @@ def test_a_late_failure_joins_two_outages(spark, feed, tmp_path):
     assert deliver(5, 10) == [(3, 3)]
 
 
+def test_responses_wait_until_their_run_is_listed(spark, feed, store, tmp_path, caplog):
+    runs = str(tmp_path / "runs.parquet")
+    for listed, run_id, expected in (([1], 2, []), ([1, 2], 1, ["RUN1", "RUN2"])):
+        pq.write_table(arrow_table([run(n, 8 + 2 * n) for n in listed], RUNS), runs)
+        land(feed, arrow_table([response(run_id, 0, body(quote(f"RUN{run_id}")))], RESPONSES))
+        loads.stream_snapshots(spark, feed, runs, store).awaitTermination()
+        assert values(store.stock.read(), "ticker") == expected
+    assert "1 runs that are not listed" in caplog.text
+
+
+def touched_by_late_row(spark, feed, target, job, history, late, columns=RAW_QUOTES):
+    """Stream a history and then one late row; name the partitions read and rewritten for that."""
+    land(feed, arrow_table(history, columns))
+    job(spark, feed, target).awaitTermination()
+    before, read, scan = file_names(target), set(), PartitionedTable._scan
+
+    def watched_scan(table, root, wanted=None):
+        read.update(table._folders(root, wanted))
+        return scan(table, root, wanted)
+
+    land(feed, arrow_table([late], columns))
+    with mock.patch.object(PartitionedTable, "_scan", watched_scan):
+        job(spark, feed, target).awaitTermination()
+    return read, {name.split("/")[0].partition("=")[2] for name in file_names(target) ^ before}
+
+
+def daily_quote(day, price, seq, minute=0):
+    times = {"last_trade_time": f"2024-01-{day:02}T10:{minute:02}:00.0", "received_at": datetime(2024, 2, 1)}
+    return quote("AAA", price, hour_key=f"2024_01_{day:02}_10_00", arrival_seq=seq, **times)
+
+
+def test_a_late_quote_touches_only_the_crossings_beside_it(spark, feed, tmp_path):
+    history = [daily_quote(day, 60.0 if day % 2 else 20.0, day) for day in range(1, 13)]
+    target, late = str(tmp_path / "target"), daily_quote(5, 20.0, 99)
+    read, rewritten = touched_by_late_row(spark, feed, target, alerts.stream_threshold_crossings, history, late)
+    assert read == {f"2024_01_0{day}_10_00" for day in (4, 5, 6)}
+    assert rewritten == {f"2024_01_0{day}_10_00" for day in (5, 6)}
+    crossings = alerts.crossings_table(spark, target).read()
+    assert values(crossings, "arrival_seq") == [1, 2, 3, 4, 5, *range(7, 13), 99]
+
+
+def test_a_late_trade_touches_only_its_bar(spark, feed, tmp_path):
+    history = [daily_quote(day, 20.0, day) for day in range(1, 9)]
+    history.append(history[4] | {"last_trade_time": "2024-01-05T12:00:00.0"})
+    target, late = str(tmp_path / "target"), daily_quote(5, 21.0, 99, minute=30)
+    read, rewritten = touched_by_late_row(spark, feed, target, quotes.stream_trade_bars, history, late)
+    assert read == rewritten == {"2024_01_05_08_00"}
+
+
+def test_a_late_failure_touches_only_the_days_beside_it(spark, feed, tmp_path):
+    history = [response(day, 0, None, 500, received_at=datetime(2024, 1, day, 10)) for day in range(1, 10)]
+    target, late = str(tmp_path / "target"), history[4] | {"group_id": 1}
+    job = service.stream_feed_outages
+    read, rewritten = touched_by_late_row(spark, feed, target, job, history, late, RESPONSES)
+    assert (read, rewritten) == ({"2024-01-04", "2024-01-05", "2024-01-06"}, {"2024-01-05"})
+
+
+def test_a_late_trade_touches_one_bucket_of_the_board(spark, feed, tmp_path):
+    history = [daily_quote(1, 20.0, n) | {"ticker": f"T{n}"} for n in range(30)]
+    target, job = str(tmp_path / "target"), partial(quotes.stream_latest_quotes, buckets=64)
+    read, rewritten = touched_by_late_row(spark, feed, target, job, history, daily_quote(2, 21.0, 99) | {"ticker": "T1"})
+    assert len(read) == 1 and read == rewritten
+    with pytest.raises(ValueError, match="64 buckets"):
+        quotes.stream_latest_quotes(spark, feed, target)
+
+
 def test_a_polling_job_picks_up_files_while_it_runs(spark, feed, tmp_path):
     target, at = str(tmp_path / "target"), datetime(2024, 1, 3)
     job = quotes.stream_latest_quotes(spark, replace(feed, every="100 milliseconds"), target)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators.alerts import BUY, SELL, Thresholds, extreme_breaches
+from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.operators.ordering import last_per_key, with_previous
-from tickerloom.schema import BIGINT, DOUBLE, RAW_QUOTES, TEXT, columns
+from tickerloom.schema import BIGINT, DOUBLE, RAW_QUOTES, STOCK_KEY, TEXT, columns
 from tickerloom.sinks.table import PartitionedTable
 from tickerloom.streaming.feed import Feed
 
@@ -47,17 +48,18 @@ def stream_price_alerts(
     return feed.start(alerts, lambda changed, _: table.upsert(changed, ["hour_key", "side"]))
 
 
-def threshold_crossings(
-    prices: DataFrame, earlier_crossings: DataFrame, thresholds: Thresholds
-) -> DataFrame:
+def _zone(thresholds: Thresholds) -> Column:
+    side = thresholds.side()
+    return F.when(side == SELL, "high").when(side == BUY, "low").otherwise(NORMAL).alias("to_zone")
+
+
+def threshold_crossings(prices: DataFrame, earlier: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Find the quotes whose zone differs from that of their ticker's previous quote.
 
-    A ticker starts in the zone of the last of its ``earlier_crossings``, or else in 'normal'.
+    A ticker starts in the ``to_zone`` of the last of its ``earlier`` rows, or else in 'normal'.
     """
-    side = thresholds.side()
-    zone = F.when(side == SELL, "high").when(side == BUY, "low").otherwise(NORMAL)
-    starts = last_per_key(earlier_crossings.drop("from_zone"), ["ticker"], _QUOTE_ORDER)
-    zones = prices.select(*PRICES.names, zone.alias("to_zone"), F.lit(True).alias("is_new"))
+    starts = last_per_key(earlier.select(*PRICES.names, "to_zone"), ["ticker"], _QUOTE_ORDER)
+    zones = prices.select(*PRICES.names, _zone(thresholds), F.lit(True).alias("is_new"))
     zones = zones.unionByName(starts.withColumn("is_new", F.lit(False)))
     return (
         with_previous(zones, "ticker", _QUOTE_ORDER, "to_zone", "from_zone")
@@ -72,19 +74,35 @@ def stream_threshold_crossings(
 ) -> StreamingQuery:
     """Keep a row for each time that a ticker leaves its zone: 'high', 'low' or 'normal'.
 
-    A late quote can add or withdraw the crossing after it too, so a batch rebuilds the hours from
-    its oldest quote on. Of the hours before, it needs only the crossings already written.
+    A late quote can add or withdraw the crossing at its ticker's next quote too, but no later one.
+    So a batch works out only its own tickers, from its oldest hour to their next quotes after its
+    newest. They start in their zones of the hour before; only for a ticker that has no quote there
+    are the older crossings read.
     """
     crossings = crossings_table(spark, target)
     seen = feed.ledger(spark, "prices", PRICES, "hour_key")
 
     def apply(prices: DataFrame, batch_number: int) -> None:
-        since = prices.agg(F.min("hour_key")).first()[0]
-        if since is None:
+        first, last = prices.agg(F.min("hour_key"), F.max("hour_key")).first()
+        if first is None:
             return
         seen.record(prices, batch_number)
-        hours = [hour for hour in seen.partitions() if hour >= since]
-        earlier = crossings.read(hour for hour in crossings.partitions() if hour < since)
-        crossings.replace(threshold_crossings(seen.read(hours), earlier, thresholds), hours)
+        tickers = broadcast_if_small(prices.select("ticker").distinct())
+        stored = sorted(seen.partitions())
+        before, after = [h for h in stored if h < first], [h for h in stored if h > last]
+
+        def all_quoted(hours: list[str]) -> bool:
+            return tickers.join(seen.read(hours).select("ticker").distinct(), "ticker", "left_anti").isEmpty()
+
+        reach = 1
+        while reach < len(after) and not all_quoted(after[:reach]):
+            reach *= 2
+        hours = [h for h in stored if first <= h <= last] + after[:reach]
+        earlier = seen.read(before[-1:]).select(*PRICES.names, _zone(thresholds))
+        if len(before) > 1 and not all_quoted(before[-1:]):
+            earlier = earlier.unionByName(crossings.read(before[:-1]).drop("from_zone"))
+
+        own, earlier = (rows.join(tickers, "ticker", "left_semi") for rows in (seen.read(hours), earlier))
+        crossings.upsert(threshold_crossings(own, earlier, thresholds), STOCK_KEY, dropping=own)
 
     return feed.start(_prices(spark, feed), apply)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,7 @@ from tickerloom.operators.constraints import breaks_constraints
 from tickerloom.operators.convert import convert_quotes
 from tickerloom.operators.joins import keep_matching_keys
 from tickerloom.operators.ordering import first_per_key
-from tickerloom.operators.runs import resolve_run, responses_of, run_verdicts
+from tickerloom.operators.runs import resolve_run, run_verdicts
 from tickerloom.plans.snapshots import SnapshotRules, apply_verdicts
 from tickerloom.schema import (
     BIGINT,
@@ -42,6 +44,8 @@ CHECKED_RESPONSES = columns(
     quotes=T.ArrayType(QUOTE),
 )
 
+_log = logging.getLogger(__name__)
+
 
 def stream_snapshots(
     spark: SparkSession,
@@ -54,20 +58,24 @@ def stream_snapshots(
 
     A run counts as good by what has landed so far. If a bad response follows, the hour falls back
     to the good run before it, or to nothing. ``runs_path`` holds the run requests. It is read anew
-    for every batch and must list a run before its responses land; others are ignored.
+    for every batch. Responses of a run that it does not list wait for the first batch when it does.
     """
     store.stock.ensure()
     seen = feed.ledger(spark, "responses", CHECKED_RESPONSES, "run_id")
 
     def apply(responses: DataFrame, batch_number: int) -> None:
         runs = materialize(resolve_run(read_path(spark, runs_path, "load_runs")), "runs")
-        responses = responses_of(runs, responses)
-        if not (touched := partition_values(responses, "run_id")):
-            return
         seen.record(responses, batch_number)
+        unjudged = set(seen.partitions()) - set(store.snapshot_runs.partitions())
+        waiting = {*partition_values(responses, "run_id"), *map(int, unjudged)}
+        touched = partition_values(runs.where(F.col("run_id").isin(list(waiting))), "run_id")
+        if unlisted := waiting.difference(touched):
+            _log.warning("responses wait for %d runs that are not listed, such as %s", len(unlisted), min(unlisted))
+        if not touched:
+            return
 
         is_touched = F.col("run_id").isin(touched)
-        hours = [run.hour_key for run in runs.where(is_touched).collect()]
+        hours = partition_values(runs.where(is_touched).dropna(subset="hour_key"), "hour_key")
         rivals = runs.where(is_touched | F.col("hour_key").isin(hours))
         checked = seen.read(partition_values(rivals, "run_id"))
         verdicts = materialize(run_verdicts(rivals, checked), "verdicts")

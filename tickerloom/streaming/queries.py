@@ -58,7 +58,7 @@ def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-hour price bars per ticker, by trade time."""
     feed, target = _feed(spark, data_dir, "raw_quotes"), new_path(spark, "bars")
     quotes.stream_trade_bars(spark, feed, target).awaitTermination()
-    return quotes.bars_table(spark, target).read().drop("day_key")
+    return quotes.bars_table(spark, target).read().drop("window_key")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's failed responses, grouped into outages."""
     feed, target = _feed(spark, data_dir, "api_responses"), new_path(spark, "outages")
     service.stream_feed_outages(spark, feed, target).awaitTermination()
-    return service.outages_table(spark, target).read().drop("month")
+    return service.outages_table(spark, target).read().drop("day")
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:

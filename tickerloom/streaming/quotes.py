@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom import files
 from tickerloom.functions.numbers import is_positive
-from tickerloom.functions.times import day_key, hour_key, parse_quote_time
+from tickerloom.functions.times import hour_key, hour_start, parse_quote_time
 from tickerloom.operators.ordering import last_per_key
 from tickerloom.schema import BIGINT, DOUBLE, INT, QUOTE, RAW_QUOTES, TEXT, TIMESTAMP, columns
 from tickerloom.sinks.table import PartitionedTable
@@ -26,13 +27,13 @@ BOARD = columns(
     volume=BIGINT,
     bucket=INT,
 )
-TRADES = columns(ticker=TEXT, last_trade_time=TIMESTAMP, price=DOUBLE, day_key=TEXT)
+TRADES = columns(ticker=TEXT, last_trade_time=TIMESTAMP, price=DOUBLE, window_key=TEXT)
 BARS = columns(
     ticker=TEXT,
     window_start=TIMESTAMP,
     **dict.fromkeys(("open_price", "high_price", "low_price", "close_price"), DOUBLE),
     trades=BIGINT,
-    day_key=TEXT,
+    window_key=TEXT,
 )
 
 
@@ -48,7 +49,7 @@ def board_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def bars_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Open the table that ``stream_trade_bars`` keeps."""
-    return PartitionedTable(spark, path, BARS, "day_key")
+    return PartitionedTable(spark, path, BARS, "window_key")
 
 
 def stream_distinct_quotes(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
@@ -70,30 +71,44 @@ def _trades(quotes: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_quotes(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
+def stream_latest_quotes(
+    spark: SparkSession, feed: Feed, target: str, buckets: int = BOARD_BUCKETS
+) -> StreamingQuery:
     """Keep each ticker's most recent trade, ignoring trades dated after their own arrival.
 
-    The state is one row per ticker, so it lives in Spark's state store.
+    The state is one row per ticker, so it lives in Spark's state store. A batch rewrites those of
+    the board's ``buckets`` in which a ticker has changed, so choose more of them than a batch
+    usually has changes. A board keeps its number of buckets for life.
     """
-    board = board_table(spark, target)
+    board, marker = board_table(spark, target), f"{target}/_buckets"
+    if not files.exists(spark, marker):
+        files.write_text(spark, marker, str(buckets))
+    elif (known := files.read_text(spark, marker)) != str(buckets):
+        raise ValueError(f"{target} has {known} buckets")
     trades = (
         _trades(feed.read(spark, RAW_QUOTES))
         .where(F.col("last_trade_time") <= F.col("received_at"))
         .select(*BOARD.names[:-1])
     )
     latest = last_per_key(trades, ["ticker"], ["last_trade_time", "arrival_seq"]).withColumn(
-        "bucket", F.pmod(F.hash("ticker"), F.lit(BOARD_BUCKETS))
+        "bucket", F.pmod(F.hash("ticker"), F.lit(buckets))
     )
     return feed.start(latest, lambda changed, _: board.upsert(changed, ["ticker"]))
 
 
-def trade_bars(trades: DataFrame, hours: int = BAR_HOURS) -> DataFrame:
-    """Roll distinct trades up to bars of ``hours``, which start at midnight and must fill a day."""
-    if 24 % hours:
+def _window_key(hours: int) -> Column:
+    """Give the hour key at which a trade's bar starts. Bars start at midnight and fill a day."""
+    if hours < 1 or 24 % hours:
         raise ValueError(f"bars of {hours} hours do not fill a day")
+    traded = F.col("last_trade_time")
+    return hour_key(traded - F.make_dt_interval(hours=F.hour(traded) % hours))
+
+
+def trade_bars(trades: DataFrame) -> DataFrame:
+    """Roll distinct trades up to one bar per ticker and ``window_key``."""
     trade = F.struct("last_trade_time", "price")
     return (
-        trades.groupBy("ticker", "day_key", F.window("last_trade_time", f"{hours} hours"))
+        trades.groupBy("ticker", "window_key")
         .agg(
             F.min(trade)["price"].alias("open_price"),
             F.max("price").alias("high_price"),
@@ -101,7 +116,7 @@ def trade_bars(trades: DataFrame, hours: int = BAR_HOURS) -> DataFrame:
             F.max(trade)["price"].alias("close_price"),
             F.count("*").alias("trades"),
         )
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_start", hour_start(F.col("window_key")))
         .select(*BARS.names)
     )
 
@@ -111,15 +126,13 @@ def stream_trade_bars(
 ) -> StreamingQuery:
     """Keep price bars by trade time. Quotes equal in ticker, time and price are one trade.
 
-    A batch rebuilds the days on which it brings a new trade, and no others.
+    A batch rebuilds the windows in which it brings a new trade, and reads no others.
     """
     bars = bars_table(spark, target)
-    seen = feed.ledger(spark, "trades", TRADES, "day_key")
+    seen = feed.ledger(spark, "trades", TRADES, "window_key")
 
     def apply(trades: DataFrame, batch_number: int) -> None:
-        days = seen.record_unseen(trades, batch_number)
-        bars.replace(trade_bars(seen.read(days), hours))
+        bars.replace(trade_bars(seen.read(seen.record_unseen(trades, batch_number))))
 
-    trade_day = day_key(hour_key(F.col("last_trade_time")))
-    trades = _trades(feed.read(spark, RAW_QUOTES)).withColumn("day_key", trade_day)
+    trades = _trades(feed.read(spark, RAW_QUOTES)).withColumn("window_key", _window_key(hours))
     return feed.start(trades.select(*TRADES.names), apply)

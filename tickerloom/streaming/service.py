@@ -22,13 +22,12 @@ from tickerloom.schema import (
     INT,
     RESPONSES,
     RESPONSE_KEY,
-    TEXT,
     TIMESTAMP,
     columns,
 )
-from tickerloom.sinks.table import PartitionedTable
+from tickerloom.sinks.table import PartitionedTable, partition_values
 from tickerloom.sources.responses import parse_responses
-from tickerloom.streaming.feed import Feed
+from tickerloom.streaming.feed import Feed, Ledger
 
 HTTP_TOO_MANY_REQUESTS = 429
 HEALTH_WINDOW = "1 hour"
@@ -43,8 +42,8 @@ HEALTH = columns(
     day=DATE,
 )
 _SPAN = columns(first_failure=TIMESTAMP, last_failure=TIMESTAMP, failures=BIGINT)
-BURSTS = columns(_SPAN, slot=TIMESTAMP, run_id=BIGINT, month=TEXT)
-OUTAGES = columns(_SPAN, run_count=BIGINT, month=TEXT)
+BURSTS = columns(_SPAN, slot=TIMESTAMP, run_id=BIGINT, day=DATE)
+OUTAGES = columns(_SPAN, run_count=BIGINT, day=DATE)
 
 
 def health_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -54,7 +53,7 @@ def health_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def outages_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Open the table that ``stream_feed_outages`` keeps."""
-    return PartitionedTable(spark, path, OUTAGES, "month")
+    return PartitionedTable(spark, path, OUTAGES, "day")
 
 
 def _outcomes(spark: SparkSession, feed: Feed) -> DataFrame:
@@ -107,17 +106,13 @@ def _span(first: str, last: str) -> list[Column]:
     return [F.min(first).alias("first_failure"), F.max(last).alias("last_failure")]
 
 
-def _month(moment: str) -> Column:
-    return F.substring(F.col(moment).cast("string"), 1, 7)
-
-
 def failure_bursts(failures: DataFrame, gap_seconds: int) -> DataFrame:
     """Sum failures up per run and time slot. A slot is one gap long, so it holds no gap."""
     slot = F.window("received_at", f"{gap_seconds} seconds")["start"]
     return (
         failures.groupBy(slot.alias("slot"), "run_id")
         .agg(*_span("received_at", "received_at"), F.count("*").alias("failures"))
-        .withColumn("month", _month("slot"))
+        .withColumn("day", F.col("slot").cast("date"))
     )
 
 
@@ -138,27 +133,55 @@ def outages(bursts: DataFrame, gap_seconds: int) -> DataFrame:
             *_span("first_failure", "last_failure"),
             F.sum("failures").alias("failures"),
             F.count_distinct("run_id").alias("run_count"),
+            F.min("day").alias("day"),
         )
-        .withColumn("month", _month("first_failure"))
         .drop("outage")
     )
 
 
+def _chained_days(bursts: Ledger, touched: list[date], gap_seconds: int) -> list[str]:
+    """Widen the ``touched`` days until no outage crosses the edge of any run of them."""
+    stored = sorted(bursts.partitions())
+    gap = timedelta(seconds=gap_seconds)
+
+    def are_chained(place: int) -> bool:
+        """Tell whether an outage runs from the stored day before ``place`` into the one there."""
+        earlier, later = stored[place - 1 : place + 1]
+        if date.fromisoformat(later) - date.fromisoformat(earlier) > timedelta(days=1) + 2 * gap:
+            return False
+        (end,) = bursts.read([earlier]).agg(F.max("last_failure")).first()
+        (start,) = bursts.read([later]).agg(F.min("first_failure")).first()
+        return start - end <= gap
+
+    chosen = {stored.index(str(day)) for day in touched}
+    unexplored = list(chosen)
+    while unexplored:
+        place = unexplored.pop()
+        for other in {place - 1, place + 1} - chosen:
+            if 0 <= other < len(stored) and are_chained(max(place, other)):
+                chosen.add(other)
+                unexplored.append(other)
+    return [stored[place] for place in sorted(chosen)]
+
+
 def stream_feed_outages(
     spark: SparkSession, feed: Feed, target: str, gap_seconds: int = OUTAGE_GAP_SECONDS
 ) -> StreamingQuery:
     """Keep one row per outage: failures that follow each other within ``gap_seconds``.
 
-    A late failure can join two outages, so they are chained anew from the small record of bursts.
+    A late failure can join two outages, so a batch chains its days anew from the small record of
+    bursts, with the days before and after them only as far as an outage runs across midnight.
     """
     table = outages_table(spark, target)
     seen = feed.ledger(spark, "failures", FAILURES, "day")
-    bursts = feed.ledger(spark, "bursts", BURSTS, "month")
+    bursts = feed.ledger(spark, "bursts", BURSTS, "day")
 
     def apply(failures: DataFrame, batch_number: int) -> None:
         if days := seen.record_unseen(failures, batch_number):
             new = seen.read(days).where(F.col("batch") == batch_number)
-            bursts.record(failure_bursts(new, gap_seconds), batch_number)
-            table.replace(outages(bursts.read(), gap_seconds), table.partitions())
+            added = failure_bursts(new, gap_seconds)
+            bursts.record(added, batch_number)
+            days = _chained_days(bursts, partition_values(added, "day"), gap_seconds)
+            table.replace(outages(bursts.read(days), gap_seconds), days)
 
     return feed.start(_outcomes(spark, feed).where("failed").select(*FAILURES.names), apply)
