@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.analytics import (
+    backtest,
     comovement,
     counts,
     indicators,
@@ -162,3 +163,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = counts.summary_table(spark, new_path(spark, "summaries"))
     counts.summarize_days(read_table(spark, data_dir, "stock"), summaries)
     return counts.distinct_counts(summaries.read())
+
+
+def trade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of buying each ticker when unusually cheap and selling when unusually dear."""
+    return backtest.trade_backtest(read_table(spark, data_dir, "stock"))
