@@ -20,6 +20,7 @@ from tickerloom.operators.series import daily_changes
 from tickerloom.operators.similarity import (
     angular_cells,
     dot,
+    fold_identical,
     hashed_cells,
     matching_links,
     matching_pairs,
@@ -73,14 +74,17 @@ def main_direction(vectors: DataFrame) -> np.ndarray:
             matrix = np.stack(batch["vector"])
             total = total + np.vstack([matrix.T @ matrix, matrix.sum(axis=0)])
         if np.ndim(total):
-            yield pd.DataFrame({"place": np.arange(total.size), "part": total.ravel()})
+            yield pd.DataFrame({"row": np.arange(len(total)), "part": list(total)})
 
-    parts = vectors.select("vector").mapInPandas(moments, "place bigint, part double")
-    summed = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow().sort_by("place")
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"row": parts["row"][:1], "part": [np.stack(parts["part"]).sum(axis=0)]})
+
+    schema = "row bigint, part array<double>"
+    parts = vectors.select("vector").mapInPandas(moments, schema)
+    summed = parts.groupBy("row").applyInPandas(add_up, schema).toArrow().sort_by("row")
     if not summed.num_rows:
         return np.zeros(1)
-    days = int(np.sqrt(summed.num_rows))
-    totals = summed["total"].to_numpy().reshape(days + 1, days)
+    totals, days = np.stack(summed["part"].to_numpy()), summed.num_rows - 1
     direction = np.linalg.eigh(totals[:days]).eigenvectors[:, -1]
     return direction if direction @ totals[days] >= 0 else -direction
 
@@ -107,16 +111,17 @@ def comovement_groups(
 ) -> DataFrame:
     """Group tickers that are linked, directly or through others, by a high correlation.
 
-    By default no link is missed: only tickers whose angles to the market factor rule out a link
-    go uncompared, so the arithmetic still grows with the square of the tickers. With many
-    millions of them, a tiny ``miss_chance`` such as 1e-9 switches to hashing, which grows slower.
+    By default no link is missed: identical series are compared as one, and only those whose angles
+    to the market factor rule out a link go uncompared, so the arithmetic still grows with the square
+    of the different series. With many millions of them, a tiny ``miss_chance`` such as 1e-9 switches to hashing, which grows slower.
     """
     vectors = change_vectors(stock)
+    different, copies = fold_identical(vectors)
     if miss_chance:
-        cells = hashed_cells(vectors, min_correlation, miss_chance)
+        cells = hashed_cells(different, min_correlation, miss_chance)
     else:
-        cells = angular_cells(vectors, min_correlation, main_direction(vectors))
-    links = matching_links(cells, min_correlation)
+        cells = angular_cells(different, min_correlation, main_direction(different))
+    links = matching_links(cells, min_correlation).unionByName(copies)
     tickers = vectors.select(F.col("id").alias("ticker"))
     members = connected_components(tickers, links, "ticker", "group_ticker")
     sizes = members.groupBy("group_ticker").agg(F.count("*").alias("group_size"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.operators.components import smallest_connected, star_edges
-from tickerloom.operators.joins import broadcast_if_small
+from tickerloom.operators.joins import broadcast_if_small, lookup_join
 from tickerloom.workspace import materialize
 
 # Large blocks mean fewer copies of each vector, but a tile's pairs must fit into memory.
@@ -36,6 +36,15 @@ def dot(vector: str, other: np.ndarray) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
+def fold_identical(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep one of each set of identical vectors, and give edges ``(a, b)`` from the others to it."""
+    counted = vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    counted = materialize(counted, "distinct")
+    firsts = counted.where("copies > 1").select("vector", F.col("id").alias("b"))
+    edges = lookup_join(vectors, firsts, ["vector"], spread_by=["id"], how="inner")
+    return counted.select("id", "vector"), edges.select(F.col("id").alias("a"), "b")
+
+
 def hashed_cells(vectors: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
     """Put each vector into one cell per hash table, so that matches very likely share a cell.
 
