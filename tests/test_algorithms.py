@@ -6,10 +6,13 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, session_settings, values
 from tickerloom.analytics.indicators import smoothed_indicators
 from tickerloom.operators import similarity
+from tickerloom.operators import joins
+from tickerloom.operators import quantiles as quantile_search
 from tickerloom.operators.clipping import sigma_clip
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.ordering import with_position, with_previous
@@ -64,6 +67,28 @@ def test_quantiles_are_exact_for_any_distribution(spark):
         assert row == pytest.approx(expected, rel=1e-15, abs=0), key
 
 
+def test_a_hot_group_is_spread_over_tasks_when_brackets_cannot_be_broadcast(spark, monkeypatch):
+    rng, shares, histogram = np.random.default_rng(5), [], quantile_search._histogram
+    groups = {f"hour {n}": rng.normal(size=300) for n in range(20)}
+    groups["hot"] = np.r_[1 + rng.uniform(size=2000) / 100, [1.005] * 1000]
+
+    def watched(rows, keys, bin_of_value):
+        if "rank" in keys:
+            tasks = rows.where("key = 'hot'").groupBy(F.spark_partition_id()).count()
+            shares.append(max(values(tasks, "count")) / sum(values(tasks, "count")))
+        return histogram(rows, keys, bin_of_value)
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
+    monkeypatch.setattr(quantile_search, "_histogram", watched)
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    with session_settings(spark, MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = values(exact_quantiles(grouped(spark, groups), ["key"], quartiles), "key", *quartiles)
+    assert shares and max(shares) < 0.25
+    assert len(found) == len(groups)
+    for key, *row in found:
+        assert row == pytest.approx(np.quantile(groups[key], list(quartiles.values())), rel=1e-14)
+
+
 def test_a_profile_interpolates_and_leaves_out_what_is_not_finite(spark):
     rows = [(x, 4.0 if x == 1 else None, None) for x in (1.0, 2.0, 3.0, 10.0, math.nan, math.inf)]
     table = spark.createDataFrame(rows, "many double, one double, none double")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import H0, H1, assert_same_rows, data_dir, frame, quote, run_sql, values
 from tickerloom.models import anomalies, forecasts, queries
+from tickerloom.models.linear import LinearModel, fit_classifier, fit_regression
 from tickerloom.models.segments import ticker_segments
 from tickerloom.schema import RAW_QUOTES, STOCK
 from tickerloom.sources.tables import read_table
@@ -45,6 +46,30 @@ def test_the_range_forecast_beats_yesterday_and_any_constant(spark, scale):
     assert error < (rows["actual"].median() - rows["actual"]).abs().mean()
 
 
+@pytest.mark.parametrize("count", [2, 9, 10])
+def test_few_cases_are_fitted_like_many(spark, count):
+    cases = spark.range(count).selectExpr("double(id) AS x", "3D * id + 1 AS y", "id > 0 AS rose")
+    line = fit_regression(cases, ["x"], "y", fallback=LinearModel())
+    assert (line.intercept, line.weights["x"]) == pytest.approx((1, 3), abs=0.01)
+    assert fit_classifier(cases, ["x"], "rose").weights["x"] > 1
+
+
+def test_one_outcome_gives_the_base_rate_and_says_so(spark, caplog):
+    cases = spark.range(20).selectExpr("double(id) AS x", "true AS rose")
+    assert fit_classifier(cases, ["x"], "rose") == LinearModel(np.log(21))
+    assert "base rate" in caplog.text
+
+
+def test_ranges_wider_than_the_price_are_learnt(spark):
+    rows = [
+        {"ticker": f"T{width}", "hour_key": f"2024_01_{day:02}_10_00", "day_low": 1.0, "day_high": 1.0 + width}
+        for width in (0.1, 2, 5)
+        for day in range(1, 15)
+    ]
+    forecast = forecasts.day_range_forecast(frame(spark, rows, STOCK)).toPandas()
+    assert forecast["predicted"].tolist() == pytest.approx(forecast["actual"].tolist(), rel=0.01)
+
+
 def test_the_breach_forecast_ranks_well_and_beats_any_constant(spark):
     rows = queries.breach_forecast(spark, data_dir("sf0.1")).toPandas()
     breached, probability = rows["breached"], rows["probability"]
