@@ -42,7 +42,7 @@ FOLDS = 5
 UNIT = 1000
 TOLL = 100
 # A term must at least have these log-odds, and this log-likelihood ratio against being neutral.
-MIN_LOG_ODDS, MIN_EVIDENCE = 0.7, 5.0
+MIN_LOG_ODDS, MIN_EVIDENCE = 2.0, 7.0
 
 _CELLS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
 _RESULT = "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
@@ -116,7 +116,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     label: str = "toxic",
-    prior: float = 5.0,
+    prior: float = 1.0,
     max_rows: int = 40_000,
     max_terms: int = 200_000,
     doc_id: str = "doc_id",
