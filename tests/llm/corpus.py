@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 DOCS = "doc_id long, text string"
 _SYLLABLES = ("ba", "ke", "li", "mo", "nu", "ré", "sa", "ti", "vo", "zü")
 # Names that the operators use for results or working values, and one that needs quoting.
-CLASHING = ("score", "size", "key", "rule", "shard", "slot", "node", "digest", "leaks", "start", "a.b`c")
+CLASHING = (
+    "score", "size", "key", "rule", "shard", "slot", "node", "digest", "leaks", "start", "a.b`c"
+)
 
 
 def prose(rng: random.Random, length: int) -> list[str]:
@@ -32,7 +34,9 @@ def table(spark: SparkSession, rows: Iterable[tuple], columns: str = DOCS) -> Da
     """Build a table of three partitions."""
     schema = StructType.fromDDL(columns)
     listed = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(listed, to_arrow_schema(schema)), schema).repartition(3)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(listed, to_arrow_schema(schema)), schema
+    ).repartition(3)
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
