@@ -45,6 +45,7 @@ def mix_sources(
     max_copies: int = 3,
     tolerance: float = 1e-5,
     seed: int = 0,
+    keep_text: bool = True,
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
@@ -60,6 +61,8 @@ def mix_sources(
     one document. A null source is a source. One without a positive weight gets no words, and a
     null or empty text gets no copy. Repeated rows each count and get the same number of copies,
     so they are rounded as one document. The same ``seed`` gives the same mix.
+
+    Without ``keep_text`` the result lacks the texts, and so they are read once instead of twice.
     """
     if max_copies < 1 or share < 0:
         raise ValueError("max_copies must be at least 1, and share must not be negative")
@@ -68,15 +71,17 @@ def mix_sources(
     draw = uniform(F.lit(seed), column(docs, doc_id), F.xxhash64(text_of(docs, text)))
     facts = F.struct(key.alias("key"), size.alias("size"), draw.alias("draw"))
 
-    sized = materialize(docs.select(facts.alias("facts")).select("facts.*"), "sizes")
+    # The facts borrow the name of a column that is replaced anyway, so that no other one clashes.
+    dropped = _ADDED if keep_text else (*_ADDED, text)
+    rows = docs.select(*columns_except(docs, dropped), facts.alias("size"))
+    stored = materialize(rows.select("size") if keep_text else rows, "sizes")
+    rows, sized = rows if keep_text else stored, stored.select("size.*")
     histogram = sized.groupBy("key", "size").agg(F.sum("size").alias("words"))
     histogram = materialize(histogram, "histogram")
     plan = _targets(histogram, weights, share, max_copies)
     plan = _solve_tilts(histogram, plan, max_copies, tolerance)
     plan = _choose_cuts(sized, plan, max_copies)
 
-    # The facts borrow the name of a column that is replaced anyway, so that no other one clashes.
-    rows = docs.select(*columns_except(docs, _ADDED), facts.alias("size"))
     plan = plan.select(F.struct("*").alias("target"))
     rows = rows.join(plan, F.col("size.key") == F.col("target.key"))
     own, of_source = F.col("size"), F.col("target")

@@ -97,8 +97,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell how many words of each document a mix takes whose sources weigh 1, 2, 3 in turn."""
-    docs = read_table(spark, sf_dir, "documents")
-    mixed = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), keep_text=False)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
