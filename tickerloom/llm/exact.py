@@ -6,7 +6,8 @@ that does not fit is spilled to files in the shared folder and dealt again by an
 all fit.
 
 No hash can split a crowd of copies. So an oversized bucket is first cut into salted pieces, and
-each piece is folded to one record per text on its way to the spill files.
+each piece is folded to one record per text on its way to the spill files. A bucket that fits but
+has several times its share of the records goes the same way, or its task would hold up the rest.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ RECORD_BYTES = 200
 # However long its texts are, a bucket may hold this many, or equal ones could never meet.
 MIN_BUCKET_RECORDS = 8
 MAX_LEVELS = 12
+# A bucket is crowded beyond this many times the average number of records, or the least share.
+CROWDED_SHARES, LEAST_SHARE = 3, 64
 
 
 def find_exact_copies(
@@ -58,7 +61,7 @@ def _resolve(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
     A record stands for ``group_size`` input rows with one text, the best of which is ``keep_id``.
     """
     cost = F.least(F.octet_length("text") + RECORD_BYTES, F.lit(bucket_bytes // MIN_BUCKET_RECORDS))
-    total = records.agg(F.sum(cost)).first()[0] or 0
+    count, total = (value or 0 for value in records.agg(F.count("*"), F.sum(cost)).first())
     buckets = max(math.ceil(2 * total / bucket_bytes), 2 * shuffle_partitions(records))
     dealt = records.withColumn("hash", F.xxhash64("text")).withColumn(
         "bucket", F.pmod(F.xxhash64("hash", F.lit(level)), F.lit(buckets))
@@ -70,7 +73,9 @@ def _resolve(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
 
     if total <= bucket_bytes or level == MAX_LEVELS:
         return settle(dealt)
-    pieces = F.ceil(F.sum(cost) / bucket_bytes).alias("pieces")
+    shares = F.count("*") / max(count / buckets, LEAST_SHARE)
+    load = F.greatest(F.sum(cost) / bucket_bytes, F.when(shares > CROWDED_SHARES, shares))
+    pieces = F.ceil(load).alias("pieces")
     oversized = materialize(dealt.groupBy("bucket").agg(pieces).where("pieces > 1"), "oversized")
     if oversized.isEmpty():
         return settle(dealt)
