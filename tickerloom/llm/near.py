@@ -2,7 +2,8 @@
 
 1. Copies are folded into one text with a MinHash signature.
 2. Texts that share a band of their signatures are candidates. Bayesian pruning drops the hopeless
-   pairs on signatures alone, and the others join texts into neighbourhoods.
+   pairs on signatures alone, and the others join texts into neighbourhoods. A crowded bucket is
+   first tested against one pivot, which joins a crowd of near copies without pairing them.
 3. Only the texts of neighbourhoods are fetched, and their pairs are verified exactly.
 4. The verified links are counted, and their connected components are the classes.
 
@@ -14,21 +15,21 @@ arithmetic still grows with the square of a crowd of near copies, as its number
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.columns import column, columns_except, text_of
+from tickerloom.llm.columns import column, columns_except, shuffle_partitions, text_of
 from tickerloom.llm.minhash import VALUE, Similarity, surviving_pairs
 from tickerloom.llm.words import annotate
 from tickerloom.operators.components import connected_components, smallest_connected
 from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.workspace import materialize
 
-BLOCK_TEXTS = 512
+BLOCK_TEXTS, LEAST_BLOCK_TEXTS = 512, 96
 BLOCK_BYTES = 2 << 20
 PACK_LINKS = 1_000_000
 _ROWS_AT_ONCE = 32
@@ -134,21 +135,26 @@ def _hopeful_links(texts: DataFrame, similarity: Similarity, block_texts: int) -
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(similarity.bands)
     ]
-    members = texts.select("node", F.explode(F.array(*keys)).alias("group"))
+    members = texts.select("node", "signature", F.explode(F.array(*keys)).alias("group"))
     # Near copies meet in most bands, and one bucket of those with the same members is enough.
     buckets = (
         members.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"), F.min("node").alias("pivot"))
         .where("size > 1")
-        .groupBy("roster", "size")
+        .groupBy("roster", "size", "pivot")
         .agg(F.min("group").alias("group"))
-        .select("group", F.ceil(F.col("size") / block_texts).alias("blocks"))
     )
-    candidates = members.join(materialize(buckets, "buckets"), "group")
+    buckets = materialize(buckets.drop("roster"), "buckets")
     rounds = similarity.pruning_rounds()
+    is_crowded = F.col("size") > min(block_texts, LEAST_BLOCK_TEXTS)
+    crowds = _test_pivots(members, texts, buckets.where(is_crowded), rounds)
+
+    small = broadcast_if_small(buckets.where(~is_crowded).select("group"))
+    whole = members.drop("signature").join(small, "group").withColumns({"block": F.lit(0), "reach": F.lit(1)})
+    candidates = whole.unionByName(_blocks_beside_pivots(crowds, block_texts))
 
     def prune(tile: pa.Table) -> pa.Table:
-        signatures = np.frombuffer(b"".join(tile["signature"].to_numpy()), VALUE).reshape(len(tile), -1)
+        signatures = _unpack(tile["signature"])
         pairs, roots = _tile_pairs(tile), np.arange(len(tile))
         for first in range(0, len(tile), _ROWS_AT_ONCE):
             part = slice(first, first + _ROWS_AT_ONCE)
@@ -160,7 +166,56 @@ def _hopeful_links(texts: DataFrame, similarity: Similarity, block_texts: int) -
         return pa.table({"node": nodes[hangs], "root": nodes[roots[hangs]]})
 
     signed = candidates.join(texts.select("node", "signature"), "node")
-    return materialize(_over_tiles(signed, prune, "node long, root long"), "links")
+    held = crowds.where("held").select("node", F.col("pivot").alias("root"))
+    return materialize(_over_tiles(signed, prune, "node long, root long").union(held), "links")
+
+
+def _unpack(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    packed = b"".join(signatures.to_numpy(zero_copy_only=False))
+    return np.frombuffer(packed, VALUE).reshape(len(signatures), -1)
+
+
+def _test_pivots(
+    members: DataFrame, texts: DataFrame, crowded: DataFrame, rounds: list[tuple[slice, int]]
+) -> DataFrame:
+    """Store for each member of a crowded bucket whether it is ``held``: hopeful beside the pivot."""
+    signed = texts.select(F.col("node").alias("pivot"), F.col("signature").alias("pivot_signature"))
+    pivots = broadcast_if_small(crowded.select("group", "pivot").join(signed, "pivot"))
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            signatures = np.vstack([_unpack(batch["signature"]), _unpack(batch["pivot_signature"])])
+            rows = np.arange(len(batch))
+            held = np.isin(rows, surviving_pairs(signatures, rows, rows + len(batch), rounds)[0])
+            yield batch.select(["node", "group", "pivot"]).append_column("held", pa.array(held))
+
+    tested = members.join(pivots, "group").mapInArrow(test, "node long, group long, pivot long, held boolean")
+    return materialize(tested, "crowds")
+
+
+def _blocks_beside_pivots(crowds: DataFrame, block_texts: int) -> DataFrame:
+    """Cut crowded buckets into blocks, first their loose members and then those that are held.
+
+    Held members are connected through the pivot already, so they meet only the loose ones.
+    """
+    held = F.col("held")
+    counts = crowds.groupBy("group").agg(
+        _blocks(crowds, F.count_if(~held), block_texts).alias("loose_blocks"),
+        _blocks(crowds, F.count_if(held), block_texts).alias("held_blocks"),
+    )
+    loose_blocks, held_blocks, draw = F.col("loose_blocks"), F.col("held_blocks"), F.xxhash64("node")
+    return crowds.join(broadcast_if_small(counts.where(loose_blocks > 0)), "group").select(
+        "group",
+        "node",
+        F.when(held, loose_blocks + F.pmod(draw, held_blocks)).otherwise(F.pmod(draw, loose_blocks)).alias("block"),
+        F.when(held, loose_blocks).otherwise(loose_blocks + held_blocks).alias("reach"),
+    )
+
+
+def _blocks(df: DataFrame, size: Column, block_texts: int) -> Column:
+    """Count the blocks for ``size`` texts: enough to fit, and for a crowd to occupy every task."""
+    for_all_tasks = F.lit(math.isqrt(2 * shuffle_partitions(df)))
+    return F.greatest(F.ceil(size / block_texts), F.least(F.ceil(size / LEAST_BLOCK_TEXTS), for_all_tasks))
 
 
 def _verify(
@@ -169,8 +224,9 @@ def _verify(
     """Give each linked ``node`` of each tile its linked ``rows`` and ``texts`` there, and a ``root``."""
     members = texts.drop("signature").join(neighbours.withColumnRenamed("root", "group"), "node")
     members = materialize(members, "neighbours")
-    load = F.greatest(F.count("*") / block_texts, F.sum(F.least("bytes", F.lit(BLOCK_BYTES))) / BLOCK_BYTES)
-    sizes = materialize(members.groupBy("group").agg(F.ceil(load).alias("blocks")), "sizes")
+    by_bytes = F.ceil(F.sum(F.least("bytes", F.lit(BLOCK_BYTES))) / BLOCK_BYTES)
+    blocks = F.greatest(_blocks(members, F.count("*"), block_texts), by_bytes)
+    sizes = broadcast_if_small(members.groupBy("group").agg(blocks.alias("reach")))
 
     def verify(tile: pa.Table) -> pa.Table:
         links = _tile_pairs(tile) & similarity.similar_pairs(tile["text"].combine_chunks())
@@ -180,18 +236,28 @@ def _verify(
         return pa.table({"node": nodes, "root": nodes[roots], **counts}).filter(links.any(axis=1))
 
     fetched = _first_rows(rows, members, "doc_id", "text").select("node", "row.text")
-    placed = members.join(sizes, "group").select("node", "copies", "group", "blocks")
+    placed = members.join(sizes, "group").select(
+        "node", "copies", "group", "reach", F.pmod(F.xxhash64("node"), "reach").alias("block")
+    )
     return _over_tiles(fetched.join(placed, "node"), verify, "node long, root long, rows long, texts long")
 
 
 def _over_tiles(members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Cut each ``group`` into its ``blocks``, and call ``compare`` on every two and on each alone."""
+    """Call ``compare`` on each ``block`` of a ``group`` with each of the first ``reach`` blocks.
+
+    A group's tiles are dealt to the tasks in turn, since hashing would heap several on one.
+    """
+    tasks = shuffle_partitions(members)
+    low, high = F.col("low"), F.col("high")
+    turn = F.pmod(F.xxhash64("group"), F.lit(tasks)) + F.shiftright(high * (high + 1), 1) + low
     tiles = (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("task", (turn % tasks).cast("int"))
+        .drop("other", "reach")
     )
-    return tiles.drop("other", "blocks").groupBy("group", "low", "high").applyInArrow(compare, schema)
+    dealt = tiles.repartitionById(tasks, "task")
+    return dealt.groupBy("task", "group", "low", "high").applyInArrow(compare, schema)
 
 
 def _tile_pairs(tile: pa.Table) -> np.ndarray:
