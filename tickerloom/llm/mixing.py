@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.columns import column, columns_except, text_of, uniform, word_count
 from tickerloom.llm.sweeps import with_running_total
+from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.operators.ordering import sorted_slices
 from tickerloom.workspace import materialize
 
@@ -197,7 +198,7 @@ def _choose_cuts(sized: DataFrame, plan: DataFrame, cap: int) -> DataFrame:
     queue = rated.groupBy("key", _priority(F.col("rate"), F.col("draw")).alias("priority"))
     queue = queue.agg(F.sum("size").alias("words")).where(F.col("priority").isNotNull())
     queue = with_running_total(sorted_slices(queue, ["key", "priority"]), "words", "reached", ["key"])
-    queue = materialize(queue.join(room, "key"), "queue")
+    queue = materialize(queue.join(broadcast_if_small(room), "key"), "queue")
 
     fits = F.col("reached") <= F.col("room")
     cuts = queue.groupBy("key").agg(
@@ -206,7 +207,7 @@ def _choose_cuts(sized: DataFrame, plan: DataFrame, cap: int) -> DataFrame:
     )
     left_over = F.abs(F.col("words") - F.col("gap"))
     fillers = (
-        queue.join(cuts, "key")
+        queue.join(broadcast_if_small(cuts), "key")
         .where(~fits & (left_over < F.col("gap")))
         .groupBy("key")
         .agg(F.min(F.struct(left_over, "priority"))["priority"].alias("filler"))
