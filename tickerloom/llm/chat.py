@@ -119,7 +119,8 @@ def format_chats(
     of ``text`` and ``loss``) and ``fault``. A conversation's training text is its segments in order
     of position. ``fault`` is null, ``unknown_role``, ``out_of_order``, or ``unfinished`` on a last
     turn after which the conversation may not end. Faulty turns are formatted too, and the machine
-    goes on from their role, so the caller decides what to drop.
+    goes on from their role, so the caller decides what to drop. The rows come partitioned by their
+    ``stretch``, of which their conversation has ``n_stretches``.
 
     Turns are ordered by their whole number ``turn``, null last, then by role and text. A null role
     or text is empty, null ids form one conversation, and a repeated row is one more turn. Other
@@ -137,7 +138,8 @@ def format_chats(
         text_of(turns, role).alias("role"),
         text_of(turns, text).alias("text"),
     )
-    in_stretch = Window.partitionBy("stretch").orderBy("turn", "role", "text")
+    # The count is the same throughout a stretch; as a key, it lets a filter on it pass the window.
+    in_stretch = Window.partitionBy("stretch", "n_stretches").orderBy("turn", "role", "text")
     stepped = rows.join(_stretch_starts(rows), "stretch").withColumns(
         {
             "state": F.coalesce(F.lag("role").over(in_stretch), "state"),
@@ -149,6 +151,8 @@ def format_chats(
         "position",
         _segments(template).alias("segments"),
         _fault(template).alias("fault"),
+        "stretch",
+        "n_stretches",
     )
 
 
@@ -164,6 +168,7 @@ def _stretch_starts(rows: DataFrame) -> DataFrame:
         F.lag("last_role").over(so_far).alias("state"),
         (F.sum("size").over(so_far) - F.col("size")).alias("turns_before"),
         F.sum("size").over(whole).alias("turns"),
+        F.count("*").over(whole).alias("n_stretches"),
     )
 
 

@@ -28,7 +28,8 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     ``turns_sha256`` covers each turn's role and text, as parsed from the formatted text, with a
     newline after each. ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss
     mask. A digest must be fed in order, so a conversation streams through one task, a batch of
-    turns at a time.
+    turns at a time. One of a single stretch is read where it was formatted; only the turns of
+    longer ones are shuffled again.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_MEASURES)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -47,8 +48,19 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
         while rows := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    def audit_by(key: str, turns: DataFrame) -> DataFrame:
+        together = _masked_texts(turns).repartition(key)
+        return together.sortWithinPartitions("conv_id", "position").drop("stretch").mapInArrow(audit, schema)
+
+    short = F.col("n_stretches") == 1
+    return audit_by("stretch", formatted.where(short)).union(audit_by("conv_id", formatted.where(~short)))
+
+
+def _masked_texts(formatted: DataFrame) -> DataFrame:
+    """Join each turn's segments into its training text, and say where the loss mask lies in it."""
     bearing_loss = F.filter("segments", lambda segment: segment["loss"])
-    turns = formatted.select(
+    return formatted.select(
+        "stretch",
         "conv_id",
         "position",
         F.array_join("segments.text", "").alias("text"),
@@ -56,8 +68,6 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
         _loss_starts().alias("loss_starts"),
         "fault",
     )
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.mapInArrow(audit, schema)
 
 
 def _loss_starts() -> Column:
