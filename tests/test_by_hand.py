@@ -271,9 +271,14 @@ case(
 )
 case(
     "lean_watchlist",
-    [(1, "AAA", 2, 9, True), (5, "GONE", 1, 9, False), (7, "NEW", 1, 0, True)],
-    watchlist=[{"ord": n, "symbol": s} for n, s in [(3, "AAA"), (1, " aaa"), (4, " "), (5, "GONE"), (7, "NEW")]],
-    api_responses=[response(n, 0, body(quote("AAA")), symbols="AAA,GONE") for n in range(9)],
+    [(1, "AAA", 2, 10, True), (5, "GONE", 1, 10, False), (6, "SHY", 1, 9, True), (7, "NEW", 1, 0, True)],
+    watchlist=[
+        {"ord": n, "symbol": s}
+        for n, s in [(3, "AAA"), (1, " aaa"), (4, " "), (5, "GONE"), (6, "SHY"), (7, "NEW")]
+    ],
+    api_responses=[
+        response(n, 0, body(quote("AAA")), symbols="AAA,GONE,SHY" if n else "AAA,GONE") for n in range(10)
+    ],
 )
 # The twenty closes before have the median 10 and the median absolute deviation 1.
 _REACH = 3 * 1.4826

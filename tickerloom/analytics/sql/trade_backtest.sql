@@ -3,7 +3,8 @@ WITH daily AS (
     FROM stock
     WHERE 0 < day_low AND day_low <= price AND price <= day_high AND isfinite(day_high)
         AND previous_close_price > 0 AND isfinite(previous_close_price)
-        AND strftime(last_trade_time, '%Y_%m_%d') = hour_key[:10] AND {{_session}}
+        AND strftime(last_trade_time, '%Y_%m_%d') = hour_key[:10]
+        AND is_extended_hours_price IS NOT TRUE
     QUALIFY row_number() OVER (
         PARTITION BY ticker, hour_key[:10]
         ORDER BY hour_key DESC, last_trade_time DESC, price DESC, previous_close_price DESC
