@@ -48,3 +48,43 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM split LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), starts AS (
+    SELECT lang, words, unnest(range(1, len(words) + 1)) AS start FROM split
+), frequent AS (
+    SELECT lang, array_to_string(words[start : start + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM starts, range(1, 6) sizes(size)
+    WHERE start + size - 1 <= len(words)
+    GROUP BY ALL HAVING f >= 100
+), totals AS (
+    SELECT lang, count(*) AS n FROM starts GROUP BY lang
+), cuts AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS cut
+    FROM frequent own
+    WHERE NOT EXISTS (
+        FROM frequent longer
+        WHERE longer.lang = own.lang AND longer.size > own.size AND longer.f >= own.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))
+), scored AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r, n,
+           (1000::HUGEINT * a * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN totals t ON t.lang = c.lang
+    JOIN frequent head ON head.lang = c.lang AND head.phrase = array_to_string(words[:cut], ' ')
+    JOIN frequent tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[cut + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""
