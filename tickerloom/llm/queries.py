@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.files import table_path
+from tickerloom.llm.boilerplate import fit_line_model, judge_documents, line_examples
+from tickerloom.llm.collocations import score_collocations, top_collocations
 from tickerloom.llm.columns import text_of
 from tickerloom.llm.decontamination import find_leaks
 from tickerloom.llm.exact import find_exact_copies
+from tickerloom.llm.lines import COUNTS
 from tickerloom.llm.mixing import mix_sources, repeating_weights
 from tickerloom.llm.near import find_near_duplicates
+from tickerloom.llm.phrases import frequent_phrases
 from tickerloom.llm.quality import fit_quality, score_quality
 from tickerloom.llm.repeats import remove_repeats
 from tickerloom.llm.sharding import assign_shards, rendezvous_shard
 from tickerloom.llm.toxicity import fit_toxicity, score_toxicity
 from tickerloom.llm.training import is_held_out
 from tickerloom.llm.urls import ALLOW, BLOCK, filter_urls
+from tickerloom.llm.whitening import identity_error, is_finite_vector, whiten
+from tickerloom.workspace import materialize
 
 URL_RULES = (
     ("org", "/", ALLOW),
@@ -29,6 +35,10 @@ SOURCE_WEIGHTS = (1, 2, 3)
 SHARD_WEIGHTS = (1,) * 8
 REPEAT_WORDS = 35
 GOOD_FROM, TOXIC_FROM = 0.5, 0.7
+PHRASE_MIN_COUNT, PHRASES_PER_LANGUAGE = 100, 2000
+COMPONENTS = 32
+# Embeddings are whitened in fixed point: this many steps to a unit, counted from an offset.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -129,3 +139,51 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeats(_texts(spark, sf_dir), REPEAT_WORDS).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank each language's 2,000 strongest phrases of two to five words that occur 100 times."""
+    phrases = frequent_phrases(read_table(spark, sf_dir, "documents"), PHRASE_MIN_COUNT)
+    ranked = top_collocations(score_collocations(phrases), PHRASES_PER_LANGUAGE)
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "total AS n")
+    return ranked.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def content_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for each document whether it is long and varied enough, and mostly not boilerplate."""
+    docs = _texts(spark, sf_dir)
+    model = fit_line_model(line_examples(docs, training_labels(spark, sf_dir)))
+    boilerplate_lines = F.size(F.array_remove("boilerplate", False)).alias("n_boilerplate_lines")
+    return judge_documents(docs, model).select(
+        "doc_id", *COUNTS, "base_failed", "kept", "content_share", boilerplate_lines
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the 32 leading whitened components of each finite embedding, a row for each.
+
+    ``deviation`` is the exact squared distance from the mean times n squared, null beyond 64 bits.
+    """
+    embeddings = read_table(spark, sf_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    fixed_point = F.transform(
+        "embedding", lambda c: F.try_add(F.floor(c.cast("double") * GRID_STEPS), F.lit(GRID_OFFSET))
+    )
+    rows, whitening = whiten(embeddings.select("vec_id", fixed_point.alias("embedding")), COMPONENTS)
+
+    n = F.lit(whitening.moments.count).cast("long")
+    sums = F.lit(whitening.moments.sums.tolist()).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    rows = materialize(rows.select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        explained[F.col("place")].alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
