@@ -1,13 +1,11 @@
 """The shape of the plans, on which their behaviour at scale rests."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import H0, H1, session_settings, stock_rows, values
+from tests.support import H0, H1, plan_of, session_settings, stock_rows, values
 from tickerloom.catalog import find_queries
 from tickerloom.operators import joins
 from tickerloom.operators.joins import broadcast_if_small, drop_matching_keys
@@ -16,12 +14,6 @@ from tickerloom.schema import STOCK_KEY
 QUERIES = find_queries()
 
 
-def plan_of(df) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
-
-
 @pytest.fixture
 def plan(spark, awkward_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):

@@ -43,6 +43,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in lines.split("\n") if path)
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Name the files that Spark reads in a folder and its partitions, relative to the folder."""
+    found = []
+    for name in list_names(spark, folder):
+        if "=" in name:
+            found += (f"{name}/{inner}" for inner in data_files(spark, f"{folder}/{name}"))
+        elif not name.startswith(("_", ".")):
+            found.append(name)
+    return found
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path in full, with its file system."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """Describe a single file by its time and size; a folder has no version."""
+    storage, location = _locate(spark, path)
+    status = storage.getFileStatus(location)
+    return None if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     storage, location = _locate(spark, path)
@@ -60,6 +84,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not write {path}")
 
 
+def unfinished(spark: SparkSession, parent: str, plan: str) -> list[str]:
+    """List the folders in ``parent`` whose work has its ``plan`` file but is not marked finished."""
+    folders = (f"{parent}/{name}" for name in list_names(spark, parent))
+    return [own for own in folders if {plan, "done"} & set(list_names(spark, own)) == {plan}]
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that the work planned in ``folder`` need not be taken up again."""
+    write_text(spark, f"{folder}/done", "")
+
+
 class OwnFolder:
     """A folder that this process makes under a fresh name, and the only kind that it removes."""
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 QUOTE_TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}\z"
 PROCESS_DATE_PATTERN = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 HOUR_KEY_PATTERN = r"^(\d{4})_(\d\d)_(\d\d)_(\d\d)_00\z"
+DAY_KEY_LENGTH = 10
 
 
 def timestamp(moment: datetime) -> Column:
@@ -38,7 +39,7 @@ def hour_start(hour: Column) -> Column:
 
 def day_key(hour: Column | str = "hour_key") -> Column:
     """Cut an hour key down to its day, ``YYYY_MM_DD``."""
-    return F.substring(hour, 1, 10)
+    return F.substring(hour, 1, DAY_KEY_LENGTH)
 
 
 def parse_quote_time(text: Column, pattern: str = QUOTE_TIME_PATTERN) -> Column:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.files import table_path
+from tickerloom.functions.times import DAY_KEY_LENGTH, day_key
 from tickerloom.operators.constraints import enforce_constraints
-from tickerloom.schema import STOCK, STOCK_KEY
+from tickerloom.schema import STOCK, STOCK_KEY, TEXT, columns
+from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.table import PartitionedTable
 
 MIN_CLUSTERED_FILES = 16
@@ -18,11 +20,12 @@ MIN_CLUSTERED_FILES = 16
 class StockTable(PartitionedTable):
     """The 24-column table. A write with a row that breaks a constraint fails and changes nothing.
 
-    Its loads have the same names and meaning as those of ``DatabaseTable``.
+    Its loads have the same names and meaning as those of ``DatabaseTable``. If it was created with
+    ``ranges`` of tickers, an upsert rewrites only the ranges in which it replaces a row.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STOCK, "hour_key")
+    def __init__(self, spark: SparkSession, path: str, ranges: KeyRanges | None = None):
+        super().__init__(spark, path, STOCK, "hour_key", ranges)
 
     def delete_hours(self, hour_keys: Iterable[str]) -> None:
         """Remove the named hours for all tickers."""
@@ -40,6 +43,24 @@ class StockTable(PartitionedTable):
         return enforce_constraints(super()._conform(rows))
 
 
+class StockArchive(PartitionedTable):
+    """Old snapshots, with one partition and so few files for all hours of a ``day_key``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, columns(STOCK, day_key=TEXT), "day_key")
+
+    def replace_hours(self, rows: DataFrame, hours: Sequence[str]) -> None:
+        """Let ``rows`` take the place of their ``hours``; the other hours of those days stay."""
+        self.ensure()
+        rows = rows.withColumn("day_key", day_key())
+        days = {hour[:DAY_KEY_LENGTH] for hour in hours}
+        if self.partitions(days):
+            others = self.read(days).where(~F.col("hour_key").isin(list(hours)))
+            self.rewrite(others.unionByName(rows), days)
+        else:
+            self.replace(rows)
+
+
 def write_clustered(stock: DataFrame, folder: str, file_count: int | None = None) -> DataFrame:
     """Keep a copy of ``stock`` sorted by ticker and hour in ``folder``, and read it back.
 

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerloom import files
-from tickerloom.operators.joins import drop_matching_keys
-from tickerloom.workspace import run_together, scratch_scope
+from tickerloom.operators.joins import drop_matching_keys, keep_matching_keys
+from tickerloom.sinks.ranges import KeyRanges
+from tickerloom.workspace import materialize, run_together, scratch_scope
 
-# The folder name under which Spark files an empty partition value.
+# The folder name under which Spark files an empty partition value, and the characters it escapes.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_RANGE = "key_range"
+
+# Parts of a table: partition values as text, each with some of its key ranges or None for all.
+Parts = dict[str, list[int] | None]
 
 
 def partition_values(df: DataFrame, column: str) -> list:
@@ -39,46 +47,69 @@ def write_partitioned(
 class PartitionedTable:
     """Plain Parquet with one folder per value of a never-null column, readable by any tool.
 
-    Parquet has neither DELETE nor MERGE, so every change overwrites whole partitions and leaves
-    all others alone. Spark swaps a partition in only after all tasks have succeeded. A change
-    that builds on stored rows is first saved under ``_pending``, so that a stop during the swap
-    loses nothing: readers see the saved rows, and the next change completes the swap.
+    Parquet has neither DELETE nor MERGE, so every change overwrites whole folders and leaves all
+    others alone. Spark swaps a folder in only after all tasks have succeeded. A change that builds
+    on stored rows is first saved under ``_pending``, so that a stop during the swap loses nothing:
+    readers see the saved rows, and the next change completes the swap.
+
+    A table that is created with ``ranges`` has in each partition a folder per key range, which
+    makes an upsert of a few keys cheap. A table that exists keeps the layout that it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_by: str,
+        ranges: KeyRanges | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.ranges = ranges
+
+    def exists(self) -> bool:
+        """Tell whether the table has been created."""
+        return files.exists(self.spark, f"{self.path}/_table.json")
 
     def ensure(self) -> None:
         """Create the table if it is absent, else check its layout and finish a stopped change."""
-        layout = {"columns": self.schema.simpleString(), "partition_by": self.partition_by}
-        marker = f"{self.path}/_table.json"
-        if not files.exists(self.spark, marker):
-            files.write_text(self.spark, marker, json.dumps(layout))
-        elif json.loads(files.read_text(self.spark, marker)) != layout:
-            raise ValueError(f"{self.path} holds a table with other columns")
-        for change, partitions in self._unfinished_changes():
-            self._swap_in(change, partitions)
-
-    def partitions(self) -> list[str]:
-        """List the stored partition values as text, without reading any rows."""
-        return list(self._folders(self.path))
+        if self.exists():
+            self._open()
+        else:
+            layout = self._layout() | ({"ranges": asdict(self.ranges)} if self.ranges else {})
+            files.write_text(self.spark, f"{self.path}/_table.json", json.dumps(layout))
+        for change, parts in self._unfinished_changes():
+            self._swap_in(change, parts)
+
+    def partitions(self, among: Iterable | None = None) -> list[str]:
+        """List as text all stored partition values, or those ``among`` some, reading no rows."""
+        return list(self._folders(self.path, among))
+
+    def data_files(self, partitions: Iterable | None = None) -> dict[str, list[str]]:
+        """Name the files of each partition that has any. Spark never gives a name twice."""
+        found = {}
+        for value, folder in self._folders(self.path, partitions).items():
+            if names := files.data_files(self.spark, folder):
+                found[value] = names
+        return found
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """Read the table, or only the named partitions, whose folders alone are then listed."""
         wanted = None if partitions is None else list(partitions)
         rows = self._scan(self.path, wanted)
         for change, replaced in self._unfinished_changes():
-            untouched = rows.where(~F.col(self.partition_by).cast("string").isin(replaced))
+            self._open()
+            untouched = rows.where(~self._lies_in(replaced))
             rows = untouched.unionByName(self._scan(f"{change}/rows", wanted))
         return rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self.ensure()
-        write_partitioned(self._conform(rows), self.path, [self.partition_by], "append")
+        self._write(self._conform(rows), self.path, "append")
 
     def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
         """Overwrite every partition that ``rows`` has, and empty the other named ``partitions``.
@@ -86,7 +117,7 @@ class PartitionedTable:
         ``rows`` must not build on those partitions, so that a stopped call can be repeated.
         """
         self.ensure()
-        self._overwrite(self._conform(rows), partitions)
+        self._overwrite(self._conform(rows), self._whole(partitions, rows))
 
     def clear(self, partitions: Iterable) -> None:
         """Remove all rows of the named partitions; naming one that is not stored is harmless."""
@@ -96,16 +127,7 @@ class PartitionedTable:
     def rewrite(self, rows: DataFrame, partitions: Iterable) -> None:
         """Like ``replace``, for rows that were derived from the very partitions they overwrite."""
         self.ensure()
-        named = sorted({str(value) for value in partitions})
-        change = files.OwnFolder(self.spark, f"{self.path}/_pending", "change")
-        try:
-            write_partitioned(self._conform(rows), f"{change.path}/rows", [self.partition_by])
-        except Exception:
-            change.remove()
-            raise
-        files.write_text(self.spark, f"{change.path}/partitions.json", json.dumps(named))
-        self._swap_in(change.path, named)
-        change.remove()
+        self._rewrite(rows, self._whole(partitions, rows))
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], dropping: DataFrame | None = None
@@ -113,17 +135,45 @@ class PartitionedTable:
         """Replace all stored rows that share a key with ``rows``; other rows survive.
 
         To remove further keys in the same change, pass those and the keys of ``rows`` as
-        ``dropping``. The key must determine the partition. Both inputs are read more than once.
+        ``dropping``. The key must determine the partition and the key range. Both inputs are read
+        more than once.
         """
         self.ensure()
         doomed = rows if dropping is None else dropping
-        touched = partition_values(doomed, self.partition_by)
-        if not self._folders(self.path, touched):
-            self._overwrite(self._conform(rows), ())
+        touched = self._parts_of(doomed)
+        if not self._leaves(touched):
+            self._overwrite(self._conform(rows), {})
             return
         with scratch_scope(self.spark):
-            survivors = drop_matching_keys(self.read(touched), doomed, keys)
-            self.rewrite(survivors.unionByName(rows.select(*self.schema.names)), touched)
+            if self.ranges:
+                rows, touched = self._append_unmatched(rows, doomed, keys, touched)
+            if touched:
+                survivors = drop_matching_keys(self._read_parts(touched), doomed, keys)
+                self._rewrite(survivors.unionByName(rows.select(*self.schema.names)), touched)
+
+    def _append_unmatched(
+        self, rows: DataFrame, doomed: DataFrame, keys: Sequence[str], touched: Parts
+    ) -> tuple[DataFrame, Parts]:
+        """Append the rows for ranges in which no stored key goes; give the other rows and ranges.
+
+        Only the keys of the touched ranges are read for this. If the upsert stops afterwards, its
+        repetition finds the appended keys and replaces them.
+        """
+        rows = materialize(self._conform(rows), "rows")
+        matched = self._parts_of(keep_matching_keys(self._read_parts(touched), doomed, keys))
+        if matched != touched:
+            self._write(rows.where(~self._lies_in(matched)), self.path, "append")
+        return rows.where(self._lies_in(matched)), matched
+
+    def _layout(self) -> dict:
+        return {"columns": self.schema.simpleString(), "partition_by": self.partition_by}
+
+    def _open(self) -> None:
+        stored = json.loads(files.read_text(self.spark, f"{self.path}/_table.json"))
+        ranges = stored.pop("ranges", None)
+        if stored != self._layout():
+            raise ValueError(f"{self.path} holds a table with other columns")
+        self.ranges = KeyRanges(ranges["column"], tuple(ranges["bounds"])) if ranges else None
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
@@ -132,51 +182,107 @@ class PartitionedTable:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self.schema)
         return self.spark.range(0).selectExpr(*nulls)
 
+    def _whole(self, partitions: Iterable, rows: DataFrame) -> Parts:
+        """Name what ``rows`` replace. Spark itself would spare the ranges that they have none for."""
+        own = partition_values(rows, self.partition_by) if self.ranges else []
+        return dict.fromkeys(map(str, [*partitions, *own]))
+
+    def _parts_of(self, rows: DataFrame) -> Parts:
+        if not self.ranges:
+            return dict.fromkeys(map(str, partition_values(rows, self.partition_by)))
+        found = rows.groupBy(self.partition_by).agg(F.collect_set(self.ranges.number())).collect()
+        return {str(value): sorted(numbers) for value, numbers in found}
+
+    def _lies_in(self, parts: Parts) -> Column:
+        value = F.col(self.partition_by).cast("string")
+        is_inside = value.isin([own for own, numbers in parts.items() if numbers is None])
+        if ranges := [f"{number}/{own}" for own, numbers in parts.items() for number in numbers or ()]:
+            is_inside |= F.concat_ws("/", self.ranges.number(), value).isin(ranges)
+        return is_inside
+
     def _folders(self, root: str, wanted: Iterable | None = None) -> dict[str, str]:
-        """Map all or the ``wanted`` partition values found under ``root`` to their folders."""
-        wanted = None if wanted is None else {str(value) for value in wanted}
+        """Map the partition values under ``root`` to their folders; ``wanted`` ones need no listing."""
+        if wanted is not None:
+            named = {str(own): f"{root}/{self.partition_by}={_escape(str(own))}" for own in wanted}
+            return {own: folder for own, folder in named.items() if files.exists(self.spark, folder)}
         found = {}
         for name in files.list_names(self.spark, root):
             column, _, escaped = name.partition("=")
-            value = "" if escaped == _EMPTY_VALUE else unquote(escaped)
-            if column == self.partition_by and (wanted is None or value in wanted):
-                found[value] = f"{root}/{name}"
+            if column == self.partition_by:
+                found["" if escaped == _EMPTY_VALUE else unquote(escaped)] = f"{root}/{name}"
         return found
 
+    def _leaves(self, parts: Parts) -> list[str]:
+        """List the stored folders that hold the files of ``parts``."""
+        folders = self._folders(self.path, parts)
+        if not self.ranges:
+            return list(folders.values())
+        leaves = []
+        for value, folder in folders.items():
+            for name in files.list_names(self.spark, folder):
+                column, _, number = name.partition("=")
+                if column == _RANGE and (parts[value] is None or int(number) in parts[value]):
+                    leaves.append(f"{folder}/{name}")
+        return leaves
+
     def _scan(self, root: str, wanted: Iterable | None = None) -> DataFrame:
         folders = self._folders(root, wanted)
+        paths = [root] if folders and wanted is None else list(folders.values())
+        return self._read_folders(root, paths, "" in folders)
+
+    def _read_parts(self, parts: Parts) -> DataFrame:
+        return self._read_folders(self.path, self._leaves(parts), "" in parts)
+
+    def _read_folders(self, root: str, folders: Sequence[str], has_empty_value: bool) -> DataFrame:
         if not folders:
             return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", root)
-        rows = reader.parquet(root) if wanted is None else reader.parquet(*folders.values())
-        if "" in folders:
+        rows = self.spark.read.schema(self.schema).option("basePath", root).parquet(*folders)
+        if has_empty_value:
             rows = rows.fillna("", [self.partition_by])
         return rows.select(*self.schema.names)
 
-    def _overwrite(self, rows: DataFrame, partitions: Iterable, rebalance: bool = True) -> None:
-        """Write ``rows``, then empty those named partitions that still hold their old files."""
-        named = self._folders(self.path, partitions).values()
-        before = {folder: files.list_names(self.spark, folder) for folder in named}
-        write_partitioned(rows, self.path, [self.partition_by], "overwrite", rebalance)
+    def _write(self, rows: DataFrame, root: str, mode: str, rebalance: bool = True) -> None:
+        levels = [self.partition_by]
+        if self.ranges:
+            rows, levels = rows.withColumn(_RANGE, self.ranges.number()), [*levels, _RANGE]
+        write_partitioned(rows, root, levels, mode, rebalance)
+
+    def _rewrite(self, rows: DataFrame, parts: Parts) -> None:
+        change = files.OwnFolder(self.spark, f"{self.path}/_pending", "change")
+        try:
+            self._write(self._conform(rows), f"{change.path}/rows", "error")
+        except Exception:
+            change.remove()
+            raise
+        files.write_text(self.spark, f"{change.path}/partitions.json", json.dumps(parts))
+        self._swap_in(change.path, parts)
+        change.remove()
+
+    def _overwrite(self, rows: DataFrame, parts: Parts, rebalance: bool = True) -> None:
+        """Write ``rows``, then empty those of the named parts that still hold their old files."""
+        before = {folder: files.list_names(self.spark, folder) for folder in self._leaves(parts)}
+        self._write(rows, self.path, "overwrite", rebalance)
         self._empty([f for f, names in before.items() if files.list_names(self.spark, f) == names])
 
     def _empty(self, folders: Iterable[str]) -> None:
-        """Overwrite each folder with no rows; a partitioned overwrite would skip it."""
-        nothing = self._no_rows().drop(self.partition_by)
-        jobs = [partial(nothing.write.parquet, folder, mode="overwrite") for folder in folders]
+        """Overwrite each folder with a partitioned table of no rows, which has no data file."""
+        nothing = self.spark.range(0).selectExpr("id", "id AS part")
+        options = {"mode": "overwrite", "partitionBy": "part", "partitionOverwriteMode": "static"}
+        jobs = [partial(nothing.write.save, folder, "parquet", **options) for folder in folders]
         run_together(self.spark, *jobs)
 
-    def _unfinished_changes(self) -> list[tuple[str, list[str]]]:
+    def _unfinished_changes(self) -> list[tuple[str, Parts]]:
         """Find the changes that were saved in full but not swapped in; there is at most one."""
         unfinished = []
-        for name in files.list_names(self.spark, f"{self.path}/_pending"):
-            change = f"{self.path}/_pending/{name}"
-            entries = files.list_names(self.spark, change)
-            if "partitions.json" in entries and "done" not in entries:
-                partitions = json.loads(files.read_text(self.spark, f"{change}/partitions.json"))
-                unfinished.append((change, partitions))
+        for change in files.unfinished(self.spark, f"{self.path}/_pending", "partitions.json"):
+            parts = json.loads(files.read_text(self.spark, f"{change}/partitions.json"))
+            unfinished.append((change, parts if isinstance(parts, dict) else dict.fromkeys(parts)))
         return unfinished
 
-    def _swap_in(self, change: str, partitions: Sequence[str]) -> None:
-        self._overwrite(self._scan(f"{change}/rows"), partitions, rebalance=False)
-        files.write_text(self.spark, f"{change}/done", "")
+    def _swap_in(self, change: str, parts: Parts) -> None:
+        self._overwrite(self._scan(f"{change}/rows"), parts, rebalance=False)
+        files.mark_finished(self.spark, change)
+
+
+def _escape(value: str) -> str:
+    return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) or _EMPTY_VALUE

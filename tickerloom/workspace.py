@@ -16,6 +16,8 @@ from tickerloom.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# Parquet settings that bound a row group, and so a reader's batch, however long the rows are.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,14 +57,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+def materialize(df: DataFrame, label: str = "step", long_rows: bool = False) -> DataFrame:
     """Compute ``df`` once into shared storage and return a scan of it.
 
     This cuts the lineage and survives executor loss. Unlike a checkpoint, Parquet lets later
-    steps prune columns and gives the planner the true size when it chooses a join.
+    steps prune columns and gives the planner the true size when it chooses a join. ``long_rows``
+    are those of hundreds of kilobytes, of which a reader must not take thousands at once.
     """
     path = new_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**(SMALL_ROW_GROUPS if long_rows else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
