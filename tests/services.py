@@ -8,7 +8,7 @@ from pathlib import Path
 
 from tests.support import body, frame, quote
 from tickerloom.schema import WATCHLIST
-from tickerloom.sources.service import QuoteService, Reply
+from tickerloom.sources.client import QuoteService, Reply
 
 
 def watchlist(spark, *symbols):
@@ -37,3 +37,6 @@ class FakeService(QuoteService):
 
     def requests(self) -> list[str]:
         return sorted(call[0] for call in self.calls())
+
+    def starts(self, symbols: str | None = None) -> list[float]:
+        return sorted(float(start) for own, start, _ in self.calls() if symbols in (None, own))

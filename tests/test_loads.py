@@ -33,8 +33,8 @@ from tickerloom.plans.snapshots import SnapshotRules, load_snapshots, raise_aler
 from tickerloom.schema import RESPONSES, RUNS
 from tickerloom.sinks.mail import Mailer, mail_new_alerts
 from tickerloom.sinks.stock import StockTable
+from tickerloom.sources.client import Reply
 from tickerloom.sources.responses import ServiceError
-from tickerloom.sources.service import Reply
 
 REQUEST = RunRequest(datetime(2024, 1, 2, 10, 59), token="0123456789abcdef0123456789abcdef")
 HISTORY = [("OLD", H0, 1.0), ("OLD", H1, 2.0), ("OLD", H2, 3.0)]
