@@ -17,7 +17,9 @@ from tickerloom.schema import (
     TIMESTAMP,
     columns,
 )
-from tickerloom.sinks.stock import StockTable
+from tickerloom.sinks.ranges import KeyRanges
+from tickerloom.sinks.run_log import RunLog
+from tickerloom.sinks.stock import StockArchive, StockTable
 from tickerloom.sinks.table import PartitionedTable
 from tickerloom.workspace import new_path
 
@@ -42,24 +44,35 @@ PROFILES = columns(
     n=BIGINT,
     **dict.fromkeys(("mean", "std", "min", "p25", "p50", "p75", "max"), DOUBLE),
 )
+HOUR_SUMMARIES = columns(
+    hour_key=TEXT,
+    version=TEXT,
+    measure=INT,
+    bin=BIGINT,
+    size=BIGINT,
+    **dict.fromkeys(("low", "high", "mean", "squares"), DOUBLE),
+)
 
 
 class QuoteStore:
     """The target of a load: the stock table and the side tables that explain it.
 
-    The side tables are partitioned by hour or by run, so loading again overwrites and never adds.
-    Tables are named as in a data folder, so the analyses run on a store as it is.
+    The side tables are keyed by hour or by run, so loading again overwrites and never adds. Tables
+    are named as in a data folder, so the analyses run on a store as it is. ``ticker_ranges`` divide
+    the hours of a stock table that has yet to be created.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ticker_ranges: KeyRanges | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.stock = StockTable(spark, table_path(self.root, "stock"))
+        self.stock = StockTable(spark, table_path(self.root, "stock"), ticker_ranges)
+        self.archive = StockArchive(spark, table_path(self.root, "archive"))
+        self.hour_summaries = self._table("hour_summaries", HOUR_SUMMARIES, "hour_key")
         self.alerts = self._table("alerts", ALERTS, "hour_key")
         self.sent_alerts = self._table("sent_alerts", ALERTS, "hour_key")
-        self.snapshot_runs = self._table("snapshot_runs", SNAPSHOT_RUNS, "run_id")
-        self.alert_runs = self._table("alert_runs", SNAPSHOT_RUNS, "run_id")
-        self.cleansing_runs = self._table("cleansing_runs", CLEANSING_RUNS, "run_id")
+        self.snapshot_runs = self._log("snapshot", SNAPSHOT_RUNS)
+        self.alert_runs = self._log("alert", SNAPSHOT_RUNS)
+        self.cleansing_runs = self._log("cleansing", CLEANSING_RUNS)
         self.rejects = self._table("rejects", REJECTS, "run_id")
         self.profiles = self._table("profiles", PROFILES, "run_id")
         self.quarantine = self._table("quarantine", QUARANTINE, "hour_key")
@@ -67,10 +80,16 @@ class QuoteStore:
     def _table(self, name: str, schema: StructType, partition_by: str) -> PartitionedTable:
         return PartitionedTable(self.spark, table_path(self.root, name), schema, partition_by)
 
+    def _log(self, job: str, schema: StructType) -> RunLog:
+        by_day, by_run = (table_path(self.root, f"{job}_{name}") for name in ("verdicts", "runs"))
+        return RunLog(self.spark, by_day, schema, by_run)
+
 
-def scratch_store(spark: SparkSession, history: DataFrame | None = None) -> QuoteStore:
+def scratch_store(
+    spark: SparkSession, history: DataFrame | None = None, ticker_ranges: KeyRanges | None = None
+) -> QuoteStore:
     """Open a new store in the shared folder, holding a copy of ``history`` if given."""
-    store = QuoteStore(spark, new_path(spark, "store"))
+    store = QuoteStore(spark, new_path(spark, "store"), ticker_ranges)
     if history is not None:
         store.stock.append(history)
     return store
