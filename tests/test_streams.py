@@ -29,6 +29,7 @@ from tests.support import (
     stopping_after,
     values,
 )
+from tickerloom import files
 from tickerloom.files import table_path
 from tickerloom.schema import RAW_QUOTES, RESPONSES, RUNS
 from tickerloom.sinks.store import QuoteStore
@@ -199,6 +200,32 @@ def test_responses_wait_until_their_run_is_listed(spark, feed, store, tmp_path,
     assert "1 runs that are not listed" in caplog.text
 
 
+def test_a_batch_lists_nothing_of_other_days_and_needs_no_response_to_load_a_late_run(spark, feed, store, tmp_path):
+    runs = tmp_path / "runs"
+    runs.mkdir()
+    earlier = [run(n, 10, process_date=f"2023-5-{n}") for n in range(11, 16)]
+    pq.write_table(arrow_table(earlier, RUNS), runs / "0.parquet")
+    land(feed, arrow_table([response(n, 0, body(quote(f"RUN{n}"))) for n in (7, *range(11, 16))], RESPONSES))
+    loads.stream_snapshots(spark, feed, str(runs), store).awaitTermination()
+
+    listed, list_names = [], files.list_names
+
+    def watched(session, folder):
+        listed.extend(f"{folder}/{name}" for name in list_names(session, folder))
+        return list_names(session, folder)
+
+    # Made-up junk, to show that the earlier requests are not read again.
+    (runs / "0.parquet").write_bytes(b"junk")
+    pq.write_table(arrow_table([run(7, 10)], RUNS), runs / "1.parquet")
+    with mock.patch.object(files, "list_names", watched):
+        query = loads.stream_snapshots(spark, feed, str(runs), store)
+        query.awaitTermination()
+    assert values(store.stock.read([H0]), "ticker") == ["RUN7"]
+    assert not [path for path in listed if "=2023_" in path or "run_id=1" in path]
+    state = query.lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (6, 1)
+
+
 def touched_by_late_row(spark, feed, target, job, history, late, columns=RAW_QUOTES):
     """Stream a history and then one late row; name the partitions read and rewritten for that."""
     land(feed, arrow_table(history, columns))

@@ -39,6 +39,25 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.landing)
 
+    def follow_table(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+        """Open a second, small table as a stream, whose rows may come more than once.
+
+        A folder is followed for new files. A stream never reads a name twice, so a table that is a
+        single file is followed through the copies that ``copy_if_changed`` makes of it.
+        """
+        source = self.copy_if_changed(spark, path, schema) or path
+        return Feed(source, self.checkpoint).read(spark, schema)
+
+    def copy_if_changed(self, spark: SparkSession, path: str, schema: T.StructType) -> str | None:
+        """Copy a single file's rows once for each of its versions, and name the folder of copies."""
+        if (version := files.file_version(spark, path)) is None:
+            return None
+        copies = f"{self.checkpoint}/copies"
+        if not files.exists(spark, f"{copies}/_versions/{version}"):
+            spark.read.schema(schema).parquet(path).write.parquet(copies, mode="append")
+            files.write_text(spark, f"{copies}/_versions/{version}", "")
+        return copies
+
     def start(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each batch of new or changed rows to ``apply``, with the batch's number.
 
@@ -81,9 +100,9 @@ class Ledger:
         self._names = schema.names
         self._table = PartitionedTable(spark, path, columns(schema, batch=BIGINT), partition_by)
 
-    def partitions(self) -> list[str]:
-        """List the partition values as text."""
-        return self._table.partitions()
+    def partitions(self, among: Iterable | None = None) -> list[str]:
+        """List as text all partition values, or those ``among`` some."""
+        return self._table.partitions(among)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """Read all rows, or those of the named partitions, each with its ``batch``."""

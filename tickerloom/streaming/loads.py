@@ -22,7 +22,9 @@ from tickerloom.schema import (
     INT,
     QUOTE,
     RAW_QUOTES,
+    RESPONSE_KEY,
     RESPONSES,
+    RUNS,
     STOCK,
     STOCK_KEY,
     TEXT,
@@ -31,8 +33,7 @@ from tickerloom.schema import (
 from tickerloom.sinks.store import QUARANTINE, QuoteStore
 from tickerloom.sinks.table import partition_values
 from tickerloom.sources.responses import check_responses
-from tickerloom.sources.tables import read_path
-from tickerloom.streaming.feed import Feed
+from tickerloom.streaming.feed import Feed, Ledger
 from tickerloom.workspace import materialize, run_together
 
 CHECKED_RESPONSES = columns(
@@ -57,33 +58,56 @@ def stream_snapshots(
     """Keep each hour at the snapshot of its last good run, as that run's responses land.
 
     A run counts as good by what has landed so far. If a bad response follows, the hour falls back
-    to the good run before it, or to nothing. ``runs_path`` holds the run requests. It is read anew
-    for every batch. Responses of a run that it does not list wait for the first batch when it does.
+    to the good run before it, or to nothing. ``runs_path`` holds the run requests, and is followed
+    too: the responses of a run that it does not list are loaded as soon as it does.
+
+    Spark's state store remembers every run, and tells each batch which ones have news. The batch
+    then opens only those runs' hours, so its work does not grow with the history.
     """
     store.stock.ensure()
     seen = feed.ledger(spark, "responses", CHECKED_RESPONSES, "run_id")
-
-    def apply(responses: DataFrame, batch_number: int) -> None:
-        runs = materialize(resolve_run(read_path(spark, runs_path, "load_runs")), "runs")
-        seen.record(responses, batch_number)
-        unjudged = set(seen.partitions()) - set(store.snapshot_runs.partitions())
-        waiting = {*partition_values(responses, "run_id"), *map(int, unjudged)}
-        touched = partition_values(runs.where(F.col("run_id").isin(list(waiting))), "run_id")
-        if unlisted := waiting.difference(touched):
-            _log.warning("responses wait for %d runs that are not listed, such as %s", len(unlisted), min(unlisted))
-        if not touched:
+    responses = feed.read(spark, RESPONSES)
+    states = _run_states(feed.follow_table(spark, runs_path, RUNS), responses)
+
+    def apply(news: DataFrame, batch_number: int) -> None:
+        feed.copy_if_changed(spark, runs_path, RUNS)
+        seen.record(news.where("landed IS NULL"), batch_number)
+        changed = news.where("landed IS NOT NULL").select("run_id", "run").collect()
+        if unlisted := [state.run_id for state in changed if state.run is None]:
+            _log.warning(
+                "responses wait for %d runs that are not listed, such as %s", len(unlisted), min(unlisted)
+            )
+        if not (touched := {state.run_id for state in changed}.difference(unlisted)):
             return
 
-        is_touched = F.col("run_id").isin(touched)
-        hours = partition_values(runs.where(is_touched).dropna(subset="hour_key"), "hour_key")
-        rivals = runs.where(is_touched | F.col("hour_key").isin(hours))
-        checked = seen.read(partition_values(rivals, "run_id"))
-        verdicts = materialize(run_verdicts(rivals, checked), "verdicts")
-        before = run_verdicts(rivals, checked.where(F.col("batch") < batch_number))
-        stale = _stale_hours(_applied_runs(before), _applied_runs(verdicts), set(touched))
+        runs = news.where("run IS NOT NULL").select("run_id", "run.*")
+        rivals, rival_ids = _rivals(runs, store, seen)
+        runs, checked = runs.union(rivals), seen.read([*touched, *rival_ids])
+        verdicts = materialize(run_verdicts(runs, checked), "verdicts")
+        before = run_verdicts(runs, checked.where(F.col("batch") < batch_number))
+        stale = _stale_hours(_applied_runs(before), _applied_runs(verdicts), touched)
         apply_verdicts(verdicts, checked, store, stale, rules)
 
-    return feed.start(check_responses(feed.read(spark, RESPONSES)), apply)
+    return feed.start(check_responses(responses).unionByName(states, allowMissingColumns=True), apply)
+
+
+def _run_states(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Keep for each run id its resolved ``run``, once listed, and how many responses have ``landed``.
+
+    Tasks count a run's responses before the shuffle, and no body is read for this.
+    """
+    listed = resolve_run(requests).selectExpr("run_id", "struct(started_at, hour_key, batch_id) AS run")
+    events = listed.unionByName(responses.select(*RESPONSE_KEY), allowMissingColumns=True)
+    return events.groupBy("run_id").agg(F.max("run").alias("run"), F.count("group_id").alias("landed"))
+
+
+def _rivals(runs: DataFrame, store: QuoteStore, seen: Ledger) -> tuple[DataFrame, list[int]]:
+    """Find the other runs of the hours of ``runs`` for which the stream has seen responses."""
+    if (judged := store.snapshot_runs.same_days(runs)) is None:
+        return runs.limit(0), []
+    others = judged.join(runs, "hour_key", "left_semi").join(runs, "run_id", "left_anti")
+    ids = [int(run_id) for run_id in seen.partitions(partition_values(others, "run_id"))]
+    return judged.where(F.col("run_id").isin(ids)).select(*runs.columns), ids
 
 
 def _applied_runs(verdicts: DataFrame) -> dict[str, int]:
