@@ -1,6 +1,7 @@
 """Reading quotes from JSON files that each hold one array, spread over any number of lines.
 
-Such a file cannot be split, so the work spreads over as many tasks as there are files.
+Spark reads such a file in one task. If one is larger than a task's share, the arrays are first cut
+into short ones, which many tasks can read.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from pyspark.sql import types as T
 
 from tickerloom.functions.numbers import safe_bigint
 from tickerloom.schema import QUOTE
+from tickerloom.sources.json_arrays import SEPARATOR, split_json_arrays
+from tickerloom.workspace import new_path
+
+SPLIT_FROM_BYTES = 128 << 20
 
 
 class QuoteFiles(NamedTuple):
@@ -22,29 +27,51 @@ class QuoteFiles(NamedTuple):
     found: T.StructType
 
 
-def find_json_schema(spark: SparkSession, path: str) -> T.StructType:
+def find_json_schema(
+    spark: SparkSession, path: str, split_from_bytes: int = SPLIT_FROM_BYTES
+) -> T.StructType:
     """Infer one schema from all files, its fields sorted by name."""
-    # JSON names are case-sensitive: a new field "Price" must not collide with "price".
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    return exact.read.json(path, multiLine=True, mode="FAILFAST").schema
+    return _infer(spark, _source(spark, path, split_from_bytes))
 
 
-def read_quote_json(spark: SparkSession, path: str, found: T.StructType | None = None) -> QuoteFiles:
+def read_quote_json(
+    spark: SparkSession,
+    path: str,
+    found: T.StructType | None = None,
+    split_from_bytes: int = SPLIT_FROM_BYTES,
+) -> QuoteFiles:
     """Read the known quote fields from files of an unknown layout, and convert ``market_cap``.
 
     The schema is found from the files, unless it is passed as ``found``, and is returned too. It
     tells which fields to parse: unknown ones are dropped and absent ones are null. A damaged file
     or a value of the wrong type fails the read. ``market_cap`` is read as text, to keep its digits.
+    A file of ``split_from_bytes`` or more is read by many tasks, and must be UTF-8.
     """
+    source = _source(spark, path, split_from_bytes)
     if found is None:
-        found = find_json_schema(spark, path)
+        found = _infer(spark, source)
     present = [field for field in QUOTE if field.name in found.names or field.name == "ticker"]
     absent = {f.name: F.lit(None).cast(f.dataType) for f in QUOTE if f not in present}
     quotes = (
-        spark.read.json(path, T.StructType(present), multiLine=True, mode="FAILFAST")
+        spark.read.json(schema=T.StructType(present), **source)
         .withColumns(absent)
         .select(*QUOTE.names)
         .withColumn("market_cap", safe_bigint(F.col("market_cap")))
     )
     return QuoteFiles(quotes, found)
+
+
+def _source(spark: SparkSession, path: str, split_from_bytes: int) -> dict:
+    """Give the JSON reader's arguments for the files, or for their arrays cut short."""
+    if spark.read.format("binaryFile").load(path).where(F.col("length") >= split_from_bytes).isEmpty():
+        return {"path": path, "multiLine": True, "mode": "FAILFAST"}
+    folder = new_path(spark, "arrays")
+    split_json_arrays(spark, path, split_from_bytes).write.text(folder, lineSep=SEPARATOR)
+    return {"path": folder, "lineSep": SEPARATOR, "mode": "FAILFAST"}
+
+
+def _infer(spark: SparkSession, source: dict) -> T.StructType:
+    # JSON names are case-sensitive: a new field "Price" must not collide with "price".
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact.read.json(**source).schema
