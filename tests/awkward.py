@@ -105,7 +105,7 @@ def _staged(rng: random.Random) -> list[dict]:
     hours = [*HOURS[-4:], datetime(2024, 4, 1, 10)]
     rows = [{**_stored(rng, hour), "batch_id": 9} for hour in hours for _ in range(8)]
     faults = [{"ticker": None}, {"ticker": "X" * 11, "name": "é" * 101}, {"hour_key": None}]
-    faults += [{"hour_key": "2024_03_10_16_00_00"}, {"hour_key": f"{_key(HOURS[-1])} "}]
+    faults += [{"hour_key": "2024_03_10_16_00_00"}, {"hour_key": f"{_key(HOURS[-1])} ", "price": 500.0}]
     return rows + [{**rows[0], **fault} for fault in faults]
 
 

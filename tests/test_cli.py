@@ -83,6 +83,31 @@ def test_the_other_loads_reach_their_tables(spark, store, tmp_path, monkeypatch)
         assert values(DatabaseTable(spark, database).read(), "price") == [2.0, 3.0]
 
 
+def test_a_repaired_run_is_loaded_profiled_colocated_and_archived(spark, store, tmp_path, monkeypatch):
+    tables = {
+        "watchlist": [{"ord": n, "symbol": symbol} for n, symbol in enumerate(["AAA", "BBB"])],
+        "load_runs": [run(1, 10)],
+        "api_responses": [response(1, 0, None, 500, symbols="AAA,BBB")],
+    }
+    folder = write_tables(tmp_path, tables)
+    symbols, runs, responses = (table_path(folder, name) for name in tables)
+    fake = FakeService(tmp_path / "log", {"AAA": 1.0, "BBB": 3.0})
+    monkeypatch.setattr(cli, "HttpQuoteService", lambda endpoint, token: fake)
+    monkeypatch.setenv("QUOTE_API_TOKEN", "made-up-token")
+
+    command("create", store=store.root, watchlist=symbols, ranges=2)
+    command("retry", responses=responses, endpoint="https://quotes.invalid", target=folder, rate=50)
+    command("load", runs=runs, responses=table_path(folder, "repaired_responses"), store=store.root)
+    assert len(store.stock.data_files()[H0]) == 2
+    command("profile", store=store.root, per="year", output=tmp_path / "profile")
+    profile = spark.read.parquet(str(tmp_path / "profile"))
+    assert values(profile.where("column_name = 'price'"), "year", "p50") == [("2024", 2.0)]
+    command("colocate", store=store.root, name="quotes_by_ticker", location=tmp_path / "bucketed")
+    command("archive", store=store.root, before="2025")
+    assert_same_rows(store.archive.read().drop("day_key"), spark.table("quotes_by_ticker"))
+    assert (store.stock.read().count(), store.archive.read().count()) == (0, 2)
+
+
 def test_mail_gets_its_account_from_the_environment(spark, store, monkeypatch):
     monkeypatch.setenv("SMTP_USER", "made-up-user")
     monkeypatch.setenv("SMTP_PASSWORD", "made-up-password")

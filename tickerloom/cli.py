@@ -13,13 +13,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.catalog import find_queries
 from tickerloom.operators.alerts import Thresholds
-from tickerloom.plans import cleansing, daily, maintenance, mirror, snapshots, staged
+from tickerloom.plans import (
+    archive,
+    cleansing,
+    daily,
+    maintenance,
+    mirror,
+    profiles,
+    retry,
+    snapshots,
+    staged,
+)
 from tickerloom.plans.append import SnapshotAppend
+from tickerloom.sinks.bucketed import BucketedStockTable
 from tickerloom.sinks.database import DIALECTS, Database, DatabaseTable, Dialect
 from tickerloom.sinks.mail import Mailer, mail_new_alerts
+from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.stock import StockTable, write_clustered
 from tickerloom.sinks.store import QuoteStore
-from tickerloom.sources.service import HttpQuoteService, RequestLimits
+from tickerloom.sources.client import HttpQuoteService
+from tickerloom.sources.rate import RequestRate
+from tickerloom.sources.service import RequestLimits
 from tickerloom.sources.tables import read_path
 from tickerloom.streaming import alerts, loads, quotes, service
 from tickerloom.streaming.feed import Feed
@@ -54,6 +68,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(args)
 
 
+def _create(args: Namespace) -> None:
+    """Create a store whose hours are divided into ranges of tickers, which makes small upserts cheap."""
+    spark = _session()
+    tickers = read_path(spark, args.watchlist, "watchlist").selectExpr("symbol AS ticker")
+    table = QuoteStore(spark, args.store, KeyRanges.covering(tickers, "ticker", args.ranges)).stock
+    if table.exists():
+        raise SystemExit(f"{table.path} exists already, and keeps its layout")
+    table.ensure()
+
+
 def _run(args: Namespace) -> None:
     """Fetch the watchlist's quotes and load them as the current hour."""
     spark = _session()
@@ -64,7 +88,7 @@ def _run(args: Namespace) -> None:
     print(f"to resume this run: --clock {request.clock.isoformat()} --token {request.token}")
 
     job = (read_path(spark, args.watchlist, "watchlist"), client, store, request)
-    limits = RequestLimits(args.symbols_per_request, args.concurrent_requests)
+    limits = _limits(args, symbols_per_request=args.symbols_per_request)
     if args.cleanse:
         warehouse = _database_table(spark, args.table) if args.table else None
         hour = daily.cleanse_watchlist(*job, limits, warehouse)
@@ -75,6 +99,13 @@ def _run(args: Namespace) -> None:
     print(f"loaded {hour}")
 
 
+def _retry(args: Namespace) -> None:
+    """Send the failed requests of landed runs again, and write the repaired responses."""
+    responses = read_path(_session(), args.responses, "api_responses")
+    client = HttpQuoteService(args.endpoint, _secret("QUOTE_API_TOKEN"))
+    retry.retry_failed_requests(responses, client, args.target, _limits(args), args.attempts)
+
+
 def _load(args: Namespace) -> None:
     """Let each good landed run replace its hour, and write the alerts."""
     spark = _session()
@@ -123,6 +154,28 @@ def _cluster(args: Namespace) -> None:
     write_clustered(QuoteStore(_session(), args.store).stock.read(), args.store)
 
 
+def _colocate(args: Namespace) -> None:
+    """Add the store's new hours to a catalog table that is bucketed by ticker."""
+    spark = _session()
+    stock = QuoteStore(spark, args.store).stock
+    table = BucketedStockTable(spark, args.name, args.location, args.buckets)
+    hours = [hour for hour in stock.partitions() if args.before is None or hour < args.before]
+    print(f"added {len(table.append_new_hours(stock.read(table.new_hours(hours))))} hours")
+
+
+def _archive(args: Namespace) -> None:
+    """Move old hours from the store's stock table into its archive."""
+    store = QuoteStore(_session(), args.store)
+    print(f"archived {len(archive.archive_hours(store.stock, store.archive, args.before))} hours")
+
+
+def _profile(args: Namespace) -> None:
+    """Describe the stored measures exactly, summarising only the hours that have changed."""
+    store = QuoteStore(_session(), args.store)
+    with scratch_scope(store.spark):
+        _deliver(profiles.history_profile(store, args.per, args.since, args.before), args)
+
+
 def _mail(args: Namespace) -> None:
     """Send the alerts that have not been sent yet."""
     account = (_secret("SMTP_USER"), _secret("SMTP_PASSWORD"))
@@ -142,11 +195,7 @@ def _query(args: Namespace) -> None:
     """Run a query on a data folder, and show or write its result."""
     spark = _session()
     with scratch_scope(spark):
-        result = find_queries()[args.name](spark, args.data)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=40)
+        _deliver(find_queries()[args.name](spark, args.data), args)
 
 
 def _list(_: Namespace) -> None:
@@ -159,6 +208,18 @@ def _session() -> SparkSession:
     return builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _limits(args: Namespace, **more: int) -> RequestLimits:
+    rate = None if args.rate is None else RequestRate(args.rate, args.burst)
+    return RequestLimits(concurrent_requests=args.concurrent_requests, rate=rate, **more)
+
+
 def _secret(variable: str) -> str:
     if variable not in os.environ:
         raise SystemExit(f"set the environment variable {variable}")
@@ -205,6 +266,10 @@ _HELP = {
     "--sender": "address from which alerts come",
     "--recipient": "address to which alerts go",
     "--data": "folder of <table>.parquet inputs, or a store",
+    "--name": "name of the table in Spark's catalog",
+    "--location": "folder of the catalog table's files",
+    "--before": "take only the hours whose key sorts before this, such as 2024_03_08",
+    "--output": "new folder for the result; default show its first rows",
 }
 
 
@@ -229,6 +294,14 @@ def _parser() -> ArgumentParser:
         for name in ("--store", "--table"):
             target.add_argument(name, help=_HELP[name])
 
+    def add_limits(options: ArgumentParser) -> None:
+        options.add_argument("--concurrent-requests", type=int, default=RequestLimits.concurrent_requests)
+        options.add_argument("--rate", type=float, help="requests a second of all tasks; default any")
+        options.add_argument("--burst", type=int, default=0, help="requests that may be saved up")
+
+    create = command(_create, "--store", "--watchlist")
+    create.add_argument("--ranges", type=int, required=True, help="number of ranges in an hour")
+
     run = command(_run, "--watchlist", "--endpoint", "--store")
     run.add_argument("--table", help=f"{_HELP['--table']}, to be given the hour")
     run.add_argument("--cleanse", action="store_true", help="upsert complete quotes only")
@@ -236,9 +309,13 @@ def _parser() -> ArgumentParser:
     run.add_argument("--clock", type=datetime.fromisoformat, help="the run's time; default now")
     run.add_argument("--token", help="the run's random token; default a new one")
     run.add_argument("--symbols-per-request", type=int, default=RequestLimits.symbols_per_request)
-    run.add_argument("--concurrent-requests", type=int, default=RequestLimits.concurrent_requests)
+    add_limits(run)
     add_thresholds(run)
 
+    ask_again = command(_retry, "--responses", "--endpoint", "--target")
+    ask_again.add_argument("--attempts", type=int, default=retry.MAX_ATTEMPTS, help="for each request")
+    add_limits(ask_again)
+
     add_thresholds(command(_load, "--runs", "--responses", "--store"))
     command(_cleanse, "--runs", "--responses", "--store")
     command(_append, "--runs", "--responses", "--table")
@@ -249,6 +326,17 @@ def _parser() -> ArgumentParser:
     command(_mirror, "--table", "--store")
     command(_dedupe, "--store")
     command(_cluster, "--store")
+    command(_archive, "--store", "--before")
+
+    colocate = command(_colocate, "--store", "--name", "--location")
+    colocate.add_argument("--buckets", type=int, help="for a new table; default the shuffle partitions")
+    colocate.add_argument("--before", help=_HELP["--before"])
+
+    profile = command(_profile, "--store")
+    profile.add_argument("--per", choices=profiles.PERIODS, help="default all hours together")
+    profile.add_argument("--since", default="", help="take only the hours from this key on")
+    for name in ("--before", "--output"):
+        profile.add_argument(name, help=_HELP[name])
 
     mail = command(_mail, "--store", "--host", "--sender", "--recipient")
     mail.add_argument("--port", type=int, default=Mailer.port)
@@ -263,6 +351,6 @@ def _parser() -> ArgumentParser:
 
     query = command(_query, "--data")
     query.add_argument("name", choices=find_queries(), metavar="name", help="see the list command")
-    query.add_argument("--output", help="new folder for the result; default show its first rows")
+    query.add_argument("--output", help=_HELP["--output"])
     command(_list)
     return parser

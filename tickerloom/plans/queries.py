@@ -1,19 +1,26 @@
 """The batch jobs run on a data folder. Each works on its own copy and returns what it stored."""
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.analytics import history
 from tickerloom.operators.queries import LOAD_TIME
-from tickerloom.plans import cleansing, maintenance, snapshots, staged
+from tickerloom.plans import archive, cleansing, maintenance, profiles, snapshots, staged
 from tickerloom.plans.append import SnapshotAppend
 from tickerloom.sinks import stock as stock_sink
+from tickerloom.sinks.bucketed import BucketedStockTable
 from tickerloom.sinks.database import DatabaseTable, embedded_database
+from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.store import QuoteStore, scratch_store
 from tickerloom.sources.tables import read_table
 from tickerloom.workspace import materialize, new_path
 
+TICKER_RANGES = 4
+ARCHIVE_CUTOFFS = ("2024_03_08", "2024_03_09")
+
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock table after every good run has replaced its hour."""
@@ -77,6 +84,53 @@ def table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def ranged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table with ticker ranges below the hour, after each valid staged load has been upserted."""
+    stock = read_table(spark, data_dir, "stock")
+    table = scratch_store(spark, stock, KeyRanges.covering(stock, "ticker", TICKER_RANGES)).stock
+    staged.upsert_staged(read_table(spark, data_dir, "staged_stock"), table, LOAD_TIME)
+    return table.read().withColumn("key_range", table.ranges.number())
+
+
+def colocated_ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's whole history in a row, from a bucketed table that got the new staged hours."""
+    table = _bucketed_copy_of_stock(spark, data_dir)
+    table.append_new_hours(_valid_staged_rows(spark, data_dir))
+    return history.ticker_summary(table.read())
+
+
+def colocated_record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged prices that beat their ticker's all-time high or low in a bucketed table."""
+    table = _bucketed_copy_of_stock(spark, data_dir)
+    return history.record_prices(_valid_staged_rows(spark, data_dir), table.read())
+
+
+def archive_old_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table and the archive, after archiving on two days with a late load between."""
+    store = _copy_of_stock(spark, data_dir)
+    archive.archive_hours(store.stock, store.archive, ARCHIVE_CUTOFFS[0])
+    store.stock.replace_hours(_valid_staged_rows(spark, data_dir))
+    archive.archive_hours(store.stock, store.archive, ARCHIVE_CUTOFFS[1])
+    return archive.read_tiers(store.stock, store.archive)
+
+
+def monthly_stock_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's exact statistics, from hourly summaries that are kept up across a staged load."""
+    store = _copy_of_stock(spark, data_dir)
+    profiles.refresh_summaries(store)
+    staged.replace_staged_hours(read_table(spark, data_dir, "staged_stock"), store.stock, LOAD_TIME)
+    return profiles.history_profile(store, "month")
+
+
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts as they are filed by day, after the scheduled runs and then the manual ones."""
+    store = scratch_store(spark)
+    runs, responses = _runs_and_responses(spark, data_dir)
+    for chosen in ("run_type = 'scheduled'", "run_type <> 'scheduled'"):
+        snapshots.load_snapshots(runs.where(chosen), responses, store)
+    return store.snapshot_runs.table.read().drop("started_at")
+
+
 def database_replace_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database table after each valid staged load has replaced its hour."""
     return _load_into_database(spark, data_dir, staged.replace_staged_hours)
@@ -98,6 +152,16 @@ def _copy_of_stock(spark: SparkSession, data_dir: str) -> QuoteStore:
     return scratch_store(spark, read_table(spark, data_dir, "stock"))
 
 
+def _bucketed_copy_of_stock(spark: SparkSession, data_dir: str) -> BucketedStockTable:
+    table = BucketedStockTable(spark, f"stock_{uuid.uuid4().hex}", new_path(spark, "bucketed"))
+    table.append_new_hours(read_table(spark, data_dir, "stock"))
+    return table
+
+
+def _valid_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged.valid_rows(read_table(spark, data_dir, "staged_stock"), LOAD_TIME)
+
+
 def _runs_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "api_responses")
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.quality import feed, loads, prices, schedule, service
+from tickerloom.operators.constraints import breaks_constraints
+from tickerloom.quality import drift, feed, footprint, loads, prices, schedule, service
+from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sources.tables import read_table
 
 
@@ -108,3 +110,17 @@ def lean_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.lean_watchlist(
         read_table(spark, data_dir, "watchlist"), read_table(spark, data_dir, "api_responses")
     )
+
+
+def staged_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each staged hour's values depart from the history at the same time of day."""
+    return drift.value_drift(
+        read_table(spark, data_dir, "staged_stock"), read_table(spark, data_dir, "stock")
+    )
+
+
+def upsert_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of 64 ticker ranges the valid staged rows would rewrite, add to or leave alone."""
+    stock = read_table(spark, data_dir, "stock")
+    rows = read_table(spark, data_dir, "staged_stock").where(~breaks_constraints())
+    return footprint.upsert_footprint(rows, stock, KeyRanges.covering(stock, "ticker", 64))
