@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -66,7 +67,8 @@ def test_odd_rows_with_the_benchmark_in_one_share_and_in_several(spark):
     cases = {
         None: [],
         "": [],
-        "too short": [],
+        "Too short!": [(0, 3, 2)],
+        "too long": [],
         first[: len(first) // 2]: [],
         first[len(first) // 2 :]: [],
         "“" + first.upper().replace(" ", ",\n") + "”": [(0, 1, 20)],
@@ -82,3 +84,48 @@ def test_odd_rows_with_the_benchmark_in_one_share_and_in_several(spark):
         assert all(row.contaminated == bool(cases[row.text]) for row in rows)
     assert_others_untouched(searched, "leaks")
     assert find_leaks(docs, table(spark, [], ITEMS)).where("contaminated").count() == 0
+
+
+def test_block_and_spread_edits_are_found_wherever_the_quote_stands(spark):
+    rng = random.Random(7)
+    items = [prose(rng, rng.randint(15, 59)) for _ in range(100)]
+    changes = [
+        lambda words, edits: words[edits:],
+        lambda words, edits: words[:-edits],
+        lambda words, edits: words[:3] + words[3 + edits :],
+        lambda words, edits: words[:7] + prose(rng, edits) + words[7:],
+        lambda words, edits: [word for at, word in enumerate(words) if at % 5 != 4],
+        lambda words, edits: ["other" if at % 5 == 4 else word for at, word in enumerate(words)],
+    ]
+    cases = [(change, before, after) for change in changes for before, after in [(0, 0), (0, 30), (30, 30), (30, 0)]]
+    rows = [
+        (100 * case + n, " ".join(prose(rng, before) + change(item, len(item) // 5) + prose(rng, after)))
+        for case, (change, before, after) in enumerate(cases)
+        for n, item in enumerate(items)
+    ]
+    searched = find_leaks(table(spark, rows), table(spark, enumerate(map(" ".join, items)), ITEMS))
+    found = searched.where("contaminated").collect()
+    assert min(np.bincount([row.doc_id // 100 for row in found], minlength=len(cases))) >= 99
+    for row in found[::10]:
+        item = row.doc_id % 100
+        assert [leak[:2] for leak in row.leaks] == [(least_edits(items[item], row.text.split()), item)]
+
+
+def test_items_of_any_length_and_script(spark):
+    rng = random.Random(8)
+    long, longer = prose(rng, 600), prose(rng, 5000)
+    items = ["Zugzwang", "Who wrote Paradise Lost?", "长江是中国最长的河流吗", " ".join(long), " ".join(longer), "?!"]
+    texts = ["a zugzwang.", "so who wrote paradise lost", "问：长江是中国最大的河流吗？", " ".join(long[120:])]
+    texts += [" ".join(word for at, word in enumerate(longer) if at % 5), "who wrote paradise", " ".join(long[121:])]
+    searched = find_leaks(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS))
+    found = [[leak[:2] for leak in row.leaks] for row in sorted(searched.collect())]
+    assert found == [[(0, 0)], [(0, 1)], [(1, 2)], [(120, 3)], [(1000, 4)], [], []]
+
+
+@pytest.mark.parametrize("edit_rate", [0.0, 0.45])
+def test_recall_holds_at_extreme_edit_rates(edit_rate):
+    rng = random.Random(9)
+    item = prose(rng, 60)
+    index = ItemIndex.build([plain_words(pa.array([" ".join(item)])).hashes()], edit_rate, 0.99)
+    texts = [" ".join(edited(rng, item, int(edit_rate * 60))) for _ in range(200)]
+    assert len(index.search(plain_words(pa.array(texts)))) >= 198

@@ -1,26 +1,32 @@
 """Find the documents that quote a benchmark item, even with some words changed.
 
 The benchmark is indexed for ``edit_search`` and sent to the tasks, which search every window of
-every document. So the corpus is scanned and never shuffled. A benchmark beyond the bound on an
-index is split into shares, which take one scan each.
+every document. So the corpus is scanned, and neither shuffled nor stored. A benchmark beyond the
+bound on an index is split into shares. Each takes a scan of the texts, of which only hits are kept.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.columns import column, columns_except, text_of
 from tickerloom.llm.edit_search import ItemIndex
-from tickerloom.llm.words import annotate, list_array, plain_words, readable
+from tickerloom.llm.words import Words, annotate, list_array, plain_words, readable
+from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.workspace import materialize
 
 _ITEM_BYTES = 50
+# Scripts that are written without spaces. In UTF-8, their characters start with 0xE0 or more.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_LEAST_UNSPACED_BYTE = 0xE0
 
 
 def find_leaks(
@@ -29,7 +35,6 @@ def find_leaks(
     *,
     edit_rate: float = 0.2,
     recall: float = 0.99,
-    min_words: int = 5,
     index_bytes: int = 4 << 20,
     text: str = "text",
     item_id: str = "item_id",
@@ -38,45 +43,74 @@ def find_leaks(
     """Add to every row its ``leaks``, and whether it has any as ``contaminated``.
 
     A leak is a passage that becomes a benchmark item by inserting, deleting or replacing at most
-    ``edit_rate`` of the item's words. Case and punctuation are ignored. It is given as the least
-    number of ``edits``, the ``item_id``, and the passage's ``end`` in words; the closest come first.
+    ``edit_rate`` of the item's words. Case and punctuation are ignored, and in a script without
+    spaces each character is a word. A leak is given as the least number of ``edits``, the
+    ``item_id``, and the passage's ``end`` in words; the closest come first.
 
     Every leak listed is verified, and an unedited quote is always found. Of those with all the edits
-    allowed, at least ``recall`` are. Items of fewer than ``min_words`` words, null ones too, are
-    ignored, since any text might hold them. A repeated item is listed once, a null or empty document
-    is clean, and repeated rows get the same result. An index holds about ``index_bytes`` of items.
+    allowed, scattered or in a block, ``recall`` are. Items of any length count: one too short for an
+    edit must be quoted exactly, and only one without words matches nothing. A repeated item is listed
+    once, a null or empty document is clean, and repeated rows get the same result. A very long text
+    takes memory in proportion to its length. An index holds about ``index_bytes`` of items.
     """
-    if not 0 <= edit_rate < 0.5 or min_words < 2:
-        raise ValueError("edit_rate must be below a half, and min_words at least 2")
+    if not 0 <= edit_rate < 0.5:
+        raise ValueError(f"edit_rate must be from 0 to below a half, not {edit_rate}")
     items = benchmark.select(
         column(benchmark, item_id).alias("item_id"), text_of(benchmark, item_text).alias("text")
     ).distinct()
     items = materialize(items, "items")
     total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 0
     shares = max(math.ceil(total / index_bytes), 1)
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))
+    searches = (_searcher(items.where(share == own), edit_rate, recall) for own in range(shares))
+
     id_type = items.schema["item_id"].dataType.simpleString()
-    # A share's findings borrow the name of the column that is made from them in the end.
-    found = f"contaminated array<struct<edits: long, item_id: {id_type}, end: long>>"
-
-    for share in range(shares):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).toArrow()
-        search = _searcher(own.sort_by("text"), edit_rate, recall, min_words)
-        docs = annotate(materialize(docs, "searched") if share else docs, text, found, search)
-        leaks = F.concat("leaks", "contaminated") if share else F.col("contaminated")
-        docs = docs.select(*columns_except(docs, ["leaks", "contaminated"]), F.sort_array(leaks).alias("leaks"))
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
-
-
-def _searcher(items: pa.Table, edit_rate: float, recall: float, min_words: int) -> Callable:
-    """Index the items, and make the function that lists the leaks of some texts."""
-    words = plain_words(readable(items["text"].combine_chunks()))
-    usable = np.flatnonzero(words.counts() >= min_words)
-    spelled = np.split(words.hashes(), words.bounds[1:-1])
-    index = ItemIndex.build([spelled[item] for item in usable], edit_rate, recall)
-    ids = items["item_id"].combine_chunks().take(usable)
+    found = f"leaks array<struct<edits: long, item_id: {id_type}, end: long>>"
+    if shares == 1:
+        searched = annotate(docs, text, found, next(searches))
+    else:
+        searched = _search_in_shares(docs, text, found, searches)
+    return searched.select(
+        *columns_except(searched, ["leaks", "contaminated"]),
+        F.sort_array("leaks").alias("leaks"),
+        (F.size("leaks") > 0).alias("contaminated"),
+    )
+
+
+def _search_in_shares(docs: DataFrame, text: str, found: str, searches: Iterable[Callable]) -> DataFrame:
+    """Store each share's hits by a digest of their text, with one index alive at a time."""
+
+    def digest(df: DataFrame, name: str) -> Column:
+        return F.sha2(text_of(df, name), 256)
+
+    def hits(search: Callable) -> DataFrame:
+        searched = annotate(docs.select(text_of(docs, text).alias("text")), "text", found, search)
+        leaking = searched.where(F.size("leaks") > 0)
+        return materialize(leaking.select(digest(leaking, "text").alias("digest"), "leaks").distinct(), "hits")
+
+    joined = reduce(DataFrame.union, map(hits, searches)).groupBy("digest")
+    leaks = broadcast_if_small(joined.agg(F.flatten(F.collect_list("leaks")).alias("leaks")))
+    return docs.join(leaks, digest(docs, text) == leaks["digest"], "left").select(
+        *columns_except(docs, ["leaks"]), F.coalesce(leaks["leaks"], F.array()).alias("leaks")
+    )
+
+
+def _words(texts: pa.Array) -> Words:
+    data = pa.concat_arrays([texts]).buffers()[2]
+    if data and np.frombuffer(data, np.uint8).max(initial=0) >= _LEAST_UNSPACED_BYTE:
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return plain_words(texts)
+
+
+def _searcher(share: DataFrame, edit_rate: float, recall: float) -> Callable:
+    """Index some items, and make the function that lists the leaks of some texts."""
+    items = share.toArrow().sort_by("text")
+    words = _words(readable(items["text"].combine_chunks()))
+    index = ItemIndex.build(np.split(words.hashes(), words.bounds[1:-1]), edit_rate, recall)
+    ids = items["item_id"].combine_chunks()
 
     def search(texts: pa.Array) -> list[pa.Array]:
-        matches = np.array(index.search(plain_words(texts)), np.int64).reshape(-1, 4)
+        matches = np.array(index.search(_words(texts)), np.int64).reshape(-1, 4)
         owners, found, edits, ends = np.ascontiguousarray(matches.T)
         leaks = pa.StructArray.from_arrays([edits, ids.take(found), ends], ["edits", "item_id", "end"])
         return [list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), leaks)]

@@ -4,25 +4,34 @@ The embedding of Chakraborty, Goldenberg and Koucký (2016) walks along a sequen
 current word and stepping on by a coin that depends on the word and the time. Two similar sequences
 soon fall into step again after each edit, so their embeddings differ in few places. A few sampled
 places then make a locality-sensitive key, as in Zhang and Zhang's EmbedJoin (2017).
+
+A long item is indexed in pieces. One of them has at most its share of the edits, and a passage
+that it finds is verified against the whole item.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from tickerloom.llm.words import Words, distinct, expand_ranges, window_hashes
+from tickerloom.llm.words import Words, distinct, expand_ranges, scramble, window_hashes
 
 SAMPLED_PLACES = 3
-# Items up to this many times as long as the shortest of their class are searched with its window.
+PIECE_WORDS = 64
+# Pieces up to this many times as long as the shortest of their class are searched with its window.
 CLASS_RATIO = 1.25
-REPETITIONS = (8, 16, 24, 32, 48, 64, 96, 128, 192, 256)
-TRIALS = 1000
+# Walks are added this many at a time. Beyond the most, fewer places are sampled instead.
+MORE_WALKS, MOST_WALKS = 8, 256
+TRIALS = 400
 _WINDOW_CELLS = 1 << 17
 _SCREEN_BITS = 16
+_LOW_HALF = 0xFFFFFFFF
+_REPLACE, _INSERT, _DELETE = _EDITS = range(3)
 
 
 @dataclass(frozen=True)
@@ -33,48 +42,72 @@ class Walks:
     weights: np.ndarray
 
     @classmethod
-    def draw(cls, window: int, repetitions: int, random: np.random.Generator) -> Walks:
+    def draw(cls, window: int, count: int, places: int, random: np.random.Generator) -> Walks:
         """Draw walks that sample before the window ends, which takes twice its length on average."""
-        steps = max(7 * window // 4, SAMPLED_PLACES)
-        coins, weights = random.integers(1 << 64, size=(2, steps, repetitions), dtype=np.uint64) | np.uint64(1)
-        ranks = random.random((steps, repetitions)).argsort(axis=0)
-        return cls(coins, weights * (ranks < SAMPLED_PLACES))
+        steps = max(7 * window // 4, 1)
+        coins, weights = random.integers(1 << 64, size=(2, steps, count), dtype=np.uint64) | np.uint64(1)
+        ranks = random.random((steps, count)).argsort(axis=0)
+        return cls(coins, weights * (ranks < places))
+
+    def part(self, start: int, end: int) -> Walks:
+        """Take some of the walks."""
+        return Walks(self.coins[:, start:end], self.weights[:, start:end])
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
-        """Embed each row of word hashes by every walk, and fold the sampled places into a key."""
+        """Embed each row of word hashes by every walk, and fold the sampled places into a key.
+
+        A walk that reaches the window's last word stays there.
+        """
         count, width = windows.shape
-        symbols = np.column_stack([windows, np.zeros(count, np.uint64)]).ravel()
-        at = np.tile(np.arange(count) * (width + 1), (self.coins.shape[1], 1))
-        ends, keys = at[0] + width, np.zeros(at.shape, np.uint64)
+        symbols = windows.ravel()
+        at = np.tile(np.arange(count) * width, (self.coins.shape[1], 1))
+        ends, keys = at[0] + width - 1, np.zeros(at.shape, np.uint64)
         for coins, weights in zip(self.coins, self.weights):
             current = symbols[at]
             sampled = np.flatnonzero(weights)
             keys[sampled] += current[sampled] * weights[sampled, None]
             at += (current * coins[:, None]).view(np.int64) < 0
             np.minimum(at, ends, out=at)
-        return keys.T
+        return (keys.T >> np.uint64(32)).astype(np.uint32)
 
 
 @dataclass(frozen=True)
 class SizeClass:
-    """Items of similar length, indexed by the sorted ``keys`` of their first ``window`` words."""
+    """Pieces of similar length, each covered by a ``window`` at its start and one at its end.
+
+    The sorted ``keys`` point to ``places``, which are rows of an item and an offset in it.
+    """
 
     window: int
     max_edits: int
     walks: Walks
     keys: np.ndarray
-    key_items: np.ndarray
+    key_places: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def build(cls, items: Sequence[np.ndarray], pieces: np.ndarray, recall: float) -> SizeClass:
+        """Index ``pieces``, which are rows of length, edits, item and offset, in that order."""
+        window, max_edits = int(pieces[0, 0]), int(pieces[:, 1].max())
+        walks = _enough_walks(window, int(pieces[-1, 0]), max_edits, recall)
+        at_end = pieces[:, 2:] + np.outer(pieces[:, 0] - window, [0, 1])
+        places = np.unique(np.vstack([pieces[:, 2:], at_end]), axis=0)
+        keys = walks.keys(np.stack([items[item][start : start + window] for item, start in places]))
+        order = np.argsort(keys, axis=None)
+        key_places = (order // keys.shape[1]).astype(np.int32)
+        return cls(window, max_edits, walks, keys.ravel()[order], key_places, places)
 
     def candidates(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pair the numbers of windows and items that share a key. Equal windows are walked once."""
+        """Pair the numbers of windows with the places that share a key. Equal ones are walked once."""
         contents = windows @ self.walks.coins[: self.window, 0]
         _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
         keys = self.walks.keys(windows[firsts])
         low, high = (np.searchsorted(self.keys, keys.ravel(), side) for side in ("left", "right"))
         hit_kinds = np.repeat(np.arange(keys.size) // keys.shape[1], high - low)
-        pairs = distinct(hit_kinds << 32 | self.key_items[expand_ranges(low, high - low)])
+        pairs = distinct(hit_kinds << 32 | self.key_places[expand_ranges(low, high - low)])
         low, high = (np.searchsorted(pairs >> 32, kinds, side) for side in ("left", "right"))
-        return np.repeat(np.arange(len(windows)), high - low), pairs[expand_ranges(low, high - low)] & 0xFFFFFFFF
+        places = self.places[pairs[expand_ranges(low, high - low)] & _LOW_HALF]
+        return np.repeat(np.arange(len(windows)), high - low), places
 
 
 @dataclass(frozen=True)
@@ -88,111 +121,133 @@ class ItemIndex:
 
     @classmethod
     def build(cls, items: Sequence[np.ndarray], edit_rate: float, recall: float) -> ItemIndex:
-        """Index items of two words or more, with as many walks as ``recall`` takes."""
-        lengths = np.array([len(item) for item in items], np.int64)
-        screen = np.zeros(1 << int(16 * lengths.sum()).bit_length(), np.uint16)
-        classes, waiting = [], np.argsort(lengths, kind="stable")
+        """Index all words of all items, with as many walks as ``recall`` takes."""
+        waiting = np.array(sorted(_pieces(items, edit_rate)), np.int64).reshape(-1, 4)
+        screen = np.zeros(1 << int(16 * waiting[:, 0].sum()).bit_length(), np.uint16)
+        classes = []
         while len(waiting):
-            fits = lengths[waiting] <= CLASS_RATIO * lengths[waiting[0]]
+            fits = waiting[:, 0] <= CLASS_RATIO * waiting[0, 0]
             members, waiting = waiting[fits], waiting[~fits]
-            for item in members:
-                screen[_pair_slots(items[item], len(screen))[:-1]] |= 1 << len(classes) % _SCREEN_BITS
-            classes.append(_size_class(items, members, edit_rate, recall))
+            for length, _, item, start in members:
+                slots = _pair_slots(items[item][start : start + length], len(screen))
+                screen[slots[:-1]] |= 1 << len(classes) % _SCREEN_BITS
+            classes.append(SizeClass.build(items, members, recall))
         return cls(items, edit_rate, classes, screen)
 
     def search(self, words: Words) -> list[tuple[int, int, int, int]]:
-        """List text, item, edit distance and end of each item's closest passage in each text."""
-        hashes, regions = words.hashes(), defaultdict(list)
-        for start, item in self._candidates(words, hashes):
-            regions[item].append(start)
-        best = {}
+        """List text, item, edit distance and end of each item's closest passage in each text.
+
+        Fillers are put around each text, so that a window lines up with a quote that lacks its start.
+        """
+        gap = max((size.window for size in self.classes), default=0)
+        begins = words.bounds[:-1] + gap * np.arange(1, len(words.bounds))
+        gaps, fillers = np.repeat(words.bounds, gap), scramble(np.arange(1, gap + 1, dtype=np.uint64))
+        hashes = np.insert(words.hashes(), gaps, np.tile(fillers, len(words.bounds)))
+        marks = self.screen[_pair_slots(hashes, len(self.screen))]
+        marks[gaps + np.arange(len(gaps))] = 0
+        regions, best, ends = defaultdict(set), {}, begins + words.counts()
+        for start, item in self._candidates(hashes, marks, ends):
+            regions[item].add(start)
         for item, starts in regions.items():
             pattern = self.items[item].tolist()
             edits = int(self.edit_rate * len(pattern))
-            for owner, begin, end in _merge(sorted(starts), 2 * edits, len(pattern) + 2 * edits, words.bounds):
+            for owner, begin, end in _merge(sorted(starts), 2 * edits, len(pattern) + 2 * edits):
+                begin, end = max(begin, begins[owner]), min(end, ends[owner])
                 distance, stop = closest_passage(pattern, hashes[begin:end].tolist())
                 if distance < best.get((owner, item), (edits + 1,))[0]:
-                    best[owner, item] = distance, begin + stop - int(words.bounds[owner])
+                    best[owner, item] = distance, int(begin + stop - begins[owner])
         return sorted((*pair, *match) for pair, match in best.items())
 
-    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pair window starts with items, by the keys of all windows that could match at all.
+    def _candidates(self, hashes: np.ndarray, marks: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """Pair a text and a place in it with an item that may start there, by the windows' keys.
 
         An edit spoils two pairs of neighbouring words at most. So a window with too few pairs from
-        the class's items is not the start of any match, and leaving out its walks loses nothing.
+        the class's pieces is not the start of any match, and leaving out its walks loses nothing.
         """
-        room = words.room()
-        marks = self.screen[_pair_slots(hashes, len(self.screen))] * (room > 1)
         for number, size in enumerate(self.classes):
             known = np.flatnonzero(marks & (1 << number % _SCREEN_BITS))
-            starts = _dense_starts(known, size.window - 1, size.window - 1 - 2 * size.max_edits, room)
-            offsets, at_once = np.arange(size.window), max(_WINDOW_CELLS // size.window, 1)
+            needed = size.window - 1 - 2 * size.max_edits
+            starts = _dense_starts(known, size.window - 1, needed) if needed > 0 else np.arange(ends[-1])
+            offsets, at_once = np.arange(size.window), _WINDOW_CELLS // max(size.window, 16)
             for first in range(0, len(starts), at_once):
-                part = starts[first : first + at_once, None]
-                windows = hashes.take(part + offsets, mode="clip") * (offsets < room[part])
-                hit, items = size.candidates(windows)
-                yield from zip(part[hit, 0].tolist(), items.tolist())
+                part = starts[first : first + at_once]
+                hit, places = size.candidates(hashes[part[:, None] + offsets])
+                owners, shifted = np.searchsorted(ends, part[hit], "right"), part[hit] - places[:, 1]
+                yield from zip(zip(owners.tolist(), shifted.tolist()), places[:, 0].tolist())
+
+
+def _pieces(items: Sequence[np.ndarray], edit_rate: float) -> Iterator[tuple[int, int, int, int]]:
+    """Give each piece's length, share of the allowed edits, item and offset."""
+    for item, words in enumerate(items):
+        count = math.ceil(len(words) / PIECE_WORDS)
+        for start, end in pairwise(np.linspace(0, len(words), count + 1).round().astype(int)):
+            yield end - start, int(edit_rate * len(words)) // count, item, start
 
 
 def _pair_slots(hashes: np.ndarray, size: int) -> np.ndarray:
     return (window_hashes(hashes, 2) & np.uint64(size - 1)).view(np.int64)
 
 
-def _dense_starts(marked: np.ndarray, width: int, needed: int, room: np.ndarray) -> np.ndarray:
-    """Find the positions from which ``width`` positions of the same text hold ``needed`` marks."""
-    if needed <= 0:
-        return np.arange(len(room))
+def _dense_starts(marked: np.ndarray, width: int, needed: int) -> np.ndarray:
+    """Find the positions from which the next ``width`` positions hold ``needed`` marks."""
     first, last = marked[: max(len(marked) - needed + 1, 0)], marked[needed - 1 :]
-    close = last - first < np.minimum(width, room[first])
-    first, earliest = first[close], np.maximum(last[close] - width + 1, 0)
+    close = last - first < width
+    first, earliest = first[close], last[close] - width + 1
     # Neighbouring runs of starts overlap, so each begins where the one before it ended.
     earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
-    starts = expand_ranges(earliest, first - earliest + 1)
-    anchors = np.repeat(first, first - earliest + 1)
-    return starts[anchors - starts < room[starts]]
+    return expand_ranges(earliest, first - earliest + 1)
 
 
-def _merge(starts: list[int], before: int, after: int, bounds: np.ndarray) -> list[list[int]]:
-    """Widen sorted starts into regions within their texts, joining those that overlap."""
+def _merge(starts: list[tuple[int, int]], before: int, after: int) -> list[list[int]]:
+    """Widen sorted pairs of text and start into regions, joining those that overlap."""
     regions = []
-    for start, owner in zip(starts, (np.searchsorted(bounds, starts, "right") - 1).tolist()):
-        begin, end = max(start - before, int(bounds[owner])), min(start + after, int(bounds[owner + 1]))
-        if regions and regions[-1][0] == owner and begin <= regions[-1][2]:
-            regions[-1][2] = end
+    for owner, start in starts:
+        if regions and regions[-1][0] == owner and start - before <= regions[-1][2]:
+            regions[-1][2] = start + after
         else:
-            regions.append([owner, begin, end])
+            regions.append([owner, start - before, start + after])
     return regions
 
 
-def _size_class(items: Sequence[np.ndarray], members: np.ndarray, edit_rate: float, recall: float) -> SizeClass:
-    """Add walks until they find ``recall`` of trial copies that have all the edits allowed.
+def _enough_walks(window: int, length: int, edits: int, recall: float) -> Walks:
+    """Add walks until they find ``recall`` of trial copies, for each layout of all the edits.
 
-    Only the window at a copy's own start is tried, so a search, which tries all, does better.
+    The edits are scattered, evenly spread, in a block, or at the start. Only the windows at a copy's
+    own ends are tried, so a search, which tries all, does better. Keys of fewer places match more
+    often, and with none every window behind the screen is verified.
     """
-    window = len(items[members[0]])
     random = np.random.default_rng(window)
-    tried = random.choice(members, TRIALS)
-    originals = np.stack([items[item][:window] for item in tried])
-    copies = np.stack([_edited(items[item], int(edit_rate * len(items[item])), random)[:window] for item in tried])
-    for repetitions in REPETITIONS:
-        walks = Walks.draw(window, repetitions, random)
-        if (walks.keys(originals) == walks.keys(copies)).any(axis=1).mean() >= recall:
-            break
-    else:
-        raise ValueError(f"{REPETITIONS[-1]} walks do not reach the recall; allow fewer edits")
-    keys = walks.keys(np.stack([items[item][:window] for item in members])).ravel()
-    order = np.argsort(keys)
-    max_edits = int(edit_rate * len(items[members[-1]]))
-    return SizeClass(window, max_edits, walks, keys[order], np.repeat(members, repetitions)[order])
-
-
-def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """Replace, insert or delete words at random, and go on with enough strange words to fill up."""
-    copy, strange = item.tolist(), random.integers(1 << 64, size=2 * edits, dtype=np.uint64).tolist()
-    for word, kind, place in zip(strange, random.integers(3, size=edits), random.random(edits)):
-        at = int(place * len(copy))
-        copy[at : at + (kind != 1)] = [word] if kind != 2 else []
-    return np.array(copy + strange[edits:], np.uint64)
+    layouts = (
+        lambda: random.choice(length, edits, replace=False),
+        lambda: (random.integers(length) + np.arange(edits) * length // max(edits, 1)) % length,
+        lambda: random.integers(length - edits + 1) + np.arange(edits),
+        lambda: np.arange(edits),
+    )
+    # Each trial has an original and a copy, and of both the first and the last window.
+    ends = random.integers(1 << 64, size=(len(layouts) * TRIALS, 2, 2, window), dtype=np.uint64)
+    for number, trial in enumerate(ends):
+        item = random.integers(1 << 63, size=length).tolist()
+        for (first, last), words in zip(trial, (item, _edited(item, layouts[number // TRIALS](), random))):
+            first[: len(words)], last[-len(words) :] = words[:window], words[-window:]
+
+    for places in range(SAMPLED_PLACES, 0, -1):
+        walks, missed = Walks.draw(window, MOST_WALKS, places, random), np.arange(len(ends))
+        for count in range(MORE_WALKS, MOST_WALKS + 1, MORE_WALKS):
+            keys = walks.part(count - MORE_WALKS, count).keys(ends[missed].reshape(-1, window))
+            original, copy = keys.reshape(len(missed), 2, -1).transpose(1, 0, 2)
+            missed = missed[(original != copy).all(axis=1)]
+            if np.bincount(missed // TRIALS, minlength=1).max() <= (1 - recall) * TRIALS / 2:
+                return walks.part(0, count)
+    return Walks.draw(window, 1, 0, random)
+
+
+def _edited(item: list[int], places: np.ndarray, random: np.random.Generator) -> list[int]:
+    """Edit the words at ``places``, in half of the cases all in the same way."""
+    kinds = np.resize(random.choice(_EDITS, random.choice([1, len(item)])), len(places))
+    copy, strange = list(item), random.integers(1 << 63, size=len(places)).tolist()
+    for place, kind, word in sorted(zip(places, kinds, strange), reverse=True):
+        copy[place : place + (kind != _INSERT)] = [] if kind == _DELETE else [word]
+    return copy
 
 
 def closest_passage(pattern: list[int], text: list[int]) -> tuple[int, int]:
