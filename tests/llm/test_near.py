@@ -53,6 +53,17 @@ def test_crowds_chains_and_borderline_pairs_in_small_tiles(spark, monkeypatch):
     assert bag(find_near_duplicates(table(spark, rows), block_texts=16), *RESULT) == expected_rows(rows)
 
 
+def test_a_long_chain_sends_each_text_to_few_tiles(spark, monkeypatch):
+    sent, over_tiles = [], near._over_tiles
+    monkeypatch.setattr(near, "_over_tiles", lambda *arguments: sent.append(arguments[0]) or over_tiles(*arguments))
+    chain = [f"w{n}" for n in range(12_000)]
+    rows = [(n, " ".join(chain[10 * n : 10 * n + 104])) for n in range(1000)]
+    found = find_near_duplicates(table(spark, rows), block_texts=20)
+    assert bag(found, "class_id", "n_links") == Counter({(0, 2): 998, (0, 1): 2})
+    # Meeting all 50 blocks of the chain would take 50 copies of each text.
+    assert sent[-1].selectExpr("avg(size(others))").first()[0] < 12
+
+
 def test_odd_rows(spark):
     rng = random.Random(11)
     long, same = prose(rng, 50_000), " ".join(prose(rng, 30))

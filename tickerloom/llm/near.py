@@ -4,7 +4,8 @@
 2. Texts that share a band of their signatures are candidates. Bayesian pruning drops the hopeless
    pairs on signatures alone, and the others join texts into neighbourhoods. A crowded bucket is
    first tested against one pivot, which joins a crowd of near copies without pairing them.
-3. Only the texts of neighbourhoods are fetched, and their pairs are verified exactly.
+3. Only the texts of neighbourhoods are fetched, and verified exactly. A text is sent only to the
+   tiles in which it may have a surviving pair, so a long chain of texts costs no more than its links.
 4. The verified links are counted, and their connected components are the classes.
 
 Pairs exist only inside tasks. A bucket or neighbourhood of any size is cut into blocks, a task
@@ -88,8 +89,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int, doc_id:
     """Describe each text that has copies or links; one text of each class ``leads`` it."""
     rows = docs.select(column(docs, doc_id).alias("doc_id"), text_of(docs, text).alias("text"))
     texts = _distinct_texts(rows, similarity)
-    neighbours = _components(_hopeful_links(texts, similarity, block_texts))
-    verified = materialize(_verify(rows, texts, neighbours, similarity, block_texts), "links")
+    hopeful = _hopeful_links(texts, similarity, block_texts)
+    verified = materialize(_verify(rows, texts, hopeful, similarity, block_texts), "links")
 
     counts = verified.groupBy("node").agg(
         F.sum("rows").alias("linked_rows"), F.sum("texts").alias("n_linked_texts")
@@ -129,7 +130,7 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _hopeful_links(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Link each ``node`` to a ``root``, so as to span the candidate pairs that survive pruning."""
+    """Link each ``node`` to some ``root``, so that any pair that survives pruning has a root in common."""
     width = similarity.band_values * VALUE.itemsize
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -166,8 +167,9 @@ def _hopeful_links(texts: DataFrame, similarity: Similarity, block_texts: int) -
         return pa.table({"node": nodes[hangs], "root": nodes[roots[hangs]]})
 
     signed = candidates.join(texts.select("node", "signature"), "node")
+    signed = signed.withColumn("others", F.sequence(F.lit(0), F.col("reach") - 1)).drop("reach")
     held = crowds.where("held").select("node", F.col("pivot").alias("root"))
-    return materialize(_over_tiles(signed, prune, "node long, root long").union(held), "links")
+    return materialize(_over_tiles(signed, prune, "node long, root long").union(held).distinct(), "links")
 
 
 def _unpack(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -219,11 +221,11 @@ def _blocks(df: DataFrame, size: Column, block_texts: int) -> Column:
 
 
 def _verify(
-    rows: DataFrame, texts: DataFrame, neighbours: DataFrame, similarity: Similarity, block_texts: int
+    rows: DataFrame, texts: DataFrame, hopeful: DataFrame, similarity: Similarity, block_texts: int
 ) -> DataFrame:
     """Give each linked ``node`` of each tile its linked ``rows`` and ``texts`` there, and a ``root``."""
-    members = texts.drop("signature").join(neighbours.withColumnRenamed("root", "group"), "node")
-    members = materialize(members, "neighbours")
+    neighbours = _components(hopeful).withColumnRenamed("root", "group")
+    members = materialize(texts.drop("signature").join(neighbours, "node"), "neighbours")
     by_bytes = F.ceil(F.sum(F.least("bytes", F.lit(BLOCK_BYTES))) / BLOCK_BYTES)
     blocks = F.greatest(_blocks(members, F.count("*"), block_texts), by_bytes)
     sizes = broadcast_if_small(members.groupBy("group").agg(blocks.alias("reach")))
@@ -239,11 +241,22 @@ def _verify(
     placed = members.join(sizes, "group").select(
         "node", "copies", "group", "reach", F.pmod(F.xxhash64("node"), "reach").alias("block")
     )
+    partners = _partner_blocks(hopeful, placed.where("reach > 1").select("node", "block"))
+    placed = placed.drop("reach").join(partners, "node", "left")
+    placed = placed.withColumn("others", F.coalesce("others", F.array("block")))
     return _over_tiles(fetched.join(placed, "node"), verify, "node long, root long, rows long, texts long")
 
 
+def _partner_blocks(hopeful: DataFrame, blocks: DataFrame) -> DataFrame:
+    """List for each ``node`` with a ``block`` the blocks of the ``others`` that share a root with it."""
+    circles = hopeful.union(hopeful.select("root").distinct().select("root", "root")).join(blocks, "node")
+    reached = broadcast_if_small(circles.groupBy("root").agg(F.collect_set("block").alias("blocks")))
+    others = F.array_distinct(F.flatten(F.collect_set(F.sort_array("blocks"))))
+    return circles.join(reached, "root").groupBy("node").agg(others.alias("others"))
+
+
 def _over_tiles(members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call ``compare`` on each ``block`` of a ``group`` with each of the first ``reach`` blocks.
+    """Call ``compare`` on tiles of a ``group``, sending each member of a ``block`` to its ``others``.
 
     A group's tiles are dealt to the tasks in turn, since hashing would heap several on one.
     """
@@ -251,10 +264,10 @@ def _over_tiles(members: DataFrame, compare: Callable[[pa.Table], pa.Table], sch
     low, high = F.col("low"), F.col("high")
     turn = F.pmod(F.xxhash64("group"), F.lit(tasks)) + F.shiftright(high * (high + 1), 1) + low
     tiles = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+        members.withColumn("other", F.explode("others"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("task", (turn % tasks).cast("int"))
-        .drop("other", "reach")
+        .drop("other", "others")
     )
     dealt = tiles.repartitionById(tasks, "task")
     return dealt.groupBy("task", "group", "low", "high").applyInArrow(compare, schema)
