@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.columns import column, text_of
 from tickerloom.llm.phrase_scan import BLOCK_BYTES, Timetable, text_blocks
 from tickerloom.operators.joins import broadcast_if_small
-from tickerloom.workspace import materialize, new_path
+from tickerloom.workspace import SMALL_ROW_GROUPS, materialize, new_path
 
 # The language code for "undetermined".
 NO_LANGUAGE = "und"
@@ -110,9 +110,7 @@ def _store_shards(
         text_of(docs, text).cast("binary").alias("text"),
     ).mapInArrow(pack, "lang binary, block binary, words long, shard long")
     path = new_path(docs.sparkSession, "shards")
-    # Rows are megabytes long, so the writer has to look at its buffers after each one.
-    writer = blocks.write.option("parquet.page.size.row.check.min", 1)
-    writer.parquet(path, partitionBy="shard")
+    blocks.write.options(**SMALL_ROW_GROUPS).parquet(path, partitionBy="shard")
     return docs.sparkSession.read.schema(blocks.schema).parquet(path)
 
 

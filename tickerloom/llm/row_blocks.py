@@ -69,7 +69,7 @@ class RowBlocks:
         schema = T.StructType().add("rows", T.ArrayType(carried.schema["row"].dataType))
         packed = carried.mapInArrow(pack, schema.add("matrix", MatrixUDT()))
         origin = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-        stored = materialize(packed.withColumns(origin), "blocks")
+        stored = materialize(packed.withColumns(origin), "blocks", long_rows=True)
 
         tasks = stored.groupBy("task").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
         shift = F.sum("size").over(Window.orderBy("task")) - 1 - F.col("last")
