@@ -1,8 +1,11 @@
 """The quality and toxicity classifiers, on made-up texts that they have not seen."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,8 +13,9 @@ from hypothesis import strategies as st
 from tests.llm.corpus import assert_others_untouched, prose, table, with_clashing_columns
 from tickerloom.llm.quality import dual_coordinate_descent, fit_quality, score_quality
 from tickerloom.llm.segments import maximal_segments
-from tickerloom.llm.toxicity import fit_toxicity, score_toxicity
+from tickerloom.llm.toxicity import STEM_LENGTHS, TOLL, UNIT, fit_toxicity, score_toxicity
 from tickerloom.llm.training import training_sample
+from tickerloom.llm.words import plain_words
 
 LABELS = "doc_id long, label int"
 # Invented insults.
@@ -95,6 +99,50 @@ def test_toxic_passages_in_unseen_and_odd_texts(spark):
     assert_others_untouched(scored, "score")
 
 
+def test_word_scores_match_counting_and_integrating_by_hand(spark):
+    rng = random.Random(3)
+    cases = [(insulting(rng, prose(rng, 40), 3 * (n % 3 == 0)), int(n % 3 == 0)) for n in range(150)]
+    cases = [(words + ["kindly"] * (1 - label), label) for words, label in cases]
+    lexicon = fit_toxicity(*labelled(spark, cases), label="label").lexicon
+
+    def terms(word):
+        return [word, *((length, word[:length]) for length in STEM_LENGTHS if len(word) >= length)]
+
+    def log_beta(a, b):
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+    uses = Counter((term, label) for words, label in cases for word in set(words) for term in terms(word))
+    share = (sum(n for (_, label), n in uses.items() if label) + 1) / (uses.total() + 2)
+
+    def log_odds(term):
+        toxic, clean = uses[term, 1], uses[term, 0]
+        marker, ordinary = (
+            weight * math.exp(log_beta(a + toxic, b + clean) - log_beta(a, b))
+            for weight, a, b in [(0.001, 1, 0.5), (0.999, 100 * share, 100 * (1 - share))]
+        )
+        return marker / (marker + ordinary) * math.log((toxic / share + 1) / (clean / (1 - share) + 1))
+
+    words = sorted({*cases[0][0], *cases[1][0], "grobnoodle", "unheard"})
+    found = dict(zip(words, lexicon.word_scores(plain_words(pa.array([" ".join(words)]))) + TOLL))
+    assert found == pytest.approx({word: UNIT * max(map(log_odds, terms(word)), key=abs) for word in words}, abs=1)
+    assert found["kindly"] < found["unheard"] == 0 < found["grobnoodle"]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_coordinate_descent_matches_a_search_of_all_weights(seed):
+    rng = np.random.default_rng(seed)
+    present, signs, ratios = rng.random((30, 2)) < 0.5, rng.choice([-1, 1], 30), np.array([1.5, -0.8])
+    weights, bias = dual_coordinate_descent([np.flatnonzero(row) for row in present], signs, ratios, 0.3, 1e-8, 5000)
+    vectors = [row / (np.linalg.norm(row) or 1) for row in present * ratios]
+
+    def objective(points):
+        margins = signs * (points @ np.column_stack([vectors, np.ones(30)]).T)
+        return (points**2).sum(axis=1) / 2 + 0.3 * np.maximum(1 - margins, 0).sum(axis=1)
+
+    grid = np.stack(np.meshgrid(*[np.linspace(-2, 2, 41)] * 3), axis=-1).reshape(-1, 3)
+    assert objective(np.array([[*weights, bias]]))[0] <= objective(grid).min() + 1e-4
+
+
 @pytest.mark.parametrize("label", [None, 0, 1])
 def test_too_little_to_learn_from(spark, label):
     docs, labels = labelled(spark, [(["a", "text"], label), (["another"], label)])

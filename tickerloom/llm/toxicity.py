@@ -1,9 +1,10 @@
 """Find toxic passages as maximal scoring segments, and judge documents by their significance.
 
-A term is a word or the start of one, which carries what was learnt over to other endings. Each
-term that marks toxic documents scores its log-odds under a Dirichlet prior, and every other word
-pays a small toll. A linear scan finds all maximal segments, so one abusive line is found however
-much harmless text surrounds it.
+A term is a word or the start of one, which carries what was learnt over to other endings. Every
+term has its signed log-odds under a mixture of Dirichlet priors, which shrinks them towards 0 as far
+as chance could explain its counts. A word scores those of its most telling term, less a small toll.
+A linear scan finds all maximal segments, so one abusive line is found however much harmless text
+surrounds it.
 
 Long texts hold high segments by chance. Following Karlin and Altschul (1990), the number of chance
 segments above a score is Poisson, in proportion to the length and exponential in the score. That
@@ -33,6 +34,7 @@ from tickerloom.llm.words import (
     list_array,
     pieces,
     plain_words,
+    prefix_sums,
 )
 from tickerloom.workspace import materialize
 
@@ -40,32 +42,62 @@ STEM_LENGTHS = (4, 5, 7)
 FOLDS = 5
 # Scores are whole thousandths of a unit of log-odds, so that their sums are exact.
 UNIT = 1000
-TOLL = 100
-# A term must at least have these log-odds, and this log-likelihood ratio against being neutral.
-MIN_LOG_ODDS, MIN_EVIDENCE = 2.0, 7.0
+TOLL = 10
+# The law of chance segments describes the tail of their scores, from these log-odds on.
+TAIL_FROM = 2.0
 
 _CELLS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
 _RESULT = "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 
 
+@dataclass(frozen=True)
+class TermPrior:
+    """A mixture of two Dirichlet priors on how a term's uses divide between toxic and clean texts.
+
+    An ordinary term divides like all terms together, as firmly as ``ordinary_weight`` uses would
+    show. A share ``markers`` of the terms may divide in any way, with the pseudo-counts
+    ``marker_counts``. Their log-odds are smoothed by ``smoothing`` uses.
+    """
+
+    markers: float = 0.001
+    ordinary_weight: float = 100.0
+    marker_counts: tuple[float, float] = (1.0, 0.5)
+    smoothing: float = 1.0
+
+    def log_odds(self, toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+        """Give the expected log-odds of terms with these counts, if ``share`` of all uses are toxic."""
+        ordinary = self.ordinary_weight * share, self.ordinary_weight * (1 - share)
+        evidence = _likelihood(toxic, clean, *self.marker_counts) - _likelihood(toxic, clean, *ordinary)
+        is_marker = sigmoid(evidence + np.log(self.markers / (1 - self.markers)))
+        return is_marker * np.log((toxic / share + self.smoothing) / (clean / (1 - share) + self.smoothing))
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The hashes of the ``terms`` that mark toxic text, and their ``scores``."""
+    """The sorted hashes of some ``terms``, and their ``scores``. All other terms score 0."""
 
     terms: np.ndarray
     scores: np.ndarray
 
-    def segments(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Find the maximal segments of all texts, and the number of the text that each lies in."""
+    def word_scores(self, words: Words) -> np.ndarray:
+        """Score every word."""
         terms = _terms(words)
-        places = pc.index_in(terms.ravel(), pa.array(self.terms)).fill_null(-1).to_numpy()
-        best = np.append(self.scores, 0)[places].reshape(terms.shape).max(axis=0)
-        scores = np.where(best > 0, best, -TOLL)[words.codes]
-        # Saying a word again at once adds no evidence.
-        spelling = terms[0][words.codes]
-        scores[1:][(spelling[1:] == spelling[:-1]) & (words.room()[:-1] > 1)] = 0
-        found = maximal_segments(scores, words.bounds)
-        return found, np.searchsorted(words.bounds, found[:, 0], "right") - 1
+        places = np.searchsorted(self.terms, terms)
+        known = np.append(self.scores, 0)[places] * (np.append(self.terms, 0)[places] == terms)
+        telling = np.take_along_axis(known, np.abs(known).argmax(axis=0, keepdims=True), axis=0)
+        return (telling[0].astype(np.int64) - TOLL)[words.codes]
+
+    def segments(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Find the maximal segments in the tail, the number of each one's text, and the texts' lengths.
+
+        Saying a word again at once adds neither evidence nor length.
+        """
+        spellings = words.vocabulary.dictionary_encode().indices.to_numpy()[words.codes]
+        counts = (np.diff(spellings, prepend=-1) != 0) | (np.diff(words.owners(), prepend=-1) != 0)
+        found = maximal_segments(self.word_scores(words) * counts, words.bounds)
+        found = found[found[:, 2] >= TAIL_FROM * UNIT]
+        owners = np.searchsorted(words.bounds, found[:, 0], "right") - 1
+        return found, owners, np.diff(prefix_sums(counts)[words.bounds])
 
 
 @dataclass(frozen=True)
@@ -84,18 +116,22 @@ class ChanceLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its chance segments, and the curve from evidence to a chance."""
+    """A lexicon, the law of its chance segments, and the curve from evidence to a chance.
+
+    The curve starts at the ``floor``: the chance that a text is labelled toxic with no sign of it.
+    """
 
     lexicon: Lexicon
     law: ChanceLaw
+    floor: float
     intercept: float
     slope: float
 
     def judge(self, texts: pa.Array, significance: float) -> list:
         """Give each text its score, and its passages with a p-value of ``significance`` or less."""
         words = plain_words(texts)
-        found, owners = self.lexicon.segments(words)
-        surprise = self.law.surprise(found[:, 2], words.counts()[owners])
+        found, owners, lengths = self.lexicon.segments(words)
+        surprise = self.law.surprise(found[:, 2], lengths[owners])
         evidence = np.log1p(np.bincount(owners, surprise, len(texts)))
 
         shown = surprise >= -np.log(significance)
@@ -106,7 +142,7 @@ class ToxicityModel:
             ["start", "end", "log_odds", "p_value"],
         )
         return [
-            sigmoid(self.intercept + self.slope * evidence),
+            self.floor + (1 - self.floor) * sigmoid(self.intercept + self.slope * evidence),
             list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), passages),
         ]
 
@@ -116,21 +152,19 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     label: str = "toxic",
-    prior: float = 1.0,
+    prior: TermPrior = TermPrior(),
     max_rows: int = 40_000,
-    max_terms: int = 200_000,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` labelled documents; see ``training_sample``.
 
-    ``prior`` is the Dirichlet prior's weight on each term, in documents, shared between the classes
-    by their size. The lexicon keeps the ``max_terms`` strongest terms. Without toxic examples it is
-    empty, and every document gets the same low score.
+    The lexicon has every term of those texts whose log-odds do not round to 0. Without toxic
+    examples, every document gets the same low score.
     """
     sample = training_sample(docs, labels, label, max_rows, doc_id, text)
     sample = sample.withColumn("fold", F.pmod(F.xxhash64("family"), F.lit(FOLDS)))
-    *blind, lexicon = _lexicons(sample, prior, max_terms)
+    *blind, lexicon = _lexicons(sample, prior)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """List each document's segment scores under the lexicon that has not seen its fold."""
@@ -139,9 +173,9 @@ def fit_toxicity(
                 own = batch.filter(pc.equal(batch["fold"], fold))
                 for part in pieces(own["text"]):
                     words = plain_words(own["text"][part])
-                    found, owners = unseen.segments(words)
+                    found, owners, lengths = unseen.segments(words)
                     bounds = np.searchsorted(owners, np.arange(len(words.bounds)))
-                    columns = [own["label"][part], words.counts(), list_array(bounds, found[:, 2])]
+                    columns = [own["label"][part], lengths, list_array(bounds, found[:, 2])]
                     yield pa.record_batch(columns, ["label", "length", "scores"])
 
     scanned = materialize(sample.mapInArrow(scan, "label int, length long, scores array<long>"), "scans")
@@ -156,7 +190,8 @@ def score_toxicity(
 
     A passage has ``start`` and ``end`` as offsets in words split at white space and punctuation,
     its ``log_odds``, and a ``p_value`` of at most ``significance``. A null or empty text has none
-    and gets the lowest score. Repeated rows get the same result.
+    and gets the lowest score. Repeated rows get the same result. A very long text is scanned whole,
+    with memory in proportion to its length.
     """
     return annotate(docs, text, _RESULT, lambda texts: model.judge(texts, significance))
 
@@ -173,54 +208,55 @@ def _terms(words: Words) -> np.ndarray:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the documents that hold each term, by fold and label."""
+    """Count each term's uses by fold and label: one for each different word of a text that has it."""
     for batch in batches:
         cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
         for part in pieces(batch["text"]):
             words = plain_words(batch["text"][part])
+            if not len(words.codes):
+                continue
             terms, numbers = np.unique(_terms(words), return_inverse=True)
-            if len(words.codes):
-                owners, held = np.divmod(
-                    distinct(words.owners() * len(terms) + numbers[:, words.codes]), len(terms)
-                )
-                counts = np.bincount(cells[part][owners] * len(terms) + held, None, len(_CELLS) * len(terms))
-                yield pa.record_batch([terms, *counts.reshape(len(_CELLS), -1)], ["term", *_CELLS])
+            _, firsts, spellings = np.unique(numbers[0], return_index=True, return_inverse=True)
+            uses = distinct(words.owners() * len(firsts) + spellings[words.codes])
+            used = numbers[:, firsts[uses % len(firsts)]]
+            slots = cells[part][uses // len(firsts)] * len(terms) + used
+            slots = np.append(slots[0], slots[used != used[0]])
+            counts = np.bincount(slots, minlength=len(_CELLS) * len(terms))
+            yield pa.record_batch([terms, *counts.reshape(len(_CELLS), -1)], ["term", *_CELLS])
 
 
-def _lexicons(sample: DataFrame, prior: float, max_terms: int) -> list[Lexicon]:
+def _lexicons(sample: DataFrame, prior: TermPrior) -> list[Lexicon]:
     """Make a lexicon without each fold, and last the one from all folds."""
     schema = ", ".join(f"{name} long" for name in ["term", *_CELLS])
     counts = sample.mapInArrow(_count_terms, schema).groupBy("term")
     counts = materialize(counts.agg(*(F.sum(cell).alias(cell) for cell in _CELLS)), "terms")
-    totals = counts.agg(*(F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in _CELLS)).first()
-
-    def score(without: int | None) -> Column:
-        toxic, clean = (
-            [f"{kind}_{fold}" for fold in range(FOLDS) if fold != without] for kind in ("toxic", "clean")
-        )
-        share = (sum(totals[cell] for cell in toxic) + 1) / (sum(totals[cell] for cell in toxic + clean) + 2)
-        return _term_score(sum(map(F.col, toxic)), sum(map(F.col, clean)), share, prior)
-
-    scored = counts.select("term", F.array(*map(score, [*range(FOLDS), None])).alias("scores"))
-    strongest = scored.where(F.array_max("scores") > 0).orderBy(F.array_max("scores").desc(), "term")
-    found = strongest.limit(max_terms).toArrow()
+    totals = counts.agg(*(F.coalesce(F.sum(cell), F.lit(0)) for cell in _CELLS)).first()
+    folds_used = 1 - np.eye(FOLDS + 1, FOLDS, dtype=np.int64)
+    sizes = folds_used @ np.reshape(totals, (FOLDS, 2)) + 1
+    shares = sizes[:, 1] / sizes.sum(axis=1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells = np.stack([batch[cell].to_numpy() for cell in _CELLS])
+            log_odds = map(prior.log_odds, folds_used @ cells[1::2], folds_used @ cells[::2], shares)
+            scores = np.round(np.column_stack(list(log_odds)) * UNIT).astype(np.int32)
+            listed = list_array(np.arange(len(batch) + 1) * (FOLDS + 1), scores.ravel())
+            yield pa.record_batch([batch["term"], listed], ["term", "scores"]).filter(scores.any(axis=1))
+
+    found = counts.mapInArrow(score, "term long, scores array<int>").toArrow().sort_by("term")
     terms = found["term"].to_numpy()
     scores = pc.list_flatten(found["scores"]).to_numpy().reshape(-1, FOLDS + 1)
-    return [Lexicon(terms[own > 0], own[own > 0]) for own in scores.T]
+    return [Lexicon(terms[own != 0], own[own != 0]) for own in scores.T]
 
 
-def _term_score(toxic: Column, clean: Column, share: float, prior: float) -> Column:
-    """Score a term by its smoothed log-odds, or 0 if chance could explain it.
+def _likelihood(toxic: np.ndarray, clean: np.ndarray, for_toxic: float, for_clean: float) -> np.ndarray:
+    """Give the log-likelihood of the counts under a Dirichlet prior with two pseudo-counts."""
 
-    ``share`` is the part of all terms' documents that is toxic, and so that of a neutral term.
-    """
-    log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
-    evidence = sum(
-        F.coalesce(count * F.log(F.try_divide(count, expected * (toxic + clean))), F.lit(0.0))
-        for count, expected in ((toxic, share), (clean, 1 - share))
-    )
-    marks = (log_odds >= MIN_LOG_ODDS) & (evidence >= MIN_EVIDENCE)
-    return F.when(marks, F.round(log_odds * UNIT)).otherwise(0).cast("long")
+    def rising(start: float, counts: np.ndarray) -> np.ndarray:
+        return np.append(0, np.cumsum(np.log(start + np.arange(counts.max()))))[counts]
+
+    both = rising(for_toxic + for_clean, toxic + clean)
+    return rising(for_toxic, toxic) + rising(for_clean, clean) - both
 
 
 def _chance_law(scanned: DataFrame) -> ChanceLaw:
@@ -228,12 +264,15 @@ def _chance_law(scanned: DataFrame) -> ChanceLaw:
     total = F.aggregate("scores", F.lit(0).cast("long"), lambda so_far, score: so_far + score)
     sums = scanned.where("label = 0").agg(F.sum("length"), F.sum(F.size("scores")), F.sum(total))
     words, segments, points = (value or 0 for value in sums.first())
-    decay = (segments + 1) / (points / UNIT - segments * MIN_LOG_ODDS + 1)
-    return ChanceLaw((segments + 1) / (words + 1) * np.exp(decay * MIN_LOG_ODDS), decay)
+    decay = (segments + 1) / (points / UNIT - segments * TAIL_FROM + 1)
+    return ChanceLaw((segments + 1) / (words + 1) * np.exp(decay * TAIL_FROM), decay)
 
 
-def _fit_curve(scanned: DataFrame, law: ChanceLaw) -> tuple[float, float]:
-    """Fit intercept and slope of the logistic curve, by Newton's method with a light ridge."""
+def _fit_curve(scanned: DataFrame, law: ChanceLaw) -> tuple[float, float, float]:
+    """Fit the floor by expectation-maximisation, and intercept and slope by ridged Newton steps.
+
+    Without a floor, the few toxic texts that show no sign of it would flatten the curve for all.
+    """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,10 +284,12 @@ def _fit_curve(scanned: DataFrame, law: ChanceLaw) -> tuple[float, float]:
     cases = scanned.mapInArrow(weigh, "label int, evidence double").toArrow()
     cases = cases.sort_by([("evidence", "ascending"), ("label", "ascending")])
     inputs = np.column_stack([np.ones(len(cases)), cases["evidence"].to_numpy()])
-    labels, ridge, curve = cases["label"].to_numpy(), 0.1, np.zeros(2)
-    for _ in range(50):
+    labels, ridge, floor, curve = cases["label"].to_numpy(), 0.1, 0.01, np.zeros(2)
+    for _ in range(300):
         chances = sigmoid(inputs @ curve)
+        shown = labels * chances / np.maximum(floor + (1 - floor) * chances, 1e-300)
         hessian = (inputs.T * chances * (1 - chances)) @ inputs + ridge * np.eye(2)
-        step = np.linalg.solve(hessian, inputs.T @ (labels - chances) - ridge * curve)
+        step = np.linalg.solve(hessian, inputs.T @ (shown - chances) - ridge * curve)
         curve += np.clip(step, -1, 1)
-    return float(curve[0]), max(float(curve[1]), 0.0)
+        floor = (labels - shown).sum() / ((1 - shown).sum() + 1)
+    return float(floor), float(curve[0]), max(float(curve[1]), 0.0)
