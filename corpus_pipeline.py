@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
 shared folder and read again, so a lost executor costs only part of one stage.
+
+All stages read whole texts, however long. They drop extra columns, accept nulls in any column, and
+make an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.files import OwnFolder, table_path
 from tickerloom.llm.decontamination import find_leaks
 from tickerloom.llm.mixing import mix_sources, repeat_copies, repeating_weights
 from tickerloom.llm.near import drop_near_duplicates
@@ -21,7 +25,7 @@ from tickerloom.llm.queries import (
 )
 from tickerloom.llm.sharding import assign_shards
 from tickerloom.llm.toxicity import fit_toxicity, score_toxicity
-from tickerloom.workspace import materialize
+from tickerloom.workspace import new_path, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -29,7 +33,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the folder's labels, and drop the documents that score as toxic.
 
-    Null and empty texts stay, and so does everything if no document is labelled.
+    Null and empty texts stay, and so does everything if no document is labelled. Repeated rows stay
+    or go together, and a very long text needs stronger passages to go than a short one.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
@@ -39,13 +44,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of copies and near copies.
 
-    Null and blank texts are one class, and of a repeated row one stays.
+    Null and blank texts are one class. Of a repeated row, or of rows that tie on the id, one stays.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that quote an item of the folder's benchmark, anywhere in their text.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows stay
+    or go together.
+    """
     searched = find_leaks(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
     return searched.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
@@ -61,8 +70,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``shard`` of eight and its ``slot``. Rows with one id share a shard."""
-    return assign_shards(docs.select(*DOCUMENT_COLUMNS), SHARD_WEIGHTS)
+    """Give every row its ``shard`` of eight and its ``slot``.
+
+    Rows with one id, or with none, share a shard. Repeated rows are numbered, so that they lie
+    scattered over the shard and a trainer does not meet them together.
+    """
+    counted = docs.groupBy(*DOCUMENT_COLUMNS).agg(F.count("*").cast("int").alias("copies"))
+    numbered = repeat_copies(counted).withColumn("draw", F.xxhash64("copy", *DOCUMENT_COLUMNS))
+    sharded = assign_shards(numbered, SHARD_WEIGHTS, order_by=["draw"])
+    return sharded.select(*DOCUMENT_COLUMNS, "shard", "slot")
 
 
 STAGES = [
@@ -75,8 +91,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Extra columns are dropped."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a data folder. Only the last one's result stays stored."""
+    docs, parent, previous = read_table(spark, sf_dir, "documents"), new_path(spark, "pipeline"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = OwnFolder(spark, parent, name)
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(table_path(folder.path, "documents"))
+        docs = spark.read.schema(kept.schema).parquet(table_path(folder.path, "documents"))
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
