@@ -123,8 +123,8 @@ def format_chats(
     ``stretch``, of which their conversation has ``n_stretches``.
 
     Turns are ordered by their whole number ``turn``, null last, then by role and text. A null role
-    or text is empty, null ids form one conversation, and a repeated row is one more turn. Other
-    columns are ignored.
+    or text is empty, null ids form one conversation, and a repeated row is one more turn. Bytes
+    that are not UTF-8 become replacement characters. Other columns are ignored.
     """
     number = column(turns, turn).cast("long")
     stretch = F.struct(
@@ -135,8 +135,8 @@ def format_chats(
     rows = turns.select(
         stretch.alias("stretch"),
         number.alias("turn"),
-        text_of(turns, role).alias("role"),
-        text_of(turns, text).alias("text"),
+        F.make_valid_utf8(text_of(turns, role)).alias("role"),
+        F.make_valid_utf8(text_of(turns, text)).alias("text"),
     )
     # The count is the same throughout a stretch; as a key, it lets a filter on it pass the window.
     in_stretch = Window.partitionBy("stretch", "n_stretches").orderBy("turn", "role", "text")
