@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_others_untouched, bag, table, with_clashing_columns
@@ -26,6 +27,18 @@ def test_shards_fill_by_weight_and_few_keys_move(spark):
     assert all(row.retired == row.before if row.before != 1 else row.retired != 1 for row in rows)
 
 
+def test_shards_and_slots_match_hashing_every_bid_on_one_machine(spark):
+    def uniform(text, number, width):
+        seed = xxhash.xxh64_intdigest(text.encode(), seed=42)
+        return ((xxhash.xxh64_intdigest(number.to_bytes(width, "little"), seed=seed) >> 12) + 0.5) / 2**52
+
+    weights, shards = [1, 2.5, 1], defaultdict(list)
+    for key in sorted(range(500), key=lambda key: uniform("slot", key, 8)):
+        shards[max(range(3), key=lambda shard: uniform(str(key), shard, 4) ** (1 / weights[shard]))].append(key)
+    expected = [(key, shard, slot) for shard, keys in shards.items() for slot, key in enumerate(keys)]
+    assert bag(assign_shards(spark.range(500), weights, key="id")) == Counter(expected)
+
+
 def test_slots_have_no_gaps_and_do_not_depend_on_the_layout(spark, tmp_path):
     docs = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "string(id) AS text")
     sharded = assign_shards(docs, [1] * 8, order_by=["text"])
