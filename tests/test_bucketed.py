@@ -29,6 +29,7 @@ from tickerloom.operators.constraints import ConstraintError
 from tickerloom.operators.convert import conform_to_table
 from tickerloom.schema import STOCK
 from tickerloom.sinks.bucketed import BucketedStockTable
+from tickerloom.sinks.stock import write_clustered
 from tickerloom.sources.tables import read_table
 
 TICKERS = "ABCDEFGH"
@@ -111,16 +112,23 @@ def test_several_tasks_write_the_bucket_of_a_hot_ticker(spark, table, folder):
     assert table.read().where("ticker = 'HOT'").groupBy("ticker").count().first() == ("HOT", 20_000)
 
 
-def test_rebuilding_merges_files_and_keeps_the_name(spark, table, folder, tmp_path):
+def test_rebuilding_merges_files_corrects_hours_and_keeps_the_name(spark, table, folder, tmp_path):
     for hour in (H0, H1):
         table.append_new_hours(snapshot(spark, hour, 1.0))
-    before, old_files = table.read().toArrow(), file_names(folder)
-    rebuilt = table.rebuild(str(tmp_path / "merged"), buckets=2)
-    assert_same_rows(spark.table("history"), before)
+    old_files, corrected = file_names(folder), stock_rows(spark, ("A", H1, 9.0))
+    rebuilt = table.rebuild(str(tmp_path / "merged"), buckets=2, replacing=corrected)
+    assert_same_rows(spark.table("history"), snapshot(spark, H0, 1.0).union(corrected))
     assert (len(file_names(tmp_path / "merged")), file_names(folder)) == (2, old_files)
     assert rebuilt.new_hours([H0, H1, H2]) == [H2]
 
 
+def test_a_clustered_copy_in_buckets_replaces_the_one_before(spark, tmp_path):
+    for hour, price in ((H0, 1.0), (H0, 2.0), (H1, 3.0)):
+        stored = write_clustered(snapshot(spark, hour, price), str(tmp_path), buckets=3)
+        assert_same_rows(stored, snapshot(spark, hour, price))
+    assert "Exchange" not in plan_of(stored.selectExpr("lag(price) OVER (PARTITION BY ticker ORDER BY hour_key)"))
+
+
 def test_a_summary_worked_out_by_hand(spark):
     noon = datetime(2024, 1, 2, 12)
     trades = [(H0, None, -1.0), (H1, noon, 3.0), (H1, None, 5.0), (H1, noon, 3.0), (H1, noon, 5.0), (H2, noon, math.nan)]

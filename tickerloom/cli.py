@@ -151,7 +151,7 @@ def _dedupe(args: Namespace) -> None:
 
 def _cluster(args: Namespace) -> None:
     """Renew the store's copy of the stock table that is sorted by ticker."""
-    write_clustered(QuoteStore(_session(), args.store).stock.read(), args.store)
+    write_clustered(QuoteStore(_session(), args.store).stock.read(), args.store, buckets=args.buckets)
 
 
 def _colocate(args: Namespace) -> None:
@@ -325,7 +325,7 @@ def _parser() -> ArgumentParser:
     add_either_table(command(_clear, "--runs"))
     command(_mirror, "--table", "--store")
     command(_dedupe, "--store")
-    command(_cluster, "--store")
+    command(_cluster, "--store").add_argument("--buckets", type=int, help="default sorted ranges")
     command(_archive, "--store", "--before")
 
     colocate = command(_colocate, "--store", "--name", "--location")

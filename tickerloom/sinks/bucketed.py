@@ -73,39 +73,54 @@ class BucketedStockTable:
         load was stopped are the stored rows of its hours looked up, so that just the rest is added.
         A row that breaks a constraint raises ``ConstraintError`` before anything is written.
         """
-        stored, rows = self.read(), rows.select(*STOCK.names).to(STOCK)
-        loads = judge_loads(rows).collect()
-        if refused := [load.hour_key for load in loads if not load.accepted]:
-            raise ConstraintError(f"rows break the table's constraints in hours {refused}")
-        if not (hours := self.new_hours([load.hour_key for load in loads])):
-            return []
-
-        rows = rows.where(F.col("hour_key").isin(hours))
-        if stopped := self._receipted(hours, _STARTED):
-            rows = rows.exceptAll(stored.where(F.col("hour_key").isin(sorted(stopped))))
-        self._leave_receipt(hours, _STARTED)
-        self._insert(rows)
-        self._leave_receipt(hours, _FINISHED)
-        return hours
+        return self._append(*_checked(rows))
 
     def new_hours(self, hours: Sequence[str]) -> list[str]:
         """Pick those of ``hours`` that the table lacks, in order and without reading any rows."""
         return sorted(set(hours) - self._receipted(hours, _FINISHED))
 
-    def rebuild(self, location: str, buckets: int | None = None) -> BucketedStockTable:
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make the table hold just ``rows``, which must not come from it. After a stop, repeat this."""
+        rows, hours = _checked(rows)
+        self.ensure()
+        rows.limit(0).write.insertInto(self.name, overwrite=True)
+        self._append(rows, hours)
+
+    def rebuild(
+        self, location: str, buckets: int | None = None, replacing: DataFrame | None = None
+    ) -> BucketedStockTable:
         """Copy the table to a new ``location``, and then let its name stand for the copy.
 
         Each load adds a file to every bucket; the copy merges them, and may have more ``buckets``.
-        The old files stay for the queries that are still reading them.
+        Hours that were loaded again get the rows of ``replacing``. The old files stay for the
+        queries that are still reading them.
         """
+        rows = self.read()
         draft = BucketedStockTable(self.spark, f"{self.name}_rebuilt", location, buckets or self.buckets)
-        draft.append_new_hours(self.read())
+        if draft.location == self.location:
+            raise ValueError("a table cannot be rebuilt in its own folder")
+        if replacing is not None:
+            replacing, hours = _checked(replacing)
+            rows = rows.where(~F.col("hour_key").isin(hours)).union(replacing)
+        draft.append_new_hours(rows)
         for name in (draft.name, self.name):
             self.spark.sql(f"DROP TABLE {name}")
         rebuilt = BucketedStockTable(self.spark, self.name, location)
         rebuilt.ensure()
         return rebuilt
 
+    def _append(self, rows: DataFrame, hours: Sequence[str]) -> list[str]:
+        self.ensure()
+        if not (hours := self.new_hours(hours)):
+            return []
+        rows = rows.where(F.col("hour_key").isin(hours))
+        if stopped := self._receipted(hours, _STARTED):
+            rows = rows.exceptAll(self.read().where(F.col("hour_key").isin(sorted(stopped))))
+        self._leave_receipt(hours, _STARTED)
+        self._insert(rows)
+        self._leave_receipt(hours, _FINISHED)
+        return hours
+
     def _insert(self, rows: DataFrame) -> None:
         """Give each bucket one writer and so one file, but let several share a hot ticker's."""
         placed = rows.withColumn("bucket", F.pmod(F.hash("ticker"), F.lit(self.buckets)))
@@ -126,5 +141,14 @@ class BucketedStockTable:
         return found.intersection(hours)
 
 
+def _checked(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Bring rows into the table's column order and list their hours, if all meet the constraints."""
+    rows = rows.select(*STOCK.names).to(STOCK)
+    loads = judge_loads(rows).collect()
+    if refused := [load.hour_key for load in loads if not load.accepted]:
+        raise ConstraintError(f"rows break the table's constraints in hours {refused}")
+    return rows, [load.hour_key for load in loads]
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,10 +11,12 @@ from tickerloom.files import table_path
 from tickerloom.functions.times import DAY_KEY_LENGTH, day_key
 from tickerloom.operators.constraints import enforce_constraints
 from tickerloom.schema import STOCK, STOCK_KEY, TEXT, columns
+from tickerloom.sinks.bucketed import BucketedStockTable
 from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.table import PartitionedTable
 
 MIN_CLUSTERED_FILES = 16
+BUCKETED_COPY = "stock_in_buckets"
 
 
 class StockTable(PartitionedTable):
@@ -61,16 +63,25 @@ class StockArchive(PartitionedTable):
             self.replace(rows)
 
 
-def write_clustered(stock: DataFrame, folder: str, file_count: int | None = None) -> DataFrame:
+def write_clustered(
+    stock: DataFrame, folder: str, file_count: int | None = None, buckets: int | None = None
+) -> DataFrame:
     """Keep a copy of ``stock`` sorted by ticker and hour in ``folder``, and read it back.
 
     Each file covers a narrow range of tickers, so Parquet's statistics let a reader of one ticker
     skip the rest. A ticker too large for one file continues in the next, even within an hour:
     ties are broken by input partition, which a retried task reproduces and a random number not.
     The copy is the table ``stock_by_ticker``; it replaces an earlier one and nothing else.
+
+    With ``buckets``, the copy is the catalog table ``stock_in_buckets`` instead. That keeps a hot
+    ticker in one bucket, but spares queries by ticker their shuffle.
     """
-    path = table_path(folder, "stock_by_ticker")
     spark = stock.sparkSession
+    if buckets is not None:
+        table = BucketedStockTable(spark, BUCKETED_COPY, table_path(folder, BUCKETED_COPY), buckets)
+        table.replace_all(stock)
+        return table.read()
+    path = table_path(folder, "stock_by_ticker")
     if file_count is None:
         file_count = max(MIN_CLUSTERED_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
