@@ -13,13 +13,8 @@ from tickerloom.operators.ordering import last_per_key, with_position
 from tickerloom.operators.runs import resolve_run, responses_of, run_verdicts
 from tickerloom.schema import INT, RESPONSE_KEY, RESPONSES, columns
 from tickerloom.sources.client import QuoteService
-from tickerloom.sources.responses import (
-    ServiceError,
-    check_responses,
-    distinct_responses,
-    parse_responses,
-)
-from tickerloom.sources.service import Landing, RequestLimits, Sender, end_of_waits
+from tickerloom.sources.responses import check_responses, distinct_responses, parse_responses
+from tickerloom.sources.service import Landing, RequestLimits, Sender
 from tickerloom.workspace import materialize, run_together, scratch_scope
 
 MAX_ATTEMPTS = 3
@@ -65,9 +60,6 @@ def retry_failed_requests(
             due = requests.join(latest.where(is_due), list(RESPONSE_KEY), "left_semi")
             if list(landing.fill(due.withColumn("attempts", F.lit(attempt)), F.col("position"), sender)):
                 latest = _latest(failed, landing)
-                if not latest.where(is_due).isEmpty():
-                    end_of_waits(landing.read(), limits)
-                    raise ServiceError("the service asked for a long wait; start the job again")
 
         tables = {
             "repaired_responses": originals.where(f"NOT {_FAILED}").unionByName(latest),
