@@ -216,7 +216,7 @@ def test_a_batch_lists_nothing_of_other_days_and_needs_no_response_to_load_a_lat
 
     # Made-up junk, to show that the earlier requests are not read again.
     (runs / "0.parquet").write_bytes(b"junk")
-    pq.write_table(arrow_table([run(7, 10)], RUNS), runs / "1.parquet")
+    pq.write_table(arrow_table([*earlier, run(7, 10)], RUNS), runs / "1.parquet")
     with mock.patch.object(files, "list_names", watched):
         query = loads.stream_snapshots(spark, feed, str(runs), store)
         query.awaitTermination()

@@ -94,11 +94,15 @@ def stream_snapshots(
 def _run_states(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Keep for each run id its resolved ``run``, once listed, and how many responses have ``landed``.
 
-    Tasks count a run's responses before the shuffle, and no body is read for this.
+    A batch gets the runs with responses whose state it has changed. A request that is listed again
+    changes nothing. Tasks count a run's responses before the shuffle, and no body is read for this.
     """
-    listed = resolve_run(requests).selectExpr("run_id", "struct(started_at, hour_key, batch_id) AS run")
+    listed = resolve_run(requests.dropDuplicates(["run_id"])).select(
+        "run_id", F.struct("started_at", "hour_key", "batch_id").alias("run")
+    )
     events = listed.unionByName(responses.select(*RESPONSE_KEY), allowMissingColumns=True)
-    return events.groupBy("run_id").agg(F.max("run").alias("run"), F.count("group_id").alias("landed"))
+    states = events.groupBy("run_id").agg(F.max("run").alias("run"), F.count("group_id").alias("landed"))
+    return states.where("landed > 0")
 
 
 def _rivals(runs: DataFrame, store: QuoteStore, seen: Ledger) -> tuple[DataFrame, list[int]]:
