@@ -18,9 +18,13 @@ SALTS = 256
 def store_and_measure(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """Compute ``df`` once into shared storage, and tell whether it is small enough to broadcast."""
     stored = materialize(df, "lookup")
+    return stored, _is_small(stored, max_rows)
+
+
+def _is_small(df: DataFrame, max_rows: int) -> bool:
     width = sum((_bytes_of(field) for field in df.schema), F.lit(0).cast("long"))
-    rows, size = stored.agg(F.count("*"), F.sum(width)).first()
-    return stored, rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES
+    rows, size = df.agg(F.count("*"), F.sum(width)).collect()[0]
+    return rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES
 
 
 def _bytes_of(field: T.StructField) -> Column:
@@ -42,6 +46,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(stored) if is_small else stored
 
 
+def broadcast_stored(df: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, without a copy, for rows that are stored already or literal."""
+    return F.broadcast(df) if _is_small(df, BROADCAST_MAX_ROWS) else df
+
+
 def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a ``salt`` that spreads the rows of any one key over many tasks."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))

@@ -22,6 +22,7 @@ from tickerloom.workspace import materialize, run_together, scratch_scope
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _RANGE = "key_range"
+_MAX_LOOKUPS = 32
 
 # Parts of a table: partition values as text, each with some of its key ranges or None for all.
 Parts = dict[str, list[int] | None]
@@ -201,15 +202,20 @@ class PartitionedTable:
         return is_inside
 
     def _folders(self, root: str, wanted: Iterable | None = None) -> dict[str, str]:
-        """Map the partition values under ``root`` to their folders; ``wanted`` ones need no listing."""
-        if wanted is not None:
-            named = {str(own): f"{root}/{self.partition_by}={_escape(str(own))}" for own in wanted}
+        """Map all or the ``wanted`` partition values under ``root`` to their folders.
+
+        A few are looked up by name, so that a small change to a large table lists nothing.
+        """
+        wanted = None if wanted is None else {str(value) for value in wanted}
+        if wanted is not None and len(wanted) <= _MAX_LOOKUPS:
+            named = {own: f"{root}/{self.partition_by}={_escape(own)}" for own in sorted(wanted)}
             return {own: folder for own, folder in named.items() if files.exists(self.spark, folder)}
         found = {}
         for name in files.list_names(self.spark, root):
             column, _, escaped = name.partition("=")
-            if column == self.partition_by:
-                found["" if escaped == _EMPTY_VALUE else unquote(escaped)] = f"{root}/{name}"
+            value = "" if escaped == _EMPTY_VALUE else unquote(escaped)
+            if column == self.partition_by and (wanted is None or value in wanted):
+                found[value] = f"{root}/{name}"
         return found
 
     def _leaves(self, parts: Parts) -> list[str]:
@@ -260,9 +266,9 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, parts: Parts, rebalance: bool = True) -> None:
         """Write ``rows``, then empty those of the named parts that still hold their old files."""
-        before = {folder: files.list_names(self.spark, folder) for folder in self._leaves(parts)}
+        before = {folder: files.data_files(self.spark, folder) for folder in self._leaves(parts)}
         self._write(rows, self.path, "overwrite", rebalance)
-        self._empty([f for f, names in before.items() if files.list_names(self.spark, f) == names])
+        self._empty(own for own, old in before.items() if old and files.data_files(self.spark, own) == old)
 
     def _empty(self, folders: Iterable[str]) -> None:
         """Overwrite each folder with a partitioned table of no rows, which has no data file."""
