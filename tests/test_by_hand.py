@@ -312,6 +312,112 @@ case(
 )
 
 
+def raw(*quotes):
+    """Let quotes arrive in the first day's first hour, in the reverse of the given order of rows."""
+    return [{**own, "arrival_seq": n, "hour_key": hour(1)} for n, own in enumerate(quotes, 1)][::-1]
+
+
+_ARRIVALS = raw(
+    quote("A", NAN, name=None),
+    quote("A", 2.0),
+    quote("A", 2.0),
+    quote("B", name=" ", market_cap="n/a"),
+    quote("B", INF, market_cap="", volume=None),
+    quote(None, market_cap=None, last_trade_time="2024-02-30T10:00:00.0"),
+)
+case(
+    "rejected_quotes",
+    [(1, "A", hour(1), "name,price", True), (6, None, hour(1), "market_cap,ticker", False)],
+    raw_quotes=_ARRIVALS,
+)
+case("cleansing_funnel", [(hour(1), 6, 5, 3, 2, 1, 1)], raw_quotes=_ARRIVALS)
+case(
+    "conflicting_quotes",
+    [("A", hour(1), 3, 2, NAN, 2.0, 2.0, 2.0), ("B", hour(1), 2, 2, 20.5, INF, 20.5, 20.5)],
+    raw_quotes=_ARRIVALS,
+)
+case(
+    "conversion_failures",
+    [
+        (hour(1), "market_cap", 1, 3, 2, "n/a"),
+        (hour(1), "previous_close_price_time", 0, 6, 0, None),
+        (hour(1), "last_trade_time", 0, 5, 1, "2024-02-30T10:00:00.0"),
+    ],
+    raw_quotes=_ARRIVALS,
+)
+_LACKING = {"name": (1, 1, 0), "market_cap": (1, 1, 0), "volume": (1, 0, 1), "price": (1, 0, 0), "ticker": (1, 0, 0)}
+case(
+    "field_completeness",
+    [(hour(1), name, 6, *_LACKING.get(name, (0, 0, 0)), False) for name in quote()],
+    raw_quotes=_ARRIVALS,
+)
+case(
+    "frequent_tickers",
+    [("HOT", 3, 250)],
+    raw_quotes=raw(*(quote(ticker) for ticker in ["HOT"] * 3 + [None] * 9 + [f"T{n}" for n in range(247)])),
+)
+_ANSWERED_AT = datetime(2024, 1, 2, 9)
+case(
+    "symbol_coverage",
+    [("AAA", 2, 1, _ANSWERED_AT), ("GONE", 1, 1, None)],
+    api_responses=[response(1, 0, body(quote("aaa ")), symbols="AAA, aaa,,gone", received_at=_ANSWERED_AT)] * 2
+    + [response(1, 1, body(quote("GONE"))), response(1, 2, body(quote("AAA")), 203)],
+)
+_WRONG = {"day_low": 3.0, "day_high": 1.0, "day_avg": 2.0, "volume": -1, "price_percentage": 0.0}
+case(
+    "quote_sanity_checks",
+    [(hour(1), rule, 2, 1) for rule in ("price_not_positive", "range_inverted", "negative_volume")]
+    + [(hour(2), rule, 1, 1) for rule in ("price_outside_range", "trade_after_load", "day_avg_wrong", "price_percentage_wrong")],
+    stock=[row("A", 1, 0.0, **_WRONG)] * 2
+    + [row("A", 2, 101.0, minute=0, is_extended_hours_price=False, insertion_date=_LATE, **_SOUND), row("B", 2, -INF)],
+)
+_CLOSES = [10.0] * 20 + [30.0] + [10.0] * 5
+case(
+    "moving_average_signals",
+    [("A", day(n), 10.0, 10.0 if n >= 5 else None, 10.0 if n == 20 else None, None) for n in range(1, 21)]
+    + [("A", day(21), 30.0, 14.0, 11.0, "buy"), ("A", day(26), 10.0, 10.0, 11.0, "sell")]
+    + [("A", day(n), 10.0, 14.0, 11.0, None) for n in range(22, 26)],
+    stock=series("A", "price", _CLOSES) + [evening("A", 26, 99.0)],
+)
+_MARKET = [
+    row("A", 1, 2.0, currency="USD", exchange_short="X", market_cap=300, volume=5, day_change=10.0),
+    row("B", 1, 3.0, currency="USD", market_cap=100, volume=-1, day_change=50.0),
+    row("B", 1, 9.0, at=9, currency="USD", market_cap=7, volume=1, day_change=1.0),
+    row("A", 2, 4.0, currency="USD", exchange_short="X", market_cap=1, day_change=-50.0),
+    row("C", 1, 1.0, market_cap=5, day_change=1.0),
+]
+case(
+    "exchange_rollup",
+    [
+        (day(1), "USD", "exchange", "X", 1, 300, 10.0),
+        (day(1), "USD", "exchange", None, 1, 100, 0.0),
+        (day(1), "USD", "currency", None, 2, 400, 10.0),
+        (day(2), "USD", "exchange", "X", 1, 1, 0.0),
+        (day(2), "USD", "currency", None, 1, 1, 0.0),
+    ],
+    stock=_MARKET * 2,
+)
+case("cap_weighted_index", [("USD", day(1), 2, 20.0, 120.0), ("USD", day(2), 1, -50.0, 60.0)], stock=_MARKET * 2)
+case(
+    "alert_outcomes",
+    [(hour(1), "sell", "A", 80.0, hour(3), 20.0, -0.75, True), (hour(1), "buy", "C", 0.5, None, None, None, None)],
+    stock=[row("A", 1, 80.0), row("B", 1, 80.0), row("C", 1, 0.5), row("A", 1, 9.0, at=12), row("A", 3, 20.0)],
+)
+case(
+    "threshold_sweep",
+    [("sell", 10.0, 2, 2, 3), ("sell", 20.0, 2, 1, 2), ("buy", 2.0, 1, 1, 1), ("buy", 5.0, 1, 1, 1)]
+    + [("sell", high, 0, 0, 0) for high in (50.0, 100.0, 200.0, 500.0, 1000.0)]
+    + [("buy", low, 0, 0, 0) for low in (0.1, 0.5, 1.0)],
+    stock=series("A", "price", [50.0, 21.0, NAN]) * 2 + series("B", "price", [20.0, 1.0]),
+)
+case(
+    "watchlist_latest_quotes",
+    [(1, " a", "A", hour(2), None, 2.0, "USD"), (2, "b", None, None, None, None, None)],
+    watchlist=[{"ord": 1, "symbol": " a"}, {"ord": 2, "symbol": "b"}],
+    stock=series("A", "price", [1.0, 2.0, -3.0], currency="USD") + [row("b", 1, 1.0)],
+)
+
+
 @pytest.fixture(scope="module")
 def results(spark_session, tmp_path_factory):
     """Run the cases side by side, since one tiny query leaves most cores idle."""
