@@ -85,8 +85,8 @@ def _search_in_shares(docs: DataFrame, text: str, found: str, searches: Iterable
 
     def hits(search: Callable) -> DataFrame:
         searched = annotate(docs.select(text_of(docs, text).alias("text")), "text", found, search)
-        leaking = searched.where(F.size("leaks") > 0)
-        return materialize(leaking.select(digest(leaking, "text").alias("digest"), "leaks").distinct(), "hits")
+        leaking = searched.where(F.size("leaks") > 0).withColumn("digest", digest(searched, "text"))
+        return materialize(leaking.drop("text").distinct(), "hits")
 
     joined = reduce(DataFrame.union, map(hits, searches)).groupBy("digest")
     leaks = broadcast_if_small(joined.agg(F.flatten(F.collect_list("leaks")).alias("leaks")))
