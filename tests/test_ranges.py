@@ -5,9 +5,25 @@ from unittest import mock
 
 import pytest
 
-from tests.support import H0, H1, Stop, file_names, spoil, stock_rows, values
+from tests.support import (
+    H0,
+    H1,
+    Stop,
+    body,
+    file_names,
+    frame,
+    quote,
+    response,
+    run,
+    spoil,
+    stock_rows,
+    values,
+)
 from tickerloom.plans.maintenance import dedupe_stock
+from tickerloom.plans.snapshots import load_snapshots
 from tickerloom.quality.footprint import upsert_footprint
+from tickerloom.schema import RESPONSES, RUNS
+from tickerloom.sinks import stock
 from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.stock import StockTable
 from tickerloom.sinks.store import QuoteStore
@@ -42,6 +58,13 @@ def test_ranges_are_even_and_a_hot_ticker_has_its_own(spark):
     assert KeyRanges.covering(rows.limit(0), "ticker", 3).bounds == ()
 
 
+def test_the_first_load_divides_a_table_with_many_tickers(spark, store, monkeypatch):
+    monkeypatch.setattr(stock, "TICKERS_PER_RANGE", 2)
+    responses = frame(spark, [response(1, 0, body(*map(quote, "ABCDEF")))], RESPONSES)
+    load_snapshots(frame(spark, [run(1, 10)], RUNS), responses, store)
+    assert store.stock.ranges == RANGES and len(store.stock.data_files()[H0]) == 3
+
+
 def test_an_upsert_rewrites_only_the_ranges_in_which_it_replaces_a_key(spark, store, table):
     before, rows = [file_names(folder(table, n)) for n in range(3)], stock_rows(spark, ("C", H0, 9.0), ("Z", H0, 9.0))
     foreseen = values(upsert_footprint(rows, table.read(), RANGES), "key_range", "action")

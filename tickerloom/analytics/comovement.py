@@ -113,7 +113,8 @@ def comovement_groups(
 
     By default no link is missed: identical series are compared as one, and only those whose angles
     to the market factor rule out a link go uncompared, so the arithmetic still grows with the square
-    of the different series. With many millions of them, a tiny ``miss_chance`` such as 1e-9 switches to hashing, which grows slower.
+    of the different series. With many millions of them, a tiny ``miss_chance`` such as 1e-9
+    switches to hashing, which grows slower.
     """
     vectors = change_vectors(stock)
     different, copies = fold_identical(vectors)

@@ -15,6 +15,8 @@ from tickerloom.sinks.bucketed import BucketedStockTable
 from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.table import PartitionedTable
 
+# An hour's range of this many tickers makes a file of some tens of megabytes.
+TICKERS_PER_RANGE = 500_000
 MIN_CLUSTERED_FILES = 16
 BUCKETED_COPY = "stock_in_buckets"
 
@@ -22,23 +24,38 @@ BUCKETED_COPY = "stock_in_buckets"
 class StockTable(PartitionedTable):
     """The 24-column table. A write with a row that breaks a constraint fails and changes nothing.
 
-    Its loads have the same names and meaning as those of ``DatabaseTable``. If it was created with
-    ``ranges`` of tickers, an upsert rewrites only the ranges in which it replaces a row.
+    Its loads have the same names and meaning as those of ``DatabaseTable``. Large hours are divided
+    into ``ranges`` of tickers, and an upsert rewrites only the ranges in which it replaces a row.
+    Unless they are given, the ranges follow from the load that creates the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, ranges: KeyRanges | None = None):
         super().__init__(spark, path, STOCK, "hour_key", ranges)
 
+    def ensure_for(self, rows: DataFrame) -> None:
+        """Create the table if it is absent, with a range for every ``TICKERS_PER_RANGE`` of ``rows``."""
+        if self.ranges is None and not self.exists():
+            tickers = rows.agg(F.approx_count_distinct("ticker")).collect()[0][0]
+            if (count := round(tickers / TICKERS_PER_RANGE)) > 1:
+                self.ranges = KeyRanges.covering(rows, "ticker", count)
+        self.ensure()
+
+    def append(self, rows: DataFrame) -> None:
+        self.ensure_for(rows)
+        super().append(rows)
+
     def delete_hours(self, hour_keys: Iterable[str]) -> None:
         """Remove the named hours for all tickers."""
         self.clear(hour_keys)
 
     def replace_hours(self, rows: DataFrame) -> None:
         """Make each hour of ``rows`` hold just those rows; tickers that it lacks disappear."""
+        self.ensure_for(rows)
         self.replace(rows)
 
     def upsert_by_key(self, rows: DataFrame) -> None:
         """Replace the stored rows with a ticker and hour of ``rows``; other tickers survive."""
+        self.ensure_for(rows)
         self.upsert(rows, STOCK_KEY)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
