@@ -96,7 +96,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int, doc_id:
         F.sum("rows").alias("linked_rows"), F.sum("texts").alias("n_linked_texts")
     )
     linked = counts.join(_components(verified.select("node", "root")), "node")
-    members = texts.drop("signature").join(linked, "node", "left").fillna(0, ["linked_rows", "n_linked_texts"])
+    members = texts.drop("signature").join(linked, "node", "left")
+    members = members.fillna(0, ["linked_rows", "n_linked_texts"])
     members = members.where((F.col("copies") > 1) | F.col("root").isNotNull())
     members = materialize(members.withColumn("root", F.coalesce("root", "node")), "members")
 
@@ -140,7 +141,11 @@ def _hopeful_links(texts: DataFrame, similarity: Similarity, block_texts: int) -
     # Near copies meet in most bands, and one bucket of those with the same members is enough.
     buckets = (
         members.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"), F.min("node").alias("pivot"))
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("node")).alias("roster"),
+            F.min("node").alias("pivot"),
+        )
         .where("size > 1")
         .groupBy("roster", "size", "pivot")
         .agg(F.min("group").alias("group"))
@@ -209,7 +214,9 @@ def _blocks_beside_pivots(crowds: DataFrame, block_texts: int) -> DataFrame:
     return crowds.join(broadcast_if_small(counts.where(loose_blocks > 0)), "group").select(
         "group",
         "node",
-        F.when(held, loose_blocks + F.pmod(draw, held_blocks)).otherwise(F.pmod(draw, loose_blocks)).alias("block"),
+        F.when(held, loose_blocks + F.pmod(draw, held_blocks))
+        .otherwise(F.pmod(draw, loose_blocks))
+        .alias("block"),
         F.when(held, loose_blocks).otherwise(loose_blocks + held_blocks).alias("reach"),
     )
 
@@ -238,21 +245,25 @@ def _verify(
         return pa.table({"node": nodes, "root": nodes[roots], **counts}).filter(links.any(axis=1))
 
     fetched = _first_rows(rows, members, "doc_id", "text").select("node", "row.text")
-    placed = members.join(sizes, "group").select(
-        "node", "copies", "group", "reach", F.pmod(F.xxhash64("node"), "reach").alias("block")
-    )
-    partners = _partner_blocks(hopeful, placed.where("reach > 1").select("node", "block"))
+    placed = members.join(sizes, "group").select("node", "copies", "group", "reach", _block().alias("block"))
+    partners = _partner_blocks(hopeful, placed.where("reach > 1").selectExpr("node AS root", "reach"))
     placed = placed.drop("reach").join(partners, "node", "left")
     placed = placed.withColumn("others", F.coalesce("others", F.array("block")))
     return _over_tiles(fetched.join(placed, "node"), verify, "node long, root long, rows long, texts long")
 
 
-def _partner_blocks(hopeful: DataFrame, blocks: DataFrame) -> DataFrame:
-    """List for each ``node`` with a ``block`` the blocks of the ``others`` that share a root with it."""
-    circles = hopeful.union(hopeful.select("root").distinct().select("root", "root")).join(blocks, "node")
-    reached = broadcast_if_small(circles.groupBy("root").agg(F.collect_set("block").alias("blocks")))
+def _block() -> Column:
+    """Pick the block of a ``node``, of the ``reach`` blocks that its neighbourhood has."""
+    return F.pmod(F.xxhash64("node"), "reach")
+
+
+def _partner_blocks(hopeful: DataFrame, reaches: DataFrame) -> DataFrame:
+    """List for each ``node`` under a root of ``reaches`` the blocks of the ``others`` under its roots."""
+    roots = broadcast_if_small(reaches.join(hopeful.select("root").distinct(), "root", "left_semi"))
+    circles = hopeful.union(roots.select("root", "root"))
+    reached = circles.join(roots, "root").groupBy("root").agg(F.collect_set(_block()).alias("blocks"))
     others = F.array_distinct(F.flatten(F.collect_set(F.sort_array("blocks"))))
-    return circles.join(reached, "root").groupBy("node").agg(others.alias("others"))
+    return circles.join(broadcast_if_small(reached), "root").groupBy("node").agg(others.alias("others"))
 
 
 def _over_tiles(members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
