@@ -17,7 +17,7 @@ from tickerloom.llm.columns import column, columns_except
 from tickerloom.llm.row_blocks import BLOCK_BYTES, RowBlocks
 
 # A direction with less than this share of the greatest variance is rounding noise.
-LEAST_VARIANCE = 1e-10
+LEAST_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
