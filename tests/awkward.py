@@ -33,7 +33,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     runs = _runs(rng)
     symbols = [*TICKERS[:-2], "hot", "nobody", "é", "FLAT"]
     return {
-        "stock": _with_repeats(rng, [_stored(rng, hour) for hour in HOURS for _ in range(24)]),
+        "stock": _with_repeats(rng, [_stored(rng, hour) for hour in HOURS for _ in range(24)]) + _swing(),
         "staged_stock": _with_repeats(rng, _staged(rng)),
         "raw_quotes": _raw_quotes(rng),
         "load_runs": runs,
@@ -101,6 +101,16 @@ def _stored(rng: random.Random, hour: datetime) -> dict:
     }
 
 
+def _swing() -> list[dict]:
+    """Give one ticker a sound row on every day, and after three calm weeks a fall and a rise."""
+    prices = [20.0, 21.0] * 11 + [10.0, 12.0, 48.0, 45.0, 46.0]
+    sound = {"ticker": "SWING", "day_low": 1.0, "day_high": 49.0}
+    return [
+        {**sound, "hour_key": _key(hour), "last_trade_time": hour, "previous_close_price": old, "price": new}
+        for hour, old, new in zip(HOURS[1::2], prices, prices[1:])
+    ]
+
+
 def _staged(rng: random.Random) -> list[dict]:
     hours = [*HOURS[-4:], datetime(2024, 4, 1, 10)]
     rows = [{**_stored(rng, hour), "batch_id": 9} for hour in hours for _ in range(8)]

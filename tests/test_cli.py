@@ -24,7 +24,7 @@ from tickerloom.sources.tables import table_pattern
 from tickerloom.sql import sql_statements
 
 
-def command(name, *words, **options):
+def command(name, /, *words, **options):
     flags = [text for key, value in options.items() for text in (f"--{key}", str(value))]
     cli.main([name, *words, *flags])
 
