@@ -61,10 +61,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def file_version(spark: SparkSession, path: str) -> str | None:
-    """Describe a single file by its time and size; a folder has no version."""
+    """Describe a single file by its time and size; a folder or a pattern has no version."""
     storage, location = _locate(spark, path)
-    status = storage.getFileStatus(location)
-    return None if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
+    if not storage.exists(location) or (status := storage.getFileStatus(location)).isDirectory():
+        return None
+    return f"{status.getModificationTime()}-{status.getLen()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -19,6 +19,7 @@ from tickerloom import files
 from tickerloom.operators.constraints import ConstraintError, judge_loads
 from tickerloom.schema import STOCK
 
+_MARKER = "_buckets.json"
 _STARTED, _FINISHED = "started", "finished"
 
 
@@ -41,7 +42,7 @@ class BucketedStockTable:
 
     def ensure(self) -> None:
         """Create the table if it is absent, and refuse a name or folder that is another table's."""
-        marker = f"{self.location}/_buckets.json"
+        marker = f"{self.location}/{_MARKER}"
         if is_stored := files.exists(self.spark, marker):
             self.buckets = json.loads(files.read_text(self.spark, marker))["buckets"]
         elif files.data_files(self.spark, self.location):
@@ -53,7 +54,7 @@ class BucketedStockTable:
             if registered["value"] != identity:
                 raise ValueError(f"the catalog has another table named {self.name}")
         if not is_stored:
-            files.write_text(self.spark, marker, json.dumps({"buckets": self.buckets}))
+            self._write_marker()
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({STOCK.toDDL()}) USING parquet
             CLUSTERED BY (ticker) SORTED BY (ticker, hour_key) INTO {self.buckets:d} BUCKETS
@@ -73,7 +74,17 @@ class BucketedStockTable:
         load was stopped are the stored rows of its hours looked up, so that just the rest is added.
         A row that breaks a constraint raises ``ConstraintError`` before anything is written.
         """
-        return self._append(*_checked(rows))
+        rows, hours = _checked(rows)
+        self.ensure()
+        if not (hours := self.new_hours(hours)):
+            return []
+        rows = rows.where(F.col("hour_key").isin(hours))
+        if stopped := self._receipted(hours, _STARTED):
+            rows = rows.exceptAll(self.read().where(F.col("hour_key").isin(sorted(stopped))))
+        self._leave_receipt(hours, _STARTED)
+        self._insert(rows)
+        self._leave_receipt(hours, _FINISHED)
+        return hours
 
     def new_hours(self, hours: Sequence[str]) -> list[str]:
         """Pick those of ``hours`` that the table lacks, in order and without reading any rows."""
@@ -83,8 +94,10 @@ class BucketedStockTable:
         """Make the table hold just ``rows``, which must not come from it. After a stop, repeat this."""
         rows, hours = _checked(rows)
         self.ensure()
-        rows.limit(0).write.insertInto(self.name, overwrite=True)
-        self._append(rows, hours)
+        self._insert(rows, overwrite=True)
+        self._write_marker()
+        if hours:
+            self._leave_receipt(hours, _FINISHED)
 
     def rebuild(
         self, location: str, buckets: int | None = None, replacing: DataFrame | None = None
@@ -109,22 +122,13 @@ class BucketedStockTable:
         rebuilt.ensure()
         return rebuilt
 
-    def _append(self, rows: DataFrame, hours: Sequence[str]) -> list[str]:
-        self.ensure()
-        if not (hours := self.new_hours(hours)):
-            return []
-        rows = rows.where(F.col("hour_key").isin(hours))
-        if stopped := self._receipted(hours, _STARTED):
-            rows = rows.exceptAll(self.read().where(F.col("hour_key").isin(sorted(stopped))))
-        self._leave_receipt(hours, _STARTED)
-        self._insert(rows)
-        self._leave_receipt(hours, _FINISHED)
-        return hours
-
-    def _insert(self, rows: DataFrame) -> None:
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Give each bucket one writer and so one file, but let several share a hot ticker's."""
         placed = rows.withColumn("bucket", F.pmod(F.hash("ticker"), F.lit(self.buckets)))
-        placed.hint("rebalance", "bucket").drop("bucket").write.insertInto(self.name)
+        placed.hint("rebalance", "bucket").drop("bucket").write.insertInto(self.name, overwrite)
+
+    def _write_marker(self) -> None:
+        files.write_text(self.spark, f"{self.location}/{_MARKER}", json.dumps({"buckets": self.buckets}))
 
     def _leave_receipt(self, hours: Sequence[str], state: str) -> None:
         span = ",".join(quote(hour, safe="") for hour in (min(hours), max(hours)))
