@@ -38,7 +38,7 @@ def frequent_phrases(
     *,
     max_words: int = 5,
     shards: int = 3,
-    timetable_bytes: int = 32 << 20,
+    timetable_bytes: int = 128 << 20,
     block_bytes: int = BLOCK_BYTES,
     text: str = "text",
     lang: str = "lang",
@@ -50,6 +50,9 @@ def frequent_phrases(
     space, and no phrase crosses a line break or one of ``.,;:!?``. Overlapping occurrences count,
     and so do those in repeated rows. A null or empty text has no words, a null language is "und",
     and no other column is read. A very long text is scanned in overlapping blocks of ``block_bytes``.
+
+    The timetable grows with the corpus up to ``timetable_bytes``. It prunes well while it has some
+    eight bytes for each frequent phrase, so for a very large corpus raise that bound or ``min_count``.
     """
     if min(min_count, max_words, shards, timetable_bytes) < 1 or max_words * shards > _MAX_STEPS:
         raise ValueError(f"sizes must be positive, and max_words * shards at most {_MAX_STEPS}")
