@@ -16,6 +16,7 @@ from tests.support import (
     file_names,
     frame,
     plan_of,
+    run_sql,
     session_settings,
     spoil,
     stock_rows,
@@ -25,12 +26,15 @@ from tests.support import (
 from tickerloom.analytics.history import record_prices, ticker_summary
 from tickerloom.analytics.indicators import max_drawdown
 from tickerloom.analytics.prices import daily_bars, snapshot_returns
+from tickerloom.catalog import find_queries
+from tickerloom.files import table_path
 from tickerloom.operators.constraints import ConstraintError
 from tickerloom.operators.convert import conform_to_table
 from tickerloom.schema import STOCK
 from tickerloom.sinks.bucketed import BucketedStockTable
 from tickerloom.sinks.stock import write_clustered
 from tickerloom.sources.tables import read_table
+from tickerloom.sql import sql_statements
 
 TICKERS = "ABCDEFGH"
 
@@ -101,6 +105,15 @@ def test_queries_by_ticker_shuffle_none_of_the_history(spark, table):
         assert values(records, "ticker", "side", "price", "record") == [("A", "high", 3, 2), ("A", "low", 1, 2)]
 
 
+def test_the_queries_on_a_data_folder_use_its_buckets(spark, awkward_dir, tmp_path):
+    table = BucketedStockTable(spark, "awkward_stock", table_path(str(tmp_path), "stock"))
+    table.append_new_hours(read_table(spark, awkward_dir, "stock"))
+    for name in ("daily_bars", "listing_history"):
+        result = find_queries()[name](spark, str(tmp_path))
+        assert "Exchange" not in plan_of(result)
+        assert_same_rows(result, run_sql(sql_statements()[name], awkward_dir))
+
+
 def test_several_tasks_write_the_bucket_of_a_hot_ticker(spark, table, folder):
     rows = spark.range(0, 40_000, numPartitions=8).selectExpr(
         "IF(id % 2 = 0, 'HOT', string(id)) AS ticker", f"'{H0}' AS hour_key", "sha1(string(id)) AS name"

@@ -22,13 +22,15 @@ from tests.support import (
 from tickerloom.plans.maintenance import dedupe_stock
 from tickerloom.plans.snapshots import load_snapshots
 from tickerloom.quality.footprint import upsert_footprint
-from tickerloom.schema import RESPONSES, RUNS
+from tickerloom.schema import RAW_QUOTES, RESPONSES, RUNS
 from tickerloom.sinks import stock
 from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.stock import StockTable
 from tickerloom.sinks.store import QuoteStore
 from tickerloom.sinks.table import PartitionedTable
 from tickerloom.sources.tables import read_table
+from tickerloom.streaming.feed import Feed
+from tickerloom.streaming.loads import stream_cleansed_quotes
 
 RANGES = KeyRanges("ticker", ("C", "E"))
 
@@ -85,6 +87,15 @@ def test_a_one_key_upsert_does_not_even_read_the_rest_of_the_hour(spark, table):
     assert values(spark.read.parquet(str(folder(table, 1))), "ticker", "price") == [("C", 1.0), ("D", 9.0)]
 
 
+def test_the_cleansing_stream_keeps_to_the_ranges_of_its_quotes(spark, store, table, tmp_path):
+    for number in (0, 2):
+        spoil(folder(table, number))
+    feed = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    frame(spark, [quote("D", 9.0, hour_key=H0, arrival_seq=1)], RAW_QUOTES).write.parquet(feed.landing)
+    stream_cleansed_quotes(spark, feed, store).awaitTermination()
+    assert values(spark.read.parquet(str(folder(table, 1))), "ticker", "price") == [("C", 1.0), ("D", 9.0)]
+
+
 def test_replacing_deleting_and_repairing_cover_all_ranges_of_an_hour(spark, table):
     table.replace_hours(stock_rows(spark, ("D", H0, 8.0), ("D", H0, 9.0)))
     assert dedupe_stock(table) == [H0]

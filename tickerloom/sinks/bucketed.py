@@ -6,6 +6,7 @@ ticker then need no shuffle of the history, and a filter on a ticker opens one b
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -40,6 +41,14 @@ class BucketedStockTable:
         self.location = files.qualified(spark, location)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, location: str) -> BucketedStockTable | None:
+        """Open the table at ``location``, if that holds one, under a name made from the location."""
+        if not files.exists(spark, f"{location}/{_MARKER}"):
+            return None
+        digest = hashlib.sha256(files.qualified(spark, location).encode()).hexdigest()
+        return cls(spark, f"stock_{digest[:16]}", location)
+
     def ensure(self) -> None:
         """Create the table if it is absent, and refuse a name or folder that is another table's."""
         marker = f"{self.location}/{_MARKER}"

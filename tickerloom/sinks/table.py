@@ -107,6 +107,11 @@ class PartitionedTable:
             rows = untouched.unionByName(self._scan(f"{change}/rows", wanted))
         return rows
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Read, ahead of a change, only the folders in which the keys of ``rows`` can lie."""
+        self.ensure()
+        return self._read_parts(self._parts_of(rows))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self.ensure()

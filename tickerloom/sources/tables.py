@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schema
 from tickerloom.files import table_path
+from tickerloom.sinks.bucketed import BucketedStockTable
 
 TABLES = {
     "watchlist": schema.WATCHLIST,
@@ -21,8 +22,11 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of a data folder's tables."""
-    return read_path(spark, table_path(data_dir, table), table)
+    """Read one of a data folder's tables. If ``stock`` is bucketed, queries get to use its buckets."""
+    path = table_path(data_dir, table)
+    if table == "stock" and (bucketed := BucketedStockTable.found_at(spark, path)):
+        return bucketed.read()
+    return read_path(spark, path, table)
 
 
 def table_pattern(data_dir: str, table: str) -> str:

@@ -152,10 +152,8 @@ def stream_cleansed_quotes(spark: SparkSession, feed: Feed, store: QuoteStore) -
         changed = standing.where(F.col("batch") == batch_number)
         is_rejected, is_new_key = F.col("reason").isNotNull(), F.col("since") == batch_number
 
-        stored = store.stock.read(hours)
-        originals.record_once(
-            keep_matching_keys(stored, changed.where(is_new_key), STOCK_KEY), batch_number
-        )
+        met = changed.where(is_new_key)
+        originals.record_once(keep_matching_keys(store.stock.read_near(met), met, STOCK_KEY), batch_number)
         accepted = changed.where(~is_rejected)
         withdrawn = changed.where(is_rejected & ~is_new_key)
         restored = keep_matching_keys(originals.read(hours).drop("batch"), withdrawn, STOCK_KEY)
