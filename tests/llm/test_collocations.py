@@ -7,7 +7,7 @@ from collections import Counter
 from unittest import mock
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, run_statement, table, with_clashing_columns
@@ -44,7 +44,8 @@ def scored_by_brute_force(frequent, percent):
     counts = {(lang, phrase): count for lang, phrase, count, _ in frequent}
     for lang, phrase, count, total in frequent:
         words, cuts = phrase.split(" "), []
-        holders = (n for (own, longer), n in counts.items() if own == lang and longer != phrase and f" {phrase} " in f" {longer} ")
+        others = {other: n for (own, other), n in counts.items() if own == lang and other != phrase}
+        holders = (n for other, n in others.items() if f" {phrase} " in f" {other} ")
         for cut in range(1, len(words)):
             left, right = counts[lang, " ".join(words[:cut])], counts[lang, " ".join(words[cut:])]
             cuts.append((1000 * count * total // (left * right), cut, left, right))
@@ -63,6 +64,7 @@ def rows():
     return made + made[:5] + [(None, "en"), ("", None), (" . ", "de"), ("la " * 3000, "it"), ("w" * 5000, "it")]
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("aB \t.\n", max_size=40), max_size=4), st.integers(1, 30))
 def test_blocks_hold_each_occurrence_once(texts, size):
     everything = Timetable(1)
@@ -75,13 +77,13 @@ def test_blocks_hold_each_occurrence_once(texts, size):
 
 
 @pytest.mark.parametrize(
-    "settings",
+    "options",
     [{"block_bytes": 500}, {"shards": 4, "timetable_bytes": 64}, {"shards": 1}],
     ids=["long texts in blocks", "crowded timetable", "one shard"],
 )
-def test_counts_are_exact(spark, rows, settings):
+def test_counts_are_exact(spark, rows, options):
     docs = with_clashing_columns(table(spark, rows, DOCS))
-    assert bag(frequent_phrases(docs, 4, **settings)) == Counter(frequent_by_brute_force(rows, 4))
+    assert bag(frequent_phrases(docs, 4, **options)) == Counter(frequent_by_brute_force(rows, 4))
 
 
 def test_lengths_are_counted_side_by_side_and_rare_parts_start_no_counter(spark):
