@@ -144,7 +144,8 @@ def test_a_clustered_copy_in_buckets_replaces_the_one_before(spark, tmp_path):
 
 def test_a_summary_worked_out_by_hand(spark):
     noon = datetime(2024, 1, 2, 12)
-    trades = [(H0, None, -1.0), (H1, noon, 3.0), (H1, None, 5.0), (H1, noon, 3.0), (H1, noon, 5.0), (H2, noon, math.nan)]
+    trades = [(H0, None, -1.0), (H1, noon, 3.0), (H1, None, 5.0), (H1, noon, 3.0)]
+    trades += [(H1, noon, 5.0), (H2, noon, math.nan)]
     rows = [{"ticker": "A", "hour_key": hour, "last_trade_time": at, "price": price} for hour, at, price in trades]
     summary = ticker_summary(frame(spark, [*rows, {"ticker": "a", "hour_key": H0}], STOCK))
     assert values(summary, *summary.columns) == [

@@ -367,7 +367,8 @@ _WRONG = {"day_low": 3.0, "day_high": 1.0, "day_avg": 2.0, "volume": -1, "price_
 case(
     "quote_sanity_checks",
     [(hour(1), rule, 2, 1) for rule in ("price_not_positive", "range_inverted", "negative_volume")]
-    + [(hour(2), rule, 1, 1) for rule in ("price_outside_range", "trade_after_load", "day_avg_wrong", "price_percentage_wrong")],
+    + [(hour(2), rule, 1, 1) for rule in ("price_outside_range", "trade_after_load")]
+    + [(hour(2), rule, 1, 1) for rule in ("day_avg_wrong", "price_percentage_wrong")],
     stock=[row("A", 1, 0.0, **_WRONG)] * 2
     + [row("A", 2, 101.0, minute=0, is_extended_hours_price=False, insertion_date=_LATE, **_SOUND), row("B", 2, -INF)],
 )
