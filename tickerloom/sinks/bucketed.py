@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import uuid
 from collections.abc import Sequence
 from urllib.parse import quote, unquote
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from tickerloom import files
 from tickerloom.operators.constraints import ConstraintError, judge_loads
 from tickerloom.schema import STOCK
+from tickerloom.sinks.key_buckets import plain_name, require_own_name, sql_text
 
 _MARKER = "_buckets.json"
 _STARTED, _FINISHED = "started", "finished"
@@ -34,10 +34,8 @@ class BucketedStockTable:
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, buckets: int | None = None):
-        if not re.fullmatch(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", name):
-            raise ValueError(f"{name!r} is not a plain table name")
         self.spark = spark
-        self.name = name
+        self.name = plain_name(name)
         self.location = files.qualified(spark, location)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -56,18 +54,14 @@ class BucketedStockTable:
             self.buckets = json.loads(files.read_text(self.spark, marker))["buckets"]
         elif files.data_files(self.spark, self.location):
             raise ValueError(f"{self.location} holds files of another table")
-        # Under a wrong number of buckets, Spark would quietly miss rows.
         identity = f"{self.buckets} buckets at {self.location}"
-        if self.spark.catalog.tableExists(self.name):
-            registered = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('layout')").first()
-            if registered["value"] != identity:
-                raise ValueError(f"the catalog has another table named {self.name}")
+        require_own_name(self.spark, self.name, identity)
         if not is_stored:
             self._write_marker()
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({STOCK.toDDL()}) USING parquet
             CLUSTERED BY (ticker) SORTED BY (ticker, hour_key) INTO {self.buckets:d} BUCKETS
-            LOCATION {_literal(self.location)} TBLPROPERTIES (layout = {_literal(identity)})"""
+            LOCATION {sql_text(self.location)} TBLPROPERTIES (layout = {sql_text(identity)})"""
         )
         self.spark.catalog.refreshTable(self.name)
 
@@ -161,7 +155,3 @@ def _checked(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     if refused := [load.hour_key for load in loads if not load.accepted]:
         raise ConstraintError(f"rows break the table's constraints in hours {refused}")
     return rows, [load.hour_key for load in loads]
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,7 +13,7 @@ from tickerloom.operators.constraints import enforce_constraints
 from tickerloom.schema import STOCK, STOCK_KEY, TEXT, columns
 from tickerloom.sinks.bucketed import BucketedStockTable
 from tickerloom.sinks.ranges import KeyRanges
-from tickerloom.sinks.table import PartitionedTable
+from tickerloom.sinks.table import Division, PartitionedTable
 
 # An hour's range of this many tickers makes a file of some tens of megabytes.
 TICKERS_PER_RANGE = 500_000
@@ -26,10 +26,11 @@ class StockTable(PartitionedTable):
 
     Its loads have the same names and meaning as those of ``DatabaseTable``. Large hours are divided
     into ``ranges`` of tickers, and an upsert rewrites only the ranges in which it replaces a row.
-    Unless they are given, the ranges follow from the load that creates the table.
+    Unless they are given, the ranges follow from the load that creates the table. With
+    ``KeyBuckets`` of the ticker instead, all loads also keep the table co-located by ticker.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ranges: KeyRanges | None = None):
+    def __init__(self, spark: SparkSession, path: str, ranges: Division | None = None):
         super().__init__(spark, path, STOCK, "hour_key", ranges)
 
     def ensure_for(self, rows: DataFrame) -> None:

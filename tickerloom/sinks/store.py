@@ -17,10 +17,9 @@ from tickerloom.schema import (
     TIMESTAMP,
     columns,
 )
-from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.run_log import RunLog
 from tickerloom.sinks.stock import StockArchive, StockTable
-from tickerloom.sinks.table import PartitionedTable
+from tickerloom.sinks.table import Division, PartitionedTable
 from tickerloom.workspace import new_path
 
 ALERTS = columns(
@@ -52,6 +51,7 @@ HOUR_SUMMARIES = columns(
     size=BIGINT,
     **dict.fromkeys(("low", "high", "mean", "squares"), DOUBLE),
 )
+HOUR_VALUES = columns(hour_key=TEXT, measure=INT, bin=BIGINT, value=DOUBLE)
 
 
 class QuoteStore:
@@ -62,12 +62,13 @@ class QuoteStore:
     the hours of a stock table that has yet to be created.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ticker_ranges: KeyRanges | None = None):
+    def __init__(self, spark: SparkSession, root: str, ticker_ranges: Division | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.stock = StockTable(spark, table_path(self.root, "stock"), ticker_ranges)
         self.archive = StockArchive(spark, table_path(self.root, "archive"))
         self.hour_summaries = self._table("hour_summaries", HOUR_SUMMARIES, "hour_key")
+        self.hour_values = self._table("hour_values", HOUR_VALUES, "hour_key")
         self.alerts = self._table("alerts", ALERTS, "hour_key")
         self.sent_alerts = self._table("sent_alerts", ALERTS, "hour_key")
         self.snapshot_runs = self._log("snapshot", SNAPSHOT_RUNS)
@@ -86,7 +87,7 @@ class QuoteStore:
 
 
 def scratch_store(
-    spark: SparkSession, history: DataFrame | None = None, ticker_ranges: KeyRanges | None = None
+    spark: SparkSession, history: DataFrame | None = None, ticker_ranges: Division | None = None
 ) -> QuoteStore:
     """Open a new store in the shared folder, holding a copy of ``history`` if given."""
     store = QuoteStore(spark, new_path(spark, "store"), ticker_ranges)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Iterable, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from tickerloom import files
 from tickerloom.operators.joins import drop_matching_keys, keep_matching_keys
+from tickerloom.sinks.key_buckets import KeyBuckets
 from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.workspace import materialize, run_together, scratch_scope
 
@@ -26,6 +28,8 @@ _MAX_LOOKUPS = 32
 
 # Parts of a table: partition values as text, each with some of its key ranges or None for all.
 Parts = dict[str, list[int] | None]
+# How a partition is divided: by ranges of a key's values, or of their hashes.
+Division = KeyRanges | KeyBuckets
 
 
 def partition_values(df: DataFrame, column: str) -> list:
@@ -54,7 +58,8 @@ class PartitionedTable:
     readers see the saved rows, and the next change completes the swap.
 
     A table that is created with ``ranges`` has in each partition a folder per key range, which
-    makes an upsert of a few keys cheap. A table that exists keeps the layout that it has.
+    makes an upsert of a few keys cheap. ``KeyBuckets`` in their place also spare queries by the key
+    their shuffle. A table that exists keeps the layout that it has.
     """
 
     def __init__(
@@ -63,7 +68,7 @@ class PartitionedTable:
         path: str,
         schema: T.StructType,
         partition_by: str,
-        ranges: KeyRanges | None = None,
+        ranges: Division | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -97,6 +102,11 @@ class PartitionedTable:
                 found[value] = names
         return found
 
+    def versions(self) -> dict[str, str]:
+        """Give each partition that has files a text that changes whenever they do."""
+        listed = {value: "\n".join(names) for value, names in self.data_files().items()}
+        return {value: hashlib.sha256(names.encode()).hexdigest() for value, names in listed.items()}
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """Read the table, or only the named partitions, whose folders alone are then listed."""
         wanted = None if partitions is None else list(partitions)
@@ -107,6 +117,26 @@ class PartitionedTable:
             rows = untouched.unionByName(self._scan(f"{change}/rows", wanted))
         return rows
 
+    def has_buckets(self) -> bool:
+        """Tell whether the stored table is divided into ``KeyBuckets``."""
+        if not self.exists():
+            return False
+        self._open()
+        return isinstance(self.ranges, KeyBuckets)
+
+    def read_colocated(self, name: str | None = None) -> DataFrame:
+        """Read a table that has buckets through the catalog, where SQL finds it under ``name``.
+
+        Call this again after a change, since Spark remembers a catalog table's files. While a
+        stopped change awaits its swap, the rows returned are those of ``read``, without buckets.
+        """
+        if not self.has_buckets():
+            raise ValueError(f"{self.path} holds no table with buckets")
+        rows = self.ranges.register(self.spark, self.path, self.schema, name)
+        if self._unfinished_changes():
+            return self.read()
+        return rows.fillna("", [self.partition_by]) if self.partitions([""]) else rows
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Read, ahead of a change, only the folders in which the keys of ``rows`` can lie."""
         self.ensure()
@@ -179,7 +209,10 @@ class PartitionedTable:
         ranges = stored.pop("ranges", None)
         if stored != self._layout():
             raise ValueError(f"{self.path} holds a table with other columns")
-        self.ranges = KeyRanges(ranges["column"], tuple(ranges["bounds"])) if ranges else None
+        if ranges and "bounds" in ranges:
+            self.ranges = KeyRanges(ranges["column"], tuple(ranges["bounds"]))
+        else:
+            self.ranges = KeyBuckets(**ranges) if ranges else None
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
@@ -256,7 +289,9 @@ class PartitionedTable:
         levels = [self.partition_by]
         if self.ranges:
             rows, levels = rows.withColumn(_RANGE, self.ranges.number()), [*levels, _RANGE]
-        write_partitioned(rows, root, levels, mode, rebalance)
+        is_bucketed = isinstance(self.ranges, KeyBuckets) and root == self.path
+        write = self.ranges.write if is_bucketed else write_partitioned
+        write(rows, root, levels, mode, rebalance)
 
     def _rewrite(self, rows: DataFrame, parts: Parts) -> None:
         change = files.OwnFolder(self.spark, f"{self.path}/_pending", "change")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom import schema
 from tickerloom.files import table_path
 from tickerloom.sinks.bucketed import BucketedStockTable
+from tickerloom.sinks.stock import StockTable
 
 TABLES = {
     "watchlist": schema.WATCHLIST,
@@ -26,6 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(data_dir, table)
     if table == "stock" and (bucketed := BucketedStockTable.found_at(spark, path)):
         return bucketed.read()
+    if table == "stock" and (live := StockTable(spark, path)).has_buckets():
+        return live.read_colocated()
     return read_path(spark, path, table)
 
 
