@@ -20,6 +20,7 @@ from tickerloom.plans import (
     maintenance,
     mirror,
     profiles,
+    relayout,
     retry,
     snapshots,
     staged,
@@ -27,6 +28,7 @@ from tickerloom.plans import (
 from tickerloom.plans.append import SnapshotAppend
 from tickerloom.sinks.bucketed import BucketedStockTable
 from tickerloom.sinks.database import DIALECTS, Database, DatabaseTable, Dialect
+from tickerloom.sinks.key_buckets import KeyBuckets
 from tickerloom.sinks.mail import Mailer, mail_new_alerts
 from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.stock import StockTable, write_clustered
@@ -69,15 +71,38 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _create(args: Namespace) -> None:
-    """Create a store whose hours are divided into ranges of tickers, which makes small upserts cheap."""
+    """Create a store whose hours are divided by ticker, which makes small upserts cheap."""
     spark = _session()
-    tickers = read_path(spark, args.watchlist, "watchlist").selectExpr("symbol AS ticker")
-    table = QuoteStore(spark, args.store, KeyRanges.covering(tickers, "ticker", args.ranges)).stock
+    if args.ranges is None:
+        division = KeyBuckets("ticker", args.buckets)
+    elif args.watchlist is None:
+        raise SystemExit("--ranges needs --watchlist")
+    else:
+        tickers = read_path(spark, args.watchlist, "watchlist").selectExpr("symbol AS ticker")
+        division = KeyRanges.covering(tickers, "ticker", args.ranges)
+    table = QuoteStore(spark, args.store, division).stock
     if table.exists():
-        raise SystemExit(f"{table.path} exists already, and keeps its layout")
+        raise SystemExit(f"{table.path} exists already; relayout copies it into another layout")
     table.ensure()
 
 
+def _relayout(args: Namespace) -> None:
+    """Copy a store into one with other ranges or buckets. Run it again to catch up with later loads."""
+    source, target = (QuoteStore(_session(), root) for root in (args.store, args.target))
+    if target.stock.exists():
+        print(f"{target.stock.path} exists already, and keeps its layout")
+    elif args.ranges is None:
+        target.stock.ranges = KeyBuckets("ticker", args.buckets)
+    else:
+        target.stock.ranges = KeyRanges.covering(source.stock.read(), "ticker", args.ranges)
+    print(f"copied {len(relayout.copy_store(source, target))} hours")
+
+
+def _register(args: Namespace) -> None:
+    """Enter a store's stock table, which must have buckets, into Spark's catalog."""
+    QuoteStore(_session(), args.store).stock.read_colocated(args.name)
+
+
 def _run(args: Namespace) -> None:
     """Fetch the watchlist's quotes and load them as the current hour."""
     spark = _session()
@@ -299,8 +324,16 @@ def _parser() -> ArgumentParser:
         options.add_argument("--rate", type=float, help="requests a second of all tasks; default any")
         options.add_argument("--burst", type=int, default=0, help="requests that may be saved up")
 
-    create = command(_create, "--store", "--watchlist")
-    create.add_argument("--ranges", type=int, required=True, help="number of ranges in an hour")
+    def add_division(options: ArgumentParser) -> None:
+        division = options.add_mutually_exclusive_group(required=True)
+        division.add_argument("--ranges", type=int, help="number of ticker ranges in an hour")
+        division.add_argument("--buckets", type=int, help="or of buckets, which queries can use too")
+
+    create = command(_create, "--store")
+    create.add_argument("--watchlist", help=f"{_HELP['--watchlist']}, from which ranges are cut")
+    add_division(create)
+    add_division(command(_relayout, "--store", "--target"))
+    command(_register, "--store", "--name")
 
     run = command(_run, "--watchlist", "--endpoint", "--store")
     run.add_argument("--table", help=f"{_HELP['--table']}, to be given the hour")
