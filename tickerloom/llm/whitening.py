@@ -7,9 +7,11 @@ block product with the whitening matrix then projects every row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,18 +93,51 @@ def apply_whitening(
 
 
 def identity_error(rows: DataFrame, *, vector: str = "whitened") -> float:
-    """Measure by how much, at most, the vectors' covariance differs from the identity matrix."""
-    covariance = _measure(rows.select(column(rows, vector)), vector, BLOCK_BYTES)[0].covariance
-    return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+    """Measure by how much, at most, the usable vectors' covariance differs from the identity matrix.
+
+    Each task multiplies its own centred rows, and only these sums are shuffled. So the measure
+    does not rest on the block products that it audits. Without usable vectors it is 0.
+    """
+    count, sums = _add_up(rows, vector)
+    if not count:
+        return 0.0
+    mean, width = sums / count, len(sums)
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            centred = batch[0].flatten().to_numpy().reshape(-1, width) - mean
+            total += centred.T @ centred
+        yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "part"])
+
+    usable = _usable(rows, vector, width)
+    vectors = usable.select(column(usable, vector).cast("array<double>").alias("vector"))
+    parts = vectors.mapInArrow(scatter, "cell long, part double")
+    cells = parts.groupBy("cell").agg((F.sum("part") / count).alias("covariance"))
+    identity = (F.col("cell") % (width + 1) == 0).cast("double")
+    return cells.agg(F.max(F.abs(F.col("covariance") - identity))).first()[0]
 
 
 def is_finite_vector(vector: Column) -> Column:
-    """Test for a vector whose entries are all finite numbers; null is not true."""
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
+    """Test for a vector whose entries are all finite numbers; null is not true.
+
+    A null entry makes the overlap null. Unlike a lambda, this test is compiled with its stage.
+    """
+    not_finite = F.lit([float(name) for name in ("nan", "inf", "-inf")])
+    return ~F.arrays_overlap(vector.cast("array<double>"), not_finite)
 
 
 def _measure(rows: DataFrame, vector: str, block_bytes: int) -> tuple[Moments, RowBlocks | None]:
     """Add up the usable vectors in one pass, and multiply them, centred, in a second."""
+    count, sums = _add_up(rows, vector)
+    if not count:
+        return Moments(0, sums, np.zeros((0, 0))), None
+    blocks = _centre(rows, vector, sums / count, block_bytes)
+    return Moments(count, sums, blocks.scatter() / count), blocks
+
+
+def _add_up(rows: DataFrame, vector: str) -> tuple[int, np.ndarray]:
+    """Count the finite vectors of the commonest length, and sum them."""
     values = column(rows, vector)
     entries = rows.where(is_finite_vector(values)).select(
         F.size(values).alias("width"), F.posexplode(values).alias("place", "entry")
@@ -115,11 +150,7 @@ def _measure(rows: DataFrame, vector: str, block_bytes: int) -> tuple[Moments, R
         .orderBy(F.desc("vectors"), F.desc("width"))
         .first()
     )
-    if commonest is None:
-        return Moments(0, np.zeros(0), np.zeros((0, 0))), None
-    count, sums = commonest.vectors, np.array(commonest.sums)
-    blocks = _centre(rows, vector, sums / count, block_bytes)
-    return Moments(count, sums, blocks.scatter() / count), blocks
+    return (commonest.vectors, np.array(commonest.sums)) if commonest else (0, np.zeros(0))
 
 
 def _usable(rows: DataFrame, vector: str, width: int) -> DataFrame:
