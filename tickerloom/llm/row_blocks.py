@@ -39,13 +39,15 @@ class RowBlocks:
     """Stored ``blocks``, numbered from 0, each with some input ``rows`` and their ``matrix``.
 
     A block may have fewer than ``block_rows`` rows. It is only ever multiplied with itself or with
-    a matrix that all blocks share, so it needs no padding.
+    a matrix that all blocks share, so it needs no padding. The input rows, of ``row_type``, are only
+    carried along, so they lie in one compressed cell that the JVM need not take apart.
     """
 
     blocks: DataFrame
     count: int
     block_rows: int
     width: int
+    row_type: T.StructType
 
     @classmethod
     def centre(
@@ -63,11 +65,10 @@ class RowBlocks:
                 for start in range(0, len(batch), block_rows):
                     part = batch.slice(start, block_rows)
                     centred = part["vector"].flatten().to_numpy().reshape(len(part), -1) - mean
-                    members = list_array(np.array([0, len(part)]), part["row"])
+                    members = _sealed(part.select(["row"]))
                     yield pa.record_batch([members, _matrix_cell(centred)], ["rows", "matrix"])
 
-        schema = T.StructType().add("rows", T.ArrayType(carried.schema["row"].dataType))
-        packed = carried.mapInArrow(pack, schema.add("matrix", MatrixUDT()))
+        packed = carried.mapInArrow(pack, T.StructType().add("rows", "binary").add("matrix", MatrixUDT()))
         origin = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         stored = materialize(packed.withColumns(origin), "blocks", long_rows=True)
 
@@ -75,7 +76,7 @@ class RowBlocks:
         shift = F.sum("size").over(Window.orderBy("task")) - 1 - F.col("last")
         numbered = stored.join(broadcast_if_small(tasks.select("task", shift.alias("shift"))), "task")
         blocks = numbered.select((F.col("serial") + F.col("shift")).alias("block"), "rows", "matrix")
-        return cls(blocks, stored.count(), block_rows, len(mean))
+        return cls(blocks, stored.count(), block_rows, len(mean), carried.schema["row"].dataType)
 
     def scatter(self) -> np.ndarray:
         """Multiply the matrix's transpose with the matrix."""
@@ -105,15 +106,16 @@ class RowBlocks:
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for rows, values in zip(batch["rows"], batch["values"]):
+                for sealed, values in zip(batch["rows"], batch["values"]):
+                    rows = pa.ipc.open_stream(sealed.as_buffer()).read_next_batch()
                     by_row = values.values.to_numpy().reshape(columns, -1).T.ravel()
                     vectors = list_array(np.arange(len(rows) + 1) * columns, by_row)
-                    yield pa.record_batch([rows.values, vectors], ["row", "vector"])
+                    yield rows.append_column("vector", vectors)
 
-        schema = T.StructType().add("row", self.blocks.schema["rows"].dataType.elementType)
+        schema = T.StructType().add("row", self.row_type)
         paired = self.blocks.select("block", "rows").join(product.hint("merge"), "block")
         rows = paired.mapInArrow(unpack, schema.add("vector", T.ArrayType(T.DoubleType())))
-        kept = (own for own in schema["row"].dataType.names if own.lower() != name.lower())
+        kept = (own for own in self.row_type.names if own.lower() != name.lower())
         return rows.select(*(rows["row"][own].alias(own) for own in kept), F.col("vector").alias(name))
 
     def _tasks(self) -> int:
@@ -125,6 +127,14 @@ class RowBlocks:
         return _create(self.blocks, block, block % lanes, shape, (max(self.count, 1), lanes))
 
 
+def _sealed(rows: pa.RecordBatch) -> pa.Array:
+    """Make a column of one compressed Arrow stream."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return pa.array([sink.getvalue().to_pybytes()])
+
+
 def _matrix_cell(values: np.ndarray) -> pa.Array:
     """Make a column of one dense MLlib matrix, which lists its values row by row."""
     rows, columns = values.shape
