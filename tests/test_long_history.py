@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from statistics import quantiles
 from unittest import mock
 
 import pytest
@@ -119,7 +120,7 @@ def test_summaries_follow_every_kind_of_change_and_keep_the_profile_exact(spark,
     store.stock.upsert_by_key(stock_rows(spark, ("T2", H1, 1e6 - 5), ("NEW", DAY_AFTER, None)))
     assert refresh_summaries(store) == [H0, H1, DAY_AFTER]
     whole = history_profile(store)
-    assert plan_of(whole).count("FileScan parquet [price") == 1
+    assert plan_of(whole).count("FileScan parquet [price") == 0
     assert_same_rows(whole, numeric_profile(store.stock.read()))
 
     days = history_profile(store, "day", since="2024_01_02", before=DAY_AFTER)
@@ -133,3 +134,21 @@ def test_an_unchanged_hour_is_not_read_for_its_summary_again(spark, store):
     store.stock.append(stock_rows(spark, ("A", H1, 3.0)))
     prices = history_profile(store).where("column_name = 'price'")
     assert values(prices, "n", "mean", "p25") == [(2, 2.0, 1.5)]
+
+
+def test_an_old_hour_is_read_again_only_if_a_quartile_moves_far(spark, store):
+    prices = {}
+
+    def load_and_profile(hour, own):
+        prices[hour] = own
+        store.stock.replace_hours(stock_rows(spark, *(("A", hour, price) for price in own)))
+        found = values(history_profile(store).where("column_name = 'price'"), "p25", "p50", "p75")
+        everything = [price for listed in prices.values() for price in listed]
+        assert list(found[0]) == pytest.approx(quantiles(everything, method="inclusive"), rel=1e-12)
+
+    load_and_profile(H0, [1.01**n for n in range(600)])
+    assert store.hour_values.read().count() < 80
+    load_and_profile(H1, [300 + n / 7 for n in range(400)])
+    spoil(store.stock.path)
+    load_and_profile(H2, [12.3, 145.1, 145.2, 320.5])
+    load_and_profile(H2, [12.2, 145.3, 145.4, 320.6])

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.profile import merge_summaries, profile_from_summary, summarize
+from tickerloom.operators.joins import keep_matching_keys
+from tickerloom.operators.profile import (
+    QUARTILES,
+    measure_values,
+    merge_summaries,
+    profile_from_summary,
+    summarize,
+)
+from tickerloom.operators.quantiles import deciding_bins, log_bin
+from tickerloom.schema import MEASURES
 from tickerloom.sinks.store import QuoteStore
+from tickerloom.sinks.table import partition_values
+from tickerloom.workspace import materialize, scratch_scope
 
 # How many characters of an hour key name each kind of period.
 PERIODS = {"year": 4, "month": 7, "day": 10}
+# Values are kept for this many bins on either side of a quartile's, which lets it move by 9%.
+SPARE_BINS = 2
+
+_BIN = ["hour_key", "measure", "bin"]
 
 
 def refresh_summaries(store: QuoteStore) -> list[str]:
@@ -22,15 +37,14 @@ def refresh_summaries(store: QuoteStore) -> list[str]:
     noticed, and an hour that stays as it is is never read for this again.
     """
     store.stock.ensure()
-    current = {
-        hour: hashlib.sha256("\n".join(names).encode()).hexdigest()
-        for hour, names in store.stock.data_files().items()
-    }
+    current = store.stock.versions()
     known = dict(store.hour_summaries.read().select("hour_key", "version").distinct().collect())
     if changed := sorted(hour for hour in current | known if current.get(hour) != known.get(hour)):
         versions = pa.table({"hour_key": changed, "version": [current.get(hour, "") for hour in changed]})
         summaries = summarize(store.stock.read(changed), ["hour_key"])
         stamped = summaries.join(store.spark.createDataFrame(versions), "hour_key")
+        # In this order, no stop leaves an hour's old values beside its new summary.
+        store.hour_values.clear(changed)
         store.hour_summaries.replace(stamped, changed)
     return changed
 
@@ -41,13 +55,36 @@ def history_profile(
     """Profile the hours from ``since`` up to ``before``, together or for each ``period``.
 
     Counts, means, deviations and extremes come from the summaries alone. These also tell within
-    which few percent each quartile lies, so one scan of the rows makes the quartiles exact.
+    which few percent each quartile lies, and the store keeps each hour's values around there. So the
+    quartiles are exact, and an old hour is read again only if one has moved out of what was kept.
     """
     refresh_summaries(store)
     hour = F.col("hour_key")
     is_wanted = (hour >= since) if before is None else (hour >= since) & (hour < before)
     by = {period: F.substring(hour, 1, PERIODS[period])} if period else {}
-    summaries, rows = (
-        table.read().where(is_wanted).withColumns(by) for table in (store.hour_summaries, store.stock)
-    )
-    return profile_from_summary(merge_summaries(summaries, list(by)), rows, list(by))
+    hourly = store.hour_summaries.read().where(is_wanted).withColumns(by)
+    summary = materialize(merge_summaries(hourly, list(by)), "summary")
+    with scratch_scope(store.spark):
+        _keep_deciding_values(store, hourly, summary, [*by, "measure"])
+    values = store.hour_values.read().where(is_wanted).withColumns(by)
+    return profile_from_summary(summary, values, list(by))
+
+
+def _keep_deciding_values(
+    store: QuoteStore, hourly: DataFrame, summary: DataFrame, keys: Sequence[str]
+) -> None:
+    """Read the hours of which a deciding bin is not kept whole, and keep it with its neighbours.
+
+    The bins that such an hour had stay too, so that profiles by other periods do not evict them.
+    """
+    deciding = materialize(deciding_bins(summary.where("size > 0"), keys, QUARTILES), "bins")
+    kept = store.hour_values.read().groupBy(*_BIN).agg(F.count("*").alias("size"))
+    lacking = hourly.join(deciding, [*keys, "bin"], "left_semi").join(kept, [*_BIN, "size"], "left_anti")
+    if not (hours := partition_values(lacking, "hour_key")):
+        return
+    around = F.explode(F.sequence(F.col("bin") - SPARE_BINS, F.col("bin") + SPARE_BINS))
+    near = hourly.join(deciding.withColumn("bin", around), [*keys, "bin"], "left_semi")
+    wanted = near.select(*_BIN).union(kept.select(*_BIN)).where(F.col("hour_key").isin(hours))
+    values = measure_values(store.stock.read(hours), ["hour_key"], MEASURES).dropna(subset="value")
+    binned = values.withColumn("bin", log_bin(F.col("value")))
+    store.hour_values.replace(keep_matching_keys(binned, wanted, _BIN), hours)
