@@ -30,7 +30,7 @@ from tickerloom.sinks.store import QuoteStore
 from tickerloom.sinks.table import PartitionedTable
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.feed import Feed
-from tickerloom.streaming.loads import stream_cleansed_quotes
+from tickerloom.streaming.loads import stream_cleansed_quotes, stream_snapshots
 
 RANGES = KeyRanges("ticker", ("C", "E"))
 
@@ -67,6 +67,21 @@ def test_the_first_load_divides_a_table_with_many_tickers(spark, store, monkeypa
     assert store.stock.ranges == RANGES and len(store.stock.data_files()[H0]) == 3
 
 
+@pytest.mark.parametrize("job", ["snapshots", "cleansed"])
+def test_the_first_batch_of_a_stream_divides_a_table_too(spark, store, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(stock, "TICKERS_PER_RANGE", 2)
+    feed, runs = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint")), str(tmp_path / "runs")
+    if job == "snapshots":
+        frame(spark, [response(1, 0, body(*map(quote, "ABCDEF")))], RESPONSES).write.parquet(feed.landing)
+        frame(spark, [run(1, 10)], RUNS).write.parquet(runs)
+        stream_snapshots(spark, feed, runs, store).awaitTermination()
+    else:
+        quotes = [quote(ticker, hour_key=H0, arrival_seq=n) for n, ticker in enumerate("ABCDEF")]
+        frame(spark, quotes, RAW_QUOTES).write.parquet(feed.landing)
+        stream_cleansed_quotes(spark, feed, store).awaitTermination()
+    assert store.stock.ranges == RANGES and len(store.stock.data_files()[H0]) == 3
+
+
 def test_an_upsert_rewrites_only_the_ranges_in_which_it_replaces_a_key(spark, store, table):
     before, rows = [file_names(folder(table, n)) for n in range(3)], stock_rows(spark, ("C", H0, 9.0), ("Z", H0, 9.0))
     foreseen = values(upsert_footprint(rows, table.read(), RANGES), "key_range", "action")

@@ -64,7 +64,7 @@ def stream_snapshots(
     Spark's state store remembers every run, and tells each batch which ones have news. The batch
     then opens only those runs' hours, so its work does not grow with the history.
     """
-    store.stock.ensure()
+    _check_existing(store)
     seen = feed.ledger(spark, "responses", CHECKED_RESPONSES, "run_id")
     responses = feed.read(spark, RESPONSES)
     states = _run_states(feed.follow_table(spark, runs_path, RUNS), responses)
@@ -91,6 +91,12 @@ def stream_snapshots(
     return feed.start(check_responses(responses).unionByName(states, allowMissingColumns=True), apply)
 
 
+def _check_existing(store: QuoteStore) -> None:
+    """Refuse another table at once. A new one is left to the first rows, which choose its ranges."""
+    if store.stock.exists() or store.stock.ranges:
+        store.stock.ensure()
+
+
 def _run_states(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Keep for each run id its resolved ``run``, once listed, and how many responses have ``landed``.
 
@@ -140,13 +146,14 @@ def stream_cleansed_quotes(spark: SparkSession, feed: Feed, store: QuoteStore) -
     If the newcomer is rejected, the key gets back the rows that it had before the stream; these
     are set aside when a key is first met.
     """
-    store.stock.ensure()
+    _check_existing(store)
     firsts = feed.ledger(spark, "firsts", QUARANTINE, "hour_key")
     originals = feed.ledger(spark, "originals", STOCK, "hour_key")
 
     def apply(quotes: DataFrame, batch_number: int) -> None:
         if not (hours := partition_values(quotes, "hour_key")):
             return
+        store.stock.ensure_for(quotes)
         firsts.record(_with_rejection(first_per_key(quotes, STOCK_KEY)), batch_number)
         standing = materialize(_standing_quotes(firsts.read(hours)), "standing")
         changed = standing.where(F.col("batch") == batch_number)
