@@ -6,19 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.analytics import history
+from tickerloom.analytics import history, prices
 from tickerloom.operators.queries import LOAD_TIME
-from tickerloom.plans import archive, cleansing, maintenance, profiles, snapshots, staged
+from tickerloom.plans import archive, cleansing, maintenance, profiles, relayout, snapshots, staged
 from tickerloom.plans.append import SnapshotAppend
 from tickerloom.sinks import stock as stock_sink
 from tickerloom.sinks.bucketed import BucketedStockTable
 from tickerloom.sinks.database import DatabaseTable, embedded_database
+from tickerloom.sinks.key_buckets import KeyBuckets
 from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.store import QuoteStore, scratch_store
 from tickerloom.sources.tables import read_table
 from tickerloom.workspace import materialize, new_path
 
 TICKER_RANGES = 4
+TICKER_BUCKETS = KeyBuckets("ticker", 4)
 ARCHIVE_CUTOFFS = ("2024_03_08", "2024_03_09")
 
 
@@ -105,6 +107,22 @@ def colocated_record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.record_prices(_valid_staged_rows(spark, data_dir), table.read())
 
 
+def colocated_load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's returns after the main load, from a live table whose buckets the load keeps."""
+    store = scratch_store(spark, read_table(spark, data_dir, "stock"), TICKER_BUCKETS)
+    snapshots.load_snapshots(*_runs_and_responses(spark, data_dir), store)
+    return prices.snapshot_returns(store.stock.read_colocated())
+
+
+def relayout_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock table moved into ticker buckets, with a staged upsert that came during the move."""
+    old, new = _copy_of_stock(spark, data_dir), scratch_store(spark, ticker_ranges=TICKER_BUCKETS)
+    relayout.copy_store(old, new)
+    staged.upsert_staged(read_table(spark, data_dir, "staged_stock"), old.stock, LOAD_TIME)
+    relayout.copy_store(old, new)
+    return new.stock.read_colocated()
+
+
 def archive_old_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table and the archive, after archiving on two days with a late load between."""
     store = _copy_of_stock(spark, data_dir)
