@@ -11,6 +11,7 @@ from tickerloom.llm.collocations import score_collocations, top_collocations
 from tickerloom.llm.columns import text_of
 from tickerloom.llm.decontamination import find_leaks
 from tickerloom.llm.exact import find_exact_copies
+from tickerloom.llm.fixed_point import to_fixed_point, with_deviation
 from tickerloom.llm.lines import COUNTS
 from tickerloom.llm.mixing import mix_sources, repeating_weights
 from tickerloom.llm.near import find_near_duplicates
@@ -21,7 +22,7 @@ from tickerloom.llm.sharding import assign_shards, rendezvous_shard
 from tickerloom.llm.toxicity import fit_toxicity, score_toxicity
 from tickerloom.llm.training import is_held_out
 from tickerloom.llm.urls import ALLOW, BLOCK, filter_urls
-from tickerloom.llm.whitening import identity_error, is_finite_vector, whiten
+from tickerloom.llm.whitening import identity_error, whiten
 from tickerloom.workspace import materialize
 
 URL_RULES = (
@@ -164,19 +165,12 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``deviation`` is the exact squared distance from the mean times n squared, null beyond 64 bits.
     """
-    embeddings = read_table(spark, sf_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
-    fixed_point = F.transform(
-        "embedding", lambda c: F.try_add(F.floor(c.cast("double") * GRID_STEPS), F.lit(GRID_OFFSET))
-    )
-    rows, whitening = whiten(embeddings.select("vec_id", fixed_point.alias("embedding")), COMPONENTS)
+    embeddings = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    rows, whitening = whiten(to_fixed_point(embeddings, GRID_STEPS, GRID_OFFSET), COMPONENTS)
+    rows = with_deviation(rows, whitening.moments.count, whitening.moments.sums)
+    rows = materialize(rows.select("vec_id", "deviation", "whitened"), "whitened")
 
     n = F.lit(whitening.moments.count).cast("long")
-    sums = F.lit(whitening.moments.sums.tolist()).cast("array<long>")
-    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    deviation = F.aggregate(
-        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
-    )
-    rows = materialize(rows.select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
     explained = F.lit(whitening.explained.tolist()).cast("array<double>")
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
         "vec_id",
