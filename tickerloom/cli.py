@@ -13,13 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.catalog import find_queries
 from tickerloom.operators.alerts import Thresholds
+from tickerloom.operators.changes import as_known_at
 from tickerloom.plans import (
     archive,
     cleansing,
+    corrections,
     daily,
     maintenance,
     mirror,
     profiles,
+    quota,
     relayout,
     retry,
     snapshots,
@@ -112,7 +115,10 @@ def _run(args: Namespace) -> None:
     request = daily.RunRequest(**{name: v for name, v in given.items() if v is not None})
     print(f"to resume this run: --clock {request.clock.isoformat()} --token {request.token}")
 
-    job = (read_path(spark, args.watchlist, "watchlist"), client, store, request)
+    watchlist = read_path(spark, args.watchlist, "watchlist")
+    if args.quota is not None:
+        watchlist = quota.claim_turn(watchlist, store, request, args.quota, args.symbols_per_request)
+    job = (watchlist, client, store, request)
     limits = _limits(args, symbols_per_request=args.symbols_per_request)
     if args.cleanse:
         warehouse = _database_table(spark, args.table) if args.table else None
@@ -155,6 +161,21 @@ def _staged(args: Namespace) -> None:
     load(read_path(spark, args.rows, "staged_stock"), _either_table(spark, args))
 
 
+def _correct(args: Namespace) -> None:
+    """Upsert only the converted rows that are new or differ, and keep the rows that they supersede."""
+    spark = _session()
+    rows = read_path(spark, args.rows, "staged_stock")
+    counts = corrections.apply_corrections(rows, QuoteStore(spark, args.store))
+    print("{insert} keys are new, {update} changed and {none} unchanged".format_map(counts))
+
+
+def _rewind(args: Namespace) -> None:
+    """Read the stock table as it was known at some time, before the corrections made since."""
+    store = QuoteStore(_session(), args.store)
+    with scratch_scope(store.spark):
+        _deliver(as_known_at(store.stock.read(), store.revisions.read(), args.to), args)
+
+
 def _mirror(args: Namespace) -> None:
     """Make the store's stock table a copy of the database's, rewriting the hours that differ."""
     spark = _session()
@@ -174,6 +195,12 @@ def _dedupe(args: Namespace) -> None:
     maintenance.dedupe_stock(QuoteStore(_session(), args.store).stock)
 
 
+def _compact(args: Namespace) -> None:
+    """Merge the stock table's small files, leaving its other ranges and hours alone."""
+    merged = maintenance.compact_table(QuoteStore(_session(), args.store).stock, args.since)
+    print(f"merged files in {len(merged)} hours")
+
+
 def _cluster(args: Namespace) -> None:
     """Renew the store's copy of the stock table that is sorted by ticker."""
     write_clustered(QuoteStore(_session(), args.store).stock.read(), args.store, buckets=args.buckets)
@@ -293,6 +320,7 @@ _HELP = {
     "--data": "folder of <table>.parquet inputs, or a store",
     "--name": "name of the table in Spark's catalog",
     "--location": "folder of the catalog table's files",
+    "--since": "take only the hours from this key on",
     "--before": "take only the hours whose key sorts before this, such as 2024_03_08",
     "--output": "new folder for the result; default show its first rows",
 }
@@ -342,6 +370,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--clock", type=datetime.fromisoformat, help="the run's time; default now")
     run.add_argument("--token", help="the run's random token; default a new one")
     run.add_argument("--symbols-per-request", type=int, default=RequestLimits.symbols_per_request)
+    run.add_argument("--quota", type=int, help="requests in this run, for the symbols longest unasked")
     add_limits(run)
     add_thresholds(run)
 
@@ -355,9 +384,14 @@ def _parser() -> ArgumentParser:
     load_staged = command(_staged, "--rows")
     load_staged.add_argument("--upsert", action="store_true", help="keep the hour's other tickers")
     add_either_table(load_staged)
+    command(_correct, "--rows", "--store")
+    rewind = command(_rewind, "--store")
+    rewind.add_argument("--to", type=datetime.fromisoformat, required=True, help="the time, in UTC")
+    rewind.add_argument("--output", help=_HELP["--output"])
     add_either_table(command(_clear, "--runs"))
     command(_mirror, "--table", "--store")
     command(_dedupe, "--store")
+    command(_compact, "--store").add_argument("--since", default="", help=_HELP["--since"])
     command(_cluster, "--store").add_argument("--buckets", type=int, help="default sorted ranges")
     command(_archive, "--store", "--before")
 
@@ -367,7 +401,7 @@ def _parser() -> ArgumentParser:
 
     profile = command(_profile, "--store")
     profile.add_argument("--per", choices=profiles.PERIODS, help="default all hours together")
-    profile.add_argument("--since", default="", help="take only the hours from this key on")
+    profile.add_argument("--since", default="", help=_HELP["--since"])
     for name in ("--before", "--output"):
         profile.add_argument(name, help=_HELP[name])
 

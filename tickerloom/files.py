@@ -54,6 +54,12 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return found
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """Add up the sizes of all files under a folder."""
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path in full, with its file system."""
     storage, location = _locate(spark, path)

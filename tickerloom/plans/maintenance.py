@@ -12,7 +12,10 @@ from tickerloom.operators.runs import resolve_run
 from tickerloom.schema import STOCK_KEY
 from tickerloom.sinks.database import DatabaseTable
 from tickerloom.sinks.stock import StockTable
-from tickerloom.sinks.table import partition_values
+from tickerloom.sinks.table import PartitionedTable, Parts, partition_values
+
+SMALL_FILE_BYTES = 4 << 20
+PARTITIONS_PER_WAVE = 128
 
 _log = logging.getLogger(__name__)
 
@@ -40,3 +43,21 @@ def dedupe_stock(table: StockTable) -> list[str]:
     if hours:
         table.rewrite(latest_loaded(table.read(hours)), hours)
     return hours
+
+
+def compact_table(
+    table: PartitionedTable,
+    since: str = "",
+    small_bytes: int = SMALL_FILE_BYTES,
+    partitions_per_wave: int = PARTITIONS_PER_WAVE,
+) -> Parts:
+    """Merge the small files that appends and streams leave, and name the parts that were rewritten.
+
+    No row changes. Partitions from ``since`` on are judged by their listings, and a range or bucket
+    with one file or with large ones is not read. Each wave commits by itself, which bounds the
+    extra space, and a restart finds the finished ones tidy.
+    """
+    values, merged = sorted(value for value in table.partitions() if value >= since), {}
+    for start in range(0, len(values), partitions_per_wave):
+        merged |= table.merge_small_files(values[start : start + partitions_per_wave], small_bytes)
+    return merged

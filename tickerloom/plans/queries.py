@@ -7,8 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.analytics import history, prices
+from tickerloom.operators import changes
 from tickerloom.operators.queries import LOAD_TIME
-from tickerloom.plans import archive, cleansing, maintenance, profiles, relayout, snapshots, staged
+from tickerloom.plans import (
+    archive,
+    cleansing,
+    corrections,
+    maintenance,
+    profiles,
+    relayout,
+    snapshots,
+    staged,
+)
 from tickerloom.plans.append import SnapshotAppend
 from tickerloom.sinks import stock as stock_sink
 from tickerloom.sinks.bucketed import BucketedStockTable
@@ -22,6 +32,7 @@ from tickerloom.workspace import materialize, new_path
 TICKER_RANGES = 4
 TICKER_BUCKETS = KeyBuckets("ticker", 4)
 ARCHIVE_CUTOFFS = ("2024_03_08", "2024_03_09")
+KNOWN_AT = datetime(2024, 3, 8, 17)
 
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +105,31 @@ def ranged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().withColumn("key_range", table.ranges.number())
 
 
+def staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each key of the valid staged loads is new, changed or stored as it is, and in what."""
+    rows, _ = staged.accepted_rows(read_table(spark, data_dir, "staged_stock"), LOAD_TIME)
+    return changes.key_changes(rows, read_table(spark, data_dir, "stock"))
+
+
+def stock_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current and the superseded rows, after the staged loads were applied as corrections."""
+    return corrections.row_versions(_corrected_copy_of_stock(spark, data_dir))
+
+
+def stock_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table as it was known after the close of 8 March 2024, read back after later corrections."""
+    store = _corrected_copy_of_stock(spark, data_dir)
+    return changes.as_known_at(store.stock.read(), store.revisions.read(), KNOWN_AT)
+
+
+def compact_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock table after the valid staged rows were appended and its small files merged."""
+    table = _copy_of_stock(spark, data_dir).stock
+    table.append(_valid_staged_rows(spark, data_dir))
+    maintenance.compact_table(table)
+    return table.read()
+
+
 def colocated_ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's whole history in a row, from a bucketed table that got the new staged hours."""
     table = _bucketed_copy_of_stock(spark, data_dir)
@@ -170,6 +206,12 @@ def _copy_of_stock(spark: SparkSession, data_dir: str) -> QuoteStore:
     return scratch_store(spark, read_table(spark, data_dir, "stock"))
 
 
+def _corrected_copy_of_stock(spark: SparkSession, data_dir: str) -> QuoteStore:
+    store = _copy_of_stock(spark, data_dir)
+    corrections.apply_corrections(read_table(spark, data_dir, "staged_stock"), store, LOAD_TIME)
+    return store
+
+
 def _bucketed_copy_of_stock(spark: SparkSession, data_dir: str) -> BucketedStockTable:
     table = BucketedStockTable(spark, f"stock_{uuid.uuid4().hex}", new_path(spark, "bucketed"))
     table.append_new_hours(read_table(spark, data_dir, "stock"))

@@ -11,6 +11,8 @@ from tickerloom.sinks.table import PartitionedTable
 
 PARTITIONS_PER_COMMIT = 500
 
+_SIDE_TABLES = ("archive", "revisions", "turns", "alerts", "sent_alerts", "rejects", "profiles", "quarantine")
+
 
 class CopyError(RuntimeError):
     """A copy, as read back, does not hold the rows of its source."""
@@ -26,7 +28,7 @@ def copy_store(source: QuoteStore, target: QuoteStore) -> list[str]:
     if not source.stock.exists():
         raise ValueError(f"{source.root} holds no store")
     hours = copy_changed(source.stock, target.stock)
-    for name in ("archive", "alerts", "sent_alerts", "rejects", "profiles", "quarantine"):
+    for name in _SIDE_TABLES:
         if (table := getattr(source, name)).exists():
             copy_changed(table, getattr(target, name))
     for name in ("snapshot_runs", "alert_runs", "cleansing_runs"):

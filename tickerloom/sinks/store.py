@@ -13,6 +13,7 @@ from tickerloom.schema import (
     INT,
     QUOTE,
     RAW_QUOTES,
+    STOCK,
     TEXT,
     TIMESTAMP,
     columns,
@@ -52,6 +53,8 @@ HOUR_SUMMARIES = columns(
     **dict.fromkeys(("low", "high", "mean", "squares"), DOUBLE),
 )
 HOUR_VALUES = columns(hour_key=TEXT, measure=INT, bin=BIGINT, value=DOUBLE)
+REVISIONS = columns(STOCK, superseded_at=TIMESTAMP)
+TURNS = columns(run_id=BIGINT, ord=BIGINT, symbol=TEXT, asked_at=TIMESTAMP)
 
 
 class QuoteStore:
@@ -67,6 +70,8 @@ class QuoteStore:
         self.root = root.rstrip("/")
         self.stock = StockTable(spark, table_path(self.root, "stock"), ticker_ranges)
         self.archive = StockArchive(spark, table_path(self.root, "archive"))
+        self.revisions = self._table("revisions", REVISIONS, "hour_key")
+        self.turns = self._table("turns", TURNS, "run_id")
         self.hour_summaries = self._table("hour_summaries", HOUR_SUMMARIES, "hour_key")
         self.hour_values = self._table("hour_values", HOUR_VALUES, "hour_key")
         self.alerts = self._table("alerts", ALERTS, "hour_key")

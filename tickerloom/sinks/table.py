@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from functools import partial
@@ -187,6 +188,23 @@ class PartitionedTable:
                 survivors = drop_matching_keys(self._read_parts(touched), doomed, keys)
                 self._rewrite(survivors.unionByName(rows.select(*self.schema.names)), touched)
 
+    def merge_small_files(self, partitions: Iterable, small_bytes: int) -> Parts:
+        """Rewrite and name the parts that have several files, of under ``small_bytes`` on average."""
+        self.ensure()
+        parts = {}
+        for value, folder in self._folders(self.path, partitions).items():
+            counts = Counter(name.rpartition("/")[0] for name in files.data_files(self.spark, folder))
+            leaves = [
+                leaf
+                for leaf, count in counts.items()
+                if count > 1 and files.total_bytes(self.spark, f"{folder}/{leaf}") < count * small_bytes
+            ]
+            if leaves:
+                parts[value] = sorted(int(own.partition("=")[2]) for own in leaves) if self.ranges else None
+        if parts:
+            self._rewrite(self._read_parts(parts), parts)
+        return parts
+
     def _append_unmatched(
         self, rows: DataFrame, doomed: DataFrame, keys: Sequence[str], touched: Parts
     ) -> tuple[DataFrame, Parts]:

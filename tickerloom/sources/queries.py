@@ -2,16 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources import responses, watchlist
+from tickerloom.sources import responses, rota, watchlist
 from tickerloom.sources.tables import read_table
 from tickerloom.workspace import new_path
 
+REQUESTS_PER_RUN = 20
+
 
 def symbol_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist cut into the groups that are requested together."""
     return watchlist.symbol_batches(read_table(spark, data_dir, "watchlist"))
 
 
+def request_rota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming run in which each symbol is due, if a run may send only twenty requests."""
+    asked = rota.served_symbols(read_table(spark, data_dir, "api_responses"))
+    return rota.request_rota(read_table(spark, data_dir, "watchlist"), asked, REQUESTS_PER_RUN)
+
+
 def unnest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per quote of every usable response; the other responses go to a quarantine."""
     landed = read_table(spark, data_dir, "api_responses")
