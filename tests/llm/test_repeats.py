@@ -35,7 +35,10 @@ def test_dense_repeats_over_a_tiny_vocabulary(spark, window):
     assert found_rows(table(spark, rows), window, chunk_bytes=700) == expected_rows(rows, window)
 
 
-def test_passages_at_every_alignment_and_odd_rows(spark):
+@pytest.mark.parametrize(
+    "settings", [{"chunk_bytes": 20_000}, {"chunk_bytes": 4_000, "fan_out": 3}], ids=["direct", "relayed"]
+)
+def test_passages_at_every_alignment_and_odd_rows(spark, settings):
     rng = random.Random(9)
     rows = []
     for offset in range(20):
@@ -48,11 +51,12 @@ def test_passages_at_every_alignment_and_odd_rows(spark):
     rows += [(None, None), (None, ""), (-1, " \t"), (-2, "la " * 35), (-3, "lo " * 36), (-4, common.upper())]
     rows += [(-5, twice)] * 2 + [(-6, "short")] * 2 + [(-7, " ".join(prose(rng, 60_000)))]
     docs = with_clashing_columns(table(spark, rows))
-    assert found_rows(docs, 35, chunk_bytes=20_000) == expected_rows(rows, 35)
+    assert found_rows(docs, 35, **settings) == expected_rows(rows, 35)
 
 
-def test_the_texts_are_shuffled_once(spark):
-    result = remove_repeats(spark.range(50).selectExpr("id AS doc_id", "repeat('a ', 40) AS text"))
+@pytest.mark.parametrize("settings", [{}, {"chunk_bytes": 100, "fan_out": 2}], ids=["direct", "relayed"])
+def test_the_texts_are_shuffled_once(spark, settings):
+    result = remove_repeats(spark.range(50).selectExpr("id AS doc_id", "repeat('a ', 40) AS text"), **settings)
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Initial Plan")[0].count("ReusedExchange") == 2

@@ -4,11 +4,12 @@ Cut a text into blocks of half a window, and any window of it holds one whole bl
 blocks are indexed, and the rolling windows of block size probe the index: both occurrences of a
 repeat hit the same anchor. Each hit is then extended to both sides, to the full windows around it,
 and the extensions that match another are merged into maximal repeats. Extensions are matched by
-grouping on a 128-bit fingerprint, not pair by pair, so a passage that occurs n times costs n.
+grouping on a 127-bit fingerprint, not pair by pair, so a passage that occurs n times costs n.
 
 Texts are dealt into chunks once. Only packed hashes move after that, four bytes per word, between
 chunks and buckets of the hash space. A chunk sends any one hash at most twice, so a passage that
-is everywhere crowds no bucket, and both chunks and buckets have a fixed size at any scale.
+is everywhere crowds no bucket, and both chunks and buckets have a fixed size at any scale. A
+``Router`` keeps the number of messages between them in proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.llm.columns import column, shuffle_partitions, text_of
-from tickerloom.llm.words import Words, list_array, prefix_sums, split_words, window_hashes
+from tickerloom.llm.routing import FAN_OUT, MESSAGES, Router
+from tickerloom.llm.words import Words, expand_ranges, list_array, prefix_sums, split_words, window_hashes
 
 _ROW_BYTES = 50
-_PROBES = "bucket long, chunk long, probes binary, blocks binary"
-_EXTENSIONS = "bucket long, chunk long, fingerprints binary, starts binary"
-_REPLIES = "bucket long, chunk long, found binary"
+# A fingerprint's first half is odd. If it is 0, the second counts settled windows from ``start`` on.
+_EXTENSION = np.dtype([("fingerprint", np.uint64, 2), ("start", np.uint32)])
 _RESULT = "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 _HALF = np.uint64(32)
 
@@ -40,6 +41,7 @@ def remove_repeats(
     window: int = 35,
     *,
     chunk_bytes: int = 4 << 20,
+    fan_out: int = FAN_OUT,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -52,67 +54,71 @@ def remove_repeats(
 
     A null text has no words, and a text shorter than the window loses none. Repeated rows are
     repeats of each other. A task holds about ``chunk_bytes`` of text, or one longer document.
+    ``fan_out`` bounds the messages that it sends; see ``Router.of``.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     rows = docs.select(column(docs, doc_id).alias("doc_id"), text_of(docs, text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     parts = max(math.ceil(total / chunk_bytes), shuffle_partitions(rows))
-    search = _Search(window, parts)
+    router = Router.of(parts, fan_out)
+    search = _Search(window, router)
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("chunk")
 
     def with_replies(replies: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         """Run a pass over the chunks. Spark shuffles the texts once, and all passes read that."""
         chunks = rows.select(chunk, "doc_id", "text").groupBy("chunk")
-        return chunks.cogroup(replies.groupBy("chunk")).applyInArrow(
+        return chunks.cogroup(router.deliver(replies).groupBy("target")).applyInArrow(
             lambda texts, answers: step(texts, answers), schema
         )
 
+    def in_buckets(messages: DataFrame, match: Callable) -> DataFrame:
+        return router.deliver(messages).groupBy("target").applyInArrow(lambda own: match(own), MESSAGES)
+
     chunks = rows.select(chunk, "doc_id", "text").groupBy("chunk")
-    probes = chunks.applyInArrow(lambda texts: search.probe(texts), _PROBES)
-    hits = probes.groupBy("bucket").applyInArrow(_match_anchors, _REPLIES)
-    extensions = with_replies(hits, search.extend, _EXTENSIONS)
-    repeats = extensions.groupBy("bucket").applyInArrow(_match_extensions, _REPLIES)
+    hits = in_buckets(chunks.applyInArrow(lambda texts: search.probe(texts), MESSAGES), search.match_anchors)
+    repeats = in_buckets(with_replies(hits, search.extend, MESSAGES), search.match_extensions)
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_RESULT)])
     return with_replies(repeats, search.cut, schema)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The three passes over a chunk. Positions count words from the start of the chunk."""
+    """Three passes over a chunk, and two over a bucket. Positions count words within a chunk."""
 
     window: int
-    buckets: int
+    router: Router
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
     def probe(self, chunk: pa.Table) -> pa.Table:
-        """Send each bucket the chunk's fixed blocks and rolling windows that belong to it."""
+        """Send each bucket the rolling windows that belong to it. Only fixed blocks stay odd."""
         words = _read(chunk)[1]
         starts, keys = self._rolling_keys(words, words.hashes())
         aligned = (starts - words.bounds[words.owners()[starts]]) % self.block == 0
-        blocks, keys = np.unique(keys[aligned]), np.sort(keys)
-        keys = np.append(keys[:2], keys[2:][keys[2:] != keys[:-2]])
-        buckets = np.unique(keys >> _HALF)
-        return _messages(
-            chunk,
-            buckets,
-            probes=_pack(keys.astype(np.uint32), keys >> _HALF, buckets),
-            blocks=_pack(blocks.astype(np.uint32), blocks >> _HALF, buckets),
-        )
+        keys = np.sort(keys - ~aligned)
+        keys = np.append(keys[:-2][(keys[:-2] | 1) != (keys[2:] | 1)], keys[-2:])
+        return self.router.send(chunk["chunk"][0].as_py(), keys >> _HALF, keys.astype(np.uint32))
+
+    def match_anchors(self, bucket: pa.Table) -> pa.Table:
+        """Tell each chunk which of its probes hit a block that occurs somewhere else too."""
+        probes, senders = self.router.receive(bucket, np.uint32)
+        ordered, keys = np.sort(probes), probes | 1
+        is_hit = _among(keys, ordered[1:][ordered[1:] == (ordered[:-1] | 1)])
+        return self.router.send(bucket["target"][0].as_py(), senders[is_hit], keys[is_hit])
 
     def extend(self, chunk: pa.Table, replies: pa.Table) -> pa.Table:
         """Send the fingerprint of each full window around a hit to its bucket.
 
         Windows that repeat within the chunk are settled already. Their fingerprint goes out once,
-        and their starts take the way back in a message without fingerprints.
+        and their starts take the way back through one bucket, to which they go as runs.
         """
-        words = _read(chunk)[1]
+        words, own = _read(chunk)[1], chunk["chunk"][0].as_py()
         hashes = words.hashes()
-        found, senders = _unpack(replies["found"], np.uint32)
-        hit_keys = replies["bucket"].to_numpy().astype(np.uint64)[senders] << _HALF | found
+        found, buckets = self.router.receive(replies, np.uint32)
+        hit_keys = buckets.astype(np.uint64) << _HALF | found
         starts, keys = self._rolling_keys(words, hashes)
         is_hit = np.zeros(len(hashes), bool)
         is_hit[starts] = _among(keys, hit_keys)
@@ -120,26 +126,27 @@ class _Search:
         hits_before = prefix_sums(is_hit)
         starts = np.flatnonzero(words.room() >= self.window)
         starts = starts[hits_before[starts + self.window - self.block + 1] > hits_before[starts]]
-        lanes = [window_hashes(lane, self.window)[starts] for lane in (hashes, words.hashes(seed=1))]
-        prints = np.column_stack(lanes)
+        first, second = (window_hashes(half, self.window)[starts] for half in (hashes, words.hashes(seed=1)))
+        prints = np.column_stack([first | 1, second])
         is_first, repeats = _compare(prints)
 
-        owners = prints[:, 0] % np.uint64(self.buckets)
-        sent = np.flatnonzero(is_first)
-        sent = sent[np.argsort(owners[sent], kind="stable")]
-        buckets, starts = np.unique(owners), starts.astype(np.uint32)
-        own_bucket = chunk["chunk"].to_numpy()[:1]
-        return _messages(
-            chunk,
-            np.append(buckets.astype(np.int64), own_bucket),
-            fingerprints=[*_pack(prints[sent], owners[sent], buckets), b""],
-            starts=[*_pack(starts[sent], owners[sent], buckets), starts[repeats].tobytes()],
-        )
+        sent, settled = np.empty(is_first.sum(), _EXTENSION), _as_runs(starts[repeats])
+        sent["fingerprint"], sent["start"] = prints[is_first], starts[is_first]
+        buckets = np.append(second[is_first] % self.router.parts, np.full(len(settled), own, np.uint64))
+        return self.router.send(own, buckets, np.concatenate([sent, settled]))
+
+    def match_extensions(self, bucket: pa.Table) -> pa.Table:
+        """Tell each chunk which of its windows start a repeat."""
+        extensions, senders = self.router.receive(bucket, _EXTENSION)
+        prints = np.ascontiguousarray(extensions["fingerprint"])
+        counts = np.where(prints[:, 0] == 0, prints[:, 1], _compare(prints)[1]).astype(np.int64)
+        starts = expand_ranges(extensions["start"], counts).astype(np.uint32)
+        return self.router.send(bucket["target"][0].as_py(), np.repeat(senders, counts), starts)
 
     def cut(self, chunk: pa.Table, replies: pa.Table) -> pa.Table:
         """Merge the repeated windows into spans, and write the texts without them."""
         ids, words = _read(chunk)
-        starts = np.unique(_unpack(replies["found"], np.uint32)[0]).astype(np.int64)
+        starts = np.unique(self.router.receive(replies, np.uint32)[0]).astype(np.int64)
         opened = np.zeros(len(words.codes) + 1, np.int32)
         opened[starts] += 1
         opened[starts + self.window] -= 1
@@ -158,13 +165,13 @@ class _Search:
         )
 
     def _rolling_keys(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Key each window of block size by its bucket and 32 more bits of its hash.
+        """Key each window of block size by its bucket, 31 more bits of its hash, and a 1.
 
         A bucket indexes some ten thousand blocks, so chance hits are rare, and extension ends them.
         """
         starts = np.flatnonzero(words.room() >= self.block)
         rolled = window_hashes(hashes, self.block)[starts]
-        return starts, (rolled >> _HALF) % np.uint64(self.buckets) << _HALF | rolled.astype(np.uint32)
+        return starts, (rolled >> _HALF) % self.router.parts << _HALF | rolled.astype(np.uint32) | 1
 
 
 def _read(chunk: pa.Table) -> tuple[pa.ChunkedArray, Words]:
@@ -173,20 +180,12 @@ def _read(chunk: pa.Table) -> tuple[pa.ChunkedArray, Words]:
     return ordered["doc_id"], split_words(ordered["text"].combine_chunks())
 
 
-def _match_anchors(bucket: pa.Table) -> pa.Table:
-    """Tell each chunk which of its probes hit a block that occurs somewhere else too."""
-    probes, senders = _unpack(bucket["probes"], np.uint32)
-    ordered = np.sort(probes)
-    anchors = np.intersect1d(ordered[1:][ordered[1:] == ordered[:-1]], _unpack(bucket["blocks"], np.uint32)[0])
-    return _replies(bucket, probes, senders, _among(probes, anchors))
-
-
-def _match_extensions(bucket: pa.Table) -> pa.Table:
-    """Tell each chunk which of its windows start a repeat."""
-    starts, senders = _unpack(bucket["starts"], np.uint32)
-    repeats = (pc.binary_length(bucket["fingerprints"]).to_numpy() == 0)[senders]
-    repeats[~repeats] = _compare(_unpack(bucket["fingerprints"], np.uint64)[0].reshape(-1, 2))[1]
-    return _replies(bucket, starts, senders, repeats)
+def _as_runs(starts: np.ndarray) -> np.ndarray:
+    """Write rising starts of settled windows as one extension for each run of them."""
+    firsts = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
+    runs = np.zeros(len(firsts), _EXTENSION)
+    runs["fingerprint"][:, 1], runs["start"] = np.diff(firsts, append=len(starts)), starts[firsts]
+    return runs
 
 
 def _compare(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,27 +210,3 @@ def _spans(words: Words, removed: np.ndarray) -> pa.ListArray:
     origins = words.bounds[words.owners()[begins]]
     spans = pa.StructArray.from_arrays([begins - origins, ends - origins], ["start", "end"])
     return list_array(np.searchsorted(begins, words.bounds), spans)
-
-
-def _pack(values: np.ndarray, owners: np.ndarray, wanted: np.ndarray) -> list[bytes]:
-    """Pack the values of each ``wanted`` owner into bytes. ``owners`` must be sorted."""
-    starts, ends = np.searchsorted(owners, wanted), np.searchsorted(owners, wanted, "right")
-    return [values[start:end].tobytes() for start, end in zip(starts, ends)]
-
-
-def _unpack(packed: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """Join the values of all rows, and give each value the number of its row."""
-    rows = packed.to_numpy()
-    sizes = [len(row) // np.dtype(dtype).itemsize for row in rows]
-    return np.frombuffer(b"".join(rows), dtype), np.repeat(np.arange(len(rows)), sizes)
-
-
-def _messages(chunk: pa.Table, buckets: np.ndarray, **packed: list[bytes]) -> pa.Table:
-    address = {"bucket": buckets.astype(np.int64), "chunk": pa.repeat(chunk["chunk"][0], len(buckets))}
-    return pa.table(address | {name: pa.array(rows, pa.binary()) for name, rows in packed.items()})
-
-
-def _replies(bucket: pa.Table, values: np.ndarray, senders: np.ndarray, chosen: np.ndarray) -> pa.Table:
-    answered = np.unique(senders[chosen])
-    found = pa.array(_pack(values[chosen], senders[chosen], answered), pa.binary())
-    return bucket.select(["bucket", "chunk"]).take(answered).append_column("found", found)
