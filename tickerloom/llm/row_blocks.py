@@ -36,54 +36,52 @@ _DENSE = 1
 
 @dataclass(frozen=True)
 class RowBlocks:
-    """Stored ``blocks``, numbered from 0, each with some input ``rows`` and their ``matrix``.
+    """Stored ``blocks``, numbered from 0, each with some input ``rows`` of ``row_type``.
 
     A block may have fewer than ``block_rows`` rows. It is only ever multiplied with itself or with
-    a matrix that all blocks share, so it needs no padding. The input rows, of ``row_type``, are only
-    carried along, so they lie in one compressed cell that the JVM need not take apart.
+    a matrix that all blocks share, so it needs no padding. Its rows lie in one compressed cell.
+    MLlib reads each factor twice, and Parquet would decode a stored matrix number by number, so a
+    block's matrix is made anew from the cell: its vectors, at ``place``, less their ``mean``.
     """
 
     blocks: DataFrame
     count: int
     block_rows: int
-    width: int
     row_type: T.StructType
+    place: int
+    mean: np.ndarray
 
     @classmethod
     def centre(
-        cls, rows: DataFrame, vector: Column, mean: np.ndarray, block_bytes: int = BLOCK_BYTES
+        cls, rows: DataFrame, vector: str, mean: np.ndarray, block_bytes: int = BLOCK_BYTES
     ) -> RowBlocks:
-        """Subtract ``mean`` from each vector, and pack the rows into blocks where they lie."""
+        """Pack the rows into blocks where they lie, for products with ``vector`` less ``mean``."""
         block_rows = max(block_bytes // mean.nbytes, 1)
-        carried = rows.select(
-            F.struct(*columns_except(rows, [])).alias("row"),
-            vector.cast("array<double>").alias("vector"),
-        )
+        carried = rows.select(F.struct(*columns_except(rows, [])).alias("row"))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, len(batch), block_rows):
-                    part = batch.slice(start, block_rows)
-                    centred = part["vector"].flatten().to_numpy().reshape(len(part), -1) - mean
-                    members = _sealed(part.select(["row"]))
-                    yield pa.record_batch([members, _matrix_cell(centred)], ["rows", "matrix"])
+                members = pa.RecordBatch.from_struct_array(batch["row"])
+                for start in range(0, len(members), block_rows):
+                    yield pa.record_batch([_sealed(members.slice(start, block_rows))], ["rows"])
 
-        packed = carried.mapInArrow(pack, T.StructType().add("rows", "binary").add("matrix", MatrixUDT()))
+        packed = carried.mapInArrow(pack, "rows binary")
         origin = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         stored = materialize(packed.withColumns(origin), "blocks", long_rows=True)
 
         tasks = stored.groupBy("task").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
         shift = F.sum("size").over(Window.orderBy("task")) - 1 - F.col("last")
         numbered = stored.join(broadcast_if_small(tasks.select("task", shift.alias("shift"))), "task")
-        blocks = numbered.select((F.col("serial") + F.col("shift")).alias("block"), "rows", "matrix")
-        return cls(blocks, stored.count(), block_rows, len(mean), carried.schema["row"].dataType)
+        blocks = numbered.select((F.col("serial") + F.col("shift")).alias("block"), "rows")
+        place = [name.lower() for name in rows.columns].index(vector.lower())
+        return cls(blocks, stored.count(), block_rows, carried.schema["row"].dataType, place, mean)
 
     def scatter(self) -> np.ndarray:
         """Multiply the matrix's transpose with the matrix."""
         tall = self._block_matrix(lanes=1)
         product = _blocks_of(tall.transpose().multiply(tall, self._tasks()))
         values = product.select("values").toArrow()["values"].combine_chunks().flatten()
-        return values.to_numpy().reshape(self.width, self.width)
+        return values.to_numpy().reshape(len(self.mean), -1)
 
     def project(self, matrix: np.ndarray, name: str) -> DataFrame:
         """Give the input rows, each with the product of its centred vector and ``matrix``.
@@ -110,10 +108,10 @@ class RowBlocks:
                     rows = pa.ipc.open_stream(sealed.as_buffer()).read_next_batch()
                     by_row = values.values.to_numpy().reshape(columns, -1).T.ravel()
                     vectors = list_array(np.arange(len(rows) + 1) * columns, by_row)
-                    yield rows.append_column("vector", vectors)
+                    yield pa.record_batch([rows.to_struct_array(), vectors], ["row", "vector"])
 
         schema = T.StructType().add("row", self.row_type)
-        paired = self.blocks.select("block", "rows").join(product.hint("merge"), "block")
+        paired = self.blocks.join(product.hint("merge"), "block")
         rows = paired.mapInArrow(unpack, schema.add("vector", T.ArrayType(T.DoubleType())))
         kept = (own for own in self.row_type.names if own.lower() != name.lower())
         return rows.select(*(rows["row"][own].alias(own) for own in kept), F.col("vector").alias(name))
@@ -123,8 +121,19 @@ class RowBlocks:
         return max(math.ceil(self.count / BLOCKS_PER_TASK), for_all_cores, 1)
 
     def _block_matrix(self, lanes: int) -> JavaObject:
-        block, shape = F.col("block"), (self.block_rows, self.width)
-        return _create(self.blocks, block, block % lanes, shape, (max(self.count, 1), lanes))
+        place, mean = self.place, self.mean
+
+        def centred(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            only_vectors = pa.ipc.IpcReadOptions(included_fields=[place], use_threads=False)
+            for batch in batches:
+                for number, sealed in zip(batch["block"], batch["rows"]):
+                    vectors = pa.ipc.open_stream(sealed.as_buffer(), options=only_vectors).read_next_batch()[0]
+                    matrix = _matrix_cell(vectors.flatten().to_numpy().reshape(-1, len(mean)) - mean)
+                    yield pa.record_batch([pa.array([number]), matrix], ["block", "matrix"])
+
+        blocks = self.blocks.mapInArrow(centred, T.StructType().add("block", "long").add("matrix", MatrixUDT()))
+        block, shape = F.col("block"), (self.block_rows, len(mean))
+        return _create(blocks, block, block % lanes, shape, (max(self.count, 1), lanes))
 
 
 def _sealed(rows: pa.RecordBatch) -> pa.Array:

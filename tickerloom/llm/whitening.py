@@ -159,8 +159,7 @@ def _usable(rows: DataFrame, vector: str, width: int) -> DataFrame:
 
 
 def _centre(rows: DataFrame, vector: str, mean: np.ndarray, block_bytes: int) -> RowBlocks:
-    usable = _usable(rows, vector, len(mean))
-    return RowBlocks.centre(usable, column(usable, vector), mean, block_bytes)
+    return RowBlocks.centre(_usable(rows, vector, len(mean)), vector, mean, block_bytes)
 
 
 def _project(
