@@ -12,6 +12,7 @@ from tests.support import H0, H1, Stop, file_names, frame, stock_rows, stopping_
 from tickerloom import cli
 from tickerloom.operators.changes import as_known_at, key_changes
 from tickerloom.plans.corrections import apply_corrections
+from tickerloom.plans.relayout import copy_store
 from tickerloom.schema import STOCK
 from tickerloom.sinks.ranges import KeyRanges
 from tickerloom.sinks.store import QuoteStore
@@ -83,6 +84,14 @@ def test_a_stop_between_the_two_writes_loses_and_doubles_no_row(spark, store):
     assert [known(store, number) for number in (1, 3, 4)] == ["A1A1", "A1A1", "A2"]
 
 
+def test_revisions_move_with_the_store(spark, store, tmp_path):
+    moved = QuoteStore(spark, str(tmp_path / "moved"))
+    store.stock.append(delivery(spark, A=1.0))
+    apply_corrections(delivery(spark, A=2.0), store, day(2))
+    copy_store(store, moved)
+    assert [known(moved, number) for number in (1, 2)] == ["A1", "A2"]
+
+
 def test_the_commands_refuse_a_broken_hour_and_rewind_the_other(spark, store, tmp_path, capsys):
     rows, output = str(tmp_path / "rows"), str(tmp_path / "known")
     store.stock.append(stock_rows(spark, ("A", H0, 1.0), ("B", H1, 1.0)))
