@@ -57,6 +57,39 @@ def test_one_large_file_is_read_by_many_tasks_with_the_same_rows(spark, tmp_path
     assert_same_rows(split.quotes, whole.quotes)
 
 
+def bytes_read(spark):
+    return sum(own.getBytesRead() for own in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_numbers_in_text_fields_cause_no_further_reads_of_a_file(spark, tmp_path):
+    caps = [9007199254740993 + n for n in range(500)]
+    text = json.dumps([quote(market_cap=cap) for cap in caps], indent=1)
+    # Written by Spark, the file has checksums, so that even a few bytes cost a whole buffer.
+    spark.range(1, numPartitions=1).select(F.lit(text)).write.text(folder := str(tmp_path / "json"))
+    quotes = read_quote_json(spark, folder).quotes
+
+    before = bytes_read(spark)
+    assert values(quotes, "market_cap") == caps
+    assert len(text) <= bytes_read(spark) - before < 1.1 * len(text)
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16", "utf-32"])
+def test_a_small_file_is_read_whole_across_byte_ranges_in_any_encoding(spark, tmp_path, encoding):
+    # In UTF-16 and UTF-32, this letter has the byte that separates JSON texts.
+    quotes = [quote(f"T{n:02}", name="\u041e") for n in range(20)]
+    (tmp_path / "0.json").write_text(json.dumps(quotes, indent=1, ensure_ascii=False), encoding=encoding)
+    with session_settings(spark, SMALL_SPLITS):
+        found = values(read_quote_json(spark, str(tmp_path)).quotes, "ticker", "name")
+    assert found == [(own["ticker"], own["name"]) for own in quotes]
+
+
+@pytest.mark.parametrize("ending", ["", ', {"name": "cut', ' {"price": 1}]', ', {"price": "high"}]'])
+def test_a_damaged_small_file_fails_the_read(spark, tmp_path, ending):
+    (tmp_path / "0.json").write_text(json.dumps([quote()] * 5, indent=1)[:-1] + ending)
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_quote_json(spark, str(tmp_path)).quotes.collect()
+
+
 @pytest.mark.parametrize("ending", ["", ', {"name": "cut', ' {"price": 1}]', ', {"price": "high"}]'])
 def test_a_damaged_large_file_fails_the_read(spark, tmp_path, ending):
     (tmp_path / "0.json").write_text(json.dumps([quote()] * 5)[:-1] + ending)

@@ -6,6 +6,7 @@ into short ones, which many tasks can read.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from tickerloom.workspace import new_path
 
 SPLIT_FROM_BYTES = 128 << 20
 
+# A line separator that no file holds, in any encoding, so that a whole file is one line.
+_NO_SEPARATOR = f"{SEPARATOR}{uuid.uuid4().hex}"
+
 
 class QuoteFiles(NamedTuple):
     """The ``quotes`` of some files, and the schema ``found`` in them, its fields sorted by name."""
@@ -62,9 +66,13 @@ def read_quote_json(
 
 
 def _source(spark: SparkSession, path: str, split_from_bytes: int) -> dict:
-    """Give the JSON reader's arguments for the files, or for their arrays cut short."""
+    """Give the JSON reader's arguments for the files, or for their arrays cut short.
+
+    Either way, an array is one line and is parsed in memory. With ``multiLine``, Spark would go back
+    to the storage for the digits of every number that it reads as text, a buffer's worth each time.
+    """
     if spark.read.format("binaryFile").load(path).where(F.col("length") >= split_from_bytes).isEmpty():
-        return {"path": path, "multiLine": True, "mode": "FAILFAST"}
+        return {"path": path, "lineSep": _NO_SEPARATOR, "mode": "FAILFAST"}
     folder = new_path(spark, "arrays")
     split_json_arrays(spark, path, split_from_bytes).write.text(folder, lineSep=SEPARATOR)
     return {"path": folder, "lineSep": SEPARATOR, "mode": "FAILFAST"}
