@@ -125,6 +125,17 @@ def test_several_tasks_write_the_bucket_of_a_hot_ticker(spark, table, folder):
     assert table.read().where("ticker = 'HOT'").groupBy("ticker").count().first() == ("HOT", 20_000)
 
 
+def test_a_hot_ticker_is_shared_among_writers_however_well_it_compresses(spark, table, folder):
+    rows = spark.range(0, 1_000_000, numPartitions=8).selectExpr(
+        "IF(id < 100, string(id), 'HOT') AS ticker", "string(id % 10) AS hour_key"
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.append_new_hours(conform_to_table(rows))
+    sizes = sorted(pq.read_metadata(path).num_rows for path in folder.glob("*.parquet"))
+    assert sizes[-1] < 600_000 and sum(sizes) == 1_000_000 and len(sizes) <= 4 + 4
+    assert table.read().where("ticker = 'HOT'").groupBy("ticker").count().first() == ("HOT", 999_900)
+
+
 def test_rebuilding_merges_files_corrects_hours_and_keeps_the_name(spark, table, folder, tmp_path):
     for hour in (H0, H1):
         table.append_new_hours(snapshot(spark, hour, 1.0))
@@ -154,6 +165,18 @@ def test_a_summary_worked_out_by_hand(spark):
     ]
 
 
+def test_a_summary_sorts_a_bucket_once_and_builds_no_hash_table_of_it(spark, table):
+    trades = [(H0, 2.0), (H1, -1.0), (H1, 2.0), (H1, 2.0), (H2, None), (H2, 3.0)]
+    table.append_new_hours(stock_rows(spark, *(("A", *trade) for trade in trades), ("B", H2, 4.0)))
+    summary = ticker_summary(table.read())
+    plan = plan_of(summary)
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+    assert values(summary, *summary.columns) == [
+        ("A", 6, 3, H0, H2, 2.0, 3.0, 2.0, 3.0, 1),
+        ("B", 1, 1, H2, H2, 4.0, 4.0, 4.0, 4.0, 0),
+    ]
+
+
 def test_a_hot_ticker_gets_the_same_summary_in_slices(spark, awkward_dir):
     stock = read_table(spark, awkward_dir, "stock")
     sliced = ticker_summary(stock, max_rows_in_one_task=200)

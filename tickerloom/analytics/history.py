@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_positive
@@ -17,21 +17,15 @@ def ticker_summary(stock: DataFrame, max_rows_in_one_task: int = MAX_ROWS_IN_ONE
     """Give each ticker's rows and hours, its first, last and extreme price, and its price changes.
 
     Only finite prices above 0 count, in order of hour, trade time and price, with nulls first. A
-    ticker is summed up where its rows lie. Only one with too many rows for a task is shuffled,
-    into slices; there is at most one such ticker for every ``max_rows_in_one_task`` rows.
+    ticker is summed up where its rows lie, after one sort. Only one with too many rows for a task is
+    shuffled, into slices; there is at most one such ticker for every ``max_rows_in_one_task`` rows.
     """
     sizes = stock.groupBy("ticker").count().where(F.col("count") > max_rows_in_one_task)
     hot = [row.ticker for row in sizes.collect()]
     is_hot = F.col("ticker").isin(hot)
 
-    previous = F.lag("price").over(Window.partitionBy("ticker", "priced").orderBy(*_TRADE_ORDER))
-    summary = _summarize(_trades(stock.where(~is_hot)).withColumn("previous", previous))
-    if not hot:
-        return summary
-    trades = _trades(stock.where(is_hot).hint("rebalance"))
-    sliced = with_previous(trades.where("priced"), "ticker", _TRADE_ORDER, "price", "previous")
-    unpriced = trades.where("NOT priced")
-    return summary.union(_summarize(sliced.unionByName(unpriced, allowMissingColumns=True)))
+    summary = _summarize_in_place(stock.where(~is_hot))
+    return summary.union(_summarize_in_slices(stock.where(is_hot))) if hot else summary
 
 
 def record_prices(staged: DataFrame, stock: DataFrame) -> DataFrame:
@@ -53,17 +47,38 @@ def record_prices(staged: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def _trades(stock: DataFrame) -> DataFrame:
-    """Fold the rows that report the same trade."""
+    """Keep the columns that order a ticker's rows, with null for a price that does not count."""
     price = F.when(is_positive("price"), F.col("price"))
-    trades = stock.withColumn("price", price).groupBy("ticker", *_TRADE_ORDER).count()
-    return trades.withColumn("priced", F.col("price").isNotNull())
+    return stock.withColumn("price", price).select("ticker", *_TRADE_ORDER)
+
+
+def _summarize_in_place(stock: DataFrame) -> DataFrame:
+    """Take all figures from one order, since a further sort or grouping would hold the rows again."""
+    in_order = Window.partitionBy("ticker").orderBy(*_TRADE_ORDER)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    trades = _trades(stock).withColumns(
+        {
+            "previous": F.last("price", ignorenulls=True).over(earlier),
+            "opens_hour": ~F.col("hour_key").eqNullSafe(F.lag("hour_key").over(in_order)),
+        }
+    )
+    return _summarize(trades, F.count("*"), F.count_if("opens_hour"))
+
+
+def _summarize_in_slices(stock: DataFrame) -> DataFrame:
+    """Fold the rows that report the same trade, which no slice could part, and slice the rest."""
+    trades = _trades(stock.hint("rebalance")).groupBy("ticker", *_TRADE_ORDER).count()
+    priced, unpriced = trades.where("price IS NOT NULL"), trades.where("price IS NULL")
+    sliced = with_previous(priced, "ticker", _TRADE_ORDER, "price", "previous")
+    trades = sliced.unionByName(unpriced, allowMissingColumns=True)
+    return _summarize(trades, F.sum("count"), F.count_distinct("hour_key"))
 
 
-def _summarize(trades: DataFrame) -> DataFrame:
-    trade = F.when(F.col("priced"), F.struct(*_TRADE_ORDER))
+def _summarize(trades: DataFrame, row_count: Column, hours: Column) -> DataFrame:
+    trade = F.when(F.col("price").isNotNull(), F.struct(*_TRADE_ORDER))
     return trades.groupBy("ticker").agg(
-        F.sum("count").alias("row_count"),
-        F.count_distinct("hour_key").alias("hours"),
+        row_count.alias("row_count"),
+        hours.alias("hours"),
         F.min("hour_key").alias("first_hour"),
         F.max("hour_key").alias("last_hour"),
         F.min(trade)["price"].alias("first_price"),

@@ -20,6 +20,9 @@ from tickerloom.operators.constraints import ConstraintError, judge_loads
 from tickerloom.schema import STOCK
 from tickerloom.sinks.key_buckets import plain_name, require_own_name, sql_text
 
+# A writer sorts its rows, and this many take some 80 MB.
+TICKER_ROWS_PER_WRITER = 250_000
+
 _MARKER = "_buckets.json"
 _STARTED, _FINISHED = "started", "finished"
 
@@ -126,9 +129,18 @@ class BucketedStockTable:
         return rebuilt
 
     def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
-        """Give each bucket one writer and so one file, but let several share a hot ticker's."""
-        placed = rows.withColumn("bucket", F.pmod(F.hash("ticker"), F.lit(self.buckets)))
-        placed.hint("rebalance", "bucket").drop("bucket").write.insertInto(self.name, overwrite)
+        """Give each bucket one writer and so one file, but let several share a hot ticker's.
+
+        Adaptive execution splits by compressed size, which hides how many rows one ticker has. So
+        hot tickers are counted and dealt into shares; there is at most one for each share of rows.
+        """
+        shares = F.ceil(F.count("*") / TICKER_ROWS_PER_WRITER).alias("shares")
+        hot = rows.groupBy("ticker").agg(shares).where("shares > 1")
+        spread = F.xxhash64("hour_key", "last_trade_time", F.spark_partition_id())
+        placed = rows.join(F.broadcast(hot), "ticker", "left").withColumns(
+            {"bucket": F.pmod(F.hash("ticker"), F.lit(self.buckets)), "share": F.pmod(spread, "shares")}
+        )
+        placed.hint("rebalance", "bucket", "share").select(*STOCK.names).write.insertInto(self.name, overwrite)
 
     def _write_marker(self) -> None:
         files.write_text(self.spark, f"{self.location}/{_MARKER}", json.dumps({"buckets": self.buckets}))
